@@ -4,16 +4,21 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.domain import BEV, ELIGIBLE
 from voltmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from voltmart.plain_sql import plain_sql
+from voltmart.schema import RAW_COLUMNS, UNLOADED_COLUMNS
+from voltmart.sources.files import Location
 from voltmart.sources.tables import INPUT_SCHEMAS, REGISTRATION_CHANGES, STAGED_REGISTRATIONS
 from voltmart.warehouse.cleaning import fact_rows
 
@@ -36,6 +41,8 @@ SOUND_ROW = {
     "electric_utility": "BROOK POWER",
 }
 
+RAW_HEADER = ",".join(UNLOADED_COLUMNS.get(name, name.replace("_", " ").title()) for name in RAW_COLUMNS)
+
 # Small inputs then take the paths of large ones: nothing is broadcast and shuffles keep all partitions.
 AS_IF_LARGE = {
     BROADCAST_LIMIT_SETTING: "-1",
@@ -79,6 +86,23 @@ def feed(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(REGISTRATION_CHANGES, changes))
 
 
+def csv_line(**differences) -> str:
+    """A line of a 15-field file. The values are put in as they are, so they bring their own quotes."""
+    return ",".join(map(str, registration(**differences).values()))
+
+
+def raw_line(**differences) -> str:
+    """A line under `RAW_HEADER`."""
+    record = registration(vehicle_location="POINT (-122.3 47.6)", census_tract_2020="53033000100", **differences)
+    return ",".join(str(record[name]) for name in RAW_COLUMNS)
+
+
+def write_lines(path: Path, *lines: str) -> str:
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
 def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> Path:
     """Write all input tables; those that aren't given are empty."""
     for name in INPUT_SCHEMAS:
@@ -125,6 +149,22 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at_update(number: int, published: bool = False) -> Iterator[None]:
+    """Stop the job in the block when its n-th update is written, just before or after it is published."""
+    publish, attempts = Location.rename, count(1)
+
+    def publish_or_stop(manifest: Location, target: Location) -> None:
+        stops = next(attempts) == number
+        if published or not stops:
+            publish(manifest, target)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Location, "rename", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(f.name, _ARROW_TYPES["timestamp"] if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
 

@@ -9,6 +9,8 @@ from voltmart.domain import MISSING_TOKENS
 
 ColumnOrName = Column | str
 
+_LONGEST_TOKEN = max(len(token.encode()) for token in MISSING_TOKENS)
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -35,15 +37,15 @@ def null_to_empty(text: ColumnOrName) -> Column:
 def missing_to_null(cell: ColumnOrName) -> Column:
     """Null for a cell that is empty or exactly a missing-value token such as 'N/A'."""
     cell = as_column(cell)
-    return F.when(~F.array_contains(_missing_tokens(), cell), cell)
+    # Most cells are longer than any token, which is quicker to see than that they equal none.
+    return F.when((F.octet_length(cell) > _LONGEST_TOKEN) | ~cell.isin(_missing_tokens()), cell)
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space, tabs and no-break spaces included."""
-    # The lookbehind keeps the search linear on long inner runs of white space.
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 @cache
-def _missing_tokens() -> Column:
-    return F.lit(list(MISSING_TOKENS))
+def _missing_tokens() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.measures import named, sum_if, sums, truncated_mean
-from voltmart.functions.text import fold
 from voltmart.incremental.feed import batches_by_publication, is_cancel, latest_changes, version
 from voltmart.incremental.upserts import UpsertTable
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
+from voltmart.operators.tally import tally
 from voltmart.schema import VEHICLE_ID
 from voltmart.sources.store import Draft, TableStore
 from voltmart.warehouse.cleaning import has_location, is_clean
@@ -29,7 +29,7 @@ _CONTRIBUTION = ["make", "electric_range"]
 
 def start_summary(store: TableStore, staging: DataFrame) -> None:
     """Write the summary of `staging`, and forget all changes that were applied to an earlier one."""
-    contributions = staging.where(_is_fact()).select(VEHICLE_ID, fold("make").alias("make"), "electric_range")
+    contributions = staging.where(_is_fact()).select(VEHICLE_ID, *_CONTRIBUTION)
     with store.update() as draft:
         draft.forget(_CHANGED.name)
         draft.set_note(MAKE_SUMMARY, {})
@@ -49,7 +49,7 @@ def update_summary(store: TableStore, feed: DataFrame, window: timedelta = timed
 
 def apply_batch(draft: Draft, changes: DataFrame) -> None:
     """Apply those changes that are newer than what is known of their vehicle; a replay has none."""
-    make = F.when(~is_cancel() & _is_fact(), fold("make")).alias("make")
+    make = F.when(~is_cancel() & _is_fact(), F.col("make")).alias("make")
     incoming = changes.select(VEHICLE_ID, "changed_at", "change_id", make, "electric_range")
     known = incoming.limit(0)
     if _CHANGED.name in draft:
@@ -79,7 +79,7 @@ def _counted(contributions: DataFrame, sign: int) -> DataFrame:
 
 
 def _write_counts(draft: Draft, counts: DataFrame) -> None:
-    remaining = counts.groupBy(*_CONTRIBUTION).agg(*sums("registrations")).where("registrations <> 0")
+    remaining = tally(counts, _CONTRIBUTION, registrations=F.sum("registrations")).where("registrations <> 0")
     miles = F.expr("sum(electric_range * registrations)")
     summary = draft.replace(_RANGE_COUNTS, remaining).groupBy("make").agg(
         *sums("registrations"),

@@ -12,11 +12,11 @@ from voltmart.functions.measures import named, sums
 from voltmart.functions.registration import first_match
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
-from voltmart.operators.numbering import numbered
+from voltmart.operators.numbering import RowIds
 from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES, PRIMARY_KEYS, VEHICLE_ID
 from voltmart.sources.store import Draft, TableStore
 from voltmart.warehouse.cleaning import fact_rows
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, KeyedDimension, date_dimension
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, KeyedDimension, date_dimension, observed_values, with_keys
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ def extend_dimension(dimension: KeyedDimension, stored: DataFrame, rows: DataFra
     """
     key = dimension.key
     kept = materialize(dimension.lowest_key_map(stored))
-    added = _new_members(dimension, kept, rows, _highest(stored, key))
+    spellings = observed_values(rows, [dimension.table])[dimension.table]
+    added = _new_members(dimension, kept, spellings, _highest(stored, key))
     members = kept.withColumn("stored_key", F.col(key)).unionByName(dimension.key_map(added), allowMissingColumns=True)
     return members.select(key, "stored_key", *dimension.identity).toDF(key, "stored_key", *dimension.attributes)
 
@@ -43,15 +44,16 @@ def append_facts(store: TableStore, staging: DataFrame) -> DataFrame:
         highest = map_concurrently(
             store.spark, lambda table: _highest(draft.read(table), PRIMARY_KEYS[table]), [FACT, *KEYED_DIMENSIONS]
         )
-        with numbered(_unloaded_rows(staging, draft.read(FACT)), PRIMARY_KEYS[FACT], highest[FACT] + 1) as rows:
+        ids = RowIds(PRIMARY_KEYS[FACT], first=highest[FACT] + 1)
+        with ids.stored(_unloaded_rows(staging, draft.read(FACT))) as rows:
+            observed = observed_values(rows)
             key_maps = map_concurrently(
-                store.spark, lambda d: _add_members(draft, d, rows, highest[d.table]), KEYED_DIMENSIONS.values()
+                store.spark, lambda table: _add_members(draft, table, observed[table], highest[table]), KEYED_DIMENSIONS
             )
             if DIM_DATE in draft:
-                years = rows.select("model_year").distinct().join(draft.read(DIM_DATE), "model_year", "left_anti")
-                draft.append(DIM_DATE, date_dimension(years))
-            facts = reduce(lambda keyed, d: d.resolve(keyed, key_maps[d]), key_maps, rows)
-            appended = draft.append(FACT, facts.select(PRIMARY_KEYS[FACT], *DIMENSION_KEYS.values(), *FACT_MEASURES))
+                new_years = observed[DIM_DATE].join(draft.read(DIM_DATE), "model_year", "left_anti")
+                draft.append(DIM_DATE, date_dimension(new_years))
+            appended = draft.append(FACT, with_keys(rows, observed, key_maps))
     log.info("The fact table now has %s rows", draft.row_count(FACT))
     is_new = [(F.col(d.key) > highest[table]).cast("int") for table, d in KEYED_DIMENSIONS.items()]
     return appended.select(
@@ -97,15 +99,16 @@ def _unloaded_rows(staging: DataFrame, fact: DataFrame) -> DataFrame:
     return lookup(rows, fact.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "left_anti")
 
 
-def _add_members(draft: Draft, dimension: KeyedDimension, rows: DataFrame, highest_key: int) -> DataFrame:
-    """Append the members that `rows` need, and return the key map of old and new ones."""
-    known = materialize(dimension.lowest_key_map(draft.read(dimension.table)))
-    added = draft.append(dimension.table, _new_members(dimension, known, rows, highest_key))
+def _add_members(draft: Draft, table: str, spellings: DataFrame, highest_key: int) -> DataFrame:
+    """Append the members that the spellings need, and return the key map of old and new ones."""
+    dimension = KEYED_DIMENSIONS[table]
+    known = materialize(dimension.lowest_key_map(draft.read(table)))
+    added = draft.append(table, _new_members(dimension, known, spellings, highest_key))
     return known.unionByName(dimension.key_map(added))
 
 
-def _new_members(dimension: KeyedDimension, key_map: DataFrame, rows: DataFrame, highest_key: int) -> DataFrame:
-    seen = dimension.members(rows.select(*dimension.attributes).distinct()).alias("seen")
+def _new_members(dimension: KeyedDimension, key_map: DataFrame, spellings: DataFrame, highest_key: int) -> DataFrame:
+    seen = dimension.members(spellings).alias("seen")
     same = F.expr(" AND ".join(f"seen.{name} <=> known.{name}" for name in dimension.identity))
     return dimension.keyed(seen.join(key_map.alias("known"), same, "left_anti"), highest_key + 1)
 

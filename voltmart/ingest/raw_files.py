@@ -17,6 +17,7 @@ from voltmart.ingest.data_lines import (
     split_data_lines,
 )
 from voltmart.operators.lookup import lookup
+from voltmart.operators.materialize import materialize
 from voltmart.schema import STAGING_COLUMNS, UNLOADED_COLUMNS
 from voltmart.sources.lines import HEADER_LINE
 
@@ -33,7 +34,7 @@ def read_by_header(lines: DataFrame) -> RawFiles:
     A file is refused whole unless its header leaves exactly 15 columns to load. In the other files a
     short line is padded with nulls, and one with broken quoting or surplus fields is quarantined.
     """
-    layouts = _with_layout(lines.select("file_name").distinct(), lines)
+    layouts = materialize(_with_layout(lines.select("file_name").distinct(), lines))
     accepted = layouts.where("accepted").select("file_name", "header_columns", "positions")
     data = lookup(split_data_lines(lines), accepted, ["file_name"]).withColumn(
         "reason",

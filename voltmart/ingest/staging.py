@@ -35,7 +35,7 @@ class Screened:
 
 def screen_lines(lines: DataFrame) -> Screened:
     """Screen the numbered lines of 15-field CSV files. Headers and empty lines are no records."""
-    cells = [f"nullif(get(fields, {index}), '') AS {name}" for index, name in enumerate(STAGING_COLUMNS)]
+    cells = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STAGING_COLUMNS)]
     line_faults = [
         (F.isnull("fields"), _fault(BROKEN_QUOTING)),
         (F.size("fields") != len(STAGING_COLUMNS), _fault(FIELD_COUNT)),
@@ -45,23 +45,22 @@ def screen_lines(lines: DataFrame) -> Screened:
 
 def screen_cells(cells: DataFrame, source: str) -> Screened:
     """Screen records that are already split into the 15 text columns and so have no line numbers."""
-    records = cells.selectExpr(*(f"nullif({name}, '') AS {name}" for name in STAGING_COLUMNS))
     place = named(
         file_name=F.lit(source), line_no=F.lit(None).cast("bigint"), line_text=join_fields(STAGING_COLUMNS)
     )
-    return _screen(records.select("*", *place), [])
+    return _screen(cells.select("*", *place), [])
 
 
 def misfits(field: Field) -> Column:
-    """Whether the text in the field's column is too long for it, or is not a number of its type."""
+    """Whether the text in the field's column is too long, or is neither empty nor a number of its type."""
     if field.is_text:
         return F.length(field.name) > field.width
-    return F.isnotnull(field.name) & ~is_integer(field.name, field.type)
+    return (F.col(field.name) != "") & ~is_integer(field.name, field.type)
 
 
 def _screen(records: DataFrame, line_faults: list[tuple[Column, Column]]) -> Screened:
     judged = records.withColumn("fault", first_match([*line_faults, *_cell_faults()]))
-    typed = (f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in STAGING_FIELDS)
+    typed = (f"try_cast(nullif({field.name}, '') AS {field.type}) AS {field.name}" for field in STAGING_FIELDS)
     return Screened(judged.selectExpr(*LINE_COLUMNS, *typed, "fault"))
 
 

@@ -50,6 +50,6 @@ def audit_sample(facts: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample of equal size from every model year and type, with makes in their proportions."""
     strata = ["model_year", "ev_type_code"]
     shown = [VEHICLE_ID, "make", "model", "electric_range"]
-    rows = facts.withColumns({"make": fold("make"), "model": fold("model")}).select(*strata, *shown)
-    sample = systematic_sample(rows, strata, size, balance=["make"], seed=seed)
+    rows = facts.withColumn("make", fold("make")).select(*strata, *shown)
+    sample = systematic_sample(rows, strata, size, balance=["make"], seed=seed).withColumn("model", fold("model"))
     return sample.select(*strata, "stratum_rows", "sample_weight", *shown)

@@ -13,7 +13,7 @@ from voltmart.functions.measures import named, sums
 from voltmart.operators.components import COMPONENT, with_components
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
-from voltmart.operators.numbering import number_in_order
+from voltmart.operators.numbering import RowIds
 from voltmart.operators.tally import tally
 
 # Abbreviations that are common in the names of power companies, and the words that they stand for.
@@ -78,7 +78,7 @@ def resolve_companies(
         "company_spellings": F.count("*"),
         "company_registrations": F.sum("registrations"),
     }
-    companies = number_in_order(linked.groupBy(COMPONENT).agg(*named(**measures)), "company_key", ["company_name"])
+    companies = RowIds("company_key").in_order(linked.groupBy(COMPONENT).agg(*named(**measures)), ["company_name"])
     matched_by = F.expr("if(utility_name = company_name, 'usual', coalesce(rule, 'wording')) AS matched_by")
     return lookup(linked, companies, [COMPONENT]).select(
         "utility_name", "registrations", matched_by, "company_key", *measures

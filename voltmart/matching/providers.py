@@ -52,4 +52,5 @@ def _listings(raw: DataFrame) -> DataFrame:
         .withColumn("names", providers)
         .selectExpr("rows", "names", "entries[0] AS first_entry", "size(names) AS providers", "array_min(names) AS anchor")
     )
-    return described.withColumn("provider", F.explode("names")).drop("names")
+    # A plain explode would have Spark push "the list isn't empty" down, and so split every row's list after all.
+    return described.withColumn("provider", F.explode_outer("names")).where("provider IS NOT NULL").drop("names")

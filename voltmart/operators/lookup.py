@@ -1,10 +1,11 @@
 """Joining many rows to a table that has one row per key, whatever its size and the rows' skew."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -18,33 +19,55 @@ _HOT_KEY_PROBE_FRACTION = 0.01
 _HOT, _SALT = "_hot", "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `table` on equal keys; `how` is inner, left, left_semi or left_anti.
+@dataclass(frozen=True)
+class LookupTable:
+    """A table that has been computed once and measured, ready to be joined on its key."""
 
-    The table is computed once and measured. Within the broadcast limit it is sent to the rows, which
-    then aren't shuffled at all. Beyond it both sides are shuffled, with the busiest keys salted.
-    """
-    table, size = materialize_with_totals(table, bytes=F.sum(_row_bytes(table.schema)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if (size["bytes"] or 0) <= limit:
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    table: DataFrame
+    on: list[str]
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, on: Sequence[str]) -> "LookupTable":
+        table, size = materialize_with_totals(table, bytes=F.sum(_row_bytes(table.schema)))
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return cls(table, list(on), (size["bytes"] or 0) <= limit)
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Within the broadcast limit the rows aren't shuffled. Beyond it they are, the busiest keys salted."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        return _salted_join(rows, self.table, self.on, how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to `table` on equal keys; `how` is inner, left, left_semi or left_anti."""
+    return LookupTable.of(table, on).join_to(rows, how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread the rows of each hot key over all shuffle partitions, and repeat its table row in each."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal the rows of each hot key out over all shuffle partitions, and repeat its table row in each.
+
+    The salt is used as the partition number itself. Hashing it would put several of a key's shares together.
+    """
+    partitions = _shuffle_partitions(rows.sparkSession)
     hot = F.broadcast(_hot_keys(rows, on))
-    # Rows with a null key match nothing, so they can go anywhere. The salt is the number of the input
-    # partition because that also separates exact copies, and is the same when a task is retried.
-    spread = reduce(or_, (F.isnull(key) for key in on), F.isnotnull(_HOT))
-    salted = rows.join(hot, on, "left").withColumn(
-        _SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(0)
-    )
-    repeated = table.join(hot, on, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.when(F.col(_HOT), salts - 1).otherwise(0)))
-    )
-    return salted.drop(_HOT).join(repeated.drop(_HOT), [*on, _SALT], how).drop(_SALT)
+    home = F.pmod(F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)), F.lit(partitions))
+    # Rows with a null key match nothing, so they can go anywhere. They are dealt out by input partition,
+    # because that also separates exact copies and comes out the same when a task is retried.
+    is_dealt_out = reduce(or_, (F.isnull(key) for key in on), F.isnotnull(_HOT))
+    row_salt = F.when(is_dealt_out, F.spark_partition_id() % partitions).otherwise(home)
+    table_salts = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, on, "left").withColumn(_SALT, salt).drop(_HOT).repartitionById(partitions, _SALT)
+
+    return placed(rows, row_salt).join(placed(table, F.explode(table_salts)), [*on, _SALT], how).drop(_SALT)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:

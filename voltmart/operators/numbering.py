@@ -1,14 +1,18 @@
 """Consecutive ids without bringing the rows together in one task.
 
-Each task tags its rows with a running counter. The tagged rows are stored, which fixes the tags for good
-even if a task is retried later. A row's id is then its tag plus an offset that is the same for the
-whole task, and only the offsets, one per task, need a global order.
+Each task tags its rows with a running counter. A row's id is its tag plus an offset that is the same for
+the whole task, so only the offsets, one per task, need a global order. Finding the offsets and applying
+them are two passes, which have to see the same tags. Either the tagged rows are stored in between, or the
+second pass verifies every tag.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.measures import named
@@ -16,51 +20,68 @@ from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
 from voltmart.sources.scratch import temporary_folder
 
-_TAG, _TASK, _OFFSET = "_tag", "_task", "_offset"
+log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
 
-def number_in_order(rows: DataFrame, name: str, order: Sequence[Column | str], first: int = 1) -> DataFrame:
-    """Put ids from `first` in front of `rows`, following `order`. Meant for dimension members."""
-    tagged, tags = materialize_with_totals(_tagged(rows.orderBy(*order)), **_tag_range())
-    return _with_ids(tagged, tags, name, first, [], [_TASK]).select(name, *rows.columns)
+_TAG, _TASK = "_tag", "_task"
+_SPLIT_DIFFERENTLY = "The rows were split into tasks differently when they were counted"
 
 
-@contextmanager
-def numbered(
-    rows: DataFrame, name: str, first: int = 1, *, within: Sequence[str] = (), runs: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """Put ids from `first` in front of `rows` as they come, without a shuffle. Meant for large tables.
+@dataclass(frozen=True)
+class RowIds:
+    """A first column `name` with ids from `first` on, without gaps, that start anew for each `within`.
 
-    The result reads a temporary copy, so it has to be used up inside the block. Ids start anew for each
-    value of `within`. `runs` names columns that identify and order stretches of consecutive input rows,
-    such as the splits of a file; without them, ids follow the input partitions.
+    `runs` names columns that identify and order stretches of consecutive input rows, such as the splits of
+    a file. Without them, ids follow the input partitions.
     """
-    spark = rows.sparkSession
-    tagged, tags = _tagged(rows), Observation()
-    with temporary_folder(spark) as folder:
-        tagged.observe(tags, *named(**_tag_range())).write.parquet(f"{folder}/tagged")
-        stored = spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
-        yield _with_ids(stored, tags.get, name, first, within, [*runs, _TASK]).select(name, *rows.columns)
+
+    name: str
+    first: int = 1
+    within: Sequence[str] = ()
+    runs: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, writer: Callable[[DataFrame], Result]) -> Result:
+        """Hand the numbered rows to `writer`, without a shuffle and normally without a copy.
+
+        A task that is retried meets as many rows as before and so gives out the same ids. Spark may split
+        the input anew between the passes, though, for example after the cluster has shrunk. The write then
+        fails before a wrong id is stored, and is repeated on a stored copy.
+        """
+        try:
+            return writer(self._numbered(_tagged(rows), rows.columns))
+        except Exception as error:
+            if _SPLIT_DIFFERENTLY not in str(error):
+                raise
+        log.warning("%s; numbering a stored copy instead", _SPLIT_DIFFERENTLY)
+        with self.stored(rows) as numbered:
+            return writer(numbered)
+
+    @contextmanager
+    def stored(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Number a temporary copy that lasts for the block. For rows that are costly to compute twice."""
+        spark, tagged = rows.sparkSession, _tagged(rows)
+        with temporary_folder(spark) as folder:
+            tagged.write.parquet(f"{folder}/tagged")
+            yield self._numbered(spark.read.schema(tagged.schema).parquet(f"{folder}/tagged"), rows.columns)
+
+    def in_order(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Sort, checkpoint and number the rows, so that their ids don't depend on how they are partitioned."""
+        gaps = F.max(_TAG) - F.min(_TAG) + 1 - F.count("*")
+        tagged, tags = materialize_with_totals(_tagged(rows.orderBy(*order)), lowest=F.min(_TAG), gaps=gaps)
+        if tags["gaps"] or self.within:
+            return self._numbered(tagged, rows.columns)
+        return tagged.select((F.col(_TAG) + self.first - (tags["lowest"] or 0)).alias(self.name), *rows.columns)
+
+    def _numbered(self, tagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+        run = [*self.within, *self.runs, _TASK]
+        spans = tagged.groupBy(*run).agg(*named(_rows=F.count("*"), _lowest=F.min(_TAG), _highest=F.max(_TAG)))
+        rows_through = F.sum("_rows").over(Window.partitionBy(*self.within).orderBy(*self.runs, _TASK))
+        offsets = spans.withColumn("_offset", self.first + rows_through - 1 - F.col("_highest"))
+        was_counted = F.expr(f"{_TAG} BETWEEN _lowest AND _highest")
+        row_id = F.when(was_counted, F.expr(f"{_TAG} + _offset")).otherwise(F.raise_error(_SPLIT_DIFFERENTLY))
+        return lookup(tagged, offsets, run, "left").select(row_id.alias(self.name), *columns)
 
 
 def _tagged(rows: DataFrame) -> DataFrame:
     return rows.withColumns({_TASK: F.spark_partition_id(), _TAG: F.monotonically_increasing_id()})
-
-
-def _tag_range() -> dict[str, Column]:
-    return {
-        "lowest": F.coalesce(F.min(_TAG), F.lit(0)),
-        "gaps": F.coalesce(F.max(_TAG) - F.min(_TAG) + 1 - F.count("*"), F.lit(0)),
-    }
-
-
-def _with_ids(
-    tagged: DataFrame, tags: dict[str, int], name: str, first: int, within: Sequence[str], runs: Sequence[str]
-) -> DataFrame:
-    if not within and runs == [_TASK] and not tags["gaps"]:
-        return tagged.withColumn(name, F.col(_TAG) + (first - tags["lowest"]))
-    keys = [*within, *runs]
-    sizes = tagged.groupBy(*keys).agg(F.count("*").alias("rows"), F.min(_TAG).alias("lowest"))
-    rows_before = F.sum("rows").over(Window.partitionBy(*within).orderBy(*runs)) - F.col("rows")
-    offsets = sizes.select(*keys, (first + rows_before - F.col("lowest")).alias(_OFFSET))
-    return lookup(tagged, offsets, keys).withColumn(name, F.col(_TAG) + F.col(_OFFSET))

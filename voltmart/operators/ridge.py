@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltmart.functions.measures import sums
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize, materialize_with_totals
-from voltmart.operators.numbering import number_in_order
+from voltmart.operators.numbering import RowIds
 
 LOCAL_ENTRIES = 2_000_000
 
@@ -41,7 +41,7 @@ def ridge_effects(
         weight=F.expr("sum(if(a = b, weight, 0))") / len(attributes),
         mean=F.expr("try_divide(sum(total), sum(weight))"),
     )
-    values = number_in_order(moments.where("a = b").drop("b"), "position", ["a"], first=0)
+    values = RowIds("position", first=0).in_order(moments.where("a = b").drop("b"), ["a"])
     # Like the coefficients of any linear model, these vectors have one number per attribute value.
     vectors = values.select("position", "weight", "total").toArrow().sort_by("position")
     effects = np.zeros(len(vectors))

@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named
 from voltmart.ingest.preprocess import preprocess
 from voltmart.ingest.raw_files import read_by_header
 from voltmart.ingest.staging import Screened, screen_lines
-from voltmart.quality.audits import comma_counts, warn_about_commas
+from voltmart.quality.audits import observe_commas, warn_about_commas
 from voltmart.schema import QUARANTINE, STAGING
 from voltmart.sources.csv_files import read_extract, write_extract
-from voltmart.sources.lines import numbered_lines, scan_text
+from voltmart.sources.lines import LINE_NUMBERS, scan_text
 from voltmart.sources.store import Draft, TableStore
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ def preprocess_extract(
     rows = F.count("*").alias("rows")
     extract = read_extract(spark, input_path, multiline)
     records = preprocess(extract.observe(before, rows))
-    write_extract(records.observe(after, rows).observe(commas, *named(**comma_counts())), output_path)
+    write_extract(observe_commas(records.observe(after, rows), commas), output_path)
     done = Preprocessed(
         records=preprocess(extract),
         shape_before=(before.get["rows"], len(extract.columns)),
@@ -55,11 +54,13 @@ def preprocess_extract(
 
 def collect_raw_files(folder: str, store: TableStore) -> dict[str, int]:
     """Read a folder of raw extracts, each by its own header; keep rows, damaged lines and refused files."""
-    with store.update() as draft, numbered_lines(scan_text(store.spark, folder)) as lines:
-        files = read_by_header(lines)
-        counts = draft.replace_all(
-            {RAW_ROWS: files.rows, RAW_QUARANTINE: files.quarantine, REFUSED_FILES: files.refused_files}
-        )
+
+    def write(lines: DataFrame) -> dict[str, int]:
+        rows, quarantine, refused_files = read_by_header(lines)
+        with store.update() as draft:
+            return draft.replace_all({RAW_ROWS: rows, RAW_QUARANTINE: quarantine, REFUSED_FILES: refused_files})
+
+    counts = LINE_NUMBERS.write(scan_text(store.spark, folder), write)
     if counts[REFUSED_FILES]:
         log.warning("Refused %s files for their layout; see table %s", counts[REFUSED_FILES], REFUSED_FILES)
     log.info("Read %s rows and quarantined %s lines", counts[RAW_ROWS], counts[RAW_QUARANTINE])
@@ -68,8 +69,9 @@ def collect_raw_files(folder: str, store: TableStore) -> dict[str, int]:
 
 def load_staging(folder: str, store: TableStore) -> dict[str, int]:
     """Replace the staging and quarantine tables with the content of a folder of 15-field CSV files."""
-    with store.update() as draft, numbered_lines(scan_text(store.spark, folder)) as lines:
-        return write_staging(draft, screen_lines(lines))
+    text = scan_text(store.spark, folder)
+    with store.update() as draft:
+        return LINE_NUMBERS.write(text, lambda lines: write_staging(draft, screen_lines(lines)))
 
 
 def write_staging(draft: Draft, screened: Screened) -> dict[str, int]:

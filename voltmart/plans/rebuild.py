@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from voltmart.concurrency import map_concurrently
-from voltmart.operators.numbering import numbered
+from voltmart.operators.numbering import RowIds
+from voltmart.operators.spread import spread
 from voltmart.quality.keys import require_foreign_keys, require_primary_keys
 from voltmart.schema import CLEAN, DIMENSION_KEYS, FACT, PRIMARY_KEYS, STAGING
 from voltmart.sources.store import Draft, Tables, TableStore
-from voltmart.warehouse.cleaning import clean_rows
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions
+from voltmart.warehouse.cleaning import clean_rows, has_location, with_lookup_values
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, observed_values
 from voltmart.warehouse.star import Star, resolve_facts
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,7 @@ def rebuild(store: TableStore, staging: DataFrame | None = None) -> BuildReport:
     """
     with store.update() as draft:
         if staging is not None:
-            draft.replace(STAGING, staging)
+            draft.replace(STAGING, spread(staging))
         write_star(draft)
     tables = store.current()
     report = BuildReport({name: tables.row_count(name) for name in WAREHOUSE_TABLES}, previews(tables))
@@ -47,24 +49,36 @@ def rebuild(store: TableStore, staging: DataFrame | None = None) -> BuildReport:
 
 def write_star(draft: Draft) -> None:
     """Write the clean, dimension and fact tables for the draft's staging table, and verify their keys."""
-    clean = write_clean(draft, draft.read(STAGING))
-    write_dimensions(draft, clean)
-    write_fact(draft, clean)
+    write_dimensions_and_fact(draft, write_clean(draft, draft.read(STAGING)))
     map_concurrently(draft.spark, lambda require: require(draft), (require_primary_keys, require_foreign_keys))
 
 
 def write_clean(draft: Draft, staging: DataFrame) -> DataFrame:
-    return _replace_numbered(draft, CLEAN, clean_rows(staging))
+    clean = RowIds(PRIMARY_KEYS[CLEAN]).write(spread(clean_rows(staging)), partial(draft.replace, CLEAN))
+    log.info("The clean table has %s rows", draft.row_count(CLEAN))
+    return clean
 
 
-def write_dimensions(draft: Draft, clean: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)) -> None:
-    draft.replace_all(build_dimensions(clean, tables))
+def write_dimensions(
+    draft: Draft, clean: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)
+) -> dict[str, DataFrame]:
+    """Write the named dimensions of the clean rows, and return the spellings that they were built from."""
+    observed = observed_values(with_lookup_values(clean), tables)
+    draft.replace_all(build_dimensions(draft.spark, observed, tables))
+    return observed
 
 
-def write_fact(draft: Draft, clean: DataFrame) -> DataFrame:
-    """Write the fact table with the keys of the draft's dimensions."""
+def write_dimensions_and_fact(draft: Draft, clean: DataFrame) -> None:
+    """Write all six dimensions, and a fact with their keys for every clean row that has a postal code."""
+    observed = write_dimensions(draft, clean)
     dimensions = {table: draft.read(table) for table in KEYED_DIMENSIONS}
-    return _replace_numbered(draft, FACT, resolve_facts(clean, dimensions))
+    ids = RowIds(PRIMARY_KEYS[FACT])
+    # The members come from these very rows, so no lookup loses one and the ids can be given out first.
+    ids.write(
+        spread(with_lookup_values(clean.where(has_location()))),
+        lambda rows: draft.replace(FACT, resolve_facts(rows, observed, dimensions, keep=[ids.name])),
+    )
+    log.info("The fact table has %s rows", draft.row_count(FACT))
 
 
 def previews(tables: Tables) -> dict[str, list[Row]]:
@@ -80,10 +94,3 @@ def previews(tables: Tables) -> dict[str, list[Row]]:
 
 def preview_star_join(tables: Tables, rows: int = STAR_PREVIEW_ROWS) -> DataFrame:
     return Star.stored(tables).wide_rows().limit(rows)
-
-
-def _replace_numbered(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    with numbered(rows, PRIMARY_KEYS[table]) as keyed:
-        written = draft.replace(table, keyed)
-    log.info("Wrote %s rows to %s", draft.row_count(table), table)
-    return written

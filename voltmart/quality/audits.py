@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from voltmart.functions.measures import named, sum_if
@@ -15,9 +15,12 @@ from voltmart.sources.tables import literal_table
 log = logging.getLogger(__name__)
 
 
-def comma_counts() -> dict[str, Column]:
-    """Aggregates: per text column, the values with a comma, which trip loaders that ignore quotes."""
-    return {name: F.count_if(F.col(name).contains(",")) for name in TEXT_COLUMNS}
+def observe_commas(records: DataFrame, counts: Observation) -> DataFrame:
+    """The records unchanged; the action that reads them also gives `counts` the values with a comma."""
+    # Spark interprets observations row by row, so the search itself is done in compiled code beforehand.
+    flags = {f"_comma_in_{name}": _comma_flag(name) for name in TEXT_COLUMNS}
+    totals = (F.count(flag).alias(name) for flag, name in zip(flags, TEXT_COLUMNS, strict=True))
+    return records.withColumns(flags).observe(counts, *totals).drop(*flags)
 
 
 def warn_about_commas(counts: Mapping[str, int]) -> None:
@@ -27,8 +30,8 @@ def warn_about_commas(counts: Mapping[str, int]) -> None:
 
 
 def count_commas(records: DataFrame) -> DataFrame:
-    """One row per text column with its number of values that hold a comma. Warns about any, never fails."""
-    counts = records.agg(*named(**comma_counts())).first().asDict()
+    """Per text column, the values with a comma, which trip loaders that ignore quotes. Warns, never fails."""
+    counts = records.agg(*(F.count(_comma_flag(name)).alias(name) for name in TEXT_COLUMNS)).first().asDict()
     warn_about_commas(counts)
     return literal_table(records.sparkSession, counts.items(), "column_name string, comma_rows bigint")
 
@@ -69,6 +72,10 @@ def profile_columns(staging: DataFrame) -> DataFrame:
     return texts.unionByName(numbers, allowMissingColumns=True)
 
 
+def _comma_flag(name: str) -> Column:
+    return F.when(F.col(name).contains(","), True)
+
+
 def _profile(rows: DataFrame, columns: Sequence[str], **statistics: Column) -> DataFrame:
     """Statistics over each column's distinct values and their counts, so no value is looked at twice."""
     values = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()

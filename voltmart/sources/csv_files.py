@@ -48,9 +48,10 @@ def restore_extract(archived: DataFrame, folder: str) -> bool:
     """Write an archived extract back as the CSV that it was; tell whether reading it needs `multiline`."""
     seen = Observation()
     text = F.concat_ws("", *archived.columns)
-    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("line_breaks")
-    write_extract(archived.observe(seen, breaks).withColumnsRenamed(UNLOADED_COLUMNS), folder)
-    return seen.get["line_breaks"] > 0
+    flagged = archived.withColumn("spans_lines", text.contains("\n") | text.contains("\r"))
+    watched = flagged.observe(seen, F.max("spans_lines").alias("multiline")).drop("spans_lines")
+    write_extract(watched.withColumnsRenamed(UNLOADED_COLUMNS), folder)
+    return bool(seen.get["multiline"])
 
 
 def write_result(sorted_rows: DataFrame, path: str) -> None:

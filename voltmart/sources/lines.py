@@ -4,22 +4,21 @@ A folder holds either plain files, or one subfolder `file_name=<name>` per file
 several pieces. The second layout lets many tasks write one large file.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from voltmart.functions.text import null_to_empty
-from voltmart.operators.numbering import numbered
+from voltmart.operators.numbering import RowIds
 from voltmart.sources.files import Location
 
 HEADER_LINE = 1
+# Numbers scanned lines within their files, although a large file is read by many tasks.
+LINE_NUMBERS = RowIds("line_no", HEADER_LINE, within=["file_name"], runs=["path_length", "path", "split_start"])
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in `folder`, with what `numbered_lines` needs to know about their places."""
+    """The lines of all files in `folder`, with what `LINE_NUMBERS` needs to know about their places."""
     return _scan(spark, spark.read, folder)
 
 
@@ -31,14 +30,6 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _scan(spark, reader, folder)
 
 
-@contextmanager
-def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """Number scanned lines within their files, although a large file is read by many tasks."""
-    runs = ["path_length", "path", "split_start"]
-    with numbered(text, "line_no", HEADER_LINE, within=["file_name"], runs=runs) as lines:
-        yield lines.select("file_name", "line_no", "line_text")
-
-
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write an archive of numbered lines back as a landing folder, which must not exist yet."""
     headerless = lines.groupBy("file_name").agg(F.min("line_no").alias("lowest"))
@@ -58,7 +49,8 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folde
         reader, file_name = reader.schema("value string, file_name string"), null_to_empty("file_name")
     else:
         # Spark reports names as they stand in a URI, where a plus sign is not an escaped space.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        name = F.col("_metadata.file_name")
+        file_name = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
     return reader.text(str(folder), lineSep="\n").select(
         file_name.alias("file_name"),
         # Pieces carry their number in their name, so a longer path is a later piece.

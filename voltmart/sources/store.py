@@ -10,7 +10,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,13 @@ from voltmart.sources.scratch import scratch_folder
 _MANIFESTS = "_manifests"
 
 
+class Part(TypedDict):
+    """One write to a table. The folder is relative to the store's root, or a URI if it was adopted."""
+
+    folder: str
+    rows: int
+
+
 class Tables:
     """The tables of a store as one manifest describes them, and the notes that jobs keep with them."""
 
@@ -38,13 +45,15 @@ class Tables:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._table(name)["schema"])
+
     def read(self, name: str) -> DataFrame:
-        return self._read(StructType.fromJson(self._table(name)["schema"]), self.folders(name))
+        return self._read(name, self._table(name)["parts"])
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold the table, oldest first, for any tool to read."""
-        folders = (part["folder"] for part in self._table(name)["parts"])
-        return [folder if ":" in folder else f"{self._root}/{folder}" for folder in folders]
+        return [self._path(part) for part in self._table(name)["parts"]]
 
     def origin(self, name: str) -> str:
         """Text that stays the same while the table is appended to, and changes when it is replaced."""
@@ -70,8 +79,11 @@ class Tables:
             raise LookupError(f"{self._root} has no table '{name}'; it has {self.names()}")
         return self._tables[name]
 
-    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _read(self, name: str, parts: list[Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema(name)).parquet(*map(self._path, parts))
+
+    def _path(self, part: Part) -> str:
+        return part["folder"] if ":" in part["folder"] else f"{self._root}/{part['folder']}"
 
 
 class Draft(Tables):
@@ -79,23 +91,29 @@ class Draft(Tables):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the whole table and return them as written."""
-        return self._write(name, rows, kept_parts=[])
+        self._record(name, rows.schema, [self._write(name, rows)])
+        return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables at the same time and return their row counts."""
-        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        for name, part in self._write_all(tables).items():
+            self._record(name, tables[name].schema, [part])
         return {name: self.row_count(name) for name in tables}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, in its columns and types, and return the added rows as written."""
-        if name not in self:
-            return self.replace(name, rows)
-        table = self._table(name)
-        return self._write(name, rows.to(StructType.fromJson(table["schema"])), table["parts"])
+        return self.append_all({name: rows})[name]
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Append to several tables at the same time and return the added rows as written."""
-        return map_concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)
+        """Append to several tables at the same time. If one write fails, nothing is added to any."""
+        fitted = {name: rows.to(self.schema(name)) if name in self else rows for name, rows in tables.items()}
+        parts = self._write_all(fitted)
+        for name, part in parts.items():
+            if name not in self:
+                self._record(name, fitted[name].schema, [part])
+            elif part["rows"]:
+                self._table(name)["parts"].append(part)
+        return {name: self._read(name, [part]) for name, part in parts.items()}
 
     def adopt(self, name: str, path: str) -> None:
         """Let Parquet data that lies elsewhere be the table, without copying or ever changing it."""
@@ -109,16 +127,16 @@ class Draft(Tables):
         """Keep a JSON value, such as a job's progress, that is published together with the tables."""
         self._notes[key] = value
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[dict[str, Any]]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame) -> Part:
         folder = f"{name}/{uuid.uuid4().hex}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self._root}/{folder}")
-        part = {"folder": folder, "rows": written.get["rows"]}
-        if part["rows"] or not kept_parts:
-            self._record(name, rows.schema, [*kept_parts, part])
-        return self._read(rows.schema, [f"{self._root}/{folder}"])
+        return Part(folder=folder, rows=written.get["rows"])
+
+    def _write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
+        return map_concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
 
-    def _record(self, name: str, schema: StructType, parts: list[dict[str, Any]]) -> None:
+    def _record(self, name: str, schema: StructType, parts: list[Part]) -> None:
         self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
 

@@ -64,11 +64,15 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGED_REGISTRATIONS)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """An input table as a stream of the files that it has and the files that are added to it."""
+def stream_parquet(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files that a folder has or gets, as a stream of rows like those of the named input table."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream wants a folder or a pattern; the pattern also matches a table that is a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), name)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

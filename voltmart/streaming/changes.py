@@ -21,7 +21,7 @@ from voltmart.schema import VEHICLE_ID
 from voltmart.sources.store import Draft, Tables
 from voltmart.streaming.job import StreamJob
 from voltmart.warehouse.cleaning import fact_rows
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, observed_values, with_keys
 
 RESOLVED_FACTS = "resolved_facts"
 PARKED_FACTS = "parked_facts"
@@ -44,10 +44,9 @@ def fact_resolver(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> Strea
     )
 
     def resolve(draft: Draft, batch: DataFrame) -> None:
-        rows = _unseen(batch, draft, RESOLVED_FACTS, PARKED_FACTS)
-        for table, dimension in KEYED_DIMENSIONS.items():
-            rows = dimension.resolve(rows, dimension.lowest_key_map(dimensions[table]), "left")
-        rows = materialize(rows)
+        fresh = materialize(_unseen(batch, draft, RESOLVED_FACTS, PARKED_FACTS))
+        key_maps = {table: dimension.lowest_key_map(dimensions[table]) for table, dimension in KEYED_DIMENSIONS.items()}
+        rows = with_keys(fresh, observed_values(fresh, key_maps), key_maps, "left")
         is_parked = F.expr(" OR ".join(f"{key} IS NULL" for key in _LOOKED_UP_KEYS))
         draft.append_all(
             {

@@ -1,13 +1,15 @@
 """Loading and cleaning CSV files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.measures import named
 from voltmart.ingest.staging import screen_lines
-from voltmart.operators.numbering import numbered
+from voltmart.operators.numbering import RowIds
 from voltmart.schema import CLEAN, PRIMARY_KEYS, QUARANTINE, STAGING
-from voltmart.sources.lines import numbered_lines, stream_text
+from voltmart.sources.lines import LINE_NUMBERS, stream_text
 from voltmart.sources.store import Draft
 from voltmart.streaming.job import StreamJob
 from voltmart.warehouse.cleaning import clean_rows, is_clean
@@ -21,13 +23,15 @@ def file_loader(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 
 
 def _load_batch(draft: Draft, text: DataFrame) -> None:
-    next_id = 1 + (draft.row_count(CLEAN) if CLEAN in draft else 0)
-    with numbered_lines(text) as lines:
+    def stage(lines: DataFrame) -> DataFrame:
         screened = screen_lines(lines)
         accounts = _accounts(lines, screened.records)
         added = draft.append_all({STAGING: screened.staged, QUARANTINE: screened.quarantine, FILE_ACCOUNTS: accounts})
-    with numbered(clean_rows(added[STAGING]), PRIMARY_KEYS[CLEAN], next_id) as clean:
-        draft.append(CLEAN, clean)
+        return added[STAGING]
+
+    staged = LINE_NUMBERS.write(text, stage)
+    clean_ids = RowIds(PRIMARY_KEYS[CLEAN], first=1 + (draft.row_count(CLEAN) if CLEAN in draft else 0))
+    clean_ids.write(clean_rows(staged), partial(draft.append, CLEAN))
 
 
 def _accounts(lines: DataFrame, records: DataFrame) -> DataFrame:

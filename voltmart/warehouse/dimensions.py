@@ -1,7 +1,8 @@
 """The six dimensions: three with surrogate keys, one keyed by date and two with fixed members."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from voltmart.domain import ELIGIBILITIES, MODEL_YEARS, VEHICLE_TYPES
 from voltmart.functions.measures import named
 from voltmart.functions.registration import date_key, decade, era_label, state_label
 from voltmart.functions.text import fold
-from voltmart.operators.lookup import lookup
+from voltmart.operators.lookup import LookupTable
 from voltmart.operators.materialize import materialize
-from voltmart.operators.numbering import number_in_order
+from voltmart.operators.numbering import RowIds
 from voltmart.schema import (
     DIM_CAFV,
     DIM_DATE,
@@ -24,7 +25,6 @@ from voltmart.schema import (
     DIMENSION_KEYS,
 )
 from voltmart.sources.tables import literal_table
-from voltmart.warehouse.cleaning import with_lookup_values
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,13 @@ class KeyedDimension:
         return rows.withColumns(dict(zip(self.identity, values, strict=True)))
 
     def members(self, spellings: DataFrame) -> DataFrame:
-        """One row per member among distinct `spellings`, each name in its smallest spelling.
-
-        Spark sorts its input to take the minimum of text, hence distinct spellings rather than all rows.
-        """
+        """One row per member among the distinct `spellings`, each name in its smallest spelling."""
         smallest = (F.min(attribute).alias(attribute) for attribute in self.attributes)
         return self.with_identity(spellings).groupBy(*self.identity).agg(*smallest)
 
     def keyed(self, members: DataFrame, first_key: int = 1) -> DataFrame:
         """Number the members in name order, so that the same members always get the same keys."""
-        numbered = number_in_order(members, self.key, self.identity, first_key)
+        numbered = RowIds(self.key, first_key).in_order(members, self.identity)
         return numbered.select(self.key, *self.attributes, self.label())
 
     def key_map(self, table: DataFrame) -> DataFrame:
@@ -75,9 +72,13 @@ class KeyedDimension:
         keys = self.key_map(table.where(F.isnotnull(self.key)))
         return keys.groupBy(*self.identity).agg(F.min(self.key).alias(self.key))
 
-    def resolve(self, rows: DataFrame, key_map: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the key of each row's member. A row with a null attribute has no member."""
-        return lookup(self.with_identity(rows), key_map, self.identity, how).drop(*self.identity)
+    def keys_by_spelling(self, spellings: DataFrame, key_map: DataFrame) -> LookupTable:
+        """The key for each spelling, so that rows are looked up as they are and never folded one by one.
+
+        A spelling with a null attribute matches no member.
+        """
+        keyed = self.with_identity(spellings).join(key_map, self.identity)
+        return LookupTable.of(keyed.select(*self.attributes, self.key), self.attributes)
 
 
 VEHICLE = KeyedDimension(
@@ -100,12 +101,34 @@ _OBSERVED_ATTRIBUTES = {
 }
 
 
-def build_dimensions(clean: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)) -> dict[str, DataFrame]:
-    """The named dimensions of the clean rows, found in a single pass over them."""
-    spark = clean.sparkSession
-    observed = _distinct_values(
-        with_lookup_values(clean), {t: columns for t, columns in _OBSERVED_ATTRIBUTES.items() if t in tables}
-    )
+def observed_values(rows: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)) -> dict[str, DataFrame]:
+    """The distinct spellings of the members of each named dimension that has any, from one pass over `rows`."""
+    column_sets = {table: list(columns) for table, columns in _OBSERVED_ATTRIBUTES.items() if table in tables}
+    if not column_sets:
+        return {}
+    sets = list(column_sets.values())
+    values = materialize(rows.groupingSets(sets, *chain(*sets)).count().drop("count"))
+    # A set's first column is never null in a clean row, so it marks the rows that belong to the set.
+    return {table: values.where(F.isnotnull(columns[0])).select(*columns) for table, columns in column_sets.items()}
+
+
+def with_keys(
+    rows: DataFrame, observed: Mapping[str, DataFrame], key_maps: Mapping[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Add each row's key in every dimension of `key_maps`; `observed` are the rows' `observed_values`."""
+
+    def prepare(table: str) -> LookupTable:
+        return KEYED_DIMENSIONS[table].keys_by_spelling(observed[table], key_maps[table])
+
+    for keys in map_concurrently(rows.sparkSession, prepare, key_maps).values():
+        rows = keys.join_to(rows, how)
+    return rows
+
+
+def build_dimensions(
+    spark: SparkSession, observed: Mapping[str, DataFrame], tables: Collection[str] = tuple(DIMENSION_KEYS)
+) -> dict[str, DataFrame]:
+    """The named dimensions for the `observed_values` of the clean rows."""
 
     def build(table: str) -> DataFrame:
         if table == DIM_EV_TYPE:
@@ -155,15 +178,3 @@ def fixed_member_usage(ev_types: DataFrame, statuses: DataFrame, facts: DataFram
     usage = pairs.unpivot("count", None, "table_name", "member_key")
     counted = described.join(usage, ["table_name", "member_key"], "left").groupBy(*described.columns)
     return counted.agg(F.zeroifnull(F.sum("count")).alias("fact_rows"))
-
-
-def _distinct_values(rows: DataFrame, column_sets: dict[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """The distinct values of several disjoint column sets, whose first columns are never null."""
-    if len(column_sets) <= 1:
-        return {name: rows.select(*columns).distinct() for name, columns in column_sets.items()}
-    sets = [list(columns) for columns in column_sets.values()]
-    grouped = rows.groupingSets(sets, *(column for columns in sets for column in columns))
-    values = materialize(grouped.count().drop("count"))
-    return {
-        name: values.where(F.isnotnull(columns[0])).select(*columns) for name, columns in column_sets.items()
-    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.plans.rebuild import rebuild, write_clean, write_dimensions, write_fact
+from voltmart.plans.rebuild import rebuild, write_clean, write_dimensions, write_dimensions_and_fact
 from voltmart.quality.keys import require_foreign_keys
 from voltmart.schema import DIM_CAFV, DIM_DATE, DIM_EV_TYPE, DIM_LOCATION, DIM_UTILITY, DIM_VEHICLE, FACT
 from voltmart.sources.store import Tables, TableStore
@@ -70,10 +70,8 @@ def _written_dimensions(spark: SparkSession, data_dir: str, *tables: str) -> Tab
 
 def _written_star(spark: SparkSession, data_dir: str, verify: bool) -> Tables:
     store = TableStore.temporary(spark)
-    clean = clean_rows(read_staged(spark, data_dir))
     with store.update() as draft:
-        write_dimensions(draft, clean)
-        write_fact(draft, clean)
+        write_dimensions_and_fact(draft, clean_rows(read_staged(spark, data_dir)))
         if verify:
             require_foreign_keys(draft)
     return store.current()

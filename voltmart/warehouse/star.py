@@ -1,17 +1,18 @@
 """The fact table and its joins to the dimensions."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.concurrency import map_concurrently
 from voltmart.functions.measures import fleet_totals, named
-from voltmart.operators.lookup import lookup
+from voltmart.operators.lookup import LookupTable
 from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES
 from voltmart.sources.store import Tables
 from voltmart.warehouse.cleaning import clean_rows, has_location, with_lookup_values
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, calendar
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, calendar, observed_values, with_keys
 
 WIDE_COLUMNS = (
     "ev_fact_key",
@@ -33,17 +34,17 @@ WIDE_COLUMNS = (
 )
 
 
-def resolve_facts(clean: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact per clean row that has a postal code: its keys in `dimensions`, and its measures.
+def resolve_facts(
+    rows: DataFrame, observed: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One fact per row: its keys in `dimensions` and its measures, after the columns to `keep`.
 
     Type, eligibility and date keys follow from the row itself and need no join. Unlisted eligibility text
     gives a null key, and the row stays.
     """
-    rows = with_lookup_values(clean.where(has_location()))
-    for table, dimension in KEYED_DIMENSIONS.items():
-        if table in dimensions:
-            rows = dimension.resolve(rows, dimension.key_map(dimensions[table]))
-    return rows.select(*(key for key in DIMENSION_KEYS.values() if key in rows.columns), *FACT_MEASURES)
+    key_maps = {table: d.key_map(dimensions[table]) for table, d in KEYED_DIMENSIONS.items() if table in dimensions}
+    keyed = with_keys(rows, observed, key_maps)
+    return keyed.select(*keep, *(key for key in DIMENSION_KEYS.values() if key in keyed.columns), *FACT_MEASURES)
 
 
 @dataclass(frozen=True)
@@ -60,12 +61,14 @@ class Star:
     @classmethod
     def from_staging(cls, staging: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)) -> "Star":
         """A star for a one-off question: only the named dimensions, and facts without row ids."""
-        clean = clean_rows(staging)
-        dimensions = build_dimensions(clean, [table for table in tables if table != DIM_DATE])
+        spark, rows = staging.sparkSession, with_lookup_values(clean_rows(staging))
+        # Years without facts join to nothing, so there is no need to look for the observed ones.
+        to_build = [table for table in tables if table != DIM_DATE]
+        observed = observed_values(rows, to_build)
+        dimensions = build_dimensions(spark, observed, to_build)
         if DIM_DATE in tables:
-            # Years without facts join to nothing, so there is no need to look for the observed ones.
-            dimensions[DIM_DATE] = calendar(staging.sparkSession)
-        return cls(resolve_facts(clean, dimensions), dimensions)
+            dimensions[DIM_DATE] = calendar(spark)
+        return cls(resolve_facts(rows.where(has_location()), observed, dimensions), dimensions)
 
     def totals_by(self, *tables: str, **more_totals: Column) -> DataFrame:
         """Fleet totals per combination of members of the named dimensions, with their attributes.
@@ -80,10 +83,15 @@ class Star:
 
     def wide_rows(self) -> DataFrame:
         """One readable row per fact that has a member in all six dimensions."""
+        shown = {
+            table: dimension.select(DIMENSION_KEYS[table], *(c for c in dimension.columns if c in WIDE_COLUMNS))
+            for table, dimension in self.dimensions.items()
+        }
+        measured = map_concurrently(
+            self.fact.sparkSession, lambda t: LookupTable.of(shown[t], [DIMENSION_KEYS[t]]), KEYED_DIMENSIONS
+        )
         rows = self.fact
         for table, key in DIMENSION_KEYS.items():
-            dimension = self.dimensions[table]
-            shown = dimension.select(key, *(name for name in dimension.columns if name in WIDE_COLUMNS))
             # The other three dimensions have a member per type, status or accepted year at most.
-            rows = lookup(rows, shown, [key]) if table in KEYED_DIMENSIONS else rows.join(F.broadcast(shown), key)
+            rows = measured[table].join_to(rows) if table in measured else rows.join(F.broadcast(shown[table]), key)
         return rows.select(*WIDE_COLUMNS)
