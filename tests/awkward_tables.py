@@ -12,6 +12,7 @@ from voltmart.schema import NUMBER_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, UNLOAD
 from voltmart.sources import tables
 
 _PHRASES = [status.phrase for status in ELIGIBILITIES]
+_PROVIDERS = ["BROOK POWER", "DALE GRID", "ELM CO-OP"]
 _BLANK = [None, "", "  "]
 # Per column: the usual values and the awkward ones.
 _VALUES = {
@@ -29,15 +30,18 @@ _VALUES = {
     "base_msrp": ([0, 0, 31000, 45000, 69900], [None, -5, 2**31 - 1]),
     "legislative_district": (["1", "2", "43"], [*_BLANK, " 43 ", "07", "43.9", "-0.5", "+3", "at large", "AT LARGE"]),
     "dol_vehicle_id": (list(range(1, 400)), [None, 0, 0, -7, 2**63 - 1]),
-    "electric_utility": (["BROOK POWER", "DALE GRID", "ELM CO-OP"], [*_BLANK, "Unknown", "UNKNOWN", " dale grid", "P, Q"]),
+    "electric_utility": (_PROVIDERS, [*_BLANK, "Unknown", "UNKNOWN", " dale grid", "P, Q"]),
 }
-_BAD_NUMBERS = [" 12 ", "+7", "-0", "0012", "12.0", "1,200", "2.15E+09", "215 mi", "\t5", "٣", "2147483648", "9" * 20, " "]
+_ODD_NUMBERS = [" 12 ", "+7", "-0", "0012"]
+_BAD_NUMBERS = ["12.0", "1,200", "2.15E+09", "215 mi", "\t5", "٣", "2147483648", "9" * 20, " "]
 _PROVIDER_LISTS = ["A|B", "B||c", "|D", "D, INC|d|", "\xa0E\t|F, LLC", "|", "N/A|G", "H" * 250, "I" * 301, "J|K|L|M"]
 _POINTS = [
     *(f"POINT (-122.{n} 47.{n % 4})" for n in range(10)),
     *["POINT (-0.01 0)", " POINT (180 -90) ", "POINT (47.6 -122.3)", "POINT (-122.3 ", "point (1 2)", "POINT (1. 2)"],
 ]
 _TRACTS = ["53033000100", "53033000200", "6037000100", " 06037000100 ", "5.3033E+10", "123", "530330001000"]
+_STORED_UTILITIES = [(1, None), (2, " "), (5, "brook power"), (3, "BROOK POWER"), (None, "DALE GRID"), (3, "X")]
+_SHORT_NAMES = [("Brook Power ", "Brook"), ("BROOK POWER", "BP"), ("DALE GRID", "BP"), ("NOBODY", "N")]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -52,14 +56,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         tables.STORED_FACTS: [_stored_fact(draw, row) for row in staged[:200]] * 2,
         tables.STORED_VEHICLES: [row | {"vehicle_key": _key(draw, 12)} for row in staged[:12]],
         tables.STORED_LOCATIONS: [row | {"location_key": _key(draw, 500)} for row in staged[:500]],
-        tables.STORED_UTILITIES: [
-            {"utility_key": key, "utility_name": name}
-            for key, name in [(1, None), (2, " "), (5, "brook power"), (3, "BROOK POWER"), (None, "DALE GRID"), (3, "X")]
-        ],
-        tables.UTILITY_SHORT_NAMES: [
-            {"utility_name": name, "short_name": short}
-            for name, short in [("Brook Power ", "Brook"), ("BROOK POWER", "BP"), ("DALE GRID", "BP"), ("NOBODY", "N")]
-        ],
+        tables.STORED_UTILITIES: [{"utility_key": key, "utility_name": name} for key, name in _STORED_UTILITIES],
+        tables.UTILITY_SHORT_NAMES: [{"utility_name": name, "short_name": short} for name, short in _SHORT_NAMES],
     }
 
 
@@ -72,7 +70,7 @@ def _raw_record(draw: random.Random) -> dict:
     record |= {"vehicle_location": draw.choice(_POINTS), "census_tract_2020": draw.choice(_TRACTS)}
     for columns, spoilt in (
         (["electric_utility"], _PROVIDER_LISTS),
-        (NUMBER_COLUMNS, _BAD_NUMBERS),
+        (NUMBER_COLUMNS, _ODD_NUMBERS + _BAD_NUMBERS),
         (RAW_COLUMNS, MISSING_TOKENS),
     ):
         if draw.random() < 0.3:

@@ -25,9 +25,9 @@ def test_spellings_of_one_company_merge_and_similar_companies_do_not(spark):
 
     companies = resolve_companies(registrations, literal_table(spark, listed, INPUT_SCHEMAS[UTILITY_SHORT_NAMES]))
 
-    found = {name: (company, rule) for name, company, rule in rows(companies, "utility_name", "company_name", "matched_by")}
+    found = {row.utility_name: (row.company_name, row.matched_by) for row in companies.collect()}
     assert found == variants | {name: (name, "usual") for name in distinct}
-    assert (usual, "BPL", 5, 6) in rows(companies, "company_name", "company_label", "company_spellings", "company_registrations")
+    assert ("BPL", 5, 6) in rows(companies, "company_label", "company_spellings", "company_registrations")
 
 
 def test_spellings_chain_through_single_edits_within_a_county(spark):

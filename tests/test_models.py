@@ -42,7 +42,11 @@ def test_a_flat_and_a_doubling_county_are_projected_exactly(spark):
 
 
 def test_s_curves_recover_their_parameters_and_admit_what_cannot_be_known(spark):
-    true_curves = {"LEVELLED_OFF": (3000, 0.6, 2012), "SLOWING": (4000, 0.45, 2020.5), "ACCELERATING": (9000, 0.4, 2025)}
+    true_curves = {
+        "LEVELLED_OFF": (3000, 0.6, 2012),
+        "SLOWING": (4000, 0.45, 2020.5),
+        "ACCELERATING": (9000, 0.4, 2025),
+    }
 
     def fleet(county, ceiling, rate, midpoint):
         sizes = [round(ceiling / (1 + math.exp(-rate * (year - midpoint)))) for year in MODEL_YEARS]

@@ -45,8 +45,9 @@ def test_ties_do_not_extend_a_ranking(spark):
 
 
 def test_charts_are_built_from_files_with_byte_order_marks_and_crlf(store, tmp_path):
+    ten_makes = [f"MAKE {n},{100 - n},{25 if n == 1 else 20},300" for n in range(10)]
     results = {
-        "registrations_by_make": [f"MAKE {n},{100 - n},{20 + 5 * (n == 1)},300" for n in range(10)] + ["RARE,1,400,400"],
+        "registrations_by_make": [*ten_makes, "RARE,1,400,400"],
         "bev_phev_by_year": [f"2000,{EARLY},BEV,10,58"],
         "top_counties": ["Birch,,5,80,5,0", "Alder,WA,9,90,7,2"],
         "cafv_eligibility_by_type": ["PHEV,Eligible,yes,7,40", "BEV,Eligible,yes,1234567,200"],

@@ -16,6 +16,7 @@ from tests.support import (
     registration,
     rows,
     run_sql,
+    staged,
     stopped_at_update,
     values,
     write_data_folder,
@@ -23,17 +24,13 @@ from tests.support import (
 )
 from voltmart.schema import CLEAN, QUARANTINE, STAGING
 from voltmart.sources.store import TableStore
-from voltmart.sources.tables import (
-    REGISTRATION_CHANGES,
-    STAGED_REGISTRATIONS,
-    STORED_STAR,
-    read_table,
-    stream_parquet,
-)
-from voltmart.streaming import changes
+from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, STORED_STAR, read_table, stream_parquet
+from voltmart.streaming.changes import CURRENT_VEHICLES, DAILY_CHANGES, daily_counter, vehicle_tracker
+from voltmart.streaming.facts import fact_resolver, release_parked, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
 from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
+from voltmart.warehouse.star import Star
 
 
 @pytest.fixture(scope="module")
@@ -77,19 +74,32 @@ def test_county_ranking(run_roughly, data_dir):
 
 
 def test_daily_changes(run_roughly, data_dir):
-    tables = run_roughly(REGISTRATION_CHANGES, changes.daily_counter)
-    assert_same_table(tables.read(changes.DAILY_CHANGES).toArrow(), run_sql("stream_daily_changes", data_dir))
+    tables = run_roughly(REGISTRATION_CHANGES, daily_counter)
+    assert_same_table(tables.read(DAILY_CHANGES).toArrow(), run_sql("stream_daily_changes", data_dir))
 
 
 def test_current_vehicles(run_roughly, data_dir):
-    written = run_roughly(REGISTRATION_CHANGES, changes.vehicle_tracker).read(changes.CURRENT_VEHICLES.name)
+    written = run_roughly(REGISTRATION_CHANGES, vehicle_tracker).read(CURRENT_VEHICLES.name)
     assert_same_table(written.toArrow(), run_sql("stream_current_vehicles", data_dir))
 
 
 def test_fact_lookup(spark, run_roughly, data_dir):
     dimensions = {table: read_table(spark, data_dir, STORED_STAR[table]) for table in KEYED_DIMENSIONS}
-    tables = run_roughly(REGISTRATION_CHANGES, lambda feed: changes.fact_resolver(feed, dimensions))
-    assert_same_table(changes.resolved_and_parked(tables).toArrow(), run_sql("stream_fact_lookup", data_dir))
+    tables = run_roughly(REGISTRATION_CHANGES, lambda feed: fact_resolver(feed, dimensions))
+    assert_same_table(resolved_and_parked(tables).toArrow(), run_sql("stream_fact_lookup", data_dir))
+
+
+def test_parked_rows_are_released_once_their_members_are_known(spark, store, landing):
+    def dimensions_with(*makes):
+        return Star.from_staging(staged(spark, *({"make": make} for make in makes))).dimensions
+
+    arrivals = [change(n, "2023-01-01", make=make) for n, make in enumerate(["ARC", "Bolt", "COIL"])]
+    deliver(landing, REGISTRATION_CHANGES, arrivals)
+    fact_resolver(stream_parquet(spark, landing, REGISTRATION_CHANGES), dimensions_with("ARC")).catch_up(store)
+
+    assert release_parked(store, dimensions_with("ARC", "BOLT")) == 1
+    found = rows(resolved_and_parked(store.current()), "change_id", "vehicle_key", "parked")
+    assert found == [(0, 1, False), (1, 2, False), (2, None, True)]
 
 
 def test_files_are_loaded_once_and_clean_ids_go_on(spark, store, landing):
@@ -121,13 +131,13 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_again(sp
 
 def test_a_running_job_corrects_a_day_that_gets_a_very_late_change(spark, store, landing):
     first = change(5, "2023-01-01T10:00")
-    query = changes.daily_counter(stream_parquet(spark, landing, REGISTRATION_CHANGES)).follow(store, "0 seconds")
+    query = daily_counter(stream_parquet(spark, landing, REGISTRATION_CHANGES)).follow(store, "0 seconds")
     try:
         totals = []
         for delivery in ([first], [first, change(2, "2023-01-01", published="2030-01-01")]):
             deliver(landing, REGISTRATION_CHANGES, delivery)
             query.processAllAvailable()
-            totals += rows(store.read(changes.DAILY_CHANGES), "changes", "late_count")
+            totals += rows(store.read(DAILY_CHANGES), "changes", "late_count")
     finally:
         query.stop()
     assert totals == [(1, 0), (2, 1)]

@@ -95,16 +95,16 @@ def test_rebuilding_from_reordered_rows_gives_the_same_counts_and_keys(spark, wa
 
 
 @pytest.mark.parametrize(
-    ("table", "damage", "require"),
+    ("table", "damage", "require", "complaint"),
     [
-        (DIM_VEHICLE, lambda members: members.union(members), require_primary_keys),
-        (FACT, lambda facts: facts.replace(1, None, "ev_fact_key"), require_primary_keys),
-        (DIM_DATE, lambda years: years.where("model_year <> 2010"), require_foreign_keys),
+        (DIM_VEHICLE, lambda members: members.union(members), require_primary_keys, "primary keys.*dim_vehicle"),
+        (FACT, lambda facts: facts.replace(1, None, "ev_fact_key"), require_primary_keys, "primary keys.*fact"),
+        (DIM_DATE, lambda years: years.where("model_year <> 2010"), require_foreign_keys, "date_key.*20100101"),
     ],
 )
-def test_damaged_keys_are_never_published(warehouse, table, damage, require):
+def test_damaged_keys_are_never_published(warehouse, table, damage, require, complaint):
     store, report = warehouse
-    with pytest.raises(IntegrityError, match=table), store.update() as draft:
+    with pytest.raises(IntegrityError, match=complaint), store.update() as draft:
         draft.replace(table, damage(draft.read(table)))
         require(draft)
     assert store.read(table).count() == report.row_counts[table]

@@ -20,7 +20,8 @@ from voltmart.schema import STAGING
 from voltmart.session import build_session
 from voltmart.sources.store import TableStore
 from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, stream_parquet
-from voltmart.streaming.changes import daily_counter, fact_resolver, vehicle_tracker
+from voltmart.streaming.changes import daily_counter, vehicle_tracker
+from voltmart.streaming.facts import fact_resolver, release_parked
 from voltmart.streaming.files import file_loader
 from voltmart.streaming.ranking import county_ranker
 from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
@@ -110,8 +111,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     elif args.job == "counties":
         job = county_ranker(stream_parquet(spark, args.folder, STAGED_REGISTRATIONS))
     elif args.job == "facts":
-        dimensions = {table: store.read(table) for table in KEYED_DIMENSIONS}
-        job = fact_resolver(stream_parquet(spark, args.folder, REGISTRATION_CHANGES), dimensions)
+        job = fact_resolver(stream_parquet(spark, args.folder, REGISTRATION_CHANGES), _keyed_dimensions(store))
     else:
         make_job = daily_counter if args.job == "daily" else vehicle_tracker
         job = make_job(stream_parquet(spark, args.folder, REGISTRATION_CHANGES))
@@ -121,6 +121,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.catch_up(store)
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Resolve the streamed registrations that were parked and whose members are known by now."""
+    store = TableStore(spark, args.warehouse)
+    _print_table({"released facts": release_parked(store, _keyed_dimensions(store))})
+
+
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """List a warehouse's tables with their row counts, or the folders that it no longer uses."""
     store = TableStore(spark, args.warehouse)
@@ -176,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.add_argument("warehouse")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    add("release", _release, "warehouse")
     add("tables", _tables, "warehouse").add_argument("--stale", action="store_true")
     add("preview", _preview, "warehouse")
     sql = add("sql", _sql, "warehouse", "statement")
@@ -196,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _keyed_dimensions(store: TableStore) -> dict[str, DataFrame]:
+    return {table: store.read(table) for table in KEYED_DIMENSIONS}
+
+
 def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 

@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltmart.functions.text import ColumnOrName, as_column, null_to_empty
+from voltmart.functions.expressions import ColumnOrName, as_column
+from voltmart.functions.text import null_to_empty
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'

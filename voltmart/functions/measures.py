@@ -11,12 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltmart.domain import BEV, PHEV
-from voltmart.functions.text import ColumnOrName, as_column
-
-
-def named(**columns: Column) -> list[Column]:
-    """The columns under their keyword names, ready for `select` or `agg`."""
-    return [column.alias(name) for name, column in columns.items()]
+from voltmart.functions.expressions import ColumnOrName, as_column
 
 
 def sums(*names: str) -> list[Column]:

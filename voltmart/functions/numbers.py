@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltmart.functions.text import ColumnOrName, as_column
+from voltmart.functions.expressions import ColumnOrName, as_column
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"

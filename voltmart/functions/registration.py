@@ -1,21 +1,11 @@
 """The rules that classify and label a registration's values."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltmart.domain import BEV, ELIGIBILITIES, ERAS, STATE_NAMES, UNKNOWN_UTILITY, VEHICLE_TYPES
-from voltmart.functions.text import ColumnOrName, as_column, empty_to_null, fold, strip_white_space
-
-
-def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
-    """The value of the first (condition, value) case that holds; null if none does."""
-    (condition, value), *others = cases
-    result = F.when(condition, value)
-    for condition, value in others:
-        result = result.when(condition, value)
-    return result
+from voltmart.functions.expressions import ColumnOrName, as_column, first_match
+from voltmart.functions.text import empty_to_null, fold, strip_white_space
 
 
 def ev_type_key(type_text: ColumnOrName) -> Column:

@@ -6,16 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltmart.domain import MISSING_TOKENS
-
-ColumnOrName = Column | str
+from voltmart.functions.expressions import ColumnOrName, as_column
 
 _LONGEST_TOKEN = max(len(token.encode()) for token in MISSING_TOKENS)
 
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def fold(text: ColumnOrName) -> Column:
     """The form in which names are compared: upper case without outer spaces. Accents and tabs count."""
     return F.upper(F.trim(text))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.dates import utc_month
-from voltmart.functions.measures import named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sums
 from voltmart.functions.registration import is_battery
 from voltmart.functions.text import fold
 from voltmart.incremental.feed import is_cancel, latest_changes
@@ -27,6 +28,22 @@ def address_periods(changes: DataFrame, long_history: int = LONG_HISTORY) -> Dat
     return periods.select(VEHICLE_ID, "period_no", "address.*", "valid_from", "valid_to")
 
 
+def moves_between_counties(periods: DataFrame) -> DataFrame:
+    """How often, and for how many vehicles, one address period in a county is followed by one in another.
+
+    A return after a cancellation is no move, and neither is a change from or to a blank county or state.
+    """
+    placed = materialize(periods.where("state <> '' AND county <> ''").drop("city", "postal_code"))
+    departures = placed.selectExpr(VEHICLE_ID, "valid_to AS moved_at", "state AS from_state", "county AS from_county")
+    arrivals = placed.selectExpr(VEHICLE_ID, "valid_from AS moved_at", "state AS to_state", "county AS to_county")
+    moves = departures.join(arrivals, [VEHICLE_ID, "moved_at"])
+    return (
+        moves.where("from_state <> to_state OR from_county <> to_county")
+        .groupBy("from_state", "from_county", "to_state", "to_county")
+        .agg(*named(moves=F.count("*"), vehicles=F.count_distinct(VEHICLE_ID)))
+    )
+
+
 def month_end_fleet(staging: DataFrame, changes: DataFrame) -> DataFrame:
     """The registrations in force per state at the end of every month that the feed spans.
 

@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sum_if, sums, truncated_mean
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sum_if, sums, truncated_mean
 from voltmart.incremental.feed import batches_by_publication, is_cancel, latest_changes, version
 from voltmart.incremental.upserts import UpsertTable
 from voltmart.operators.lookup import lookup
@@ -55,10 +56,9 @@ def apply_batch(draft: Draft, changes: DataFrame) -> None:
     if _CHANGED.name in draft:
         touched = incoming.select(VEHICLE_ID).distinct()
         known = lookup(draft.read(_CHANGED.name), touched, [VEHICLE_ID], "left_semi")
-    before = latest_changes(known).select(VEHICLE_ID, version().alias("version"), F.struct(*_CONTRIBUTION).alias("was"))
-    newer = materialize(
-        latest_changes(incoming).join(before, VEHICLE_ID, "left").where(F.isnull("version") | (version() > F.col("version")))
-    )
+    before = latest_changes(known).select(VEHICLE_ID, *named(version=version(), was=F.struct(*_CONTRIBUTION)))
+    is_newer = F.isnull("version") | (version() > F.col("version"))
+    newer = materialize(latest_changes(incoming).join(before, VEHICLE_ID, "left").where(is_newer))
     first_changed = newer.where("version IS NULL").select(VEHICLE_ID)
     counts = (
         draft.read(_RANGE_COUNTS)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmart.incremental.history import address_periods, month_end_fleet
+from voltmart.incremental.history import address_periods, month_end_fleet, moves_between_counties
 from voltmart.incremental.make_summary import MAKE_SUMMARY, start_summary, update_summary
 from voltmart.incremental.register import merge_changes
 from voltmart.incremental.star_load import append_facts, extend_dimension, load_delta
@@ -70,6 +70,11 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.temporary(spark).replace(ADDRESS_HISTORY, periods)
 
 
+def county_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles moved from each county to each other one, which tells migration from new adoption."""
+    return moves_between_counties(address_periods(read_table(spark, data_dir, REGISTRATION_CHANGES)))
+
+
 def fleet_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations in force in each state at the end of every month."""
     return month_end_fleet(read_staged(spark, data_dir), read_table(spark, data_dir, REGISTRATION_CHANGES))

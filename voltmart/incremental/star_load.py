@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.concurrency import map_concurrently
-from voltmart.functions.measures import named, sums
-from voltmart.functions.registration import first_match
+from voltmart.functions.expressions import first_match, named
+from voltmart.functions.measures import sums
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
 from voltmart.operators.numbering import RowIds
 from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES, PRIMARY_KEYS, VEHICLE_ID
 from voltmart.sources.store import Draft, TableStore
 from voltmart.warehouse.cleaning import fact_rows
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, KeyedDimension, date_dimension, observed_values, with_keys
+from voltmart.warehouse.dimensions import (
+    KEYED_DIMENSIONS,
+    MEMBER_ATTRIBUTES,
+    KeyedDimension,
+    date_dimension,
+    observed_values,
+    with_keys,
+)
 
 log = logging.getLogger(__name__)
 
@@ -92,9 +99,8 @@ def load_delta(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _unloaded_rows(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    attributes = [name for dimension in KEYED_DIMENSIONS.values() for name in dimension.attributes]
     rows = fact_rows(staging.where(F.isnotnull(VEHICLE_ID))).select(
-        *attributes, "model_year", "ev_type_key", "cafv_key", "date_key", *FACT_MEASURES
+        *MEMBER_ATTRIBUTES, "model_year", "ev_type_key", "cafv_key", "date_key", *FACT_MEASURES
     )
     return lookup(rows, fact.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "left_anti")
 

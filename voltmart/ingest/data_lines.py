@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.csv_text import split_fields, without_carriage_return
+from voltmart.functions.expressions import evaluated_once
 from voltmart.sources.lines import HEADER_LINE
 
 BROKEN_QUOTING = "broken_quoting"
@@ -23,6 +24,4 @@ def line_fields() -> Column:
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their `fields`."""
-    # Spark pushes no filter through a generator, so a line is split once, however often later
-    # conditions refer to its fields.
-    return lines.where(is_data_line()).select(*LINE_COLUMNS, F.explode(F.array(line_fields())).alias("fields"))
+    return lines.where(is_data_line()).select(*LINE_COLUMNS, evaluated_once(line_fields()).alias("fields"))

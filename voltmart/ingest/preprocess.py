@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.functions.numbers import whole_number_text
 from voltmart.functions.registration import first_provider
 from voltmart.functions.text import missing_to_null, null_to_empty

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.csv_text import split_fields, without_byte_order_mark, without_carriage_return
-from voltmart.functions.measures import named, sum_if
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sum_if
 from voltmart.functions.text import empty_to_null, missing_to_null
 from voltmart.ingest.data_lines import (
     BROKEN_QUOTING,

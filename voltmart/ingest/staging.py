@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.csv_text import join_fields
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import evaluated_once, first_match, named
 from voltmart.functions.numbers import is_integer
-from voltmart.functions.registration import first_match
 from voltmart.ingest.data_lines import BROKEN_QUOTING, FIELD_COUNT, LINE_COLUMNS, split_data_lines
 from voltmart.schema import STAGING_COLUMNS, STAGING_FIELDS, Field
 
@@ -59,7 +58,7 @@ def misfits(field: Field) -> Column:
 
 
 def _screen(records: DataFrame, line_faults: list[tuple[Column, Column]]) -> Screened:
-    judged = records.withColumn("fault", first_match([*line_faults, *_cell_faults()]))
+    judged = records.withColumn("fault", evaluated_once(first_match([*line_faults, *_cell_faults()])))
     typed = (f"try_cast(nullif({field.name}, '') AS {field.type}) AS {field.name}" for field in STAGING_FIELDS)
     return Screened(judged.selectExpr(*LINE_COLUMNS, *typed, "fault"))
 

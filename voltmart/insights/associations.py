@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import BEV, PHEV
-from voltmart.functions.measures import fleet_totals, named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import fleet_totals, sums
 from voltmart.functions.text import fold
 from voltmart.operators.materialize import materialize, materialize_with_totals
 from voltmart.operators.tally import tally

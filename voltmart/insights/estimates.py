@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, rollup_level, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import rollup_level, sums
 from voltmart.functions.text import empty_to_null, fold
 from voltmart.operators.materialize import materialize_with_totals
 from voltmart.operators.sampling import systematic_sample

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sum_if, sums
+from voltmart.functions.expressions import evaluated_once, named
+from voltmart.functions.measures import sum_if, sums
 from voltmart.functions.registration import is_battery
 
 _COORDINATE = r"(-?[0-9]++(?:\.[0-9]++)?)"
@@ -16,9 +17,8 @@ _COUNTS = ("registrations", "bev_count")
 def density_grid(raw: DataFrame, cells_per_degree: int = 8) -> DataFrame:
     """Registrations per map cell, and in the cell and its eight neighbours together."""
     longitude, latitude = (F.regexp_extract("vehicle_location", _POINT, n).try_cast("double") for n in (1, 2))
-    points = _count_by(raw, "vehicle_location").select(
-        F.inline(F.array(F.struct(*named(x=longitude, y=latitude)))), *_COUNTS
-    )
+    point = evaluated_once(F.struct(*named(x=longitude, y=latitude)))
+    points = _count_by(raw, "vehicle_location").withColumn("point", point).select("point.*", *_COUNTS)
     cell = {f"cell_{axis}": F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in "xy"}
     cells = points.where("abs(x) <= 180 AND abs(y) <= 90").groupBy(*named(**cell)).agg(*sums(*_COUNTS))
     # Every cell sends its count to the nine places that it is near, which needs no join.
@@ -34,8 +34,8 @@ def density_grid(raw: DataFrame, cells_per_degree: int = 8) -> DataFrame:
 def tract_ranking(raw: DataFrame) -> DataFrame:
     """Each census tract's registrations, share and rank within its county. Lost leading zeros come back."""
     text = F.col("census_tract_2020")
-    tract = F.when(text.rlike(_TRACT), F.array(F.lpad(F.trim(text), _TRACT_DIGITS, "0")))
-    valid = _count_by(raw, "census_tract_2020").select(F.explode(tract).alias("tract"), *_COUNTS)
+    tract = evaluated_once(F.when(text.rlike(_TRACT), F.lpad(F.trim(text), _TRACT_DIGITS, "0")))
+    valid = _count_by(raw, "census_tract_2020").withColumn("tract", tract).where("tract IS NOT NULL")
     tracts = valid.groupBy("tract", F.substring("tract", 1, _COUNTY_DIGITS).alias("county_code"))
     # A tract has six digits of its own, so a county's window has a million rows at the very most.
     county = Window.partitionBy("county_code")
@@ -48,9 +48,6 @@ def tract_ranking(raw: DataFrame) -> DataFrame:
 
 
 def _count_by(raw: DataFrame, column: str) -> DataFrame:
-    """Whole postal areas share a point or tract, so the text is counted first and parsed once.
-
-    Callers parse inside a generator, which keeps Spark from pushing the patterns back down to every row.
-    """
+    """Whole postal areas share a point or tract, so the text is counted first and parsed once."""
     bev_count = F.count_if(is_battery("electric_vehicle_type"))
     return raw.groupBy(column).agg(*named(registrations=F.count("*"), bev_count=bev_count))

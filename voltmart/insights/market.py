@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.domain import ELIGIBLE, ERAS, NOT_ELIGIBLE, NOT_RESEARCHED
-from voltmart.functions.measures import named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sums
 from voltmart.functions.text import empty_to_null
 from voltmart.operators.materialize import materialize, materialize_with_totals
 from voltmart.operators.tally import tally

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.domain import LAST_MODEL_YEAR
-from voltmart.functions.measures import named, sum_if, truncated_mean, weighted_sum
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sum_if, truncated_mean, weighted_sum
 from voltmart.functions.registration import known_range
 from voltmart.functions.text import fold
 from voltmart.operators.lookup import lookup

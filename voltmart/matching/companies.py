@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sums
 from voltmart.operators.components import COMPONENT, with_components
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
@@ -57,21 +58,17 @@ def resolve_companies(
     abbreviations or legal form, 'remark' for the name followed by a note, and 'short_name' for its
     listed display name. The distinct company columns form the shorter utility dimension.
     """
-    names = tally(rows, ["utility_name"]).withColumn("wording", _wording("utility_name", abbreviations))
-    names = materialize(names)
     listed = short_names.select(
         "short_name",
-        *named(wording=_wording("utility_name", abbreviations), short=_wording("short_name", abbreviations)),
+        _wording("utility_name", abbreviations).alias("wording"),
+        _wording("short_name", abbreviations).alias("short"),
     )
-    wordings = names.groupBy("wording").agg(*sums("registrations"))
-    aliases = materialize(_names_before_remarks(wordings).unionByName(_full_names(listed)))
-    meanings = wordings.selectExpr("wording", "wording AS meaning").union(aliases.select("wording", "meaning"))
-    described = names.join(aliases.groupBy("wording").agg(F.min("rule").alias("rule")), "wording", "left").join(
-        listed.groupBy("wording").agg(F.min("short_name").alias("short_name")), "wording", "left"
-    )
-    linked = materialize(with_components(described, ["wording"], ["meaning"], meanings))
+    names = tally(rows, ["utility_name"]).withColumn("wording", _wording("utility_name", abbreviations))
+    linked = _link_names(materialize(names), listed)
 
-    usual = F.min_by("utility_name", F.expr("struct(rule IS NOT NULL, -registrations, utility_name <> wording, utility_name)"))
+    # A full name comes before an alias, then the most used one, then one that is spelled out.
+    preference = F.expr("struct(rule IS NOT NULL, -registrations, utility_name <> wording, utility_name)")
+    usual = F.min_by("utility_name", preference)
     measures = {
         "company_name": usual,
         "company_label": F.coalesce(F.min("short_name"), usual),
@@ -87,26 +84,38 @@ def resolve_companies(
 
 def _wording(name: str, abbreviations: Mapping[str, str]) -> Column:
     """The name as plain, spelled-out words. A name without any letter or digit stays as it is."""
-    text = F.translate(F.upper(name), _ACCENTED + ".'", _PLAIN)
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" AND ")), r"\bCO[- ]OP(?=ERATIVE\b|\b)", "COOP")
-    full_words = F.map_from_arrays(
-        F.lit(list(abbreviations)).cast("array<string>"), F.lit(list(abbreviations.values()))
-    )
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    spelled_out = F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(full_words, word), word)), " ")
-    wording = F.regexp_replace(spelled_out, rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
+    full_words = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
+    plain = F.replace(F.translate(F.upper(name), _ACCENTED + ".'", _PLAIN), F.lit("&"), F.lit(" AND "))
+    unhyphenated = F.regexp_replace(plain, r"\bCO[- ]OP(?=ERATIVE\b|\b)", "COOP")
+    words = F.regexp_extract_all(unhyphenated, F.lit(r"[\p{L}\p{N}]+"), 0)
+    spelled_out = F.transform(words, lambda word: F.coalesce(F.try_element_at(full_words, word), word))
+    wording = F.regexp_replace(F.array_join(spelled_out, " "), rf"(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
     return F.when(wording != "", wording).otherwise(F.col(name))
 
 
+def _link_names(names: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add each name's company as a component, its short name, and the `rule` by which it is an alias."""
+    wordings = names.groupBy("wording").agg(*sums("registrations"))
+    aliases = materialize(_names_before_remarks(wordings).unionByName(_full_names(listed)))
+    rules = aliases.groupBy("wording").agg(F.min("rule").alias("rule"))
+    labels = listed.groupBy("wording").agg(F.min("short_name").alias("short_name"))
+    described = names.join(rules, "wording", "left").join(labels, "wording", "left")
+    meanings = wordings.selectExpr("wording", "wording AS meaning").union(aliases.select("wording", "meaning"))
+    return materialize(with_components(described, ["wording"], ["meaning"], meanings))
+
+
 def _names_before_remarks(wordings: DataFrame) -> DataFrame:
     """For each wording that is another, at least as common one plus a remark: the longest such other."""
-    words = F.split("wording", " ")
-    long_enough = wordings.where(F.size(words) >= _MIN_NAME_WORDS + _MIN_REMARK_WORDS)
-    cuts = long_enough.withColumn("kept", F.explode(F.sequence(F.lit(_MIN_NAME_WORDS), F.size(words) - _MIN_REMARK_WORDS)))
+    most_kept = F.size(F.split("wording", " ")) - _MIN_REMARK_WORDS
+    beginnings = (
+        wordings.where(most_kept >= _MIN_NAME_WORDS)
+        .withColumn("kept", F.explode(F.sequence(F.lit(_MIN_NAME_WORDS), most_kept)))
+        .withColumn("meaning", F.expr("substring_index(wording, ' ', kept)"))
+    )
     known = wordings.selectExpr("wording AS meaning", "registrations AS meaning_rows")
-    found = cuts.withColumn("meaning", F.expr("substring_index(wording, ' ', kept)")).join(known, "meaning")
     return (
-        found.where("meaning_rows >= registrations")
+        lookup(beginnings, known, ["meaning"])
+        .where("meaning_rows >= registrations")
         .groupBy("wording")
         .agg(F.max_by("meaning", "kept").alias("meaning"), F.lit("remark").alias("rule"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.operators.components import COMPONENT, with_components
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sum_if
+from voltmart.functions.expressions import evaluated_once, named
+from voltmart.functions.measures import sum_if
 from voltmart.functions.registration import provider_name
 from voltmart.functions.text import missing_to_null
 from voltmart.operators.components import COMPONENT, with_components
@@ -45,12 +46,11 @@ def provider_networks(raw: DataFrame) -> DataFrame:
 def _listings(raw: DataFrame) -> DataFrame:
     """One row per distinct list and provider in it. Equal lists are counted first and split only once."""
     lists = raw.groupBy("electric_utility").agg(F.count("*").alias("rows"))
-    entries = F.transform(F.split(missing_to_null("electric_utility"), r"\|"), lambda e: F.upper(provider_name(e)))
-    providers = F.array_distinct(F.array_remove("entries", ""))
+    pieces = F.split(missing_to_null("electric_utility"), r"\|")
+    entries = F.transform(pieces, lambda piece: F.upper(provider_name(piece)))
     described = (
-        lists.withColumn("entries", entries)
-        .withColumn("names", providers)
-        .selectExpr("rows", "names", "entries[0] AS first_entry", "size(names) AS providers", "array_min(names) AS anchor")
+        lists.withColumn("entries", evaluated_once(entries))
+        .withColumn("names", F.array_distinct(F.array_remove("entries", "")))
+        .withColumns({"first_entry": F.get("entries", 0), "providers": F.size("names"), "anchor": F.array_min("names")})
     )
-    # A plain explode would have Spark push "the list isn't empty" down, and so split every row's list after all.
-    return described.withColumn("provider", F.explode_outer("names")).where("provider IS NOT NULL").drop("names")
+    return described.select(F.explode("names").alias("provider"), "rows", "first_entry", "providers", "anchor")

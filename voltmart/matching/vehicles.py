@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.operators.lookup import lookup
+from voltmart.operators.lookup import LookupTable
 from voltmart.schema import STAGING_COLUMNS, VEHICLE_ID
 
 
@@ -13,16 +13,23 @@ def most_complete_rows(staging: DataFrame) -> DataFrame:
     Ties go to the smallest row, column by column with nulls last. Rows without an id can't be matched and
     all stay.
     """
-    ids = staging.where(F.isnotnull(VEHICLE_ID)).groupBy(VEHICLE_ID).agg(F.count("*").alias("source_rows"))
-    # Few ids repeat, and only their rows have to be sorted and compared.
-    counted = lookup(staging, ids.where("source_rows > 1"), [VEHICLE_ID], "left")
-    single = counted.where("source_rows IS NULL").select(*STAGING_COLUMNS, F.lit(1).alias("source_rows"))
+    repeated = repeated_vehicles(staging)
+    if repeated.fits_broadcast:
+        # Few ids repeat, and only their rows have to be shuffled and compared.
+        contested, single = repeated.join_to(staging, "left_semi"), repeated.join_to(staging, "left_anti")
+    else:
+        contested, single = staging.where(F.isnotnull(VEHICLE_ID)), staging.where(F.isnull(VEHICLE_ID))
 
     nulls = " + ".join(f"int({name} IS NULL)" for name in STAGING_COLUMNS)
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in STAGING_COLUMNS)
-    best = (
-        counted.where("source_rows IS NOT NULL")
-        .groupBy(VEHICLE_ID, "source_rows")
-        .agg(F.expr(f"min(struct({nulls}, {nulls_last})) AS row"))
+    best = contested.groupBy(VEHICLE_ID).agg(
+        F.expr(f"min(struct({nulls}, {nulls_last})) AS row"), F.count("*").alias("source_rows")
     )
-    return best.select(*(f"row.{name}" for name in STAGING_COLUMNS), "source_rows").union(single)
+    chosen = best.select(*(f"row.{name}" for name in STAGING_COLUMNS), "source_rows")
+    return chosen.union(single.select(*STAGING_COLUMNS, F.lit(1)))
+
+
+def repeated_vehicles(rows: DataFrame) -> LookupTable:
+    """The ids that occur more than once. Finding them from the ids alone keeps all text out of the shuffle."""
+    counts = rows.where(F.isnotnull(VEHICLE_ID)).groupBy(VEHICLE_ID).count()
+    return LookupTable.of(counts.where("count > 1").select(VEHICLE_ID), [VEHICLE_ID])

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import ERAS, FIRST_MODEL_YEAR, LAST_MODEL_YEAR, MODEL_YEARS
-from voltmart.functions.measures import named, sums
-from voltmart.functions.registration import first_match
+from voltmart.functions.expressions import first_match, named
+from voltmart.functions.measures import sums
 from voltmart.operators.tally import tally
 
 RECENT_YEARS = range(ERAS[-2].first_year, LAST_MODEL_YEAR + 1)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import BEV, ELIGIBLE, NOT_ELIGIBLE
-from voltmart.functions.measures import named, sum_if, sums
-from voltmart.functions.registration import era_label, first_match, known_range
+from voltmart.functions.expressions import first_match, named
+from voltmart.functions.measures import sum_if, sums
+from voltmart.functions.registration import era_label, known_range
 from voltmart.operators.shrinkage import ESTIMATE, Fit, Level, fit_means, observation_sums
 from voltmart.operators.tally import tally
 from voltmart.schema import VEHICLE_ID
@@ -19,7 +20,7 @@ HELD_OUT_SHARE = 0.2
 _VEHICLE = ["make", "model", "ev_type_code", "model_year"]
 # Range and eligibility come from a model's data sheet, so already a few rows are strong evidence.
 _VEHICLE_LEVELS = (
-    Level(("ev_type_code",), 0.1),
+    Level(("ev_type_code",), 0),
     Level(("ev_type_code", "model_year"), 20),
     Level(("ev_type_code", "make"), 5),
     Level(("ev_type_code", "make", "model"), 1),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import BEV, ERAS
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.operators.kmeans import cluster_shares
 
 LONG_RANGE_MILES = 150

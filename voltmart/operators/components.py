@@ -49,7 +49,7 @@ def _is_settled(links: DataFrame) -> bool:
     """Whether no node has two parents, or a parent and a child."""
     roles = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, parents, children)")
     degrees = roles.groupBy("node").agg(F.expr("sum(parents) + max(children) AS degree"))
-    return degrees.where("degree > 1").isEmpty()
+    return degrees.where("degree > 1").count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.sources.scratch import shared_folder
 
 

@@ -12,10 +12,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
 from voltmart.sources.scratch import temporary_folder
@@ -50,7 +52,7 @@ class RowIds:
         """
         try:
             return writer(self._numbered(_tagged(rows), rows.columns))
-        except Exception as error:
+        except (PySparkException, Py4JJavaError) as error:
             if _SPLIT_DIFFERENTLY not in str(error):
                 raise
         log.warning("%s; numbering a stored copy instead", _SPLIT_DIFFERENTLY)

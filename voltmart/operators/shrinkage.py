@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sum_if
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sum_if
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
 
@@ -72,7 +73,7 @@ def fit_means(cells: DataFrame, levels: Sequence[Level], cell_prior_weight: floa
     cells = cells.withColumns({fit: known[fit] for fit in evidence})
     for keys, prior_weight in levels:
         effects = {
-            f"{fit}_effect": F.sum(residual) / (F.sum(weight) + prior_weight)
+            f"{fit}_effect": F.zeroifnull(F.try_divide(F.sum(residual), F.sum(weight) + prior_weight))
             for fit, (residual, weight) in residuals.items()
         }
         cells = lookup(cells, cells.groupBy(*keys).agg(*named(**effects)), keys)

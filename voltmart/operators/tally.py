@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sums
 from voltmart.functions.text import fold
 
 

@@ -14,7 +14,8 @@ from voltmart.warehouse.star import Star
 
 def export_analysis(star: Star, analysis: Analysis, results_dir: str) -> DataFrame:
     """Write one analysis as a sorted, headerless CSV file and return its rows."""
-    result = materialize(analysis.run(star))
+    # One file takes one task. It gets a report's few groups, never facts.
+    result = materialize(analysis.run(star).repartition(1).sortWithinPartitions(*analysis.order()))
     write_result(result, result_path(results_dir, analysis))
     return result
 

@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named, sum_if
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sum_if
 from voltmart.functions.text import is_filled
 from voltmart.ingest.staging import misfits
 from voltmart.schema import CLEAN_UTILITY_WIDTH, NUMBER_COLUMNS, STAGING_FIELDS, TEXT_COLUMNS

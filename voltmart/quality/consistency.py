@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from voltmart.domain import ELIGIBLE, MIN_ELIGIBLE_MILES, NOT_ELIGIBLE, NOT_RESEARCHED
 from voltmart.functions.text import fold, is_filled
-from voltmart.operators.lookup import lookup
+from voltmart.matching.vehicles import repeated_vehicles
 from voltmart.operators.tally import tally
 from voltmart.schema import VEHICLE_ID
 
 
 def repeated_ids(facts: DataFrame) -> DataFrame:
     """Vehicle ids with several fact rows, and how many different vehicles and addresses those describe."""
-    # Few ids repeat. Finding them from the ids alone keeps all other rows' text out of the shuffle.
-    repeated = facts.where(F.isnotnull(VEHICLE_ID)).groupBy(VEHICLE_ID).count().where("count > 1")
-    rows = lookup(facts, repeated.select(VEHICLE_ID), [VEHICLE_ID], "left_semi")
+    rows = repeated_vehicles(facts).join_to(facts, "left_semi")
     return rows.groupBy(VEHICLE_ID).agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct(fold("make"), fold("model"), "model_year").alias("distinct_models"),

@@ -4,15 +4,16 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.concurrency import map_concurrently
 from voltmart.domain import ELIGIBILITIES, MODEL_YEARS, VEHICLE_TYPES
-from voltmart.operators.lookup import lookup
+from voltmart.operators.lookup import LookupTable
 from voltmart.schema import DIMENSION_KEYS, FACT, PRIMARY_KEYS
 from voltmart.sources.store import Tables
 
-_EXAMPLES = 5
+KeyedTables = Mapping[str, tuple[DataFrame, str]]
 
 # The keys of the three dimensions that follow from rules, for stars that don't store them.
 RULE_KEYS = {
@@ -20,66 +21,81 @@ RULE_KEYS = {
     "cafv_key": [status.key for status in ELIGIBILITIES],
     "date_key": [year * 10000 + 101 for year in MODEL_YEARS],
 }
+_EXAMPLES = 5
 
 
 class IntegrityError(RuntimeError):
     """A star schema has a null or repeated primary key, or a foreign key without a member."""
 
 
-def primary_key_violations(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """The null and repeated keys of tables, given by name as (rows, key column).
+def primary_key_violations(tables: KeyedTables) -> DataFrame:
+    """The null and repeated keys of tables that are given by name as (rows, key column).
 
-    `distinct_rows` is 1 where the rows that share a key are mere copies.
+    `distinct_rows` is 1 where the rows that share a key are mere copies. Whole rows are compared only in
+    the key ranges that have a fault.
     """
-    return reduce(DataFrame.unionByName, (_violations(name, *table) for name, table in tables.items()))
+    faulty = LookupTable.of(_faulty_key_ranges(tables), ["table_name", "keys_from"])
+
+    def violations(name: str, rows: DataFrame, key: str) -> DataFrame:
+        suspects = faulty.join_to(rows.select("*", *_key_range(name, key)), "left_semi")
+        versions = suspects.groupBy("table_name", *rows.columns).agg(F.count("*").alias("copies"))
+        keys = versions.groupBy("table_name", F.col(key).cast("bigint").alias("key_value"))
+        return keys.agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+    found = reduce(DataFrame.union, (violations(name, *table) for name, table in tables.items()))
+    return found.where("key_value IS NULL OR row_count > 1")
 
 
 def orphans(fact: DataFrame, members: Mapping[str, DataFrame | Collection[int]]) -> DataFrame:
-    """One row per fact and foreign key that is neither null nor among the column's `members`."""
-    is_orphan = {}
-    for column, keys in members.items():
-        if isinstance(keys, DataFrame):
-            found = f"_found_{column}"
-            fact = lookup(fact, keys.select(column, F.lit(True).alias(found)).distinct(), [column], "left")
-            is_orphan[column] = F.isnotnull(column) & F.isnull(found)
-        else:
-            is_orphan[column] = ~F.col(column).isin(*keys)
-    values = [F.when(orphan, F.col(column)).cast("bigint").alias(column) for column, orphan in is_orphan.items()]
+    """One row per fact and foreign key that is neither null nor among that column's `members`."""
+
+    def existing_keys(column: str) -> LookupTable:
+        return LookupTable.of(members[column].select(column, F.lit(True).alias(f"has_{column}")).distinct(), [column])
+
+    stored = [column for column, keys in members.items() if isinstance(keys, DataFrame)]
+    for keys in map_concurrently(fact.sparkSession, existing_keys, stored).values():
+        fact = keys.join_to(fact, "left")
+    is_orphan = {
+        column: F.isnotnull(column) & (F.isnull(f"has_{column}") if column in stored else ~F.col(column).isin(*keys))
+        for column, keys in members.items()
+    }
+    values = (F.when(orphan, F.col(column)).cast("bigint").alias(column) for column, orphan in is_orphan.items())
     faulty = fact.where(reduce(or_, is_orphan.values())).select("ev_fact_key", *values)
     return faulty.unpivot("ev_fact_key", None, "key_column", "key_value").where("key_value IS NOT NULL")
 
 
 def require_primary_keys(tables: Tables) -> None:
     """Raise IntegrityError if any of the warehouse tables in `tables` has a null or repeated key."""
-    keys = _stacked_keys(tables, {name: key for name, key in PRIMARY_KEYS.items() if name in tables})
-    counts = keys.groupBy("table_name", "key_value").count()
-    _require_none(counts.where("key_value IS NULL OR count > 1"), "Null or repeated primary keys")
+    keyed = {name: (tables.read(name), key) for name, key in PRIMARY_KEYS.items() if name in tables}
+    _require_none(_faulty_key_ranges(keyed), "Null or repeated primary keys")
 
 
 def require_foreign_keys(tables: Tables) -> None:
     """Raise IntegrityError if a fact points to a member that its dimension doesn't have."""
-    by_table = tables.read(FACT).select(*(F.col(key).alias(table) for table, key in DIMENSION_KEYS.items()))
-    used = by_table.unpivot([], None, "table_name", "key_value").where("key_value IS NOT NULL").distinct()
-    missing = used.join(_stacked_keys(tables, DIMENSION_KEYS), ["table_name", "key_value"], "left_anti")
-    _require_none(missing, "Foreign keys without a member")
+    members = {key: tables.read(table) for table, key in DIMENSION_KEYS.items()}
+    _require_none(orphans(tables.read(FACT), members), "Foreign keys without a member")
 
 
-def _violations(name: str, rows: DataFrame, key: str) -> DataFrame:
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(F.col(key).cast("bigint").alias("key_value")).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
+def _faulty_key_ranges(tables: KeyedTables) -> DataFrame:
+    """The ranges of 64 keys that have more rows than different keys.
+
+    Each key sets one bit of its range's word, so consecutive keys shrink 64-fold before the shuffle. A null
+    key counts as a row of the range from 0 and sets no bit.
+    """
+    bits = (
+        rows.select(*_key_range(name, key), F.expr(f"shiftleft(1L, int({key} & 63)) AS key_bit"))
+        for name, (rows, key) in tables.items()
     )
-    return keys.where("key_value IS NULL OR row_count > 1").select(F.lit(name).alias("table_name"), "*")
+    ranges = reduce(DataFrame.union, bits).groupBy("table_name", "keys_from")
+    judged = ranges.agg(F.expr("count(*) > zeroifnull(bit_count(bit_or(key_bit))) AS is_faulty"))
+    return judged.where("is_faulty").drop("is_faulty")
 
 
-def _stacked_keys(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
-    columns = (
-        tables.read(name).selectExpr(f"'{name}' AS table_name", f"bigint({key}) AS key_value")
-        for name, key in keys.items()
-    )
-    return reduce(DataFrame.union, columns)
+def _key_range(table: str, key: str) -> list[Column]:
+    return [F.lit(table).alias("table_name"), F.expr(f"zeroifnull({key} & -64L) AS keys_from")]
 
 
 def _require_none(findings: DataFrame, problem: str) -> None:
-    if examples := findings.limit(_EXAMPLES).collect():
+    # Sorting makes this one parallel pass; a bare limit would try the partitions a few at a time.
+    if examples := findings.orderBy(*findings.columns).limit(_EXAMPLES).collect():
         raise IntegrityError(f"{problem}, for example: {[row.asDict() for row in examples]}")

@@ -39,17 +39,11 @@ class Analysis:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
-    def groups(self, star: Star) -> DataFrame:
-        """All the report's groups, before they are ordered or cut."""
-        totals = star.totals_by(*self.dimensions, range_max=F.max("electric_range"))
-        return self.summarise(totals).select(*self.columns)
-
     def run(self, star: Star) -> DataFrame:
-        """The report in its order, in one partition as befits a result that becomes one file."""
-        groups = self.groups(star)
-        if self.top is not None:
-            groups = groups.orderBy(*self.order()).limit(self.top)
-        return groups.coalesce(1).sortWithinPartitions(*self.order())
+        """The report's rows in their order."""
+        totals = star.totals_by(*self.dimensions, range_max=F.max("electric_range"))
+        ordered = self.summarise(totals).select(*self.columns).orderBy(*self.order())
+        return ordered if self.top is None else ordered.limit(self.top)
 
 
 def _by_make(totals: DataFrame) -> DataFrame:

@@ -1,72 +1,25 @@
-"""Jobs on the change feed, whose messages come late, out of order and more than once.
-
-A watermark would drop what is later than it allows, and a stream's state without one grows forever. So
-the ids that were already seen are remembered in written tables, which may grow like any other.
-"""
-
-from collections.abc import Mapping
-from functools import reduce
+"""Summaries of the change feed, whose messages come late, out of order and more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import CANCEL, NEW, UPDATE
 from voltmart.functions.dates import MICROS_PER_HOUR, utc_date
-from voltmart.functions.measures import named, sums
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import sums
 from voltmart.incremental.feed import is_cancel
 from voltmart.incremental.upserts import UpsertTable
-from voltmart.operators.lookup import lookup
-from voltmart.operators.materialize import materialize, materialize_with_totals
 from voltmart.schema import VEHICLE_ID
-from voltmart.sources.store import Draft, Tables
+from voltmart.sources.store import Draft
 from voltmart.streaming.job import StreamJob
-from voltmart.warehouse.cleaning import fact_rows
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, observed_values, with_keys
+from voltmart.streaming.ledger import admit_unseen
 
-RESOLVED_FACTS = "resolved_facts"
-PARKED_FACTS = "parked_facts"
 DAILY_CHANGES = "daily_changes"
 LATE_AFTER_HOURS = 168
 
-_LOOKED_UP_KEYS = ("vehicle_key", "location_key", "utility_key")
-_FACT_COLUMNS = ("change_id", VEHICLE_ID, *_LOOKED_UP_KEYS, "ev_type_key", "date_key")
 _LATEST_VALUES = ("is_active", "make", "model", "county", "state", "postal_code")
 
 
-def fact_resolver(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> StreamJob:
-    """Give arriving registrations the keys of stored dimensions, and park those with an unknown member.
-
-    Parked rows keep their names, so that they can be resolved once the dimensions have caught up.
-    """
-    names = [name for dimension in KEYED_DIMENSIONS.values() for name in dimension.attributes]
-    arrivals = fact_rows(feed.where(~is_cancel()), keep=["change_id"]).select(
-        "change_id", VEHICLE_ID, "ev_type_key", "date_key", *names
-    )
-
-    def resolve(draft: Draft, batch: DataFrame) -> None:
-        fresh = materialize(_unseen(batch, draft, RESOLVED_FACTS, PARKED_FACTS))
-        key_maps = {table: dimension.lowest_key_map(dimensions[table]) for table, dimension in KEYED_DIMENSIONS.items()}
-        rows = with_keys(fresh, observed_values(fresh, key_maps), key_maps, "left")
-        is_parked = F.expr(" OR ".join(f"{key} IS NULL" for key in _LOOKED_UP_KEYS))
-        draft.append_all(
-            {
-                RESOLVED_FACTS: rows.where(~is_parked).select(*_FACT_COLUMNS),
-                PARKED_FACTS: rows.where(is_parked).select(*_FACT_COLUMNS, *names),
-            }
-        )
-
-    return StreamJob("fact_lookup", arrivals, resolve)
-
-
-def resolved_and_parked(tables: Tables) -> DataFrame:
-    """Both tables of `fact_resolver` as one, with the flag `parked`."""
-    resolved, parked = (
-        tables.read(name).select(*_FACT_COLUMNS, F.lit(name == PARKED_FACTS).alias("parked"))
-        for name in (RESOLVED_FACTS, PARKED_FACTS)
-    )
-    return resolved.union(parked)
-
-
 def daily_counter(feed: DataFrame) -> StreamJob:
     """Count changes by kind per UTC day of effect. A late message corrects the day that it belongs to."""
     delay = F.unix_micros("published_at") - F.unix_micros("changed_at")
@@ -79,7 +32,7 @@ def daily_counter(feed: DataFrame) -> StreamJob:
     counts = {"changes": F.count("*"), **by_kind, "late_count": F.count_if("is_late")}
 
     def count(draft: Draft, batch: DataFrame) -> None:
-        days = _admit(batch, draft, "counted_changes").groupBy("change_date").agg(*named(**counts))
+        days = admit_unseen(batch, draft, "counted_changes").groupBy("change_date").agg(*named(**counts))
         if DAILY_CHANGES in draft:
             days = days.unionByName(draft.read(DAILY_CHANGES)).groupBy("change_date").agg(*sums(*counts))
         draft.replace(DAILY_CHANGES, days)
@@ -92,7 +45,7 @@ def vehicle_tracker(feed: DataFrame) -> StreamJob:
     sightings = feed.where(F.isnotnull(VEHICLE_ID)).withColumn("is_active", ~is_cancel())
 
     def track(draft: Draft, batch: DataFrame) -> None:
-        vehicles = _admit(batch, draft, "tracked_changes").selectExpr(
+        vehicles = admit_unseen(batch, draft, "tracked_changes").selectExpr(
             VEHICLE_ID,
             "change_id AS last_change_id",
             "changed_at AS first_changed_at",
@@ -116,24 +69,3 @@ def _combine_vehicle_rows(rows: DataFrame) -> DataFrame:
 
 
 CURRENT_VEHICLES = UpsertTable("current_vehicles", _combine_vehicle_rows)
-
-
-def _admit(batch: DataFrame, draft: Draft, ledger: str) -> DataFrame:
-    """The batch's unseen messages, which are from now on recorded as seen in the table `ledger`."""
-    fresh = materialize(_unseen(batch, draft, ledger))
-    draft.append(ledger, fresh.select("change_id"))
-    return fresh
-
-
-def _unseen(batch: DataFrame, tables: Tables, *ledgers: str) -> DataFrame:
-    """One copy of each message of the batch whose id is in none of the ledger tables."""
-    messages = batch.distinct()
-    recorded = [tables.read(name).select("change_id") for name in ledgers if name in tables]
-    if not recorded:
-        return messages
-    messages, ids = materialize_with_totals(messages, lowest=F.min("change_id"), highest=F.max("change_id"))
-    # Ids mostly rise with time, so their range lets Parquet skip most of the ledger. The rest is matched
-    # against the batch where it lies, and only ids that really are repeats go into the anti-join.
-    nearby = reduce(DataFrame.union, recorded).where(F.col("change_id").between(ids["lowest"], ids["highest"]))
-    repeats = lookup(nearby, messages.select("change_id"), ["change_id"], "left_semi")
-    return lookup(messages, repeats, ["change_id"], "left_anti")

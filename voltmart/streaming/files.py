@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.ingest.staging import screen_lines
 from voltmart.operators.numbering import RowIds
 from voltmart.schema import CLEAN, PRIMARY_KEYS, QUARANTINE, STAGING

@@ -13,7 +13,8 @@ from voltmart.sources.tables import (
     read_table,
     stream_table,
 )
-from voltmart.streaming import changes
+from voltmart.streaming.changes import CURRENT_VEHICLES, DAILY_CHANGES, daily_counter, vehicle_tracker
+from voltmart.streaming.facts import fact_resolver, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
 from voltmart.streaming.job import StreamJob
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
@@ -30,8 +31,8 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving registration with its stored keys, or parked if a member isn't known yet."""
     dimensions = {table: read_table(spark, data_dir, STORED_STAR[table]) for table in KEYED_DIMENSIONS}
-    job = changes.fact_resolver(stream_table(spark, data_dir, REGISTRATION_CHANGES), dimensions)
-    return changes.resolved_and_parked(_caught_up(spark, job))
+    job = fact_resolver(stream_table(spark, data_dir, REGISTRATION_CHANGES), dimensions)
+    return resolved_and_parked(_caught_up(spark, job))
 
 
 def stream_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +43,14 @@ def stream_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, updated, cancelled and late registrations per day of effect."""
-    job = changes.daily_counter(stream_table(spark, data_dir, REGISTRATION_CHANGES))
-    return _caught_up(spark, job).read(changes.DAILY_CHANGES)
+    job = daily_counter(stream_table(spark, data_dir, REGISTRATION_CHANGES))
+    return _caught_up(spark, job).read(DAILY_CHANGES)
 
 
 def stream_current_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's current status and address."""
-    job = changes.vehicle_tracker(stream_table(spark, data_dir, REGISTRATION_CHANGES))
-    return changes.CURRENT_VEHICLES.read(_caught_up(spark, job))
+    job = vehicle_tracker(stream_table(spark, data_dir, REGISTRATION_CHANGES))
+    return CURRENT_VEHICLES.read(_caught_up(spark, job))
 
 
 def _caught_up(spark: SparkSession, job: StreamJob) -> Tables:

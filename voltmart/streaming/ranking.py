@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmart.functions.measures import fleet_totals, named, truncated_mean
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import fleet_totals, truncated_mean
 from voltmart.functions.text import fold
 from voltmart.reports.analyses import TOP_COUNTIES
 from voltmart.sources.store import Draft

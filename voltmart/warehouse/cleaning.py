@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.domain import FIRST_MODEL_YEAR, LAST_MODEL_YEAR
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.functions.registration import (
     cafv_key,
     date_key,

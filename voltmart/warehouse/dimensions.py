@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 
 from voltmart.concurrency import map_concurrently
 from voltmart.domain import ELIGIBILITIES, MODEL_YEARS, VEHICLE_TYPES
-from voltmart.functions.measures import named
+from voltmart.functions.expressions import named
 from voltmart.functions.registration import date_key, decade, era_label, state_label
 from voltmart.functions.text import fold
 from voltmart.operators.lookup import LookupTable
 from voltmart.operators.materialize import materialize
 from voltmart.operators.numbering import RowIds
-from voltmart.schema import (
-    DIM_CAFV,
-    DIM_DATE,
-    DIM_EV_TYPE,
-    DIM_LOCATION,
-    DIM_UTILITY,
-    DIM_VEHICLE,
-    DIMENSION_KEYS,
-)
+from voltmart.schema import DIM_CAFV, DIM_DATE, DIM_EV_TYPE, DIM_LOCATION, DIM_UTILITY, DIM_VEHICLE, DIMENSION_KEYS
 from voltmart.sources.tables import literal_table
 
 
@@ -94,6 +86,7 @@ UTILITY = KeyedDimension(
     DIM_UTILITY, ("utility_name",), (), lambda: F.col("utility_name").alias("utility_label")
 )
 KEYED_DIMENSIONS = {dimension.table: dimension for dimension in (LOCATION, VEHICLE, UTILITY)}
+MEMBER_ATTRIBUTES = tuple(name for dimension in KEYED_DIMENSIONS.values() for name in dimension.attributes)
 
 _OBSERVED_ATTRIBUTES = {
     **{table: dimension.attributes for table, dimension in KEYED_DIMENSIONS.items()},

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.concurrency import map_concurrently
-from voltmart.functions.measures import fleet_totals, named
+from voltmart.functions.expressions import named
+from voltmart.functions.measures import fleet_totals
 from voltmart.operators.lookup import LookupTable
 from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES
 from voltmart.sources.store import Tables
