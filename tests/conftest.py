@@ -6,7 +6,9 @@ import pytest
 from voltmart.session import build_session
 from voltmart.sources.store import TableStore
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.promises")
+
+TASK_ATTEMPTS = 2
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +18,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so a JVM that starts fast beats one that optimises well.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("voltmart-tests", "local[*]", settings)
+    session = build_session("voltmart-tests", f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

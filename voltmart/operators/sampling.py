@@ -1,4 +1,9 @@
-"""Samples of an exact size per stratum, without sorting the strata."""
+"""Samples of an exact size per stratum, without sorting the strata.
+
+Think of a stratum's rows as lined up in random order, and of evenly spaced marks from a random start. How
+many marks fall on a stretch of that line follows from where the stretch begins and ends. So only the row
+counts of hash buckets are lined up, and only the few marked buckets are opened, into ever finer ones.
+"""
 
 from collections.abc import Sequence
 
@@ -6,56 +11,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.operators.lookup import lookup
+from voltmart.operators.materialize import materialize
+
+# Few buckets at first, so that a task's counts are far fewer than its rows; many once few rows are left.
+_COARSE_BUCKETS, _FINE_BUCKETS = 256, 65_536
+_PLACE = ("stratum_rows", "_drawn", "_start", "_before")
 
 
 def systematic_sample(
-    rows: DataFrame,
-    strata: Sequence[str],
-    size: int,
-    *,
-    balance: Sequence[str] = (),
-    seed: int = 0,
-    buckets: int = 512,
+    rows: DataFrame, strata: Sequence[str], size: int, *, balance: Sequence[str] = (), seed: int = 0
 ) -> DataFrame:
     """Draw `size` rows of each stratum, or all if fewer, and add `stratum_rows` and `sample_weight`.
 
-    Think of a stratum as lined up by `balance` and then in random order, and of `size` evenly spaced marks
-    from a random start. Every row is equally likely to be marked, and each value of `balance` gets its
-    share of the sample to within one row. Neither kind of column may hold nulls.
-
-    Only counts per hash bucket are lined up at first; rows are then fetched from the marked buckets alone.
-    The draw depends on the rows' values and the seed, not on their order or partitioning.
+    Every row is equally likely to be drawn, and copies are separate rows. The line is grouped by `balance`,
+    so each of its values gets its share of the sample to within one row. Neither `strata` nor `balance` may
+    hold nulls. The draw depends on the rows' values and the seed, not on their order or partitioning.
     """
     content = rows.columns
-    hashed = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(buckets)))
-    cell = [*strata, *balance, "_bucket"]
-    stratum = Window.partitionBy(*strata)
-    cells = (
-        hashed.groupBy(*cell)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("stratum_rows", F.sum("_rows").over(stratum))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(stratum.orderBy(*cell)) - F.col("_rows"),
-                "_drawn": F.least("stratum_rows", F.lit(size)),
-                "_start": F.pmod(F.xxhash64(F.lit(seed), *strata), "stratum_rows"),
-            }
-        )
-    )
-    marked = cells.where(_marks_on(F.col("_before"), F.col("_rows")) > 0).drop("_rows")
-    candidates = lookup(hashed, marked, cell)
-    copies = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_rows"))
-    in_cell = Window.partitionBy(*cell).orderBy(F.xxhash64(F.lit(seed), *content), *content)
-    marks = _marks_on(F.col("_before") + F.sum("_rows").over(in_cell) - F.col("_rows"), F.col("_rows"))
+    shuffled = F.xxhash64(F.lit(seed), *content)
+    coarse = [*strata, *balance, "_coarse"]
+    fine = [*coarse, "_fine"]
+    line = rows.withColumns({"_coarse": F.pmod(shuffled, F.lit(_COARSE_BUCKETS)), "_rows": F.lit(1)})
+
+    stratum_rows = F.sum("_rows").over(Window.partitionBy(*strata))
+    buckets = _counted(line, coarse).withColumn("stratum_rows", stratum_rows)
+    start = F.pmod(F.xxhash64(F.lit(seed), *strata), "stratum_rows")
+    placed = buckets.withColumns({"_drawn": F.least("stratum_rows", F.lit(size)), "_start": start, "_before": F.lit(0)})
+    candidates = lookup(line, _marked(placed, strata, coarse).select(*coarse, *_PLACE), coarse)
+
+    fine_bucket = F.pmod(F.shiftright(shuffled, 32), F.lit(_FINE_BUCKETS))
+    copies = materialize(_counted(candidates, [*content, "_coarse", *_PLACE]).withColumn("_fine", fine_bucket))
+    marked = _marked(_counted(copies, [*fine, *_PLACE]), coarse, ["_fine"]).select(*fine, *_PLACE)
+    drawn = _marked(lookup(copies.drop(*_PLACE), marked, fine), fine, [shuffled, *content])
+
     weights = F.array_repeat(F.col("stratum_rows") / F.col("_drawn"), F.col("_marks").cast("int"))
-    drawn = copies.withColumn("_marks", marks)
     return drawn.select(*content, "stratum_rows", F.explode(weights).alias("sample_weight"))
 
 
-def _marks_on(rows_before: Column, rows: Column) -> Column:
-    """How many marks fall on a stretch of the line."""
+def _counted(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stretches.groupBy(*keys).agg(F.sum("_rows").alias("_rows"))
 
-    def marks_up_to(position: Column) -> Column:
-        return F.call_function("div", position * F.col("_drawn") + F.col("_start"), F.col("stratum_rows"))
 
-    return marks_up_to(rows_before + rows) - marks_up_to(rows_before)
+def _marked(parts: DataFrame, stretch: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Line up the parts of each `stretch`, which begins at `_before`, and keep those that get `_marks`."""
+    rows_through = F.sum("_rows").over(Window.partitionBy(*stretch).orderBy(*order))
+    marks_up_to = "(({}) * _drawn + _start) div stratum_rows".format
+    return (
+        parts.withColumn("_before", F.col("_before") + rows_through - F.col("_rows"))
+        .withColumn("_marks", F.expr(f"{marks_up_to('_before + _rows')} - {marks_up_to('_before')}"))
+        .where("_marks > 0")
+    )

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +14,9 @@ class Location:
         self.path = str(path).rstrip("/")
         self._path = self._hadoop.fs.Path(self.path)
         system = self._path.getFileSystem(self._conf)
-        # The plain local file system leaves no checksum files, which would go stale on a hand edit.
-        self._system = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+        # On local disks Hadoop adds checksum files, which would go stale when a result is edited by hand.
+        adds_checksums = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._system = system.getRawFileSystem() if adds_checksums else system
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")

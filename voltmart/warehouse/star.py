@@ -40,9 +40,12 @@ def resolve_facts(
 ) -> DataFrame:
     """One fact per row: its keys in `dimensions` and its measures, after the columns to `keep`.
 
-    Type, eligibility and date keys follow from the row itself and need no join. Unlisted eligibility text
-    gives a null key, and the row stays.
+    Type and eligibility keys follow from the row itself and need no join. Unlisted eligibility text gives a
+    null key, and the row stays.
     """
+    if DIM_DATE in dimensions:
+        # This dimension has a member per accepted model year at most.
+        rows = rows.join(F.broadcast(dimensions[DIM_DATE].select("date_key")), "date_key")
     key_maps = {table: d.key_map(dimensions[table]) for table, d in KEYED_DIMENSIONS.items() if table in dimensions}
     keyed = with_keys(rows, observed, key_maps)
     return keyed.select(*keep, *(key for key in DIMENSION_KEYS.values() if key in keyed.columns), *FACT_MEASURES)
@@ -67,9 +70,10 @@ class Star:
         to_build = [table for table in tables if table != DIM_DATE]
         observed = observed_values(rows, to_build)
         dimensions = build_dimensions(spark, observed, to_build)
+        fact = resolve_facts(rows.where(has_location()), observed, dimensions)
         if DIM_DATE in tables:
             dimensions[DIM_DATE] = calendar(spark)
-        return cls(resolve_facts(rows.where(has_location()), observed, dimensions), dimensions)
+        return cls(fact, dimensions)
 
     def totals_by(self, *tables: str, **more_totals: Column) -> DataFrame:
         """Fleet totals per combination of members of the named dimensions, with their attributes.
