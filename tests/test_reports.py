@@ -31,7 +31,7 @@ def test_exports_are_sorted_with_ties_broken_by_name(spark, tmp_path):
             f"2020,{MASS},PHEV,1,1",
         ],
         "top_counties": ["Alder,WA,2,2,2,0", "Alder,ID,1,1,0,1", "Alder,OR,1,1,1,0"],
-        "cafv_eligibility_by_type": ["BEV,Eligible,yes,2,1", "BEV,Not Eligible,no,1,2", "PHEV,Eligible,yes,1,1"],
+        "cafv_eligibility": ["BEV,Eligible,yes,2,1", "BEV,Not Eligible,no,1,2", "PHEV,Eligible,yes,1,1"],
         "top_utilities": ["BROOK POWER,3,1,2,1", "Unknown,1,,1,0"],
         "adoption_by_era": [f"{EARLY},2000s,1,,1,0", f"{EARLY},2010s,1,1,1,0", f"{MASS},2020s,2,1,1,1"],
     }
@@ -50,7 +50,7 @@ def test_charts_are_built_from_files_with_byte_order_marks_and_crlf(store, tmp_p
         "registrations_by_make": [*ten_makes, "RARE,1,400,400"],
         "bev_phev_by_year": [f"2000,{EARLY},BEV,10,58"],
         "top_counties": ["Birch,,5,80,5,0", "Alder,WA,9,90,7,2"],
-        "cafv_eligibility_by_type": ["PHEV,Eligible,yes,7,40", "BEV,Eligible,yes,1234567,200"],
+        "cafv_eligibility": ["PHEV,Eligible,yes,7,40", "BEV,Eligible,yes,1234567,200"],
         "top_utilities": ["Pacificorp,8,78,5,3", "BROOK POWER,2,80,2,0"],
         "adoption_by_era": [f"{EARLY},2000s,35,166,35,0", f"{EARLY},2010s,24,245,24,0", f"{MASS},2020s,412,103,400,12"],
     }

@@ -25,6 +25,7 @@ class Analysis:
     """
 
     name: str
+    file_name: str
     dimensions: tuple[str, ...]
     summarise: Callable[[DataFrame], DataFrame]
     columns: dict[str, str]
@@ -35,10 +36,6 @@ class Analysis:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.name}.csv"
-
     def run(self, star: Star) -> DataFrame:
         """The report's rows in their order."""
         totals = star.totals_by(*self.dimensions, range_max=F.max("electric_range"))
@@ -66,6 +63,7 @@ def _by(*attributes: str) -> Callable[[DataFrame], DataFrame]:
 
 REGISTRATIONS_BY_MAKE = Analysis(
     name="registrations_by_make",
+    file_name="registrations_by_make.csv",
     dimensions=(DIM_VEHICLE,),
     summarise=_by_make,
     columns={"make": "string", **_COUNT_AND_RANGE, "max_electric_range": "int"},
@@ -73,6 +71,7 @@ REGISTRATIONS_BY_MAKE = Analysis(
 )
 BEV_PHEV_BY_YEAR = Analysis(
     name="bev_phev_by_year",
+    file_name="bev_phev_by_year.csv",
     dimensions=(DIM_DATE, DIM_EV_TYPE),
     summarise=_by("model_year", "ev_era", "ev_type_code"),
     columns={"model_year": "int", "ev_era": "string", "ev_type_code": "string", **_COUNT_AND_RANGE},
@@ -80,6 +79,7 @@ BEV_PHEV_BY_YEAR = Analysis(
 )
 TOP_COUNTIES = Analysis(
     name="top_counties",
+    file_name="top_counties.csv",
     dimensions=(DIM_LOCATION,),
     summarise=_by_county,
     columns={"county": "string", "state": "string", **_SPLIT_BY_TYPE},
@@ -88,6 +88,7 @@ TOP_COUNTIES = Analysis(
 )
 CAFV_ELIGIBILITY_BY_TYPE = Analysis(
     name="cafv_eligibility_by_type",
+    file_name="cafv_eligibility.csv",
     dimensions=(DIM_EV_TYPE, DIM_CAFV),
     summarise=_by("ev_type_code", "cafv_short_label", "is_eligible"),
     columns={
@@ -100,6 +101,7 @@ CAFV_ELIGIBILITY_BY_TYPE = Analysis(
 )
 TOP_UTILITIES = Analysis(
     name="top_utilities",
+    file_name="top_utilities.csv",
     dimensions=(DIM_UTILITY,),
     summarise=_by("utility_label"),
     columns={"utility_label": "string", **_SPLIT_BY_TYPE},
@@ -108,6 +110,7 @@ TOP_UTILITIES = Analysis(
 )
 ADOPTION_BY_ERA = Analysis(
     name="adoption_by_era",
+    file_name="adoption_by_era.csv",
     dimensions=(DIM_DATE,),
     summarise=_by("ev_era", "decade"),
     columns={"ev_era": "string", "decade": "string", **_SPLIT_BY_TYPE},

@@ -59,7 +59,8 @@ def export_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the six exported result files."""
     results_dir = _export_all(spark, data_dir)
     lines = read_result_lines(spark, [result_path(results_dir, analysis) for analysis in analyses.ANALYSES])
-    return lines.select(F.substring_index("file_name", ".", 1).alias("result_name"), "line_no", "line_text")
+    names = {analysis.file_name: analysis.name for analysis in analyses.ANALYSES}
+    return lines.replace(names, subset="file_name").withColumnRenamed("file_name", "result_name")
 
 
 def chart_top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
