@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import rows, values
 from voltmart.operators.kmeans import cluster_shares
 from voltmart.operators.quantiles import Histogram
-from voltmart.operators.ridge import LOCAL_ENTRIES, ridge_effects
+from voltmart.operators.ridge import MAX_ENTRIES_IN_MEMORY, ridge_effects
 from voltmart.operators.shrinkage import ESTIMATE, HeldOutError, Level, fit_means, observation_sums
 from voltmart.sources.tables import literal_table
 
@@ -45,15 +45,15 @@ def test_nothing_is_estimated_without_any_observation(spark):
     assert shrunken(spark, [("a", "a1", None, 3, False)]) == ({"a1": None}, HeldOutError(0, None, None))
 
 
-@pytest.mark.parametrize("local_entries", [LOCAL_ENTRIES, 0])
-def test_ridge_effects_equal_the_direct_solution(spark, local_entries):
+@pytest.mark.parametrize("limit", [MAX_ENTRIES_IN_MEMORY, 0])
+def test_ridge_effects_equal_the_direct_solution(spark, limit):
     cells = [("x", "p", "only", 50, 5000), ("x", "q", "only", 1, 400), ("y", "q", "only", 3, 90)]
     table = literal_table(spark, cells, "a string, b string, c string, weight bigint, total bigint")
     design = np.array([[1, 0, 1, 0, 1], [1, 0, 0, 1, 1], [0, 1, 0, 1, 1]])
     weight, total = np.array([cell[3:] for cell in cells]).T
     normal = design.T @ (design * weight[:, None]) + 0.01 * weight.sum() * np.eye(5)
     expected = np.linalg.solve(normal, design.T @ (total - weight * total.sum() / weight.sum()))
-    found = rows(ridge_effects(table, ["a", "b", "c"], penalty=0.01, local_entries=local_entries))
+    found = rows(ridge_effects(table, ["a", "b", "c"], penalty=0.01, max_entries_in_memory=limit))
     assert [row[1:3] for row in found] == [("x", 51), ("y", 3), ("p", 50), ("q", 4), ("only", 54)]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-3)
 

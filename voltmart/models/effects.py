@@ -13,10 +13,8 @@ def range_effects(facts: DataFrame, penalty: float = 0.001) -> DataFrame:
     The penalty pulls the effects of rare values toward 0 and makes the solution unique.
     """
     attributes = ["make", "ev_type", "model_year", "state", "utility"]
-    known = facts.where("electric_range > 0").withColumnsRenamed({"ev_type_code": "ev_type", "utility_name": "utility"})
-    cells = tally(known, attributes, total=F.sum("electric_range")).withColumns(
-        {"model_year": F.col("model_year").cast("string"), "weight": F.col("registrations")}
-    )
+    known = facts.where("electric_range > 0").selectExpr("*", "ev_type_code AS ev_type", "utility_name AS utility")
+    cells = tally(known, attributes, total=F.sum("electric_range")).withColumnRenamed("registrations", "weight")
     return ridge_effects(cells, attributes, penalty).selectExpr(
         "attribute", "value AS attribute_value", "weight AS known_rows", "effect AS effect_miles"
     )

@@ -1,25 +1,20 @@
 """Ridge regression on categorical attributes, through its normal equations.
 
-Spark reduces the observations to the sparse matrix of how often two attribute values occur together.
-Conjugate gradients then need only products of that matrix with the vector of coefficients.
+Spark reduces the observations to the sparse matrix of how often two attribute values occur together. Its size
+depends on the number of values, not of rows, and decides where the equations are solved.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.measures import sums
-from voltmart.operators.lookup import lookup
-from voltmart.operators.materialize import materialize, materialize_with_totals
-from voltmart.operators.numbering import RowIds
+from voltmart.operators.linear_system import solve_in_memory, solve_on_cluster
+from voltmart.operators.materialize import materialize_with_totals
 
-LOCAL_ENTRIES = 2_000_000
-
-Product = Callable[[np.ndarray], np.ndarray]
+MAX_ENTRIES_IN_MEMORY = 500_000
 
 
 def ridge_effects(
@@ -27,85 +22,38 @@ def ridge_effects(
     attributes: Sequence[str],
     penalty: float,
     precision: float = 1e-3,
-    local_entries: int = LOCAL_ENTRIES,
+    max_entries_in_memory: int = MAX_ENTRIES_IN_MEMORY,
 ) -> DataFrame:
-    """One row per attribute and value, with its `weight` and its `effect` to within `precision`.
+    """One row per `attribute` and `value`, with its `weight` and its `effect` to within `precision`.
 
-    `cells` has non-null text `attributes`, and the `weight` and `total` of the outcomes observed with them.
-    A prediction is the overall mean plus one effect per attribute. The effects minimise the mean squared
-    error plus `penalty` times the sum of their squares.
+    `cells` has non-null `attributes`, and the `weight` and `total` of the outcomes observed with them. A
+    prediction is the overall mean plus one effect per attribute. The effects minimise the mean squared error
+    plus `penalty` times the sum of their squares.
     """
     moments, overall = materialize_with_totals(
         _co_occurrences(cells, attributes),
         entries=F.count("*"),
-        weight=F.expr("sum(if(a = b, weight, 0))") / len(attributes),
-        mean=F.expr("try_divide(sum(total), sum(weight))"),
+        weight=F.expr("zeroifnull(sum(if(a = b, weight, 0)))") / len(attributes),
+        mean=F.expr("zeroifnull(try_divide(sum(total), sum(weight)))"),
+    )
+    ridge = penalty * overall["weight"]
+    values = moments.where("a = b").withColumnRenamed("a", "unknown")
+    equations = values.select(
+        "unknown",
+        (F.col("weight") + ridge).alias("diagonal"),
+        (F.col("total") - F.col("weight") * overall["mean"]).alias("target"),
+    )
+    solve = solve_in_memory if overall["entries"] <= max_entries_in_memory else solve_on_cluster
+    # No eigenvalue is below `ridge`, so this residual bounds the error of every effect.
+    solved = solve(equations, moments.where("a <> b").select("a", "b", "weight"), precision * ridge)
+    return values.join(solved, "unknown").selectExpr(
+        "split(unknown, '=', 2)[0] AS attribute", "split(unknown, '=', 2)[1] AS value", "weight", "solution AS effect"
     )
-    values = RowIds("position", first=0).in_order(moments.where("a = b").drop("b"), ["a"])
-    # Like the coefficients of any linear model, these vectors have one number per attribute value.
-    vectors = values.select("position", "weight", "total").toArrow().sort_by("position")
-    effects = np.zeros(len(vectors))
-    if len(vectors):
-        weights, totals = vectors["weight"].to_numpy(), vectors["total"].to_numpy()
-        pairs = moments.where("a <> b")
-        for end, index in (("a", "i"), ("b", "j")):
-            pairs = lookup(pairs, values.selectExpr(f"a AS {end}", f"position AS {index}"), [end])
-        product = _product(pairs.select("i", "j", "weight"), in_tasks=overall["entries"] > local_entries)
-        ridge = penalty * overall["weight"]
-        # No eigenvalue is below `ridge`, so this residual bounds the error of every effect.
-        effects = _solve(product, weights + ridge, totals - weights * overall["mean"], precision * ridge)
-    solution = pa.table({"position": np.arange(len(effects)), "effect": effects})
-    solved = values.join(cells.sparkSession.createDataFrame(solution), "position")
-    return solved.select("a.attribute", "a.value", "weight", "effect")
 
 
 def _co_occurrences(cells: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Weight and total per value (a = b) and per pair of values that occur in the same cell."""
-    values = [f"named_struct('attribute', '{name}', 'value', {name})" for name in attributes]
-    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(values, 2))
-    entries = cells.selectExpr(f"inline(array({pairs}))", "weight", "total")
-    flat = entries.groupBy(
-        *(F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in "ab" for part in ("attribute", "value"))
-    ).agg(*sums("weight", "total"))
-    ends = (f"struct({end}_attribute AS attribute, {end}_value AS value) AS {end}" for end in "ab")
-    return flat.selectExpr(*ends, "weight", "total")
-
-
-def _product(entries: DataFrame, in_tasks: bool) -> Product:
-    """Multiplication by the symmetric matrix of the (i, j, weight) entries, in tasks if it is large."""
-
-    def multiply(block: pa.RecordBatch | pa.Table, vector: np.ndarray) -> np.ndarray:
-        i, j, weight = (column.to_numpy() for column in block.columns)
-        return np.bincount(i, weight * vector[j], len(vector)) + np.bincount(j, weight * vector[i], len(vector))
-
-    if not in_tasks:
-        matrix = entries.toArrow()
-        return lambda vector: multiply(matrix, vector)
-
-    entries = materialize(entries)
-
-    def distributed(vector: np.ndarray) -> np.ndarray:
-        def partial_products(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = sum((multiply(block, vector) for block in blocks), np.zeros(len(vector)))
-            used = np.flatnonzero(partial)
-            yield pa.record_batch({"i": used, "term": partial[used]})
-
-        terms = entries.mapInArrow(partial_products, "i bigint, term double")
-        summed = terms.groupBy("i").agg(*sums("term")).toArrow()
-        return np.bincount(summed["i"].to_numpy(), summed["term"].to_numpy(), len(vector))
-
-    return distributed
-
-
-def _solve(off_diagonal: Product, diagonal: np.ndarray, target: np.ndarray, tolerance: float) -> np.ndarray:
-    """Conjugate gradients, preconditioned with the diagonal, until the residual is within `tolerance`."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    energy = residual @ direction
-    while np.linalg.norm(residual) > tolerance:
-        image = off_diagonal(direction) + diagonal * direction
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        energy, energy_before = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / energy_before * direction
-    return solution
+    """Weight and total per value (a = b) and per pair of values of one cell, written as 'attribute=value'."""
+    labelled = cells.withColumns({name: F.concat(F.lit(f"{name}="), name) for name in attributes})
+    entries = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(attributes, 2))
+    by_entry = labelled.selectExpr(f"inline(array({entries}))", "weight", "total")
+    return by_entry.groupBy("a", "b").agg(*sums("weight", "total"))
