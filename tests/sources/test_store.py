@@ -1,8 +1,9 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
-from tests.support import rows, values
+from tests.support import rows, values, write_lines
 from voltmart.sources.store import TableStore
 
 
@@ -59,6 +60,13 @@ def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     assert all("/copy/" in file for file in copy.read("numbers").inputFiles())
 
 
+def test_other_peoples_files_are_never_called_stale(spark, store):
+    store.replace("numbers", spark.range(1))
+    write_lines(Path(store.root) / "notes.txt", "keep")
+    write_lines(Path(store.root) / "results" / "report.csv", "keep")
+    assert store.stale_folders() == []
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="no table 'fact'"):
         store.read("fact")

@@ -24,12 +24,11 @@ from tests.support import (
 )
 from voltmart.schema import CLEAN, QUARANTINE, STAGING
 from voltmart.sources.store import TableStore
-from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, STORED_STAR, read_table, stream_parquet
+from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, read_stored_dimensions, stream_parquet
 from voltmart.streaming.changes import CURRENT_VEHICLES, DAILY_CHANGES, daily_counter, vehicle_tracker
 from voltmart.streaming.facts import fact_resolver, release_parked, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
 from voltmart.warehouse.star import Star
 
 
@@ -84,7 +83,7 @@ def test_current_vehicles(run_roughly, data_dir):
 
 
 def test_fact_lookup(spark, run_roughly, data_dir):
-    dimensions = {table: read_table(spark, data_dir, STORED_STAR[table]) for table in KEYED_DIMENSIONS}
+    dimensions = read_stored_dimensions(spark, data_dir)
     tables = run_roughly(REGISTRATION_CHANGES, lambda feed: fact_resolver(feed, dimensions))
     assert_same_table(resolved_and_parked(tables).toArrow(), run_sql("stream_fact_lookup", data_dir))
 

@@ -30,32 +30,64 @@ from voltmart.warehouse.star import Star
 Command = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 50
+_MULTILINE = {"action": "store_true", "help": "allow line breaks inside quoted fields"}
+_SHORT_NAMES = {"help": "Parquet table of utility_name and short_name"}
+_DAYS = {"type": float, "default": 1, "help": "publication time that one batch covers"}
+_OUTPUT = {"help": "write the result to this new Parquet folder instead of showing it"}
+_CHOICES = {"job": ["files", "counties", "facts", "daily", "vehicles"], "name": list(QUERIES)}
+
+_PARSER = argparse.ArgumentParser(prog="voltmart", description=__doc__)
+_PARSER.add_argument("--master", help="Spark master, if spark-submit doesn't give one")
+_PARSER.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+_COMMANDS = _PARSER.add_subparsers(required=True, metavar="command")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(arguments)
+    """Run the command that `arguments`, or else the command line, names."""
+    args = _PARSER.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("voltmart").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(master=args.master, settings=dict(args.conf))
-    args.command(spark, args)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    args.command(SparkSession.getActiveSession() or build_session(master=args.master, settings=settings), args)
+
+
+def _command(*positionals: str, **options: Mapping[str, object]) -> Callable[[Command], Command]:
+    """Offer the function as a command under its own name, with its docstring as the help."""
+
+    def register(command: Command) -> Command:
+        name = command.__name__.lstrip("_").replace("_", "-")
+        parser = _COMMANDS.add_parser(name, help=command.__doc__, description=command.__doc__)
+        parser.set_defaults(command=command)
+        for positional in positionals:
+            choices = _CHOICES.get(positional)
+            parser.add_argument(positional, metavar=positional, choices=choices, help=", ".join(choices or []))
+        for option, definition in options.items():
+            parser.add_argument(f"--{option.replace('_', '-')}", **definition)
+        return command
 
+    return register
 
+
+@_command("extract", "output", multiline=_MULTILINE)
 def _preprocess(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw CSV extract into a new folder of 15-column CSV files."""
     done = preprocess_extract(spark, args.extract, args.output, args.multiline)
     _print_table({"rows and columns before": done.shape_before, "rows and columns after": done.shape_after})
 
 
+@_command("folder", "warehouse")
 def _collect_raw(spark: SparkSession, args: Namespace) -> None:
     """Read a folder of raw extracts with differing layouts into one table."""
     _print_table(collect_raw_files(args.folder, TableStore(spark, args.warehouse)))
 
 
+@_command("folder", "warehouse")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging and quarantine tables with a folder of 15-column CSV files."""
     _print_table(load_staging(args.folder, TableStore(spark, args.warehouse)))
 
 
+@_command("warehouse", staging={"help": "Parquet to use as the staging table"})
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and verify the clean table, the dimensions and the fact table."""
     report = rebuild(TableStore(spark, args.warehouse), _optional_table(spark, args.staging))
@@ -63,24 +95,28 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     _print_table(report.row_counts)
 
 
+@_command("warehouse", "results")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the six standard analyses as CSV files."""
     results = export_analyses(Star.stored(TableStore(spark, args.warehouse).current()), args.results)
     _print_table({analysis.name: result_path(args.results, analysis) for analysis in results})
 
 
+@_command("results", "output", short_names=_SHORT_NAMES)
 def _charts(spark: SparkSession, args: Namespace) -> None:
     """Write the seven chart tables from the six result files."""
     short_names = _optional_table(spark, args.short_names)
     _print_table(build_charts(args.results, TableStore(spark, args.output), short_names))
 
 
+@_command("extract", "output", short_names=_SHORT_NAMES, multiline=_MULTILINE)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run everything from a raw extract to the chart tables; run it again to resume after a stop."""
     short_names = _optional_table(spark, args.short_names)
     _print_table(Refresh(spark, args.extract, args.output, short_names, args.multiline).run())
 
 
+@_command("feed", "warehouse", days=_DAYS)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet change feed into the staging table."""
     store = TableStore(spark, args.warehouse)
@@ -88,6 +124,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     _print_table({"new batches": batches, STAGING: store.current().row_count(STAGING)})
 
 
+@_command("feed", "warehouse", days=_DAYS, restart={"action": "store_true", "help": "start anew from staging"})
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Update the by-make summary with a Parquet change feed."""
     store = TableStore(spark, args.warehouse)
@@ -97,12 +134,14 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
     _deliver(store.read(MAKE_SUMMARY).orderBy("registrations", ascending=False), None)
 
 
+@_command("staging", "warehouse")
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append facts for those vehicles of a Parquet staging table that the warehouse lacks."""
     appended = append_facts(TableStore(spark, args.warehouse), spark.read.parquet(args.staging))
     _print_table({"appended facts": appended.count()})
 
 
+@_command("job", "folder", "warehouse", every={"help": "keep running, with a batch every '1 minute' or so"})
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder: CSV for 'files', staged Parquet for 'counties', else the feed."""
     store = TableStore(spark, args.warehouse)
@@ -121,12 +160,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.catch_up(store)
 
 
+@_command("warehouse")
 def _release(spark: SparkSession, args: Namespace) -> None:
     """Resolve the streamed registrations that were parked and whose members are known by now."""
     store = TableStore(spark, args.warehouse)
     _print_table({"released facts": release_parked(store, _keyed_dimensions(store))})
 
 
+@_command("warehouse", stale={"action": "store_true", "help": "list the unused folders"})
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """List a warehouse's tables with their row counts, or the folders that it no longer uses."""
     store = TableStore(spark, args.warehouse)
@@ -137,72 +178,25 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
         _print_table({name: tables.row_count(name) for name in tables.names()})
 
 
+@_command("warehouse")
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show a few rows of every warehouse table and of the star join."""
     _print_previews(previews(TableStore(spark, args.warehouse).current()))
 
 
+@_command("warehouse", "statement", output=_OUTPUT)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on a warehouse's tables."""
     TableStore(spark, args.warehouse).current().register_views()
     _deliver(spark.sql(args.statement), args.output)
 
 
+@_command("name", "data", output=_OUTPUT)
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="voltmart", description=__doc__)
-    parser.add_argument("--master", help="Spark master, if spark-submit doesn't give one")
-    parser.add_argument("--conf", action="append", default=[], type=lambda s: s.split("=", 1), metavar="KEY=VALUE")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for positional in positionals:
-            sub.add_argument(positional)
-        return sub
-
-    preprocess = add("preprocess", _preprocess, "extract", "output")
-    add("collect-raw", _collect_raw, "folder", "warehouse")
-    add("load", _load, "folder", "warehouse")
-    add("rebuild", _rebuild, "warehouse").add_argument("--staging", help="Parquet to use as the staging table")
-    add("export", _export, "warehouse", "results")
-    charts = add("charts", _charts, "results", "output")
-    refresh = add("refresh", _refresh, "extract", "output")
-    merge = add("merge", _merge, "feed", "warehouse")
-    summarise = add("summarise", _summarise, "feed", "warehouse")
-    summarise.add_argument("--restart", action="store_true", help="start anew from the staging table")
-    add("append", _append, "staging", "warehouse")
-    stream = add("stream", _stream)
-    stream.add_argument("job", choices=["files", "counties", "facts", "daily", "vehicles"])
-    stream.add_argument("folder")
-    stream.add_argument("warehouse")
-    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
-    add("release", _release, "warehouse")
-    add("tables", _tables, "warehouse").add_argument("--stale", action="store_true")
-    add("preview", _preview, "warehouse")
-    sql = add("sql", _sql, "warehouse", "statement")
-    query = add("query", _query)
-    query.add_argument("name", choices=list(QUERIES), metavar="name")
-    query.add_argument("data")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name:30}{function.__doc__}" for name, function in QUERIES.items())
-
-    for sub in (preprocess, refresh):
-        sub.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    for sub in (charts, refresh):
-        sub.add_argument("--short-names", help="Parquet table of utility_name and short_name")
-    for sub in (merge, summarise):
-        sub.add_argument("--days", type=float, default=1, help="publication time that one batch covers")
-    for sub in (sql, query):
-        sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    return parser
-
-
 def _keyed_dimensions(store: TableStore) -> dict[str, DataFrame]:
     return {table: store.read(table) for table in KEYED_DIMENSIONS}
 

@@ -23,10 +23,12 @@ class UpsertTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self, tables: Tables) -> DataFrame:
+        """One row per key, with all updates in it."""
         rows = tables.read(self.name)
         return rows if self.is_compact(tables) else self.combine(rows)
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Combine `rows` into the table, which is created if it doesn't exist."""
         draft.append(self.name, self.combine(rows))
         merged, *updates = draft.folder_row_counts(self.name)
         if sum(updates) > merged or len(updates) >= MAX_UNMERGED_UPDATES:

@@ -24,6 +24,8 @@ from voltmart.sources.lines import HEADER_LINE
 
 
 class RawFiles(NamedTuple):
+    """What was read, the lines that were left out, and the files that were not read at all."""
+
     rows: DataFrame
     quarantine: DataFrame
     refused_files: DataFrame

@@ -1,15 +1,14 @@
 """Growth curves of adoption: an exponential trend for next year, and an S-curve for the long run."""
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import ERAS, FIRST_MODEL_YEAR, LAST_MODEL_YEAR, MODEL_YEARS
 from voltmart.functions.expressions import first_match, named
 from voltmart.functions.measures import sums
+from voltmart.operators.logistic import fit_logistic
 from voltmart.operators.tally import tally
 
 RECENT_YEARS = range(ERAS[-2].first_year, LAST_MODEL_YEAR + 1)
@@ -50,11 +49,11 @@ def saturation_curves(facts: DataFrame) -> DataFrame:
     so only the rate is given), 'accelerating', 'slowing' or 'levelled_off'. `saturation_level` is the
     ceiling, `midpoint_year` the year of fastest growth and `level_off_year` the year of 90% of the ceiling.
     """
-    series = _cumulative_series(facts)
     has_evidence = F.expr(f"registrations >= {MIN_CURVE_REGISTRATIONS} AND active_years >= {MIN_CURVE_YEARS}")
-    fitted = series.withColumn("curve", _logistic_fit(F.when(has_evidence, F.col("cumulative"))))
+    curve = fit_logistic(F.when(has_evidence, F.col("cumulative")), MODEL_YEARS, _RATE_BOUNDS, _MIDPOINT_BOUNDS)
+    fitted = _cumulative_series(facts).withColumn("curve", curve)
     rate, midpoint, ceiling = F.col("curve.rate"), F.col("curve.midpoint"), F.col("curve.ceiling")
-    level_off = midpoint + float(np.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE))) / rate
+    level_off = midpoint + math.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE)) / rate
     in_sight = midpoint <= LAST_MODEL_YEAR + FORESIGHT_YEARS
     stages = [
         (~has_evidence, "too_few"),
@@ -94,52 +93,3 @@ def _cumulative_series(facts: DataFrame) -> DataFrame:
             cumulative=F.expr(f"array({up_to})"),
         ),
     )
-
-
-def _logistic_fit(cumulative: Column) -> Column:
-    """Least squares of ceiling / (1 + exp(-rate * (year - midpoint))), for a batch of series at a time.
-
-    For a given rate and midpoint the best ceiling is a projection, so only those two are searched: on a
-    coarse grid first, which cannot get stuck, and then in ever smaller steps around each series' best.
-    """
-    years = np.array(MODEL_YEARS, dtype=float)
-    low, high = np.array([np.log(_RATE_BOUNDS), _MIDPOINT_BOUNDS]).T
-
-    # These functions are nested so that Spark ships their code, and executors don't need this package.
-    def lattice(steps: int) -> np.ndarray:
-        axis = np.linspace(-1, 1, steps)
-        return np.stack(np.meshgrid(axis, axis), axis=-1).reshape(-1, 2)
-
-    def shapes(parameters: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.exp(parameters[..., :1]) * (years - parameters[..., 1:])))
-
-    def unit(curves: np.ndarray) -> np.ndarray:
-        return curves / np.linalg.norm(curves, axis=-1, keepdims=True)
-
-    def search(series: np.ndarray) -> np.ndarray:
-        grid = (low + high) / 2 + lattice(25) * (high - low) / 2
-        best = grid[(series @ unit(shapes(grid)).T).argmax(axis=1)]
-        for reach in np.geomspace(0.05, 1e-5, 80):
-            nearby = np.clip(best[:, None, :] + lattice(3) * (high - low) * reach, low, high)
-            closeness = np.einsum("sy,sny->sn", series, unit(shapes(nearby)))
-            best = nearby[np.arange(len(series)), closeness.argmax(axis=1)]
-        return best
-
-    @F.pandas_udf("rate double, midpoint double, ceiling double, r_squared double")
-    def fit(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            given = batch.dropna()
-            series = np.array(given.tolist(), dtype=float).reshape(-1, len(years))
-            best = search(series)
-            shape = shapes(best)
-            ceiling = (series * shape).sum(axis=1) / (shape**2).sum(axis=1)
-            error = ((series - ceiling[:, None] * shape) ** 2).mean(axis=1)
-            curves = {
-                "rate": np.exp(best[:, 0]),
-                "midpoint": best[:, 1],
-                "ceiling": ceiling,
-                "r_squared": 1 - error / series.var(axis=1),
-            }
-            yield pd.DataFrame(curves, index=given.index).reindex(batch.index)
-
-    return fit(cumulative)

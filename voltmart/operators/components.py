@@ -5,18 +5,25 @@ and Beyond" (2014), which need O(log² n) passes and never add links. Between pa
 resolves the chains that lie within its own rows, which saves most of those passes.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
 
+# Spark then ships this module's functions with the tasks, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COMPONENT = "component"
+_LINK_SCHEMA = "node string, parent string"
+_LINKS_AT_ONCE = 1_000_000
 
 
 def with_components(
@@ -39,7 +46,7 @@ def with_components(
 def _roots(links: DataFrame) -> DataFrame:
     """Rewire links from a `node` to a smaller `parent` until every parent is its component's smallest."""
     while True:
-        links = materialize(_shortcut_within_tasks(links.where("node <> parent").distinct()))
+        links = materialize(links.where("node <> parent").distinct().mapInArrow(_shortcut_in_chunks, _LINK_SCHEMA))
         if _is_settled(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -67,32 +74,28 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _shortcut_within_tasks(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
-    """Link every node straight to the smallest that it reaches within a bounded chunk of a task's links."""
-
-    # These functions are nested so that Spark ships their code, and executors don't need this package.
-    def shortcut(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        ends = pa.Table.from_batches(chunk).columns
-        names = pa.chunked_array([*ends[0].chunks, *ends[1].chunks]).unique().sort()
-        left, right = (pc.index_in(end, names).to_numpy() for end in ends)
-        root = np.arange(len(names))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
-        children = np.flatnonzero(root != np.arange(len(names)))
-        return pa.table({"node": names.take(children), "parent": names.take(root[children])}).to_batches()
-
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= links_at_once:
-                yield from shortcut(chunk)
-                chunk = []
-        if chunk:
-            yield from shortcut(chunk)
-
-    return links.mapInArrow(in_chunks, "node string, parent string")
+def _shortcut_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shortcut a task's links, a bounded number at a time."""
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= _LINKS_AT_ONCE:
+            yield from _shortcut(pa.Table.from_batches(chunk)).to_batches()
+            chunk = []
+    if chunk:
+        yield from _shortcut(pa.Table.from_batches(chunk)).to_batches()
+
+
+def _shortcut(links: pa.Table) -> pa.Table:
+    """Link every node straight to the smallest one that these links lead it to."""
+    names = pa.chunked_array([*links["node"].chunks, *links["parent"].chunks]).unique().sort()
+    left, right = (pc.index_in(end, names).to_numpy() for end in links.columns)
+    root = np.arange(len(names))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    children = np.flatnonzero(root != np.arange(len(names)))
+    return pa.table({"node": names.take(children), "parent": names.take(root[children])})

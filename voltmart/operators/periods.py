@@ -1,6 +1,11 @@
-"""Turning a history of values into periods of validity."""
+"""Turning a history of values into periods of validity.
 
-from pyspark.sql import DataFrame, Window
+A window per key would put a very long history into one task. Such a history is cut into hours instead, which
+different tasks work on, and only one summary row per hour is carried from one to the next. An ordinary history
+is a single slice whose hour is null.
+"""
+
+from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltmart.functions.dates import MICROS_PER_HOUR, period_number
@@ -8,7 +13,7 @@ from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
 
 LONG_HISTORY = 100_000
-_SLICE = "_slice"
+_SLICE = ["key", "hour"]
 
 
 def validity_periods(
@@ -16,43 +21,46 @@ def validity_periods(
 ) -> DataFrame:
     """One row per stretch of equal, non-null `value`: key, period_no, value, valid_from and valid_to.
 
-    `events` has one row per key and time; a null value ends a period without starting another. A history
-    of more than `long_history` events is cut into hours that different tasks work on, and only one summary
-    row per hour is carried between them.
+    `events` has one row per key and time. A null value ends a period without starting another. Histories of
+    more than `long_history` events are the ones that are sliced.
     """
-    events = materialize(events)
-    long_keys = events.groupBy(key).count().where(F.col("count") > long_history)
-    sliced = lookup(events, long_keys, [key], "left").select(
-        key, time, value, F.when(F.isnotnull("count"), period_number(time, MICROS_PER_HOUR)).alias(_SLICE)
-    )
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(time)
-    across_slices = Window.partitionBy(key).orderBy(_SLICE)
-
-    ends = sliced.where(F.isnotnull(_SLICE)).groupBy(key, _SLICE).agg(F.max_by(value, time).alias("last"))
-    inherited = ends.select(key, _SLICE, F.lag("last").over(across_slices).alias("inherited"))
-    previous = F.when(F.row_number().over(in_slice) == 1, F.col("inherited"))
-    changes = (
-        lookup(sliced, inherited, [key, _SLICE], "left")
-        .withColumn("previous", previous.otherwise(F.lag(value).over(in_slice)))
-        .where(~F.col(value).eqNullSafe(F.col("previous")))
-    )
+    events = materialize(events.select(key, time, value).toDF("key", "time", "value"))
+    long_keys = events.groupBy("key").count().where(F.col("count") > long_history)
+    hour = F.when(F.isnotnull("count"), period_number("time", MICROS_PER_HOUR))
+    sliced = lookup(events, long_keys, ["key"], "left").withColumn("hour", hour)
+    return _periods(_changes(sliced)).toDF(key, "period_no", value, "valid_from", "valid_to")
 
-    starts = (
-        changes.where(F.isnotnull(_SLICE))
-        .groupBy(key, _SLICE)
-        .agg(F.min(time).alias("first_change"), F.count(value).alias("opened"))
-    )
+
+def _changes(events: DataFrame) -> DataFrame:
+    """The events whose value differs from the one before, which may lie in an earlier slice."""
+    ends = _hours(events).agg(F.max_by("value", "time").alias("last"))
+    inherited = ends.select(*_SLICE, F.lag("last").over(_across_slices()).alias("inherited"))
+    is_first = F.row_number().over(_within_slice()) == 1
+    previous = F.when(is_first, F.col("inherited")).otherwise(F.lag("value").over(_within_slice()))
+    return lookup(events, inherited, _SLICE, "left").withColumn("previous", previous).where("NOT value <=> previous")
+
+
+def _periods(changes: DataFrame) -> DataFrame:
+    """Number the changes that open a period, and end each at the next change, even in a later slice."""
+    starts = _hours(changes).agg(F.min("time").alias("first_change"), F.count("value").alias("opened"))
     surroundings = starts.select(
-        key,
-        _SLICE,
-        F.lead("first_change").over(across_slices).alias("next_change"),
-        (F.sum("opened").over(across_slices) - F.col("opened")).alias("opened_before"),
+        *_SLICE,
+        F.lead("first_change").over(_across_slices()).alias("next_change"),
+        (F.sum("opened").over(_across_slices()) - F.col("opened")).alias("opened_before"),
     )
-    periods = lookup(changes, surroundings, [key, _SLICE], "left").select(
-        key,
-        (F.zeroifnull("opened_before") + F.count(value).over(in_slice)).cast("int").alias("period_no"),
-        value,
-        F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_slice), "next_change").alias("valid_to"),
-    )
-    return periods.where(F.isnotnull(value))
+    number = F.zeroifnull("opened_before") + F.count("value").over(_within_slice())
+    end = F.coalesce(F.lead("time").over(_within_slice()), "next_change")
+    placed = lookup(changes, surroundings, _SLICE, "left")
+    return placed.select("key", number.cast("int"), "value", "time", end).where("value IS NOT NULL")
+
+
+def _hours(events: DataFrame) -> GroupedData:
+    return events.where("hour IS NOT NULL").groupBy(*_SLICE)
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy("time")
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("key").orderBy("hour")

@@ -34,6 +34,8 @@ class HeldOutError:
 
 
 class Fit(NamedTuple):
+    """Estimates that learned from everything, and how well a trial fit did on what it didn't see."""
+
     rows: DataFrame
     held_out: HeldOutError
 

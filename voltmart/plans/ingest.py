@@ -75,6 +75,7 @@ def load_staging(folder: str, store: TableStore) -> dict[str, int]:
 
 
 def write_staging(draft: Draft, screened: Screened) -> dict[str, int]:
+    """Replace the staging and quarantine tables and return their row counts."""
     counts = draft.replace_all({STAGING: screened.staged, QUARANTINE: screened.quarantine})
     log.info("Loaded %s rows and quarantined %s", counts[STAGING], counts[QUARANTINE])
     return counts

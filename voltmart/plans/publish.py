@@ -31,6 +31,7 @@ def result_path(results_dir: str, analysis: Analysis) -> str:
 
 
 def read_export(spark: SparkSession, results_dir: str, analysis: Analysis) -> DataFrame:
+    """An exported analysis, read back with its column names and types."""
     return read_result(spark, result_path(results_dir, analysis), analysis.schema)
 
 
@@ -41,6 +42,7 @@ def build_charts(results_dir: str, store: TableStore, short_names: DataFrame | N
 
 
 def write_charts(draft: Draft, results_dir: str, short_names: DataFrame | None = None) -> dict[str, int]:
+    """Like `build_charts`, as part of a larger update."""
     results = {analysis: read_export(draft.spark, results_dir, analysis) for analysis in ANALYSES}
     if short_names is None:
         short_names = default_short_names(draft.spark)

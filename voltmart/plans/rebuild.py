@@ -27,6 +27,8 @@ STAR_PREVIEW_ROWS = 20
 
 @dataclass(frozen=True)
 class BuildReport:
+    """The size and a few rows of each table of a finished build."""
+
     row_counts: dict[str, int]
     previews: dict[str, list[Row]]
 
@@ -54,6 +56,7 @@ def write_star(draft: Draft) -> None:
 
 
 def write_clean(draft: Draft, staging: DataFrame) -> DataFrame:
+    """Write the clean rows with their row ids and return them as written."""
     clean = RowIds(PRIMARY_KEYS[CLEAN]).write(spread(clean_rows(staging)), partial(draft.replace, CLEAN))
     log.info("The clean table has %s rows", draft.row_count(CLEAN))
     return clean
@@ -93,4 +96,5 @@ def previews(tables: Tables) -> dict[str, list[Row]]:
 
 
 def preview_star_join(tables: Tables, rows: int = STAR_PREVIEW_ROWS) -> DataFrame:
+    """Any few facts, joined to all six dimensions."""
     return Star.stored(tables).wide_rows().limit(rows)

@@ -6,13 +6,20 @@ from voltmart.concurrency import map_concurrently
 from voltmart.ingest.preprocess import preprocess
 from voltmart.operators.materialize import materialize
 from voltmart.plans.publish import reporting_star
-from voltmart.quality import audits, consistency, keys
+from voltmart.quality import audits, consistency, keys, repairs
 from voltmart.quality.reconcile import reconcile
 from voltmart.reports.analyses import ANALYSES
-from voltmart.schema import FACT, PRIMARY_KEYS
+from voltmart.schema import PRIMARY_KEYS
 from voltmart.sources.store import TableStore
-from voltmart.sources.tables import RAW_REGISTRATIONS, STORED_FACTS, STORED_STAR, read_staged, read_table
-from voltmart.warehouse.cleaning import dropped_rows, read_fact_rows
+from voltmart.sources.tables import (
+    RAW_REGISTRATIONS,
+    STORED_FACTS,
+    STORED_STAR,
+    read_staged,
+    read_stored_dimensions,
+    read_table,
+)
+from voltmart.warehouse.cleaning import clean_rows, dropped_rows, read_fact_rows
 
 DROPPED_ROWS = "dropped_rows"
 
@@ -41,12 +48,13 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts that point to a member that doesn't exist, once per failing key."""
-    dimensions = {
-        PRIMARY_KEYS[table]: read_table(spark, data_dir, name)
-        for table, name in STORED_STAR.items()
-        if table != FACT
-    }
-    return keys.orphans(read_table(spark, data_dir, STORED_FACTS), dimensions | keys.RULE_KEYS)
+    members = {PRIMARY_KEYS[table]: rows for table, rows in read_stored_dimensions(spark, data_dir).items()}
+    return keys.orphans(read_table(spark, data_dir, STORED_FACTS), members | keys.RULE_KEYS)
+
+
+def check_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored members that stand under several keys, with the facts that each surplus key holds."""
+    return repairs.duplicate_members(read_table(spark, data_dir, STORED_FACTS), read_stored_dimensions(spark, data_dir))
 
 
 def explain_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +81,13 @@ def vin_prefix_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligibility_range_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the registrations whose clean-fuel status contradicts their range."""
     return consistency.contradicted_eligibility(read_fact_rows(spark, data_dir))
+
+
+def implausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations whose range is negative or far from their model's usual one."""
+    return repairs.range_outliers(read_fact_rows(spark, data_dir))
+
+
+def suggest_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the rows lost for lack of a postal code and the code that they most likely have."""
+    return repairs.likely_postal_codes(clean_rows(read_staged(spark, data_dir)))

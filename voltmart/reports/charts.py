@@ -52,6 +52,7 @@ def top_makes(by_make: DataFrame, top: int = 10) -> DataFrame:
 
 
 def year_series(by_year: DataFrame) -> DataFrame:
+    """The trend by model year and type. Years without registrations stay absent."""
     return by_year.withColumnsRenamed(_CHART_NAMES)
 
 
@@ -93,6 +94,7 @@ def era_summary(by_era_and_decade: DataFrame) -> DataFrame:
 
 
 def era_types(by_era_and_decade: DataFrame) -> DataFrame:
+    """Two bars per era, with its decades merged and zeros kept."""
     return _one_row_per_type(era_summary(by_era_and_decade), "ev_era")
 
 

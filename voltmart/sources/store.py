@@ -7,6 +7,7 @@ removed here; `TableStore.stale_folders` lists what a retention job may clear aw
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ from voltmart.sources.files import Location
 from voltmart.sources.scratch import scratch_folder
 
 _MANIFESTS = "_manifests"
+_OWN_FOLDER = re.compile("[0-9a-f]{32}")
 
 
 class Part(TypedDict):
@@ -121,6 +123,7 @@ class Draft(Tables):
         self._record(name, rows.schema, [{"folder": Location(self.spark, path).uri(), "rows": rows.count()}])
 
     def forget(self, name: str) -> None:
+        """Leave the table, if there is one, out of the next state. Its files stay."""
         self._tables.pop(name, None)
 
     def set_note(self, key: str, value: Any) -> None:
@@ -147,7 +150,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         names = Location(spark, f"{self.root}/{_MANIFESTS}").names()
-        self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
@@ -155,6 +158,7 @@ class TableStore:
         return cls(spark, scratch_folder(spark))
 
     def current(self) -> Tables:
+        """The latest published state. It doesn't change when a later one is published."""
         return Tables(self.spark, self.root, self._latest_manifest())
 
     def read(self, name: str) -> DataFrame:
@@ -179,15 +183,16 @@ class TableStore:
         pending.rename(target)
 
     def stale_folders(self) -> list[str]:
-        """Folders of replaced tables and unfinished updates. Ask while no job is writing."""
+        """Folders that the store wrote for replaced tables and unfinished updates. Ask while no job is writing."""
         tables = self.current()
         in_use = {folder for name in tables.names() for folder in tables.folders(name)}
         root = Location(self.spark, self.root)
         written = (
             f"{self.root}/{table}/{folder}"
             for table in root.names()
-            if not table.startswith(("_", "."))
+            if table != _MANIFESTS
             for folder in (root / table).names()
+            if _OWN_FOLDER.fullmatch(folder)
         )
         return [folder for folder in written if folder not in in_use]
 

@@ -64,6 +64,11 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGED_REGISTRATIONS)
 
 
+def read_stored_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The vehicle, location and utility dimensions of the earlier load, by warehouse table name."""
+    return {table: read_table(spark, data_dir, name) for table, name in STORED_STAR.items() if table != FACT}
+
+
 def stream_parquet(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The files that a folder has or gets, as a stream of rows like those of the named input table."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -71,6 +76,7 @@ def stream_parquet(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream, read where it lies."""
     # A file stream wants a folder or a pattern; the pattern also matches a table that is a single file.
     return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), name)
 

@@ -9,7 +9,7 @@ from voltmart.sources.tables import (
     LOAD_FILE_LINES,
     REGISTRATION_CHANGES,
     STAGED_REGISTRATIONS,
-    STORED_STAR,
+    read_stored_dimensions,
     read_table,
     stream_table,
 )
@@ -18,7 +18,6 @@ from voltmart.streaming.facts import fact_resolver, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
 from voltmart.streaming.job import StreamJob
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving registration with its stored keys, or parked if a member isn't known yet."""
-    dimensions = {table: read_table(spark, data_dir, STORED_STAR[table]) for table in KEYED_DIMENSIONS}
-    job = fact_resolver(stream_table(spark, data_dir, REGISTRATION_CHANGES), dimensions)
+    job = fact_resolver(stream_table(spark, data_dir, REGISTRATION_CHANGES), read_stored_dimensions(spark, data_dir))
     return resolved_and_parked(_caught_up(spark, job))
 
 

@@ -45,6 +45,7 @@ def fact_rows(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def read_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `fact_rows` of a data folder's staged registrations."""
     return fact_rows(read_staged(spark, data_dir))
 
 
@@ -61,6 +62,7 @@ def dropped_rows(staging: DataFrame) -> DataFrame:
 
 @cache
 def is_clean() -> Column:
+    """Whether a staged row is complete enough for the clean table."""
     return reduce(and_, _requirements().values())
 
 

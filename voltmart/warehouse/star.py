@@ -60,6 +60,7 @@ class Star:
 
     @classmethod
     def stored(cls, tables: Tables) -> "Star":
+        """The star of a built warehouse."""
         return cls(tables.read(FACT), {table: tables.read(table) for table in DIMENSION_KEYS})
 
     @classmethod
