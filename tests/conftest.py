@@ -18,8 +18,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so a JVM that starts fast beats one that optimises well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("voltmart-tests", f"local[*,{TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")

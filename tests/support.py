@@ -75,7 +75,8 @@ def arrow_table(name: str, records: Iterable[Mapping]) -> pa.Table:
 
 def staged(spark: SparkSession, *differences: Mapping) -> DataFrame:
     """A staging table with one row for each set of differences from the sound row."""
-    return spark.createDataFrame(arrow_table(STAGED_REGISTRATIONS, (registration(**row) for row in differences)))
+    table = arrow_table(STAGED_REGISTRATIONS, (registration(**row) for row in differences))
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def facts(spark: SparkSession, *differences: Mapping) -> DataFrame:

@@ -1,11 +1,16 @@
 """Tasks that die halfway and are retried, as after the loss of an executor, must leave no trace."""
 
+from unittest.mock import patch
+
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import staged, values
+from tests.support import csv_line, rows, settings, staged, values, write_lines
+from voltmart.operators.lookup import lookup
+from voltmart.plans.ingest import RAW_QUARANTINE, collect_raw_files, load_staging
 from voltmart.plans.rebuild import write_clean, write_dimensions_and_fact
-from voltmart.schema import CLEAN, FACT, VEHICLE_ID
+from voltmart.schema import CLEAN, FACT, QUARANTINE, VEHICLE_ID
 
 
 def test_ids_and_counts_are_right_although_every_first_attempt_fails(spark, store):
@@ -24,3 +29,22 @@ def test_ids_and_counts_are_right_although_every_first_attempt_fails(spark, stor
         assert store.current().row_count(table) == len(vehicles)
         assert values(store.read(table), key) == [n + 1 for n in vehicles]
         assert values(store.read(table), VEHICLE_ID) == vehicles
+
+
+@pytest.mark.parametrize(("job", "table"), [(load_staging, QUARANTINE), (collect_raw_files, RAW_QUARANTINE)])
+def test_line_numbers_are_right_when_the_cluster_shrinks_during_a_load(spark, store, tmp_path, caplog, job, table):
+    for name in "abcd":
+        write_lines(tmp_path / "landing" / f"{name}.csv", csv_line(), *[csv_line()] * 9, '"damaged by the test')
+
+    def count_lines_then_shrink(*arguments):
+        counted = lookup(*arguments)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return counted
+
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        with patch("voltmart.operators.numbering.lookup", count_lines_then_shrink):
+            counts = job(str(tmp_path / "landing"), store)
+
+    assert "numbering a stored copy instead" in caplog.text
+    assert sum(counts.values()) == 40
+    assert rows(store.read(table), "file_name", "line_no") == [(f"{name}.csv", 11) for name in "abcd"]

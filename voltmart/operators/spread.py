@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from voltmart.sources.files import Location
+
+# Below this size one task is done before several would have started.
+_WORTH_SHARING_BYTES = 1024 * 1024
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a file scan's rows if it would leave most cores idle. A large input is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    input_bytes = sum(Location.from_uri(spark, file).size() for file in scan.inputFiles())
+    return scan.repartition(cores) if input_bytes >= _WORTH_SHARING_BYTES else scan

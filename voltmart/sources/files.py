@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,11 @@ class Location:
         adds_checksums = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
         self._system = system.getRawFileSystem() if adds_checksums else system
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """For the percent-encoded form in which Spark reports its input files."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
@@ -27,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """This file's length in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of this folder, sorted; none if it doesn't exist."""
         if not self.exists():
