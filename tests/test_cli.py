@@ -33,12 +33,28 @@ def test_the_steps_work_on_each_others_output(voltmart, tmp_path):
     assert "|ARC |2 |200 |200 |" in voltmart("summarise", feed, warehouse)
     assert voltmart("merge", feed, warehouse) == "new batches 1 staging 3"
     voltmart("stream", "facts", feed, warehouse)
+    assert voltmart("release", warehouse) == "released facts 0"
     assert "parked_facts 0 quarantine 0 resolved_facts 1" in voltmart("tables", warehouse)
     assert f"{warehouse}/staging/" in voltmart("tables", warehouse, "--stale")
     labels = voltmart("sql", warehouse, "SELECT max(vehicle_label) FROM fact JOIN dim_vehicle USING (vehicle_key)")
     assert "BOLT ONE" in labels
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("files", "file_accounts"),
+        ("counties", "county_ranking"),
+        ("daily", "daily_changes"),
+        ("vehicles", "current_vehicles"),
+    ],
+)
+def test_a_stream_has_its_table_before_anything_arrives(voltmart, tmp_path, job, table):
+    (tmp_path / "landing").mkdir()
+    voltmart("stream", job, tmp_path / "landing", tmp_path / "warehouse")
+    assert f"{table} 0" in voltmart("tables", tmp_path / "warehouse")
+
+
 def test_a_query_writes_its_result(voltmart, sample_data, tmp_path):
     voltmart("query", "audit_commas", sample_data / "sf0.001", "--output", tmp_path / "commas")
     assert pq.read_table(tmp_path / "commas").num_rows == 10

@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,15 +146,14 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder: CSV for 'files', staged Parquet for 'counties', else the feed."""
     store = TableStore(spark, args.warehouse)
-    if args.job == "files":
-        job = file_loader(spark, args.folder)
-    elif args.job == "counties":
-        job = county_ranker(stream_parquet(spark, args.folder, STAGED_REGISTRATIONS))
-    elif args.job == "facts":
-        job = fact_resolver(stream_parquet(spark, args.folder, REGISTRATION_CHANGES), _keyed_dimensions(store))
-    else:
-        make_job = daily_counter if args.job == "daily" else vehicle_tracker
-        job = make_job(stream_parquet(spark, args.folder, REGISTRATION_CHANGES))
+    feed = partial(stream_parquet, spark, args.folder, REGISTRATION_CHANGES)
+    job = {
+        "files": lambda: file_loader(spark, args.folder),
+        "counties": lambda: county_ranker(stream_parquet(spark, args.folder, STAGED_REGISTRATIONS)),
+        "facts": lambda: fact_resolver(feed(), _keyed_dimensions(store)),
+        "daily": lambda: daily_counter(feed()),
+        "vehicles": lambda: vehicle_tracker(feed()),
+    }[args.job]()
     if args.every:
         job.follow(store, args.every).awaitTermination()
     else:

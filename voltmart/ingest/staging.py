@@ -1,5 +1,6 @@
 """Typing text records for the staging table, and setting aside those that don't fit."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.csv_text import join_fields
-from voltmart.functions.expressions import evaluated_once, first_match, named
+from voltmart.functions.expressions import ColumnOrName, evaluated_once, first_match, named
 from voltmart.functions.numbers import is_integer
 from voltmart.ingest.data_lines import BROKEN_QUOTING, FIELD_COUNT, LINE_COLUMNS, split_data_lines
 from voltmart.schema import STAGING_COLUMNS, STAGING_FIELDS, Field
@@ -18,18 +19,26 @@ TOO_LONG = "too_long"
 
 @dataclass(frozen=True)
 class Screened:
-    """Records with their place, their typed staging columns and their first `fault`, if they have one."""
+    """Records of 15 text columns with their first `fault`, if any. `origin` says where each came from."""
 
     records: DataFrame
+    origin: Sequence[ColumnOrName] = LINE_COLUMNS
+
+    @property
+    def typed(self) -> DataFrame:
+        """All records with their columns in the declared types. Empty text and bad numbers are null."""
+        casts = {field.name: f"try_cast(nullif({field.name}, '') AS {field.type})" for field in STAGING_FIELDS}
+        return self.records.withColumns({name: F.expr(cast) for name, cast in casts.items()})
 
     @property
     def staged(self) -> DataFrame:
-        return self.records.where("fault IS NULL").select(*STAGING_COLUMNS)
+        """The records without a fault, as rows of the staging table."""
+        return self.typed.where("fault IS NULL").select(*STAGING_COLUMNS)
 
     @property
     def quarantine(self) -> DataFrame:
         """The other records, with the `reason` and the `column_name` at fault."""
-        return self.records.where("fault IS NOT NULL").select(*LINE_COLUMNS, "fault.*")
+        return self.records.where("fault IS NOT NULL").select(*self.origin, "fault.*")
 
 
 def screen_lines(lines: DataFrame) -> Screened:
@@ -39,15 +48,15 @@ def screen_lines(lines: DataFrame) -> Screened:
         (F.isnull("fields"), _fault(BROKEN_QUOTING)),
         (F.size("fields") != len(STAGING_COLUMNS), _fault(FIELD_COUNT)),
     ]
-    return _screen(split_data_lines(lines).selectExpr("*", *cells), line_faults)
+    return Screened(_with_fault(split_data_lines(lines).selectExpr("*", *cells), line_faults))
 
 
 def screen_cells(cells: DataFrame, source: str) -> Screened:
     """Screen records that are already split into the 15 text columns and so have no line numbers."""
-    place = named(
+    origin = named(
         file_name=F.lit(source), line_no=F.lit(None).cast("bigint"), line_text=join_fields(STAGING_COLUMNS)
     )
-    return _screen(cells.select("*", *place), [])
+    return Screened(_with_fault(cells), origin)
 
 
 def misfits(field: Field) -> Column:
@@ -57,10 +66,8 @@ def misfits(field: Field) -> Column:
     return (F.col(field.name) != "") & ~is_integer(field.name, field.type)
 
 
-def _screen(records: DataFrame, line_faults: list[tuple[Column, Column]]) -> Screened:
-    judged = records.withColumn("fault", evaluated_once(first_match([*line_faults, *_cell_faults()])))
-    typed = (f"try_cast(nullif({field.name}, '') AS {field.type}) AS {field.name}" for field in STAGING_FIELDS)
-    return Screened(judged.selectExpr(*LINE_COLUMNS, *typed, "fault"))
+def _with_fault(records: DataFrame, line_faults: Sequence[tuple[Column, Column]] = ()) -> DataFrame:
+    return records.withColumn("fault", evaluated_once(first_match([*line_faults, *_cell_faults()])))
 
 
 @cache

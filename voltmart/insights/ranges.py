@@ -49,17 +49,12 @@ def price_against_range(facts: DataFrame) -> DataFrame:
     def total(value: Column | str) -> Column:
         return weighted_sum(value, "registrations")
 
-    def deviation(name: str) -> Column:
-        """From the group's mean; measured from its minimum, so that equal values give exactly 0."""
-        return F.col(name) - total(name).over(group) / F.sum("registrations").over(group)
-
-    shifted = pairs.withColumns(
-        {
-            "price": F.col("base_msrp") - F.min("base_msrp").over(group),
-            "miles": F.col("electric_range") - F.min("electric_range").over(group),
-        }
+    # Measuring from the group's minimum first makes the deviations of equal values exactly 0.
+    sources = {"price": "base_msrp", "miles": "electric_range"}
+    shifted = pairs.withColumns({name: F.col(source) - F.min(source).over(group) for name, source in sources.items()})
+    centred = shifted.withColumns(
+        {name: F.col(name) - total(name).over(group) / F.sum("registrations").over(group) for name in sources}
     )
-    centred = shifted.withColumns({name: deviation(name) for name in ("price", "miles")})
     prices = Histogram(centred, "base_msrp", "registrations")
     price, miles = F.col("price"), F.col("miles")
     return prices.grouped(keys).agg(

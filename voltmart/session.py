@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same plans; compiled code that stays cached also stays optimised by the JVM.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session slows down every compilation, and only one session runs here.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -54,7 +54,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folde
     return reader.text(str(folder), lineSep="\n").select(
         file_name.alias("file_name"),
         # Pieces carry their number in their name, so a longer path is a later piece.
-        F.length("_metadata.file_path").alias("path_length"),
+        F.octet_length("_metadata.file_path").alias("path_length"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -25,7 +25,7 @@ def file_loader(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 def _load_batch(draft: Draft, text: DataFrame) -> None:
     def stage(lines: DataFrame) -> DataFrame:
         screened = screen_lines(lines)
-        accounts = _accounts(lines, screened.records)
+        accounts = _accounts(lines, screened.typed)
         added = draft.append_all({STAGING: screened.staged, QUARANTINE: screened.quarantine, FILE_ACCOUNTS: accounts})
         return added[STAGING]
 

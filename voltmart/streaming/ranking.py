@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import named
-from voltmart.functions.measures import fleet_totals, truncated_mean
+from voltmart.functions.measures import fleet_totals
 from voltmart.functions.text import fold
 from voltmart.reports.analyses import TOP_COUNTIES
 from voltmart.sources.store import Draft
@@ -15,16 +15,16 @@ COUNTY_RANKING = "county_ranking"
 
 
 def county_ranker(staged_stream: DataFrame, top: int = TOP_COUNTIES.top) -> StreamJob:
-    """Publish the largest counties after every batch. The stream's state is one row of totals per county."""
-    county = named(county=fold("county"), state=fold("state"))
-    totals = fact_rows(staged_stream).groupBy(*county).agg(*named(**fleet_totals()))
+    """Publish the largest counties after every batch.
 
-    def publish(draft: Draft, counties: DataFrame) -> None:
+    The stream's state is one row of totals per spelling of a county, however many registrations arrive.
+    """
+    totals = fact_rows(staged_stream).groupBy("county", "state").agg(*named(**fleet_totals()))
+
+    def publish(draft: Draft, spellings: DataFrame) -> None:
         order = TOP_COUNTIES.order()
-        largest = counties.orderBy(*order).limit(top)
-        ranked = largest.withColumn("avg_electric_range", truncated_mean("range_sum", "range_count")).select(
-            F.row_number().over(Window.orderBy(*order)).alias("county_rank"), *TOP_COUNTIES.columns
-        )
-        draft.replace(COUNTY_RANKING, ranked)
+        counties = TOP_COUNTIES.summarise(spellings.withColumns({name: fold(name) for name in ("county", "state")}))
+        rank = F.row_number().over(Window.orderBy(*order)).alias("county_rank")
+        draft.replace(COUNTY_RANKING, counties.orderBy(*order).limit(top).select(rank, *TOP_COUNTIES.columns))
 
     return StreamJob("top_counties", totals, publish, output_mode="complete")
