@@ -47,9 +47,10 @@ _SHORT_NAMES = [("Brook Power ", "Brook"), ("BROOK POWER", "BP"), ("DALE GRID",
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     staged = [_registration(draw) for _ in range(700)]
+    only_nulls = {}
     return {
-        tables.STAGED_REGISTRATIONS: staged + staged[:40],
-        tables.RAW_REGISTRATIONS: [_raw_record(draw) for _ in range(600)],
+        tables.STAGED_REGISTRATIONS: [*staged, *staged[:40], only_nulls],
+        tables.RAW_REGISTRATIONS: [*(_raw_record(draw) for _ in range(600)), only_nulls],
         tables.RAW_FILE_LINES: _raw_files(draw),
         tables.LOAD_FILE_LINES: _load_files(draw),
         tables.REGISTRATION_CHANGES: _changes(draw),
