@@ -1,6 +1,7 @@
 """Streams end in the same tables as one pass would, however they are batched, ordered and interrupted."""
 
 import random
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -128,6 +129,15 @@ def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_again(sp
     assert values(store.read(COUNTY_RANKING), "registrations") == [2]
 
 
+def test_a_store_that_lost_its_checkpoint_is_refused(spark, store, landing, tmp_path):
+    deliver(landing, STAGED_REGISTRATIONS, [registration()])
+    job = county_ranker(stream_parquet(spark, landing, STAGED_REGISTRATIONS))
+    job.catch_up(store)
+    tables_only = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="_streams"):
+        job.catch_up(TableStore(spark, tables_only))
+
+
 def test_a_running_job_corrects_a_day_that_gets_a_very_late_change(spark, store, landing):
     first = change(5, "2023-01-01T10:00")
     query = daily_counter(stream_parquet(spark, landing, REGISTRATION_CHANGES)).follow(store, "0 seconds")

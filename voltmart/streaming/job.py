@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltmart.sources.files import Location
 from voltmart.sources.store import Draft, TableStore
 from voltmart.sources.tables import literal_table
 
+_NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -35,7 +38,7 @@ class StreamJob:
             # Nothing has arrived yet; readers still get the tables, empty.
             with store.update() as draft:
                 self.apply_batch(draft, literal_table(store.spark, [], self.stream.schema.toDDL()))
-                draft.set_note(self._progress, -1)
+                draft.set_note(self._progress, _NO_BATCH)
         if self.when_caught_up:
             with store.update() as draft:
                 self.when_caught_up(draft)
@@ -45,8 +48,13 @@ class StreamJob:
         return f"stream:{self.name}"
 
     def _start(self, store: TableStore, **trigger: str | bool) -> StreamingQuery:
+        checkpoint = Location(store.spark, f"{store.root}/_streams/{self.name}")
+        if store.current().note(self._progress, _NO_BATCH) != _NO_BATCH and not checkpoint.exists():
+            # Spark would count batches from 0 again, and new ones would be taken for replays.
+            raise FileNotFoundError(f"The store holds batches of this stream, but {checkpoint.path} is gone")
+
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= store.current().note(self._progress, -1):
+            if batch_id <= store.current().note(self._progress, _NO_BATCH):
                 # A stream with state commits that state only if its batch is read to the end.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -57,7 +65,7 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(apply_once)
-            .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .start()
         )
