@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.domain import ELIGIBLE, MIN_ELIGIBLE_MILES, NOT_ELIGIBLE, NOT_RESEARCHED
+from voltmart.functions.expressions import evaluated_once, named
 from voltmart.functions.text import fold, is_filled
 from voltmart.matching.vehicles import repeated_vehicles
 from voltmart.operators.tally import tally
@@ -38,6 +39,6 @@ def conflicting_vins(facts: DataFrame) -> DataFrame:
 def contradicted_eligibility(facts: DataFrame, min_miles: int = MIN_ELIGIBLE_MILES) -> DataFrame:
     """Per model, the registrations whose stated eligibility isn't the one that their range calls for."""
     miles = F.zeroifnull("electric_range")
-    expected = F.when(miles == 0, NOT_RESEARCHED.key).when(miles < min_miles, NOT_ELIGIBLE.key)
-    keyed = facts.withColumns({"stated_key": F.col("cafv_key"), "expected_key": expected.otherwise(ELIGIBLE.key)})
+    expected = F.when(miles == 0, NOT_RESEARCHED.key).when(miles < min_miles, NOT_ELIGIBLE.key).otherwise(ELIGIBLE.key)
+    keyed = facts.select("*", *named(stated_key=evaluated_once(F.col("cafv_key")), expected_key=expected))
     return tally(keyed.where("stated_key <> expected_key"), ["make", "model", "stated_key", "expected_key"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import named
-from voltmart.ingest.staging import screen_lines
+from voltmart.ingest.staging import Screened, screen_lines
+from voltmart.operators.materialize import materialize
 from voltmart.operators.numbering import RowIds
 from voltmart.schema import CLEAN, PRIMARY_KEYS, QUARANTINE, STAGING
 from voltmart.sources.lines import LINE_NUMBERS, stream_text
@@ -24,7 +25,9 @@ def file_loader(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 
 def _load_batch(draft: Draft, text: DataFrame) -> None:
     def stage(lines: DataFrame) -> DataFrame:
-        screened = screen_lines(lines)
+        # Three tables come from these records, and a micro-batch is small enough to keep once it is parsed.
+        records = screen_lines(lines).records.withColumn("line_text", F.expr("if(fault IS NULL, NULL, line_text)"))
+        screened = Screened(materialize(records.drop("fields")))
         accounts = _accounts(lines, screened.typed)
         added = draft.append_all({STAGING: screened.staged, QUARANTINE: screened.quarantine, FILE_ACCOUNTS: accounts})
         return added[STAGING]
