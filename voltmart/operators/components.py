@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
+from voltmart.operators.skew_join import skew_join
 
 # Spark then ships this module's functions with the tasks, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPONENT = "component"
-_LINK_SCHEMA = "node string, parent string"
 _LINKS_AT_ONCE = 1_000_000
 
 
@@ -38,15 +38,19 @@ def with_components(
     pairs = (rows if memberships is None else memberships).select(node.alias("node"), *token)
     hubs = pairs.groupBy(*token).agg(F.min("node").alias("parent"), F.max("node").alias("last"))
     links = lookup(pairs, hubs.where("parent <> last").drop("last"), token)
-    roots = _roots(links.select("node", "parent"))
+    roots = component_roots(links.select("node", "parent"))
     labelled = lookup(rows.withColumn("node", node), roots, ["node"], "left")
     return labelled.withColumn(COMPONENT, F.coalesce("parent", "node")).drop("node", "parent")
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    """Rewire links from a `node` to a smaller `parent` until every parent is its component's smallest."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """Rewire links between a `node` and a `parent` until every parent is its component's smallest node.
+
+    Nodes may be numbers, text or bytes. The smallest node of a component has no row of its own.
+    """
+    schema = links.schema.toNullable()
     while True:
-        links = materialize(links.where("node <> parent").distinct().mapInArrow(_shortcut_in_chunks, _LINK_SCHEMA))
+        links = materialize(links.where("node <> parent").distinct().mapInArrow(_shortcut_in_chunks, schema))
         if _is_settled(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -62,14 +66,14 @@ def _is_settled(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children on to its smallest parent."""
     onward = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("smallest"))
-    handed = lookup(links.withColumnRenamed("parent", "via"), onward, ["via"], "left")
+    handed = skew_join(links.withColumnRenamed("parent", "via"), onward, ["via"], "left")
     return handed.selectExpr("node", "coalesce(smallest, via) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's smallest parent, and make that the parent of its other parents."""
     smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    return lookup(links, smallest, ["node"]).selectExpr(
+    return skew_join(links, smallest, ["node"]).selectExpr(
         "if(parent = smallest, node, parent) AS node", "smallest AS parent"
     )
 
