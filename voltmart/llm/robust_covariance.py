@@ -42,7 +42,7 @@ def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of `point` from `center` under `precision`."""
     gaps = [f"(point[{i}] - center[{i}])" for i in range(dimensions)]
     terms = (f"{2 - (i == j)} * {gaps[i]} * {gaps[j]} * precision[{i * dimensions + j}]" for i, j in _pairs(dimensions))
-    return F.expr(f"greatest({' + '.join(terms)}, 0D)")
+    return F.abs(F.expr(" + ".join(terms)))
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
