@@ -44,10 +44,8 @@ def release(rows: DataFrame, /, *names: str, **computed: ColumnOrName) -> DataFr
     """The carried columns followed by an operator's results, which replace carried columns of the same name."""
     results = {name: name for name in names} | computed
     carried = (name for name in rows.schema[CARRIED].dataType.names if name.lower() not in results)
-    return rows.select(
-        *(F.col(CARRIED)[name].alias(name) for name in carried),
-        *(as_column(value).alias(name) for name, value in results.items()),
-    )
+    finished = rows.select(CARRIED, *(as_column(value).alias(name) for name, value in results.items()))
+    return finished.select(*(F.col(CARRIED)[name].alias(name) for name in carried), *results)
 
 
 def _quoted(name: str) -> Column:
