@@ -62,11 +62,13 @@ def _distinct_sets(texts: DataFrame, ratio: Fraction, rarity_bits: int) -> DataF
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashed = lines.withColumn("hashes", evaluated_once(F.transform(words("line"), lambda word: F.xxhash64(word))))
     distinct = hashed.where("size(hashes) > 0").withColumn("hashes", evaluated_once(F.array_distinct("hashes")))
-    ranked = distinct.withColumn("tokens", evaluated_once(F.sort_array(F.transform("hashes", rank))))
+    # In a step of its own the sort is compiled; around a lambda it would be interpreted with it.
+    unsorted = distinct.select("document", "line_no", evaluated_once(F.transform("hashes", rank)).alias("tokens"))
+    ranked = unsorted.withColumn("tokens", evaluated_once(F.sort_array("tokens")))
 
     size = F.size("tokens")
     least_overlap = F.expr(f"({ratio.numerator}L * size(tokens) + {ratio.denominator - 1}) div {ratio.denominator}")
-    identity = named(fingerprint=F.xxhash64("tokens"), size=size, low_bits=_parities(0), high_bits=_parities(64))
+    identity = named(fingerprint=F.xxhash64("tokens"), size=size, low_bits=_parities(0), high_bits=_parities(1))
     prefix = F.slice("tokens", 1, (size - least_overlap + 1).cast("int")).alias("prefix")
     described = ranked.select(*identity, prefix, F.struct("document", "line_no").alias("place"))
     merged = described.groupBy("fingerprint", "size", "low_bits", "high_bits")
@@ -78,8 +80,9 @@ def _parities(half: int) -> Column:
     """Half of a 128-bit map in which each token flips one bit. Sets differ in no fewer tokens than their maps in bits."""
 
     def flipped(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        return F.when(token.bitwiseAND(64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
+        is_own = (token if half else F.bitwise_not(token)).bitwiseAND(1)
+        place = F.shiftright(token, 1).bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", is_own, place))
 
     return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
 
@@ -96,7 +99,7 @@ def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
     postings = postings.select("token", *_POSTING)
     is_rare = is_rarer_than(F.col("token"), _CROWDED_WORD)
     rare = postings.where(is_rare)
-    others = rare.toDF("other_token", *(f"other_{name}" for name in _POSTING))
+    others = rare.toDF(*(f"other_{name}" for name in rare.columns))
     partnered = rare.join(others, F.expr("token = other_token") & _may_be_similar(ratio), "left_semi")
     leads = partnered.unionByName(postings.where(~is_rare)).groupBy("set_id")
     return sets.drop("prefix").join(leads.agg(F.collect_list(F.struct("token", "reach")).alias("leads")), "set_id")
