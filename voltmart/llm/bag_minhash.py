@@ -97,7 +97,9 @@ def _started(bags: Bags, entry: np.ndarray, low: np.ndarray, rate: np.ndarray, s
     return _Processes(entry, low, rate, state, since + _exponential(state) / rate)
 
 
-def _draw_points(bag: np.ndarray, state: np.ndarray, time: np.ndarray, horizon: np.ndarray, earliest: np.ndarray) -> None:
+def _draw_points(
+    bag: np.ndarray, state: np.ndarray, time: np.ndarray, horizon: np.ndarray, earliest: np.ndarray
+) -> None:
     """Run processes of rate one up to their bags' horizons, and keep the earliest point of every place.
 
     A point is stored as its time followed by 32 random bits that identify it, so the smallest word is the earliest.

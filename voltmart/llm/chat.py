@@ -78,7 +78,9 @@ class ChatEncoder:
         """The token ids and the loss mask of pairs of role and text."""
         start, header_end, end = ([self.first_reserved + number] for number in range(3))
         segments = [
-            segment for role, text in turns for segment in (start, self._encode(role), header_end, self._encode(text), end)
+            segment
+            for role, text in turns
+            for segment in (start, self._encode(role), header_end, self._encode(text), end)
         ]
         bounds = np.cumsum([0, *map(len, segments)])
         is_trained = [role in self.template.trained_roles for role, _ in turns]

@@ -84,9 +84,8 @@ def source_budgets(sources: DataFrame, target: MixTarget) -> DataFrame:
     mix = _bisect_exponent(sources, target)
     weight = F.pow("supply", mix.exponent) / mix.normaliser
     budget = F.least(weight * target.budget * mix.tokens, F.col("supply") * target.max_epochs)
-    return sources.withColumns(
-        {"exponent": F.lit(mix.exponent), "weight": weight, "budget": F.greatest(F.round(budget), F.lit(1)).cast("long")}
-    )
+    whole_tokens = F.greatest(F.round(budget), F.lit(1)).cast("long")
+    return sources.withColumns({"exponent": F.lit(mix.exponent), "weight": weight, "budget": whole_tokens})
 
 
 def _bisect_exponent(sources: DataFrame, target: MixTarget) -> Row:

@@ -65,7 +65,8 @@ def write_warc(
         if first := next(rows, None):
             yield _write_archive(uri, (record for (record,) in chain([first], rows)), dictionary, level)
 
-    map_rows(resolved.select(record.alias("record")), write_archive, _MANIFEST_SCHEMA).write.parquet(f"{uri}/{MANIFEST}")
+    archives = map_rows(resolved.select(record.alias("record")), write_archive, _MANIFEST_SCHEMA)
+    archives.write.parquet(f"{uri}/{MANIFEST}")
     return _manifest(pages.sparkSession, uri)
 
 
