@@ -2,7 +2,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, rows, settings, values
-from voltmart.operators.lookup import BROADCAST_LIMIT_SETTING, LookupTable, lookup
+from voltmart.operators.lookup import LookupTable, lookup
+from voltmart.operators.sizing import BROADCAST_LIMIT_SETTING
+from voltmart.operators.skew_join import skew_join
+
+# Partitions of a few thousand rows then count as oversized.
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+}
 
 
 @pytest.fixture
@@ -17,15 +27,32 @@ def table(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, skewed, table, how):
+def test_a_shuffled_lookup_equals_the_plain_join(spark, skewed, table, how):
     with settings(spark, AS_IF_LARGE):
         assert rows(lookup(skewed, table, ["key"], how)) == rows(skewed.join(table, "key", how))
 
 
-def test_hot_and_null_keys_are_spread_over_all_tasks(spark, skewed, table):
-    with settings(spark, AS_IF_LARGE):
-        per_task = lookup(skewed, table, ["key"], "left").groupBy(F.spark_partition_id()).count()
-        assert values(per_task, "count") == pytest.approx([2000] * 3, rel=0.1)
+def largest_task_share(joined):
+    per_task = values(joined.groupBy(F.spark_partition_id()).agg(F.count("payload").alias("rows")), "rows")
+    return max(per_task) / sum(per_task)
+
+
+def with_payload(keys):
+    return keys.withColumn("payload", F.nullif(F.xxhash64(F.monotonically_increasing_id()), F.lit(0)))
+
+
+def test_hot_and_null_keys_are_spread_over_several_tasks(spark, skewed, table):
+    with settings(spark, AS_IF_SKEWED):
+        assert largest_task_share(lookup(with_payload(skewed), table, ["key"], "left")) < 0.15
+        assert largest_task_share(skew_join(with_payload(skewed), skewed.groupBy("key").count(), ["key"])) < 0.15
+
+
+def test_thousands_of_heavy_keys_that_meet_in_one_partition_are_spread_too(spark):
+    keys = spark.range(24_000, numPartitions=8).toDF("key")
+    copies = F.when(F.pmod(F.hash("key", F.hash("key")), 12) == 0, 50).otherwise(1)
+    heavy = with_payload(keys.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))))
+    with settings(spark, AS_IF_SKEWED):
+        assert largest_task_share(lookup(heavy, keys, ["key"])) < 0.15
 
 
 def test_the_broadcast_limit_counts_the_bytes_of_text(spark):

@@ -3,8 +3,8 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import rows, utc
-from voltmart.operators.periods import validity_periods
+from tests.support import rows, utc, values
+from voltmart.operators.periods import validity_periods, with_slices
 from voltmart.sources.tables import literal_table
 
 
@@ -29,3 +29,10 @@ def test_periods_are_the_same_whether_or_not_a_history_is_cut_into_hours(spark,
     ]
     table = literal_table(spark, events, "key int, time timestamp, value string")
     assert rows(validity_periods(table, "key", "time", "value", long_history)) == periods_by_brute_force(events)
+
+
+def test_a_burst_within_one_hour_is_cut_into_bounded_slices(spark):
+    events = [(0, utc("2023-03-01") + timedelta(microseconds=7 * step), "ab"[step // 40 % 2]) for step in range(500)]
+    table = literal_table(spark, events, "key int, time timestamp, value string")
+    assert max(values(with_slices(table, 100).groupBy("slice_start").count(), "count")) <= 100
+    assert rows(validity_periods(table, "key", "time", "value", 100)) == periods_by_brute_force(events)

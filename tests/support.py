@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.domain import BEV, ELIGIBLE
-from voltmart.operators.lookup import BROADCAST_LIMIT_SETTING
+from voltmart.operators.sizing import BROADCAST_LIMIT_SETTING
 from voltmart.plain_sql import plain_sql
 from voltmart.schema import RAW_COLUMNS, UNLOADED_COLUMNS
 from voltmart.sources.files import Location
@@ -99,7 +99,7 @@ def raw_line(**differences) -> str:
 
 
 def write_lines(path: Path, *lines: str) -> str:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(path)
 
@@ -150,6 +150,22 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, has the physical plan of every statement that ran in it."""
+    statements, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def recorded() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = statements.executionsList(max(statements.executionsCount() - 300, 0), 300)
+        return [newest.apply(index) for index in range(newest.size())]
+
+    last_before = max((statement.executionId() for statement in recorded()), default=-1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    plans += [statement.physicalPlanDescription() for statement in recorded() if statement.executionId() > last_before]
+
+
 @contextmanager
 def stopped_at_update(number: int, published: bool = False) -> Iterator[None]:
     """Stop the job in the block when its n-th update is written, just before or after it is published."""

@@ -2,21 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from voltmart.operators.materialize import materialize, materialize_with_totals
-
-BROADCAST_LIMIT_SETTING = "spark.voltmart.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-_HOT_KEYS = 1000
-_HOT_KEY_PROBE_FRACTION = 0.01
-_HOT, _SALT = "_hot", "_salt"
+from voltmart.operators.sizing import broadcast_limit, materialize_measured
+from voltmart.operators.skew_join import skew_join
 
 
 @dataclass(frozen=True)
@@ -29,63 +20,19 @@ class LookupTable:
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> "LookupTable":
-        table, size = materialize_with_totals(table, bytes=F.sum(_row_bytes(table.schema)))
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return cls(table, list(on), (size["bytes"] or 0) <= limit)
+        table, size = materialize_measured(table)
+        return cls(table, list(on), size <= broadcast_limit(table.sparkSession))
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Within the broadcast limit the rows aren't shuffled. Beyond it they are, the busiest keys salted."""
+        """Within the broadcast limit the rows aren't shuffled. Beyond it they are, and hot keys are split."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
-        return _salted_join(rows, self.table, self.on, how)
+        return skew_join(rows, self.table, self.on, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `table` on equal keys; `how` is inner, left, left_semi or left_anti."""
-    return LookupTable.of(table, on).join_to(rows, how)
-
+    """Join `rows` to `table` on equal keys; `how` is inner, left, left_semi or left_anti.
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key out over all shuffle partitions, and repeat its table row in each.
-
-    The salt is used as the partition number itself. Hashing it would put several of a key's shares together.
+    Measuring costs a checkpoint of `table`. Where that is as large as the rows, use `skew_join` directly.
     """
-    partitions = _shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(_hot_keys(rows, on))
-    home = F.pmod(F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)), F.lit(partitions))
-    # Rows with a null key match nothing, so they can go anywhere. They are dealt out by input partition,
-    # because that also separates exact copies and comes out the same when a task is retried.
-    is_dealt_out = reduce(or_, (F.isnull(key) for key in on), F.isnotnull(_HOT))
-    row_salt = F.when(is_dealt_out, F.spark_partition_id() % partitions).otherwise(home)
-    table_salts = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
-
-    def placed(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, on, "left").withColumn(_SALT, salt).drop(_HOT).repartitionById(partitions, _SALT)
-
-    return placed(rows, row_salt).join(placed(table, F.explode(table_salts)), [*on, _SALT], how).drop(_SALT)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The most frequent keys in a probe of the rows. They steer the shuffle and never the result."""
-    counts = rows.select(*on).sample(_HOT_KEY_PROBE_FRACTION, seed=0).groupBy(*on).count()
-    busiest = counts.where("count > 1").orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return materialize(busiest.select(*on, F.lit(True).alias(_HOT)))
-
-
-def _row_bytes(schema: StructType) -> Column:
-    """Roughly what a row takes in a broadcast hash table: a word per field and two more, plus its text."""
-    variable = [size for size in map(_variable_bytes, schema) if size is not None]
-    return reduce(add, map(F.zeroifnull, variable), F.lit(8 * (len(schema) + 2)))
-
-
-def _variable_bytes(field: StructField) -> Column | None:
-    if isinstance(field.dataType, StringType):
-        return F.octet_length(field.name)
-    if isinstance(field.dataType, ArrayType | StructType):
-        return 2 * F.octet_length(F.to_json(field.name))
-    return None
+    return LookupTable.of(table, on).join_to(rows, how)

@@ -1,8 +1,8 @@
 """Turning a history of values into periods of validity.
 
-A window per key would put a very long history into one task. Such a history is cut into hours instead, which
-different tasks work on, and only one summary row per hour is carried from one to the next. An ordinary history
-is a single slice whose hour is null.
+A window per key would put a very long history into one task. Such a history is cut into slices of time instead,
+which different tasks work on, and only one summary row per slice is carried from one to the next. A slice is an
+hour, or less within a burst. An ordinary history is a single slice whose start is null.
 """
 
 from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
@@ -13,7 +13,7 @@ from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
 
 LONG_HISTORY = 100_000
-_SLICE = ["key", "hour"]
+_SLICE = ["key", "slice_start"]
 
 
 def validity_periods(
@@ -25,15 +25,27 @@ def validity_periods(
     more than `long_history` events are the ones that are sliced.
     """
     events = materialize(events.select(key, time, value).toDF("key", "time", "value"))
-    long_keys = events.groupBy("key").count().where(F.col("count") > long_history)
-    hour = F.when(F.isnotnull("count"), period_number("time", MICROS_PER_HOUR))
-    sliced = lookup(events, long_keys, ["key"], "left").withColumn("hour", hour)
+    sliced = with_slices(events, long_history)
     return _periods(_changes(sliced)).toDF(key, "period_no", value, "valid_from", "valid_to")
 
 
+def with_slices(events: DataFrame, long_history: int) -> DataFrame:
+    """Add the `slice_start` of each key and time, in microseconds, so that no slice has over `long_history` events.
+
+    A key has one event per microsecond at most, so a burst is cut into slices of that many microseconds.
+    """
+    hourly = events.withColumn("hour", period_number("time", MICROS_PER_HOUR))
+    long_keys = events.groupBy("key").count().where(F.col("count") > long_history)
+    long_hours = lookup(hourly, long_keys, ["key"], "left_semi").groupBy("key", "hour").count()
+    offset = F.unix_micros("time") - F.col("hour") * MICROS_PER_HOUR
+    within_hour = F.when(F.col("count") > long_history, offset - offset % max(long_history, 1)).otherwise(0)
+    start = F.when(F.isnotnull("count"), F.col("hour") * MICROS_PER_HOUR + within_hour)
+    return lookup(hourly, long_hours, ["key", "hour"], "left").select(*events.columns, start.alias("slice_start"))
+
+
 def _changes(events: DataFrame) -> DataFrame:
     """The events whose value differs from the one before, which may lie in an earlier slice."""
-    ends = _hours(events).agg(F.max_by("value", "time").alias("last"))
+    ends = _slices(events).agg(F.max_by("value", "time").alias("last"))
     inherited = ends.select(*_SLICE, F.lag("last").over(_across_slices()).alias("inherited"))
     is_first = F.row_number().over(_within_slice()) == 1
     previous = F.when(is_first, F.col("inherited")).otherwise(F.lag("value").over(_within_slice()))
@@ -42,7 +54,7 @@ def _changes(events: DataFrame) -> DataFrame:
 
 def _periods(changes: DataFrame) -> DataFrame:
     """Number the changes that open a period, and end each at the next change, even in a later slice."""
-    starts = _hours(changes).agg(F.min("time").alias("first_change"), F.count("value").alias("opened"))
+    starts = _slices(changes).agg(F.min("time").alias("first_change"), F.count("value").alias("opened"))
     surroundings = starts.select(
         *_SLICE,
         F.lead("first_change").over(_across_slices()).alias("next_change"),
@@ -54,8 +66,8 @@ def _periods(changes: DataFrame) -> DataFrame:
     return placed.select("key", number.cast("int"), "value", "time", end).where("value IS NOT NULL")
 
 
-def _hours(events: DataFrame) -> GroupedData:
-    return events.where("hour IS NOT NULL").groupBy(*_SLICE)
+def _slices(events: DataFrame) -> GroupedData:
+    return events.where("slice_start IS NOT NULL").groupBy(*_SLICE)
 
 
 def _within_slice() -> WindowSpec:
@@ -63,4 +75,4 @@ def _within_slice() -> WindowSpec:
 
 
 def _across_slices() -> WindowSpec:
-    return Window.partitionBy("key").orderBy("hour")
+    return Window.partitionBy("key").orderBy("slice_start")
