@@ -1,5 +1,7 @@
 """Quantiles, shrinkage, ridge regression and k-means, against NumPy and figures worked out by hand."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,8 @@ def test_ridge_effects_equal_the_direct_solution(spark, limit):
     found = rows(ridge_effects(table, ["a", "b", "c"], penalty=0.01, max_entries_in_memory=limit))
     assert [row[1:3] for row in found] == [("x", 51), ("y", 3), ("p", 50), ("q", 4), ("only", 54)]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-3)
+    with patch("voltmart.operators.linear_system.MAX_STEPS", 1), pytest.raises(ArithmeticError, match="converged"):
+        ridge_effects(table, ["a", "b", "c"], penalty=0.01, max_entries_in_memory=limit)
 
 
 @pytest.mark.parametrize(

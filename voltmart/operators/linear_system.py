@@ -1,9 +1,12 @@
 """Sparse, symmetric, positive definite equations, by conjugate gradients with the diagonal as preconditioner.
 
 Both solvers take `equations` (unknown, diagonal, target) and the off-diagonal `entries` (a, b, weight), each
-pair of unknowns once. They return (unknown, solution) with a residual no longer than `tolerance`.
+pair of unknowns once. They return (unknown, solution) with a residual no longer than `tolerance`, and raise
+ArithmeticError if they don't get there.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
 
+MAX_STEPS = 10_000
+
 
 def solve_in_memory(equations: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
     """For a system whose size the caller has checked."""
@@ -22,7 +27,9 @@ def solve_in_memory(equations: DataFrame, entries: DataFrame, tolerance: float)
 
     solution, residual = np.zeros(len(system)), system["target"].to_numpy()
     direction = residual / diagonal
-    while np.linalg.norm(residual) > tolerance:
+    for _ in _steps():
+        if np.linalg.norm(residual) <= tolerance:
+            break
         image = diagonal * direction
         np.add.at(image, a, weight * direction[b])
         np.add.at(image, b, weight * direction[a])
@@ -41,7 +48,9 @@ def solve_on_cluster(equations: DataFrame, entries: DataFrame, tolerance: float)
     start = equations.selectExpr("unknown", "diagonal", "0D AS solution", "target AS residual", "0D AS direction")
     vectors, now = materialize_with_totals(start, **progress)
     momentum = 0.0
-    while now["error"] > tolerance**2:
+    for _ in _steps():
+        if (now["error"] or 0) <= tolerance**2:
+            break
         vectors = vectors.withColumn("direction", F.expr("residual / diagonal") + momentum * F.col("direction"))
         terms = lookup(matrix, vectors.select("unknown", "direction"), ["unknown"])
         products = terms.groupBy(F.col("row").alias("unknown")).agg(F.expr("sum(weight * direction) AS product"))
@@ -60,3 +69,8 @@ def solve_on_cluster(equations: DataFrame, entries: DataFrame, tolerance: float)
         vectors, after = materialize_with_totals(moved.select(*start.columns), **progress)
         momentum, now = after["energy"] / now["energy"], after
     return vectors.select("unknown", "solution")
+
+
+def _steps() -> Iterator[int]:
+    yield from range(MAX_STEPS)
+    raise ArithmeticError(f"The equations haven't converged in {MAX_STEPS} steps")

@@ -5,13 +5,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 
 from voltmart.functions.expressions import named
+from voltmart.sources.files import ScratchFolder
 from voltmart.sources.scratch import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder and return them without their lineage."""
+    """Checkpoint `rows` in the shared folder until the application ends, and return them without lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    ScratchFolder(rows.sparkSession, written).remove_on_exit()
+    return saved
 
 
 def materialize_with_totals(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

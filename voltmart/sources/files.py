@@ -38,15 +38,16 @@ class Location:
         """This file's length in bytes."""
         return self._system.getFileStatus(self._path).getLen()
 
-    def names(self) -> list[str]:
-        """The entries of this folder, sorted; none if it doesn't exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of this folder that match a glob pattern, sorted; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether any entry of this folder matches the glob pattern."""
-        return bool(self._system.globStatus(self._hadoop.fs.Path(self._path, pattern)))
+    def holds(self, other: "Location") -> bool:
+        """Whether `other` is this folder or lies anywhere inside it."""
+        return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")
 
     def fingerprint(self) -> str:
         """Text that changes when the file is rewritten, or the folder's files come, go or change size."""
@@ -84,13 +85,17 @@ class Location:
         """Create this folder, which must be new, for data that doesn't outlive the application."""
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(self.path)
-        self._system.deleteOnExit(self._path)
-        return ScratchFolder(self._spark, self.path)
+        folder = ScratchFolder(self._spark, self.path)
+        folder.remove_on_exit()
+        return folder
 
 
 class ScratchFolder(Location):
     """A folder that this application made for itself, and the only kind that it ever removes."""
 
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
