@@ -102,7 +102,8 @@ def segments_are_settled(result: pd.DataFrame, data_dir: Path) -> None:
 def curves_cover_every_area(result: pd.DataFrame, data_dir: Path) -> None:
     for level in ("county", "provider", "county_provider"):
         assert result[result.area_level == level].registrations.sum() == len(_facts(data_dir))
-    assert (result.growth_rate.isna() == (result.stage == "too_few")).all()
+    assert result.growth_rate.notna().all()
+    assert (result[result.registrations < 30].evidence == "thin").all()
     bounded = result.dropna(subset="saturation_level")
     assert (bounded.saturation_level >= bounded.registrations).all()
     assert (bounded.level_off_year > bounded.midpoint_year).all()

@@ -53,11 +53,11 @@ def test_s_curves_recover_their_parameters_and_admit_what_cannot_be_known(spark)
         growth = zip(MODEL_YEARS, sizes, [0, *sizes], strict=False)
         return [{"county": county, "model_year": year} for year, size, before in growth for _ in range(size - before)]
 
-    others = {"OPEN_ENDED": (10**7, 0.4, 2045), "TOO_FEW": (20, 0.5, 2015)}
+    others = {"OPEN_ENDED": (10**7, 0.4, 2045)}
     registrations = [row for county, curve in (true_curves | others).items() for row in fleet(county, *curve)]
     fitted = saturation_curves(facts(spark, *registrations)).where("area_level = 'county'").collect()
 
-    assert len(fitted) == 5
+    assert [curve.evidence for curve in fitted] == ["full"] * 4
     for curve in fitted:
         assert curve.stage == curve.county.lower()
         if curve.county in true_curves:
@@ -66,3 +66,13 @@ def test_s_curves_recover_their_parameters_and_admit_what_cannot_be_known(spark)
             assert curve.midpoint_year == pytest.approx(midpoint, abs=0.1)
         else:
             assert (curve.saturation_level, curve.level_off_year) == (None, None)
+
+
+def test_an_area_with_one_registration_borrows_the_shape_of_the_register(spark):
+    sizes = [round(3000 / (1 + math.exp(-0.6 * (year - 2012)))) for year in MODEL_YEARS]
+    growth = zip(MODEL_YEARS, sizes, [0, *sizes], strict=False)
+    register = [{"model_year": year} for year, size, before in growth for _ in range(size - before)]
+    curves = saturation_curves(facts(spark, *register, {"county": "Tiny", "model_year": 2013}))
+    tiny = curves.where("area_level = 'county' AND county = 'TINY'").first()
+    assert (tiny.evidence, tiny.own_weight, tiny.stage) == ("thin", 1 / 30, "levelled_off")
+    assert (tiny.growth_rate, tiny.midpoint_year, tiny.saturation_level) == pytest.approx((0.6, 2012, 1), abs=0.05)

@@ -2,19 +2,18 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.domain import ERAS, FIRST_MODEL_YEAR, LAST_MODEL_YEAR, MODEL_YEARS
 from voltmart.functions.expressions import first_match, named
-from voltmart.functions.measures import sums
+from voltmart.functions.measures import sum_if, sums
 from voltmart.operators.logistic import fit_logistic
+from voltmart.operators.materialize import materialize_with_totals
 from voltmart.operators.tally import tally
 
 RECENT_YEARS = range(ERAS[-2].first_year, LAST_MODEL_YEAR + 1)
 
-# An S-curve is fitted from this much evidence on.
-MIN_CURVE_REGISTRATIONS, MIN_CURVE_YEARS = 30, 4
 # Growth counts as levelled off at this share of the ceiling.
 LEVEL_OFF_SHARE = 0.9
 # A curve whose turning point is further ahead than this looks exponential: its ceiling could be anywhere.
@@ -42,21 +41,24 @@ def next_year_forecast(facts: DataFrame) -> DataFrame:
     )
 
 
-def saturation_curves(facts: DataFrame) -> DataFrame:
+def saturation_curves(facts: DataFrame, full_registrations: int = 30, full_years: int = 4) -> DataFrame:
     """A logistic curve of the cumulative fleet for every county, provider, and provider within a county.
 
-    `stage` says how far the area has come: 'too_few' (nothing fitted), 'open_ended' (still exponential,
-    so only the rate is given), 'accelerating', 'slowing' or 'levelled_off'. `saturation_level` is the
-    ceiling, `midpoint_year` the year of fastest growth and `level_off_year` the year of 90% of the ceiling.
+    `stage` says how far the area has come: 'open_ended' (still exponential, so only the rate is given),
+    'accelerating', 'slowing' or 'levelled_off'. `saturation_level` is the ceiling, `midpoint_year` the year of
+    fastest growth and `level_off_year` the year of 90% of the ceiling.
+
+    An area with fewer than `full_registrations`, or with registrations in fewer than `full_years`, has 'thin'
+    `evidence`. Its series is blended with the shape of the whole register's before the fit, and `own_weight` is the
+    part that is its own.
     """
-    has_evidence = F.expr(f"registrations >= {MIN_CURVE_REGISTRATIONS} AND active_years >= {MIN_CURVE_YEARS}")
-    curve = fit_logistic(F.when(has_evidence, F.col("cumulative")), MODEL_YEARS, _RATE_BOUNDS, _MIDPOINT_BOUNDS)
-    fitted = _cumulative_series(facts).withColumn("curve", curve)
+    own_weight = F.least(F.col("registrations") / full_registrations, F.col("active_years") / full_years, F.lit(1.0))
+    curve = fit_logistic(F.col("blended"), MODEL_YEARS, _RATE_BOUNDS, _MIDPOINT_BOUNDS)
+    fitted = _blended_with_register(_cumulative_series(facts), own_weight).withColumn("curve", curve)
     rate, midpoint, ceiling = F.col("curve.rate"), F.col("curve.midpoint"), F.col("curve.ceiling")
     level_off = midpoint + math.log(LEVEL_OFF_SHARE / (1 - LEVEL_OFF_SHARE)) / rate
     in_sight = midpoint <= LAST_MODEL_YEAR + FORESIGHT_YEARS
     stages = [
-        (~has_evidence, "too_few"),
         (~in_sight, "open_ended"),
         (midpoint > LAST_MODEL_YEAR, "accelerating"),
         (level_off > LAST_MODEL_YEAR, "slowing"),
@@ -74,10 +76,23 @@ def saturation_curves(facts: DataFrame) -> DataFrame:
             level_off_year=F.when(in_sight, level_off),
             saturation_level=F.when(in_sight, F.greatest(ceiling, "registrations")),
             r_squared=F.col("curve.r_squared"),
+            evidence=F.when(own_weight < 1, "thin").otherwise("full"),
+            own_weight=own_weight,
         ),
     )
 
 
+def _blended_with_register(areas: DataFrame, own_weight: Column) -> DataFrame:
+    """Add the `blended` series, which still ends at the area's own registrations."""
+    is_county = F.col("area_level") == "county"
+    up_to = {str(year): sum_if(is_county, F.col("cumulative")[index]) for index, year in enumerate(MODEL_YEARS)}
+    areas, register = materialize_with_totals(areas, **up_to)
+    shape = F.lit([register[str(year)] / max(register[str(LAST_MODEL_YEAR)], 1) for year in MODEL_YEARS])
+    borrowed = (1 - own_weight) * F.col("registrations")
+    blended = F.zip_with("cumulative", shape, lambda own, share: own_weight * own + borrowed * share)
+    return areas.withColumn("blended", blended)
+
+
 def _cumulative_series(facts: DataFrame) -> DataFrame:
     """One row per area, with its registrations up to each accepted model year as an array."""
     area = ["state", "county", "utility_name"]
