@@ -3,7 +3,8 @@
 from tests.support import facts, rows, staged
 from voltmart.matching.companies import resolve_companies
 from voltmart.matching.places import market_areas
-from voltmart.matching.spellings import spelling_groups
+from voltmart.matching.providers import provider_coverage, provider_networks
+from voltmart.matching.spellings import model_spellings, spelling_groups
 from voltmart.matching.vehicles import most_complete_rows
 from voltmart.schema import VEHICLE_ID
 from voltmart.sources.tables import INPUT_SCHEMAS, UTILITY_SHORT_NAMES, literal_table
@@ -38,6 +39,23 @@ def test_spellings_chain_through_single_edits_within_a_county(spark):
     assert usual == chained | {"RBOOK": "RBOOK", "BROOKS": "BROOKS"}
 
 
+def test_real_models_one_character_apart_stay_apart_and_a_slip_joins_the_most_common(spark):
+    fleet = {"MODEL 3": 50, "MODEL Y": 49, "MODEL S": 40, "MODEL X": 30, "MODL 3": 5, "MODEL Z": 1, "MOL 3": 1}
+    rare_but_real = [{"model": "MODEL R", "vin": "OWN PREFIX"}] * 3
+    registrations = [{"model": name} for name, count in fleet.items() for _ in range(count)]
+    groups = model_spellings(facts(spark, *registrations, *rare_but_real))
+    merged = rows(groups.where("group_spellings > 1"), "model", "usual_model", "group_spellings")
+    assert merged == [("MODEL 3", "MODEL 3", 3), ("MODEL Z", "MODEL 3", 3), ("MODL 3", "MODEL 3", 3)]
+
+
+def test_providers_share_their_rows_and_form_networks_through_each_other(spark):
+    lists = ["A|B", "b, INC||C|B", "|D", "C", "N/A"]
+    raw = literal_table(spark, [(providers,) for providers in lists], "electric_utility string")
+    coverage = [("A", 1, 1, 0, 0.5), ("B", 2, 1, 0, 1.0), ("C", 2, 1, 1, 1.5), ("D", 1, 0, 1, 1.0)]
+    assert rows(provider_coverage(raw)) == coverage
+    assert rows(provider_networks(raw)) == [*((name, "A", 3, 3) for name in "ABC"), ("D", "D", 1, 1)]
+
+
 def test_areas_chain_through_postal_codes_but_never_cross_states(spark):
     places = [("WA", "C", 1), ("WA", "B", 1), ("WA", "B", 2), ("WA", "A", 2), ("WA", "D", 3), ("OR", "B", 1)]
     registrations = facts(spark, *({"state": state, "city": city, "postal_code": code} for state, city, code in places))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmart.matching.companies import resolve_companies
 from voltmart.matching.places import market_areas
 from voltmart.matching.providers import provider_coverage, provider_networks
-from voltmart.matching.spellings import spelling_groups
+from voltmart.matching.spellings import model_spellings, spelling_groups
 from voltmart.matching.vehicles import most_complete_rows
 from voltmart.sources.tables import RAW_REGISTRATIONS, UTILITY_SHORT_NAMES, read_staged, read_table
 from voltmart.warehouse.cleaning import clean_rows, read_fact_rows, with_lookup_values
@@ -33,7 +33,7 @@ def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a model within its make, with the usual one."""
-    return spelling_groups(read_fact_rows(spark, data_dir), ["make"], "model")
+    return model_spellings(read_fact_rows(spark, data_dir))
 
 
 def resolve_utility_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.functions.measures import sums
+from voltmart.functions.text import is_filled
 from voltmart.operators.components import COMPONENT, with_components
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize
+from voltmart.operators.skew_join import skew_join
 from voltmart.operators.tally import tally
 
 
@@ -27,6 +30,33 @@ def spelling_groups(facts: DataFrame, scope: Sequence[str], name: str) -> DataFr
     return lookup(linked, groups, [COMPONENT]).drop(COMPONENT)
 
 
+def model_spellings(facts: DataFrame, rarity: int = 5, own_prefix_rows: int = 3) -> DataFrame:
+    """Each spelling of a model within its make, with the usual one and the number of spellings of that.
+
+    Real models often differ in one character, so being one edit apart is not enough. A spelling is taken for a
+    slip of its most registered neighbour only if that is `rarity` times as common and is no slip itself. And a
+    spelling is never a slip if it leads a vehicle-number prefix with at least `own_prefix_rows` registrations.
+    """
+    name = ["make", "model"]
+    by_prefix = materialize(tally(facts, [*name, "vin"]))
+    spellings = materialize(by_prefix.groupBy(*name).agg(*sums("registrations")))
+    # Sorts the most registered spelling first, and the alphabetically first among equals.
+    rank = F.struct((-F.col("registrations")).alias("fewer"), "model")
+    leaders = by_prefix.where(is_filled("vin")).groupBy("make", "vin").agg(F.min(rank).alias("leader"))
+    established = leaders.where(-F.col("leader.fewer") >= own_prefix_rows).select("make", "leader.model").distinct()
+
+    gaps, form = _with_gaps(spellings, "model"), ["make", "before_gap", "after_gap"]
+    met = skew_join(gaps.join(established, name, "left_anti"), gaps.groupBy(*form).agg(F.min(rank).alias("best")), form)
+    nearest = met.groupBy(*name, "registrations").agg(F.min("best").alias("best"))
+    slips = nearest.where(-F.col("best.fewer") >= rarity * F.col("registrations"))
+    slips = materialize(slips.select(*name, F.col("best.model").alias("usual_model")))
+    direct = slips.join(slips.selectExpr("make", "model AS usual_model"), ["make", "usual_model"], "left_anti")
+
+    grouped = spellings.join(direct, name, "left").withColumn("usual_model", F.coalesce("usual_model", "model"))
+    sizes = grouped.groupBy("make", "usual_model").agg(F.count("*").alias("group_spellings"))
+    return lookup(grouped, sizes, ["make", "usual_model"]).select(*grouped.columns, "group_spellings")
+
+
 def _with_gaps(spellings: DataFrame, name: str) -> DataFrame:
     """Every way to write the name around a gap of one character or none.
 

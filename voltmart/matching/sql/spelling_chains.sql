@@ -1,24 +1,10 @@
--- uses: fact_rows
--- The spellings of cities per county and of models per make, compared in pairs.
-WITH RECURSIVE spellings AS (
-    SELECT ['city', state, county] AS scope, city AS name, count(*) AS registrations FROM fact_rows GROUP BY ALL
-    UNION ALL
-    SELECT ['model', make], model, count(*) FROM fact_rows GROUP BY ALL
-), edits AS (
-    SELECT scope, x.name AS a, y.name AS b
-    FROM spellings x JOIN spellings y USING (scope)
-    WHERE length(x.name) - length(y.name) IN (0, 1) AND list_bool_or([
-        left(x.name, n - 1) || substr(x.name, n + 1) = if(
-            length(x.name) = length(y.name), left(y.name, n - 1) || substr(y.name, n + 1), y.name
-        )
-        FOR n IN range(1, length(x.name) + 1)
-    ])
-), links AS (
-    SELECT scope, a, b FROM edits UNION ALL SELECT scope, b, a FROM edits
-), reach AS (
+-- uses: spellings, spelling_links
+-- Every spelling with the most registered one that a chain of single edits leads to.
+WITH RECURSIVE reach AS (
     SELECT scope, name AS a, name AS b FROM spellings
     UNION
-    SELECT reach.scope, reach.a, links.b FROM reach JOIN links ON reach.scope = links.scope AND reach.b = links.a
+    SELECT reach.scope, reach.a, links.b
+    FROM reach JOIN spelling_links links ON reach.scope = links.scope AND reach.b = links.a
 )
 SELECT own.*, first(other.name ORDER BY other.registrations DESC, other.name) AS usual, count(*) AS group_spellings
 FROM spellings own
