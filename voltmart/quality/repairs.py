@@ -9,27 +9,36 @@ from pyspark.sql import functions as F
 from voltmart.concurrency import map_concurrently
 from voltmart.functions.expressions import named
 from voltmart.functions.measures import sum_if, sums
+from voltmart.functions.registration import known_range
 from voltmart.functions.text import fold
 from voltmart.operators.lookup import lookup
 from voltmart.operators.quantiles import Histogram
+from voltmart.operators.sizing import materialize_compactly
+from voltmart.operators.skew_join import skew_join
 from voltmart.operators.tally import tally
 from voltmart.schema import VEHICLE_ID
 from voltmart.warehouse.cleaning import has_location
 from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
 
+# What a registration has in common with its peers, from the narrowest circle to the widest.
+_PEER_CIRCLES = {
+    "model_year": ["make", "model", "ev_type_code", "model_year"],
+    "model": ["make", "model", "ev_type_code"],
+    "make": ["make", "ev_type_code"],
+    "type": ["ev_type_code"],
+}
+
 
 def duplicate_members(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The surplus keys of members that a stored dimension holds several times, in whatever spelling.
 
     Key checks can't see these, yet they split a member's facts. `surviving_key` is the member's smallest key and
-    `fact_rows` the number of facts to point to it.
+    `fact_rows` the number of facts to point to it. A null name or postal code is a value like any other.
     """
 
     def surplus_keys(table: str) -> DataFrame:
-        dimension = KEYED_DIMENSIONS[table]
-        key, stored = dimension.key, dimensions[table]
-        lowest = dimension.lowest_key_map(stored).withColumnRenamed(key, "surviving_key")
-        keys = lookup(dimension.key_map(stored), lowest, dimension.identity)
+        key, keys = KEYED_DIMENSIONS[table].key, KEYED_DIMENSIONS[table].member_keys(dimensions[table])
+        keys = skew_join(keys, keys.groupBy("member").agg(F.min(key).alias("surviving_key")), ["member"])
         surplus = keys.where(F.col(key) > F.col("surviving_key")).select(key, "surviving_key").distinct()
         return surplus.join(fact.groupBy(key).count(), key, "left").selectExpr(
             f"'{table}' AS table_name", f"{key} AS surplus_key", "surviving_key", "zeroifnull(count) AS fact_rows"
@@ -39,25 +48,39 @@ def duplicate_members(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
 
 
 def range_outliers(facts: DataFrame, factor: float = 3.0, min_peers: int = 5) -> DataFrame:
-    """Facts whose range is negative, or off their model's median by `factor` or more, as after a slipped digit.
+    """Facts whose range is negative, or off their peers' median by `factor` or more, as after a slipped digit.
 
-    One such row is enough to become its make's longest range. `usual_range` is the median of the known ranges of
-    the same make, model and type; with fewer than `min_peers` of them it is null, and only negatives are listed.
+    One such row is enough to become its make's longest range. `usual_range` is the median of the known ranges in
+    the narrowest circle that has `min_peers` of them, and `compared_with` names that circle: the same model_year
+    of the model, the model, the make or, failing those, the type. Real progress between years is thus no outlier,
+    and a rare model is tested like any other.
     """
-    vehicle = ["make", "model", "ev_type_code"]
-    counts = tally(facts.where("electric_range > 0"), [*vehicle, "electric_range"])
-    miles = Histogram(counts, "electric_range", "registrations")
-    medians = miles.grouped(vehicle).agg(miles.observed(0.5).alias("usual_range"), *sums("registrations"))
-    usual = medians.where(F.col("registrations") >= min_peers).drop("registrations")
-    stated = facts.where("electric_range <> 0").withColumns({"make": fold("make"), "model": fold("model")})
+    vehicle = _PEER_CIRCLES["model_year"]
+    stated = facts.where("electric_range <> 0")
+    counts = materialize_compactly(tally(stated.withColumn("known", known_range()), [*vehicle, "known"]))
+    usual = counts.select(*vehicle).distinct()
+    for circle, columns in _PEER_CIRCLES.items():
+        usual = usual.join(_medians(counts, circle, 1 if circle == "type" else min_peers), columns, "left")
+    narrowest = usual.withColumn("peers", F.coalesce(*(f"by_{circle}" for circle in _PEER_CIRCLES)))
+
+    folded = stated.withColumns({"make": fold("make"), "model": fold("model")})
     own, peers = F.col("electric_range"), F.col("usual_range")
     return (
-        lookup(stated, usual, vehicle, "left")
+        lookup(folded, narrowest.select(*vehicle, "peers.*"), vehicle)
         .where((own < 0) | (own >= peers * factor) | (own * factor <= peers))
-        .select(VEHICLE_ID, *vehicle, "model_year", "electric_range", "usual_range")
+        .select(VEHICLE_ID, *vehicle, "electric_range", "usual_range", "compared_with")
     )
 
 
+def _medians(counts: DataFrame, circle: str, min_peers: int) -> DataFrame:
+    columns = _PEER_CIRCLES[circle]
+    per_range = counts.where("known IS NOT NULL").groupBy(*columns, "known").agg(*sums("registrations"))
+    miles = Histogram(per_range, "known", "registrations")
+    median = F.struct(*named(usual_range=miles.observed(0.5), compared_with=F.lit(circle))).alias(f"by_{circle}")
+    medians = miles.grouped(columns).agg(median, *sums("registrations"))
+    return medians.where(F.col("registrations") >= min_peers).drop("registrations")
+
+
 def likely_postal_codes(clean: DataFrame) -> DataFrame:
     """For each city with rows that miss the fact table for lack of a postal code: its most common code.
 

@@ -7,7 +7,6 @@ WITH members(table_name, member_key, parts) AS (
         table_name, member_key AS surplus_key,
         min(member_key) OVER (PARTITION BY table_name, [upper(trim(part, ' ')) FOR part IN parts]) AS surviving_key
     FROM members
-    WHERE list_count(parts) = len(parts)
     QUALIFY surplus_key > surviving_key
 ), used AS (
     SELECT
