@@ -1,10 +1,12 @@
 from tests.support import rows, settings
-from voltmart.sources.lines import LINE_NUMBERS, restore_files, scan_text
+from voltmart.sources.lines import LineIndex, restore_files, scan_text, with_tags
+from voltmart.sources.scratch import temporary_copy
 from voltmart.sources.tables import LINES_SCHEMA, literal_table
 
 
 def read_lines(spark, folder):
-    return LINE_NUMBERS.write(scan_text(spark, folder), lambda lines: rows(lines, "file_name", "line_no", "line_text"))
+    with temporary_copy(with_tags(scan_text(spark, folder))) as stored:
+        return rows(LineIndex.of(stored).number(stored), "file_name", "line_no", "line_text")
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
@@ -18,8 +20,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 
 
 def test_a_large_file_is_restored_in_pieces_and_read_back_whole(spark, tmp_path):
-    archive = [("big=é.csv", n, f"text {n % 7}") for n in range(1, 500)] + [("small.csv", 1, "header")]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        restore_files(literal_table(spark, reversed(archive), LINES_SCHEMA), str(tmp_path / "landing"))
-    assert len(list(tmp_path.glob("landing/*big*/part-*"))) > 4
+    archive = [("", 1, "header"), *(("big=é.csv", n, f"text {n % 7}") for n in range(1, 500)), ("s/m %41.csv", 1, "h")]
+    restore_files(literal_table(spark, reversed(archive), LINES_SCHEMA), str(tmp_path / "landing"), lines_per_piece=90)
+    assert len(list(tmp_path.glob("landing/*big*/*/part-*"))) > 4
     assert read_lines(spark, tmp_path / "landing") == archive

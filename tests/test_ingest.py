@@ -2,8 +2,20 @@
 
 import pytest
 
-from tests.support import RAW_HEADER, csv_line, raw_line, rows, values, write_lines
+from tests.support import (
+    AS_IF_LARGE,
+    RAW_HEADER,
+    csv_line,
+    executed_plans,
+    raw_line,
+    rows,
+    settings,
+    staged,
+    values,
+    write_lines,
+)
 from voltmart.ingest.preprocess import LayoutError
+from voltmart.ingest.raw_files import check_layouts
 from voltmart.plans.ingest import (
     RAW_QUARANTINE,
     RAW_ROWS,
@@ -12,7 +24,9 @@ from voltmart.plans.ingest import (
     load_staging,
     preprocess_extract,
 )
+from voltmart.plans.vet import vet_extract
 from voltmart.schema import QUARANTINE, STAGING, STAGING_COLUMNS
+from voltmart.sources.tables import LINES_SCHEMA, literal_table
 
 HEADER = ",".join(STAGING_COLUMNS)
 
@@ -49,6 +63,44 @@ def test_preprocessing_never_overwrites_a_folder(spark, tmp_path):
         preprocess_extract(spark, extract, str(tmp_path))
 
 
+def test_on_request_a_second_run_replaces_the_output_but_never_the_input(spark, store, tmp_path):
+    for run, make in enumerate(["ARC", "BOLT", "COIL"]):
+        extract = write_lines(tmp_path / "in" / "extract.csv", RAW_HEADER, raw_line(make=make))
+        drift = vet_extract(extract, staged(spark, {}), str(tmp_path / "out"), replace=run > 0)
+        assert values(drift.where("dimension_name = 'vehicle'"), "share_distance") == [min(run, 1)]
+    write_lines(tmp_path / "out" / "preprocessed" / "version-000003" / "unfinished.csv", HEADER, csv_line())
+    load_staging(str(tmp_path / "out" / "preprocessed"), store)
+    assert values(store.read(STAGING), "make") == ["COIL"]
+    for output in (tmp_path / "in", tmp_path, extract):
+        with pytest.raises(ValueError, match="holds the extract"):
+            preprocess_extract(spark, extract, str(output), replace=True)
+
+
+@pytest.mark.parametrize("job", [load_staging, collect_raw_files])
+def test_the_text_is_scanned_once_and_never_shuffled(spark, store, tmp_path, job):
+    write_lines(tmp_path / "landing" / "a.csv", HEADER, csv_line(), '"damaged')
+    with settings(spark, AS_IF_LARGE), executed_plans(spark) as plans:
+        job(str(tmp_path / "landing"), store)
+    (scan,) = (plan for plan in plans if "Scan text" in plan)
+    assert "Exchange" not in scan
+    if job is load_staging:
+        (folder,) = store.current().folders(STAGING)
+        assert folder.rpartition("/")[0] in scan
+
+
+def test_a_first_line_is_skipped_even_if_it_is_a_sound_record(store, tmp_path):
+    write_lines(tmp_path / "landing" / "a.csv", csv_line(make="HEADER"), csv_line())
+    write_lines(tmp_path / "landing" / "b.csv", "", csv_line(make="BOLT"))
+    assert load_staging(str(tmp_path / "landing"), store) == {STAGING: 2, QUARANTINE: 0}
+    assert values(store.read(STAGING), "make") == ["ARC", "BOLT"]
+
+
+def test_a_layout_check_counts_each_kind_of_damage(spark):
+    texts = ["\ufeffa,Vehicle Location,c\r", "1,2,3", "1,2", '1,"2,3",4,5', '1,"2', "\r"]
+    lines = literal_table(spark, [("a.csv", n, text) for n, text in enumerate(texts, 1)], LINES_SCHEMA)
+    assert rows(check_layouts(lines)) == [("a.csv", 3, 1, False, 4, 1, 1, 1)]
+
+
 def test_the_load_names_each_refused_lines_first_fault_and_doubles_nothing(store, tmp_path):
     write_lines(
         tmp_path / "landing" / "a.csv",

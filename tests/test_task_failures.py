@@ -1,5 +1,6 @@
 """Tasks that die halfway and are retried, as after the loss of an executor, must leave no trace."""
 
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import csv_line, rows, settings, staged, values, write_lines
 from voltmart.operators.lookup import lookup
+from voltmart.operators.numbering import RowIds
 from voltmart.plans.ingest import RAW_QUARANTINE, collect_raw_files, load_staging
 from voltmart.plans.rebuild import write_clean, write_dimensions_and_fact
 from voltmart.schema import CLEAN, FACT, QUARANTINE, VEHICLE_ID
@@ -31,20 +33,32 @@ def test_ids_and_counts_are_right_although_every_first_attempt_fails(spark, stor
         assert values(store.read(table), VEHICLE_ID) == vehicles
 
 
-@pytest.mark.parametrize(("job", "table"), [(load_staging, QUARANTINE), (collect_raw_files, RAW_QUARANTINE)])
-def test_line_numbers_are_right_when_the_cluster_shrinks_during_a_load(spark, store, tmp_path, caplog, job, table):
-    for name in "abcd":
-        write_lines(tmp_path / "landing" / f"{name}.csv", csv_line(), *[csv_line()] * 9, '"damaged by the test')
+@contextmanager
+def shrinking_after_lookup(spark, module):
+    """From the module's first lookup on, Spark packs the same files into one task instead of four."""
 
-    def count_lines_then_shrink(*arguments):
-        counted = lookup(*arguments)
+    def look_up_then_shrink(*arguments):
+        joined = lookup(*arguments)
         spark.conf.set("spark.sql.files.minPartitionNum", "1")
-        return counted
+        return joined
 
-    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
-        with patch("voltmart.operators.numbering.lookup", count_lines_then_shrink):
-            counts = job(str(tmp_path / "landing"), store)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}), patch(f"{module}.lookup", look_up_then_shrink):
+        yield
 
+
+def test_row_ids_are_right_when_the_cluster_shrinks_between_counting_and_writing(spark, tmp_path, caplog):
+    spark.range(40, numPartitions=4).write.parquet(str(tmp_path / "numbers"))
+    with shrinking_after_lookup(spark, "voltmart.operators.numbering"):
+        ids = RowIds("n").write(spark.read.parquet(str(tmp_path / "numbers")), lambda numbered: values(numbered, "n"))
     assert "numbering a stored copy instead" in caplog.text
+    assert ids == list(range(1, 41))
+
+
+@pytest.mark.parametrize(("job", "table"), [(load_staging, QUARANTINE), (collect_raw_files, RAW_QUARANTINE)])
+def test_line_numbers_are_right_when_the_cluster_shrinks_during_a_load(spark, store, tmp_path, job, table):
+    for name in "abcd":
+        write_lines(tmp_path / "landing" / f"{name}.csv", csv_line(), *[csv_line()] * 9, '"damaged by the test')
+    with shrinking_after_lookup(spark, "voltmart.sources.lines"):
+        counts = job(str(tmp_path / "landing"), store)
     assert sum(counts.values()) == 40
     assert rows(store.read(table), "file_name", "line_no") == [(f"{name}.csv", 11) for name in "abcd"]

@@ -22,6 +22,5 @@ def line_fields() -> Column:
     return split_fields(without_carriage_return("line_text"))
 
 
-def split_data_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their `fields`."""
-    return lines.where(is_data_line()).select(*LINE_COLUMNS, evaluated_once(line_fields()).alias("fields"))
+def with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", evaluated_once(line_fields()))

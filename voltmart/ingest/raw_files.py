@@ -9,37 +9,31 @@ from voltmart.functions.csv_text import split_fields, without_byte_order_mark, w
 from voltmart.functions.expressions import named
 from voltmart.functions.measures import sum_if
 from voltmart.functions.text import empty_to_null, missing_to_null
-from voltmart.ingest.data_lines import (
-    BROKEN_QUOTING,
-    FIELD_COUNT,
-    LINE_COLUMNS,
-    is_data_line,
-    line_fields,
-    split_data_lines,
-)
+from voltmart.ingest.data_lines import BROKEN_QUOTING, FIELD_COUNT, LINE_COLUMNS, is_data_line, line_fields, with_fields
 from voltmart.operators.lookup import lookup
-from voltmart.operators.materialize import materialize
+from voltmart.operators.sizing import materialize_compactly
 from voltmart.schema import STAGING_COLUMNS, UNLOADED_COLUMNS
-from voltmart.sources.lines import HEADER_LINE
+from voltmart.sources.lines import HEADER_LINE, LineIndex
 
 
 class RawFiles(NamedTuple):
-    """What was read, the lines that were left out, and the files that were not read at all."""
+    """The data lines as 15 cells, or else with their text and the `reason` to leave them out; and the unread files."""
 
-    rows: DataFrame
-    quarantine: DataFrame
+    records: DataFrame
     refused_files: DataFrame
 
 
-def read_by_header(lines: DataFrame) -> RawFiles:
-    """Bring the lines of differently laid-out files into one table of 15 text columns.
+def read_by_header(stored: DataFrame) -> RawFiles:
+    """Bring the stored lines of differently laid-out files into one table of 15 text columns.
 
     A file is refused whole unless its header leaves exactly 15 columns to load. In the other files a
     short line is padded with nulls, and one with broken quoting or surplus fields is quarantined.
     """
-    layouts = materialize(_with_layout(lines.select("file_name").distinct(), lines))
+    index = LineIndex.of(stored)
+    headers = lookup(stored, index.header_tags(), ["tag"])
+    layouts = materialize_compactly(_with_layout(index.splits.select("file_name").distinct(), headers))
     accepted = layouts.where("accepted").select("file_name", "header_columns", "positions")
-    data = lookup(split_data_lines(lines), accepted, ["file_name"]).withColumn(
+    data = with_fields(index.attach(stored, accepted).where(is_data_line())).withColumn(
         "reason",
         F.when(F.isnull("fields"), BROKEN_QUOTING).when(F.expr("size(fields) > header_columns"), FIELD_COUNT),
     )
@@ -47,9 +41,9 @@ def read_by_header(lines: DataFrame) -> RawFiles:
         name: missing_to_null(F.expr(f"get(fields, positions[{index}])"))
         for index, name in enumerate(STAGING_COLUMNS)
     }
+    damaged = data.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
     return RawFiles(
-        rows=data.where("reason IS NULL").select("file_name", *named(**cells)),
-        quarantine=data.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason"),
+        records=damaged.select(*LINE_COLUMNS, "reason", *named(**cells)),
         refused_files=layouts.where("NOT accepted").select("file_name", "header_columns", "dropped_columns"),
     )
 
@@ -59,7 +53,8 @@ def check_layouts(lines: DataFrame) -> DataFrame:
     by_width = lines.groupBy("file_name", F.array_size(line_fields()).alias("width")).agg(
         F.count_if(is_data_line()).alias("lines")
     )
-    files = _with_layout(by_width, lines).groupBy("file_name", "header_columns", "dropped_columns", "accepted")
+    headers = lines.where(F.col("line_no") == HEADER_LINE)
+    files = _with_layout(by_width, headers).groupBy("file_name", "header_columns", "dropped_columns", "accepted")
     return files.agg(
         *named(
             data_lines=F.sum("lines"),
@@ -70,10 +65,10 @@ def check_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_layout(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_layout(files: DataFrame, header_lines: DataFrame) -> DataFrame:
     """Add what each file's header says; `positions` are the places of the columns to load."""
     text = empty_to_null(without_byte_order_mark(without_carriage_return("line_text")))
-    headers = lines.where(F.col("line_no") == HEADER_LINE).select("file_name", split_fields(text).alias("names"))
+    headers = header_lines.select("file_name", split_fields(text).alias("names"))
     names = F.coalesce("names", F.array().cast("array<string>"))
     positions = F.transform(names, lambda name, index: F.when(~name.isin(*UNLOADED_COLUMNS.values()), index))
     return (

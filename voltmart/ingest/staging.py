@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.csv_text import join_fields
-from voltmart.functions.expressions import ColumnOrName, evaluated_once, first_match, named
+from voltmart.functions.expressions import evaluated_once, first_match, named
 from voltmart.functions.numbers import is_integer
-from voltmart.ingest.data_lines import BROKEN_QUOTING, FIELD_COUNT, LINE_COLUMNS, split_data_lines
+from voltmart.ingest.data_lines import BROKEN_QUOTING, FIELD_COUNT, LINE_COLUMNS, is_data_line, with_fields
 from voltmart.schema import STAGING_COLUMNS, STAGING_FIELDS, Field
 
 BAD_NUMBER = "bad_number"
@@ -19,10 +19,9 @@ TOO_LONG = "too_long"
 
 @dataclass(frozen=True)
 class Screened:
-    """Records of 15 text columns with their first `fault`, if any. `origin` says where each came from."""
+    """Records of 15 text columns with their first `fault`, if any, and where each came from."""
 
     records: DataFrame
-    origin: Sequence[ColumnOrName] = LINE_COLUMNS
 
     @property
     def typed(self) -> DataFrame:
@@ -38,17 +37,27 @@ class Screened:
     @property
     def quarantine(self) -> DataFrame:
         """The other records, with the `reason` and the `column_name` at fault."""
-        return self.records.where("fault IS NOT NULL").select(*self.origin, "fault.*")
+        return self.records.where("fault IS NOT NULL").select(*LINE_COLUMNS, "fault.*")
+
+    def for_storage(self) -> DataFrame:
+        """The typed records, of which only the faulty ones keep their text."""
+        text = F.when(F.isnotnull("fault"), F.col("line_text"))
+        return Screened(self.records.withColumn("line_text", text).drop("fields")).typed
 
 
 def screen_lines(lines: DataFrame) -> Screened:
     """Screen the numbered lines of 15-field CSV files. Headers and empty lines are no records."""
+    return screen_fields(with_fields(lines.where(is_data_line())))
+
+
+def screen_fields(lines: DataFrame) -> Screened:
+    """Screen lines that have been split into their `fields`."""
     cells = [f"get(fields, {index}) AS {name}" for index, name in enumerate(STAGING_COLUMNS)]
     line_faults = [
         (F.isnull("fields"), _fault(BROKEN_QUOTING)),
         (F.size("fields") != len(STAGING_COLUMNS), _fault(FIELD_COUNT)),
     ]
-    return Screened(_with_fault(split_data_lines(lines).selectExpr("*", *cells), line_faults))
+    return Screened(_with_fault(lines.selectExpr("*", *cells), line_faults))
 
 
 def screen_cells(cells: DataFrame, source: str) -> Screened:
@@ -56,7 +65,7 @@ def screen_cells(cells: DataFrame, source: str) -> Screened:
     origin = named(
         file_name=F.lit(source), line_no=F.lit(None).cast("bigint"), line_text=join_fields(STAGING_COLUMNS)
     )
-    return Screened(_with_fault(cells), origin)
+    return Screened(_with_fault(cells).select("*", *origin))
 
 
 def misfits(field: Field) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from voltmart.functions.expressions import named
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
-from voltmart.sources.scratch import temporary_folder
+from voltmart.sources.scratch import temporary_copy
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +34,12 @@ _SPLIT_DIFFERENTLY = "The rows were split into tasks differently when they were
 class RowIds:
     """A first column `name` with ids from `first` on, without gaps, that start anew for each `within`.
 
-    `runs` names columns that identify and order stretches of consecutive input rows, such as the splits of
-    a file. Without them, ids follow the input partitions.
+    Ids follow the input partitions. The rows of one `within` must be consecutive in each partition.
     """
 
     name: str
     first: int = 1
     within: Sequence[str] = ()
-    runs: Sequence[str] = ()
 
     def write(self, rows: DataFrame, writer: Callable[[DataFrame], Result]) -> Result:
         """Hand the numbered rows to `writer`, without a shuffle and normally without a copy.
@@ -62,10 +60,8 @@ class RowIds:
     @contextmanager
     def stored(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Number a temporary copy that lasts for the block. For rows that are costly to compute twice."""
-        spark, tagged = rows.sparkSession, _tagged(rows)
-        with temporary_folder(spark) as folder:
-            tagged.write.parquet(f"{folder}/tagged")
-            yield self._numbered(spark.read.schema(tagged.schema).parquet(f"{folder}/tagged"), rows.columns)
+        with temporary_copy(_tagged(rows)) as tagged:
+            yield self._numbered(tagged, rows.columns)
 
     def in_order(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Sort, checkpoint and number the rows, so that their ids don't depend on how they are partitioned."""
@@ -76,9 +72,11 @@ class RowIds:
         return tagged.select((F.col(_TAG) + self.first - (tags["lowest"] or 0)).alias(self.name), *rows.columns)
 
     def _numbered(self, tagged: DataFrame, columns: Sequence[str]) -> DataFrame:
-        run = [*self.within, *self.runs, _TASK]
+        run = [*self.within, _TASK]
         spans = tagged.groupBy(*run).agg(*named(_rows=F.count("*"), _lowest=F.min(_TAG), _highest=F.max(_TAG)))
-        rows_through = F.sum("_rows").over(Window.partitionBy(*self.within).orderBy(*self.runs, _TASK))
+        if not self.within:
+            spans = spans.coalesce(1)
+        rows_through = F.sum("_rows").over(Window.partitionBy(*self.within).orderBy(_TASK))
         offsets = spans.withColumn("_offset", self.first + rows_through - 1 - F.col("_highest"))
         was_counted = F.expr(f"{_TAG} BETWEEN _lowest AND _highest")
         row_id = F.when(was_counted, F.expr(f"{_TAG} + _offset")).otherwise(F.raise_error(_SPLIT_DIFFERENTLY))

@@ -1,19 +1,25 @@
 """Jobs that take in CSV files."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from voltmart.ingest.data_lines import LINE_COLUMNS
+from voltmart.ingest.loading import append_lines
 from voltmart.ingest.preprocess import preprocess
 from voltmart.ingest.raw_files import read_by_header
-from voltmart.ingest.staging import Screened, screen_lines
+from voltmart.ingest.staging import Screened
 from voltmart.quality.audits import observe_commas, warn_about_commas
-from voltmart.schema import QUARANTINE, STAGING
+from voltmart.schema import QUARANTINE, STAGING, STAGING_COLUMNS
 from voltmart.sources.csv_files import read_extract, write_extract
-from voltmart.sources.lines import LINE_NUMBERS, scan_text
+from voltmart.sources.files import Location
+from voltmart.sources.lines import scan_text, with_tags
+from voltmart.sources.scratch import temporary_copy
 from voltmart.sources.store import Draft, TableStore
+from voltmart.sources.versions import next_version
 
 log = logging.getLogger(__name__)
 
@@ -24,25 +30,36 @@ REFUSED_FILES = "refused_files"
 
 @dataclass(frozen=True)
 class Preprocessed:
-    """The records that were written, with (rows, columns) before and after, and commas by column."""
+    """The records that were written and where, with (rows, columns) before and after, and commas by column."""
 
     records: DataFrame
+    folder: str
     shape_before: tuple[int, int]
     shape_after: tuple[int, int]
     comma_rows: dict[str, int]
 
 
 def preprocess_extract(
-    spark: SparkSession, input_path: str, output_path: str, multiline: bool = False
+    spark: SparkSession, input_path: str, output_path: str, multiline: bool = False, replace: bool = False
 ) -> Preprocessed:
-    """Turn a raw CSV extract into a new folder of 15-column CSV files, in one pass with all the counts."""
+    """Turn a raw CSV extract into a new folder of 15-column CSV files, in one pass with all the counts.
+
+    With `replace` the folder may exist. The files then go to a new version inside it, which the loads read in place
+    of the earlier content. A folder that holds the extract is refused.
+    """
+    output = Location(spark, output_path)
+    if replace:
+        if output.holds(Location(spark, input_path)):
+            raise ValueError(f"{output_path} holds the extract and can't be replaced")
+        output = next_version(output)
     before, after, commas = Observation(), Observation(), Observation()
     rows = F.count("*").alias("rows")
     extract = read_extract(spark, input_path, multiline)
     records = preprocess(extract.observe(before, rows))
-    write_extract(observe_commas(records.observe(after, rows), commas), output_path)
+    write_extract(observe_commas(records.observe(after, rows), commas), output.path)
     done = Preprocessed(
         records=preprocess(extract),
+        folder=output.path,
         shape_before=(before.get["rows"], len(extract.columns)),
         shape_after=(after.get["rows"], len(records.columns)),
         comma_rows=commas.get,
@@ -54,13 +71,11 @@ def preprocess_extract(
 
 def collect_raw_files(folder: str, store: TableStore) -> dict[str, int]:
     """Read a folder of raw extracts, each by its own header; keep rows, damaged lines and refused files."""
-
-    def write(lines: DataFrame) -> dict[str, int]:
-        rows, quarantine, refused_files = read_by_header(lines)
-        with store.update() as draft:
-            return draft.replace_all({RAW_ROWS: rows, RAW_QUARANTINE: quarantine, REFUSED_FILES: refused_files})
-
-    counts = LINE_NUMBERS.write(scan_text(store.spark, folder), write)
+    with temporary_copy(with_tags(scan_text(store.spark, folder))) as lines, store.update() as draft:
+        records, refused_files = read_by_header(lines)
+        damaged = _replace_with_sound(draft, RAW_ROWS, records, F.isnull("reason"), ["file_name", *STAGING_COLUMNS])
+        draft.replace_all({RAW_QUARANTINE: damaged.select(*LINE_COLUMNS, "reason"), REFUSED_FILES: refused_files})
+    counts = {table: draft.row_count(table) for table in (RAW_ROWS, RAW_QUARANTINE, REFUSED_FILES)}
     if counts[REFUSED_FILES]:
         log.warning("Refused %s files for their layout; see table %s", counts[REFUSED_FILES], REFUSED_FILES)
     log.info("Read %s rows and quarantined %s lines", counts[RAW_ROWS], counts[RAW_QUARANTINE])
@@ -69,13 +84,29 @@ def collect_raw_files(folder: str, store: TableStore) -> dict[str, int]:
 
 def load_staging(folder: str, store: TableStore) -> dict[str, int]:
     """Replace the staging and quarantine tables with the content of a folder of 15-field CSV files."""
-    text = scan_text(store.spark, folder)
     with store.update() as draft:
-        return LINE_NUMBERS.write(text, lambda lines: write_staging(draft, screen_lines(lines)))
+        draft.forget(STAGING)
+        return _replace_quarantine(draft, append_lines(draft, scan_text(store.spark, folder)).quarantine)
 
 
 def write_staging(draft: Draft, screened: Screened) -> dict[str, int]:
-    """Replace the staging and quarantine tables and return their row counts."""
-    counts = draft.replace_all({STAGING: screened.staged, QUARANTINE: screened.quarantine})
+    """Replace the staging and quarantine tables, in one pass over the records, and return their row counts."""
+    refused = _replace_with_sound(draft, STAGING, screened.for_storage(), F.isnull("fault"), STAGING_COLUMNS)
+    return _replace_quarantine(draft, Screened(refused).quarantine)
+
+
+def _replace_with_sound(
+    draft: Draft, table: str, records: DataFrame, is_sound: Column, columns: Sequence[str]
+) -> DataFrame:
+    """Write the records once, let the sound ones be the table, and return the others."""
+    written = draft.write_sifted(table, records, is_sound)
+    draft.forget(table)
+    draft.append_accepted(table, written, columns)
+    return written.others
+
+
+def _replace_quarantine(draft: Draft, refused: DataFrame) -> dict[str, int]:
+    draft.replace(QUARANTINE, refused)
+    counts = {table: draft.row_count(table) for table in (STAGING, QUARANTINE)}
     log.info("Loaded %s rows and quarantined %s", counts[STAGING], counts[QUARANTINE])
     return counts

@@ -68,7 +68,8 @@ def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A headerless result file under the given names and types; a BOM and CRLF line ends are fine."""
     fields = StructType.fromDDL(schema)
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    cells = spark.read.csv(str(path), as_text, escape='"', multiLine=True)
+    # The file is read by one task anyway; saying so spares the charts their shuffles.
+    cells = spark.read.csv(str(path), as_text, escape='"', multiLine=True).coalesce(1)
     return cells.select(*(_typed(field).alias(field.name) for field in fields))
 
 

@@ -1,61 +1,105 @@
-"""Landing folders of text files as tables of numbered lines: file_name, line_no and line_text.
+"""Landing folders of text files as tables of lines, which are read once and numbered afterwards.
 
-A folder holds either plain files, or one subfolder `file_name=<name>` per file with the file's lines in
-several pieces. The second layout lets many tasks write one large file.
+A folder holds either plain files, or one subfolder `file_name=<name>` per file with the file's lines in several
+pieces, which lets many tasks write one large file. Pieces in further subfolders `first_line=<number>` say where
+they belong and may arrive in any order. Others follow each other in the order of their arrival, and of their
+names when they arrive together.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from voltmart.functions.text import null_to_empty
-from voltmart.operators.numbering import RowIds
+from voltmart.functions.expressions import named
+from voltmart.operators.lookup import lookup
+from voltmart.operators.sizing import materialize_compactly
 from voltmart.sources.files import Location
+from voltmart.sources.versions import current_version
 
 HEADER_LINE = 1
-# Numbers scanned lines within their files, although a large file is read by many tasks.
-LINE_NUMBERS = RowIds("line_no", HEADER_LINE, within=["file_name"], runs=["path_length", "path", "split_start"])
 
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in `folder`, with what `LINE_NUMBERS` needs to know about their places."""
-    return _scan(spark, spark.read, folder)
+    """The line_text, path and split_start of all lines in `folder`."""
+    return _scan(spark.read, current_version(Location(spark, folder)))
 
 
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `scan_text`, as a stream of whole files. Files that lie in pieces are all taken up at once."""
-    reader = spark.readStream
-    if files_per_batch and not _is_in_pieces(spark, folder):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(spark, reader, folder)
+def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like `scan_text`, as a stream that takes up a bounded number of files or pieces at a time."""
+    return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), Location(spark, folder))
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write an archive of numbered lines back as a landing folder, which must not exist yet."""
-    headerless = lines.groupBy("file_name").agg(F.min("line_no").alias("lowest"))
-    empty_headers = headerless.where(F.col("lowest") > HEADER_LINE).select(
-        "file_name", F.lit(HEADER_LINE).alias("line_no"), F.lit("").alias("line_text")
-    )
-    in_order = lines.unionByName(empty_headers).orderBy("file_name", "line_no")
-    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+def with_tags(text: DataFrame) -> DataFrame:
+    """Add a `tag` that counts through each task. It differs from one reading to the next, so store the lines."""
+    return text.withColumn("tag", F.monotonically_increasing_id())
 
 
-def _is_in_pieces(spark: SparkSession, folder: str) -> bool:
-    return Location(spark, folder).has_match("file_name=*")
+@dataclass(frozen=True)
+class LineIndex:
+    """One row per split of stored lines: file_name, split, lines, first_tag and first_line."""
 
+    splits: DataFrame
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    if _is_in_pieces(spark, folder):
-        reader, file_name = reader.schema("value string, file_name string"), null_to_empty("file_name")
-    else:
-        # Spark reports names as they stand in a URI, where a plus sign is not an escaped space.
-        name = F.col("_metadata.file_name")
-        file_name = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    return reader.text(str(folder), lineSep="\n").select(
-        file_name.alias("file_name"),
+    @classmethod
+    def of(cls, stored: DataFrame, lines_before: DataFrame | None = None) -> "LineIndex":
+        """`lines_before` has the `earlier_lines` of each file_name that these lines may continue."""
+        counted = stored.groupBy("path", "split_start").agg(*named(lines=F.count("*"), first_tag=F.min("tag")))
+        splits = counted.withColumns({"file_name": _file_name(), "stated": _path_value("first_line").cast("long")})
+        follows = F.lit(0)
+        if lines_before is not None:
+            splits, follows = splits.join(lines_before, "file_name", "left"), F.zeroifnull("earlier_lines")
         # Pieces carry their number in their name, so a longer path is a later piece.
-        F.octet_length("_metadata.file_path").alias("path_length"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        in_order = Window.partitionBy("file_name", "stated").orderBy(F.octet_length("path"), "path", "split_start")
+        first_line = F.coalesce("stated", follows + 1) + F.sum("lines").over(in_order) - F.col("lines")
+        placed = splits.select("file_name", _split(), "lines", "first_tag", first_line.alias("first_line"))
+        return cls(materialize_compactly(placed))
+
+    def number(self, some: DataFrame) -> DataFrame:
+        """Add file_name and line_no to some of the stored lines."""
+        placed = lookup(some.select("*", _split()), self.splits.drop("lines"), ["split"])
+        return placed.withColumn("line_no", F.expr("first_line + tag - first_tag"))
+
+    def header_tags(self) -> DataFrame:
+        """The file_name and `tag` of every header among the stored lines."""
+        openers = self.splits.where(F.col("first_line") == HEADER_LINE)
+        return openers.select("file_name", F.col("first_tag").alias("tag"))
+
+    def attach(self, some: DataFrame, per_file: DataFrame) -> DataFrame:
+        """Like `number`, for the files in `per_file` only and with its further columns."""
+        return LineIndex(self.splits.join(per_file, "file_name")).number(some)
+
+
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000) -> None:
+    """Write an archive of numbered lines back as a landing folder, which must not exist yet."""
+    piece = Window.partitionBy("file_name", F.expr(f"(line_no - {HEADER_LINE}) div {lines_per_piece:d}"))
+    placed = lines.withColumn("first_line", F.min("line_no").over(piece))
+    in_order = placed.sortWithinPartitions("file_name", "first_line", "line_no")
+    in_order.select("file_name", "first_line", "line_text").write.partitionBy("file_name", "first_line").text(folder)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
+    lines = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF(
+        "line_text", "path", "split_start"
     )
+
+
+def _split() -> Column:
+    return F.xxhash64("path", "split_start").alias("split")
+
+
+def _file_name() -> Column:
+    """Paths are URIs, and Spark has escaped the name in a subfolder once before. It has a word for the empty name."""
+    of_pieces = F.replace(_unescaped(_unescaped(_path_value("file_name"))), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    return F.coalesce(of_pieces, _unescaped(F.substring_index("path", "/", -1)))
+
+
+def _path_value(name: str) -> Column:
+    return F.nullif(F.regexp_extract("path", f".*/{name}=([^/]+)/", 1), F.lit(""))
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent-escapes; a plus sign is not an escaped space here."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

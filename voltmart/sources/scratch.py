@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.sources.files import Location, ScratchFolder
 
@@ -40,5 +40,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """The rows as a Parquet table that lasts until the end of the block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/copy")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/copy")
+
+
 def _new_folder(spark: SparkSession) -> ScratchFolder:
     return Location(spark, f"{shared_folder(spark)}/voltmart-{uuid.uuid4().hex}").make_scratch_folder()

@@ -9,11 +9,11 @@ removed here; `TableStore.stale_folders` lists what a retention job may clear aw
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, TypedDict
+from typing import Any, NamedTuple, TypedDict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +32,14 @@ class Part(TypedDict):
     rows: int
 
 
+class Sifted(NamedTuple):
+    """Rows that were written in two subfolders. `part` is that of the accepted ones, if there are any."""
+
+    accepted: DataFrame
+    others: DataFrame
+    part: Part
+
+
 class Tables:
     """The tables of a store as one manifest describes them, and the notes that jobs keep with them."""
 
@@ -111,12 +119,32 @@ class Draft(Tables):
         fitted = {name: rows.to(self.schema(name)) if name in self else rows for name, rows in tables.items()}
         parts = self._write_all(fitted)
         for name, part in parts.items():
-            if name not in self:
-                self._record(name, fitted[name].schema, [part])
-            elif part["rows"]:
-                self._table(name)["parts"].append(part)
+            self._attach(name, fitted[name].schema, part)
         return {name: self._read(name, [part]) for name, part in parts.items()}
 
+    def write_sifted(self, name: str, rows: DataFrame, is_accepted: Column) -> Sifted:
+        """Write rows in one pass so that the accepted ones can be appended to the table without a copy."""
+        folder, written = f"{name}/{uuid.uuid4().hex}", Observation()
+        sifted = rows.withColumn("accepted", is_accepted)
+        counted = sifted.observe(written, F.count_if("accepted").alias("rows"))
+        counted.write.partitionBy("accepted").parquet(f"{self._root}/{folder}")
+        stored = self.spark.read.schema(sifted.schema).parquet(f"{self._root}/{folder}")
+        part = Part(folder=f"{folder}/accepted=true", rows=written.get["rows"])
+        return Sifted(stored.where("accepted"), stored.where("NOT accepted"), part)
+
+    def append_accepted(self, name: str, sifted: Sifted, columns: Sequence[str]) -> None:
+        """Add the accepted rows to the table. The further columns in their files are never read."""
+        rows = sifted.accepted.select(*columns)
+        if sifted.part["rows"]:
+            self._attach(name, rows.schema, sifted.part)
+        else:
+            self.append(name, rows)
+
+    def merge_folders(self, name: str, first: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Put the combined rows of the table's folders from index `first` on in the place of those folders."""
+        parts = self._table(name)["parts"]
+        parts[first:] = [self._write(name, combine(self._read(name, parts[first:])).to(self.schema(name)))]
+
     def adopt(self, name: str, path: str) -> None:
         """Let Parquet data that lies elsewhere be the table, without copying or ever changing it."""
         rows = self.spark.read.parquet(path)
@@ -139,6 +167,12 @@ class Draft(Tables):
     def _write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
         return map_concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
 
+    def _attach(self, name: str, schema: StructType, part: Part) -> None:
+        if name not in self:
+            self._record(name, schema, [part])
+        elif part["rows"]:
+            self._table(name)["parts"].append(part)
+
     def _record(self, name: str, schema: StructType, parts: list[Part]) -> None:
         self._tables[name] = {"schema": schema.toNullable().jsonValue(), "parts": parts}
 
@@ -185,7 +219,7 @@ class TableStore:
     def stale_folders(self) -> list[str]:
         """Folders that the store wrote for replaced tables and unfinished updates. Ask while no job is writing."""
         tables = self.current()
-        in_use = {folder for name in tables.names() for folder in tables.folders(name)}
+        in_use = {folder.removesuffix("/accepted=true") for name in tables.names() for folder in tables.folders(name)}
         root = Location(self.spark, self.root)
         written = (
             f"{self.root}/{table}/{folder}"

@@ -27,6 +27,8 @@ STORED_STAR = {
     DIM_LOCATION: STORED_LOCATIONS,
     DIM_UTILITY: STORED_UTILITIES,
 }
+# The rows that later loads added to it, in tables of the same columns.
+LATER_STAR = {table: name.replace("stored_", "later_") for table, name in STORED_STAR.items()}
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -49,6 +51,7 @@ INPUT_SCHEMAS = {
     STORED_UTILITIES: "utility_key bigint, utility_name string",
     UTILITY_SHORT_NAMES: "utility_name string, short_name string",
 }
+INPUT_SCHEMAS |= {LATER_STAR[table]: INPUT_SCHEMAS[name] for table, name in STORED_STAR.items()}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -6,46 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import named
-from voltmart.ingest.staging import Screened, screen_lines
-from voltmart.operators.materialize import materialize
+from voltmart.functions.measures import sums
+from voltmart.ingest.loading import LoadedLines, append_lines
 from voltmart.operators.numbering import RowIds
 from voltmart.schema import CLEAN, PRIMARY_KEYS, QUARANTINE, STAGING
-from voltmart.sources.lines import LINE_NUMBERS, stream_text
+from voltmart.sources.lines import stream_text
 from voltmart.sources.store import Draft
 from voltmart.streaming.job import StreamJob
 from voltmart.warehouse.cleaning import clean_rows, is_clean
+from voltmart.warehouse.eras import warehouse_eras
 
 FILE_ACCOUNTS = "file_accounts"
+# How many lines of each file every batch brought, so that a later piece goes on where the last one ended.
+_LINES_READ = "file_lines_read"
 
 
-def file_loader(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1000) -> StreamJob:
-    """Append each new 15-field file to the staging, clean and quarantine tables, and account for it."""
-    return StreamJob("load_files", stream_text(spark, landing_dir, files_per_batch), _load_batch)
+def file_loader(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> StreamJob:
+    """Append each new 15-field file, or piece of one, to the staging, clean and quarantine tables.
+
+    Every file has one account, however its pieces fall into batches.
+    """
+    appended = (STAGING, CLEAN, QUARANTINE, FILE_ACCOUNTS, _LINES_READ)
+    return StreamJob("load_files", stream_text(spark, landing_dir, files_per_batch), _load_batch, appends_to=appended)
 
 
 def _load_batch(draft: Draft, text: DataFrame) -> None:
-    def stage(lines: DataFrame) -> DataFrame:
-        # Three tables come from these records, and a micro-batch is small enough to keep once it is parsed.
-        records = screen_lines(lines).records.withColumn("line_text", F.expr("if(fault IS NULL, NULL, line_text)"))
-        screened = Screened(materialize(records.drop("fields")))
-        accounts = _accounts(lines, screened.typed)
-        added = draft.append_all({STAGING: screened.staged, QUARANTINE: screened.quarantine, FILE_ACCOUNTS: accounts})
-        return added[STAGING]
-
-    staged = LINE_NUMBERS.write(text, stage)
+    lines_before = None
+    if _LINES_READ in draft:
+        lines_before = draft.read(_LINES_READ).groupBy("file_name").agg(F.sum("lines").alias("earlier_lines"))
+    loaded = append_lines(draft, text, lines_before)
+    lines_read = loaded.index.splits.groupBy("file_name").agg(*sums("lines"))
+
+    accounts = _accounts(draft, loaded)
+    if FILE_ACCOUNTS in draft and not draft.read(FILE_ACCOUNTS).join(lines_read, "file_name").isEmpty():
+        with_earlier = accounts.unionByName(draft.read(FILE_ACCOUNTS))
+        accounts = with_earlier.groupBy("file_name").agg(*sums(*accounts.columns[1:]))
+        draft.forget(FILE_ACCOUNTS)
+    draft.append_all({QUARANTINE: loaded.quarantine, FILE_ACCOUNTS: accounts, _LINES_READ: lines_read})
+
     clean_ids = RowIds(PRIMARY_KEYS[CLEAN], first=1 + (draft.row_count(CLEAN) if CLEAN in draft else 0))
-    clean_ids.write(clean_rows(staged), partial(draft.append, CLEAN))
-
-
-def _accounts(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """What became of each file's lines. A file with only a header has an account too."""
-    is_staged = F.isnull("fault")
-    counts = records.groupBy("file_name").agg(
-        *named(
-            data_lines=F.count("*"),
-            staged_rows=F.count_if(is_staged),
-            quarantined_lines=F.count("fault"),
-            clean_rows=F.count_if(is_staged & is_clean()),
-        )
+    clean_ids.write(clean_rows(loaded.staged, eras=warehouse_eras(draft)), partial(draft.append, CLEAN))
+
+
+def _accounts(draft: Draft, loaded: LoadedLines) -> DataFrame:
+    """What became of each file's lines in this batch. A file with only a header has an account too."""
+    per_split = loaded.staged.groupBy("path", "split_start").agg(
+        *named(tag=F.min("tag"), staged=F.count("*"), clean=F.count_if(is_clean(warehouse_eras(draft))))
+    )
+    entries = (
+        loaded.index.splits.select("file_name")
+        .unionByName(loaded.index.number(per_split).select("file_name", "staged", "clean"), allowMissingColumns=True)
+        .unionByName(loaded.quarantine.select("file_name", "reason"), allowMissingColumns=True)
+    )
+    staged, refused = F.zeroifnull(F.sum("staged")), F.count("reason")
+    counts = named(
+        data_lines=staged + refused,
+        staged_rows=staged,
+        quarantined_lines=refused,
+        clean_rows=F.zeroifnull(F.sum("clean")),
     )
-    return lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+    return entries.groupBy("file_name").agg(*counts)
