@@ -5,7 +5,7 @@ import pytest
 from tests.support import rows, staged, stopped_at_update, values
 from voltmart.domain import BEV
 from voltmart.plans.rebuild import STAR_JOIN, WAREHOUSE_TABLES, rebuild
-from voltmart.quality.keys import IntegrityError, require_foreign_keys, require_primary_keys
+from voltmart.quality.keys import IntegrityError, require_sound_keys
 from voltmart.schema import CLEAN, DIM_DATE, DIM_LOCATION, DIM_UTILITY, DIM_VEHICLE, DIMENSION_KEYS, FACT, STAGING
 from voltmart.sources.store import TableStore
 from voltmart.warehouse.cleaning import clean_rows, dropped_rows
@@ -95,16 +95,16 @@ def test_rebuilding_from_reordered_rows_gives_the_same_counts_and_keys(spark, wa
 
 
 @pytest.mark.parametrize(
-    ("table", "damage", "require", "complaint"),
+    ("table", "damage", "complaint"),
     [
-        (DIM_VEHICLE, lambda members: members.union(members), require_primary_keys, "primary keys.*dim_vehicle"),
-        (FACT, lambda facts: facts.replace(1, None, "ev_fact_key"), require_primary_keys, "primary keys.*fact"),
-        (DIM_DATE, lambda years: years.where("model_year <> 2010"), require_foreign_keys, "date_key.*20100101"),
+        (DIM_VEHICLE, lambda members: members.union(members), "primary keys.*dim_vehicle"),
+        (FACT, lambda facts: facts.replace(1, None, "ev_fact_key"), "primary keys.*fact"),
+        (DIM_DATE, lambda years: years.where("model_year <> 2010"), "date_key.*20100101"),
     ],
 )
-def test_damaged_keys_are_never_published(warehouse, table, damage, require, complaint):
+def test_damaged_keys_are_never_published(warehouse, table, damage, complaint):
     store, report = warehouse
     with pytest.raises(IntegrityError, match=complaint), store.update() as draft:
         draft.replace(table, damage(draft.read(table)))
-        require(draft)
+        require_sound_keys(draft)
     assert store.read(table).count() == report.row_counts[table]

@@ -10,6 +10,9 @@ class Era(NamedTuple):
     last_year: int
 
 
+Eras = tuple[Era, ...]
+
+
 class VehicleType(NamedTuple):
     key: int
     code: str
@@ -25,7 +28,7 @@ class Eligibility(NamedTuple):
     is_eligible: str
 
 
-# Adoption eras, oldest first. The accepted model years follow from them, so every year has an era.
+# The standard adoption eras, oldest first. The accepted model years follow from them, so every year has an era.
 ERAS = (
     Era("early", "Early Adoption (2000-2010)", 2000, 2010),
     Era("growth", "Growth Phase (2011-2015)", 2011, 2015),

@@ -1,9 +1,11 @@
 """The rules that classify and label a registration's values."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltmart.domain import BEV, ELIGIBILITIES, ERAS, STATE_NAMES, UNKNOWN_UTILITY, VEHICLE_TYPES
+from voltmart.domain import BEV, ELIGIBILITIES, ERAS, STATE_NAMES, UNKNOWN_UTILITY, VEHICLE_TYPES, Eras
 from voltmart.functions.expressions import ColumnOrName, as_column, first_match
 from voltmart.functions.text import empty_to_null, fold, strip_white_space
 
@@ -22,11 +24,11 @@ def is_battery(type_text: ColumnOrName) -> Column:
 
 
 def ev_type_name(type_key: ColumnOrName) -> Column:
-    return F.element_at(F.lit([kind.full_name for kind in VEHICLE_TYPES]), as_column(type_key))
+    return F.get(F.lit([kind.full_name for kind in VEHICLE_TYPES]), as_column(type_key) - 1)
 
 
 def ev_type_code(type_key: ColumnOrName) -> Column:
-    return F.element_at(F.lit([kind.code for kind in VEHICLE_TYPES]), as_column(type_key))
+    return F.get(F.lit([kind.code for kind in VEHICLE_TYPES]), as_column(type_key) - 1)
 
 
 def cafv_key(eligibility_text: ColumnOrName) -> Column:
@@ -54,14 +56,22 @@ def decade(model_year: ColumnOrName) -> Column:
     return F.concat((year - year % 10).cast("string"), F.lit("s"))
 
 
-def era_label(model_year: ColumnOrName) -> Column:
+def is_in_eras(model_year: ColumnOrName, eras: Eras = ERAS) -> Column:
+    """Whether the year belongs to any of the eras, as a range that Parquet can skip files by."""
+    year = as_column(model_year)
+    accepted = year.between(eras[0].first_year, eras[-1].last_year)
+    gaps = [gap for earlier, later in pairwise(eras) for gap in range(earlier.last_year + 1, later.first_year)]
+    return accepted & ~year.isin(gaps) if gaps else accepted
+
+
+def era_label(model_year: ColumnOrName, eras: Eras = ERAS) -> Column:
     year = as_column(model_year)
-    return first_match((year.between(era.first_year, era.last_year), era.label) for era in ERAS)
+    return first_match((year.between(era.first_year, era.last_year), era.label) for era in eras)
 
 
-def era_position(label: ColumnOrName) -> Column:
+def era_position(label: ColumnOrName, eras: Eras = ERAS) -> Column:
     """An era's place in time order, from 1; null for text that names no era."""
-    position = F.array_position(F.lit([era.label for era in ERAS]), as_column(label))
+    position = F.array_position(F.lit([era.label for era in eras]), as_column(label))
     return F.nullifzero(position).cast("int")
 
 

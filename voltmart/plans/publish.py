@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.concurrency import map_concurrently
+from voltmart.domain import Eras
 from voltmart.operators.materialize import materialize
 from voltmart.reports.analyses import ANALYSES, Analysis
 from voltmart.reports.charts import chart_tables, default_short_names
-from voltmart.schema import DIMENSION_KEYS, FACT
 from voltmart.sources.csv_files import read_result, write_result
 from voltmart.sources.store import Draft, TableStore
+from voltmart.warehouse.eras import warehouse_eras
 from voltmart.warehouse.star import Star
 
 
 def export_analysis(star: Star, analysis: Analysis, results_dir: str) -> DataFrame:
     """Write one analysis as a sorted, headerless CSV file and return its rows."""
     # One file takes one task. It gets a report's few groups, never facts.
-    result = materialize(analysis.run(star).repartition(1).sortWithinPartitions(*analysis.order()))
+    result = materialize(analysis.run(star).repartition(1).sortWithinPartitions(*analysis.order(star.eras)))
     write_result(result, result_path(results_dir, analysis))
     return result
 
 
 def export_analyses(star: Star, results_dir: str) -> dict[Analysis, DataFrame]:
-    """Write all six analyses, replacing the files of an earlier export."""
-    spark = star.fact.sparkSession
+    """Write all six analyses from one pass over the facts, replacing the files of an earlier export."""
+    spark, star = star.fact.sparkSession, star.with_totals(analysis.dimensions for analysis in ANALYSES)
     return map_concurrently(spark, lambda analysis: export_analysis(star, analysis, results_dir), ANALYSES)
 
 
@@ -35,21 +36,20 @@ def read_export(spark: SparkSession, results_dir: str, analysis: Analysis) -> Da
     return read_result(spark, result_path(results_dir, analysis), analysis.schema)
 
 
-def build_charts(results_dir: str, store: TableStore, short_names: DataFrame | None = None) -> dict[str, int]:
-    """Replace the seven chart tables with those of the result files, and return their row counts."""
+def build_charts(
+    results_dir: str, store: TableStore, short_names: DataFrame | None = None, eras: Eras | None = None
+) -> dict[str, int]:
+    """Replace the seven chart tables with those of the result files, and return their row counts.
+
+    `eras` give the order of the era charts, and default to the store's own.
+    """
     with store.update() as draft:
-        return write_charts(draft, results_dir, short_names)
+        return write_charts(draft, results_dir, short_names, eras or warehouse_eras(draft))
 
 
-def write_charts(draft: Draft, results_dir: str, short_names: DataFrame | None = None) -> dict[str, int]:
+def write_charts(draft: Draft, results_dir: str, short_names: DataFrame | None, eras: Eras) -> dict[str, int]:
     """Like `build_charts`, as part of a larger update."""
     results = {analysis: read_export(draft.spark, results_dir, analysis) for analysis in ANALYSES}
     if short_names is None:
         short_names = default_short_names(draft.spark)
-    return draft.replace_all(chart_tables(results, short_names))
-
-
-def reporting_star(staging: DataFrame, store: TableStore) -> Star:
-    """A star for several analyses at once: its facts are resolved once and kept, with only keys and range."""
-    star = Star.from_staging(staging)
-    return Star(store.replace(FACT, star.fact.select(*DIMENSION_KEYS.values(), "electric_range")), star.dimensions)
+    return draft.replace_all(chart_tables(results, short_names, eras))

@@ -8,13 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from voltmart.concurrency import map_concurrently
+from voltmart.domain import Eras
+from voltmart.incremental.revised import REGISTER
 from voltmart.operators.numbering import RowIds
 from voltmart.operators.spread import spread
-from voltmart.quality.keys import require_foreign_keys, require_primary_keys
-from voltmart.schema import CLEAN, DIMENSION_KEYS, FACT, PRIMARY_KEYS, STAGING
+from voltmart.quality.keys import require_sound_keys
+from voltmart.schema import CLEAN, DIM_DATE, DIMENSION_KEYS, FACT, PRIMARY_KEYS, STAGING
 from voltmart.sources.store import Draft, Tables, TableStore
 from voltmart.warehouse.cleaning import clean_rows, has_location, with_lookup_values
 from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, observed_values
+from voltmart.warehouse.eras import set_warehouse_eras, warehouse_eras
 from voltmart.warehouse.star import Star, resolve_facts
 
 log = logging.getLogger(__name__)
@@ -33,15 +36,18 @@ class BuildReport:
     previews: dict[str, list[Row]]
 
 
-def rebuild(store: TableStore, staging: DataFrame | None = None) -> BuildReport:
-    """Rebuild the warehouse from `staging`, or else from the store's own staging table.
+def rebuild(store: TableStore, staging: DataFrame | None = None, eras: Eras | None = None) -> BuildReport:
+    """Rebuild the warehouse from `staging`, or else from the store's own staging table and merged changes.
 
     The new tables are published together, and only if their keys are sound. Until then readers see the
-    earlier warehouse, and a job that was stopped is simply run again.
+    earlier warehouse, and a job that was stopped is simply run again. Without `eras`, the warehouse keeps
+    those that it has.
     """
     with store.update() as draft:
         if staging is not None:
             draft.replace(STAGING, spread(staging))
+        REGISTER.compact(draft)
+        set_warehouse_eras(draft, eras or warehouse_eras(draft))
         write_star(draft)
     tables = store.current()
     report = BuildReport({name: tables.row_count(name) for name in WAREHOUSE_TABLES}, previews(tables))
@@ -52,12 +58,13 @@ def rebuild(store: TableStore, staging: DataFrame | None = None) -> BuildReport:
 def write_star(draft: Draft) -> None:
     """Write the clean, dimension and fact tables for the draft's staging table, and verify their keys."""
     write_dimensions_and_fact(draft, write_clean(draft, draft.read(STAGING)))
-    map_concurrently(draft.spark, lambda require: require(draft), (require_primary_keys, require_foreign_keys))
+    require_sound_keys(draft)
 
 
 def write_clean(draft: Draft, staging: DataFrame) -> DataFrame:
     """Write the clean rows with their row ids and return them as written."""
-    clean = RowIds(PRIMARY_KEYS[CLEAN]).write(spread(clean_rows(staging)), partial(draft.replace, CLEAN))
+    rows = spread(clean_rows(staging, eras=warehouse_eras(draft)))
+    clean = RowIds(PRIMARY_KEYS[CLEAN]).write(rows, partial(draft.replace, CLEAN))
     log.info("The clean table has %s rows", draft.row_count(CLEAN))
     return clean
 
@@ -67,14 +74,14 @@ def write_dimensions(
 ) -> dict[str, DataFrame]:
     """Write the named dimensions of the clean rows, and return the spellings that they were built from."""
     observed = observed_values(with_lookup_values(clean), tables)
-    draft.replace_all(build_dimensions(draft.spark, observed, tables))
+    draft.replace_all(build_dimensions(draft.spark, observed, tables, warehouse_eras(draft)))
     return observed
 
 
 def write_dimensions_and_fact(draft: Draft, clean: DataFrame) -> None:
     """Write all six dimensions, and a fact with their keys for every clean row that has a postal code."""
     observed = write_dimensions(draft, clean)
-    dimensions = {table: draft.read(table) for table in KEYED_DIMENSIONS}
+    dimensions = {table: draft.read(table) for table in (*KEYED_DIMENSIONS, DIM_DATE)}
     ids = RowIds(PRIMARY_KEYS[FACT])
     # The members come from these very rows, so no lookup loses one and the ids can be given out first.
     ids.write(

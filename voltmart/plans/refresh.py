@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.domain import Eras
 from voltmart.ingest.staging import screen_cells
 from voltmart.plans.ingest import preprocess_extract, write_staging
 from voltmart.plans.publish import export_analyses, write_charts
@@ -14,6 +15,7 @@ from voltmart.plans.rebuild import write_star
 from voltmart.sources.csv_files import read_extract
 from voltmart.sources.files import Location
 from voltmart.sources.store import Draft, TableStore
+from voltmart.warehouse.eras import set_warehouse_eras, warehouse_eras
 from voltmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ class Refresh:
 
     Each stage is marked as finished together with its tables. If a run stops, the next one on the same,
     unchanged extract goes on at the first unfinished stage. Any other run starts from the beginning.
+    Without `eras`, the warehouse keeps those that it has.
     """
 
     spark: SparkSession
@@ -35,6 +38,7 @@ class Refresh:
     output_dir: str
     short_names: DataFrame | None = None
     multiline: bool = False
+    eras: Eras | None = None
 
     @property
     def warehouse_dir(self) -> str:
@@ -49,7 +53,7 @@ class Refresh:
         stages: dict[str, Callable[[Draft], None]] = {
             "preprocess": self._preprocess,
             "stage": self._stage,
-            "build": write_star,
+            "build": self._build,
             "export": self._export,
             "chart": self._chart,
         }
@@ -78,8 +82,12 @@ class Refresh:
         records = read_extract(self.spark, draft.note(_PREPROCESSED)["folder"], self.multiline)
         write_staging(draft, screen_cells(records, source=self.extract_path))
 
+    def _build(self, draft: Draft) -> None:
+        set_warehouse_eras(draft, self.eras or warehouse_eras(draft))
+        write_star(draft)
+
     def _export(self, draft: Draft) -> None:
         export_analyses(Star.stored(draft), self.results_dir)
 
     def _chart(self, draft: Draft) -> None:
-        write_charts(draft, self.results_dir, self.short_names)
+        write_charts(draft, self.results_dir, self.short_names, warehouse_eras(draft))

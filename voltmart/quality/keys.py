@@ -4,11 +4,12 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltmart.concurrency import map_concurrently
 from voltmart.domain import ELIGIBILITIES, MODEL_YEARS, VEHICLE_TYPES
+from voltmart.incremental.revised import FACTS
 from voltmart.operators.lookup import LookupTable
 from voltmart.schema import DIMENSION_KEYS, FACT, PRIMARY_KEYS
 from voltmart.sources.store import Tables
@@ -64,16 +65,35 @@ def orphans(fact: DataFrame, members: Mapping[str, DataFrame | Collection[int]])
     return faulty.unpivot("ev_fact_key", None, "key_column", "key_value").where("key_value IS NOT NULL")
 
 
-def require_primary_keys(tables: Tables) -> None:
-    """Raise IntegrityError if any of the warehouse tables in `tables` has a null or repeated key."""
-    keyed = {name: (tables.read(name), key) for name, key in PRIMARY_KEYS.items() if name in tables}
-    _require_none(_faulty_key_ranges(keyed), "Null or repeated primary keys")
+def require_sound_keys(tables: Tables) -> None:
+    """Raise IntegrityError if a warehouse table has a null or repeated key, or a fact points to no member.
 
+    Both checks share one pass over each table and need no join: per range of 64 keys, one word has a bit for every
+    key that exists and another for every key that facts use.
+    """
+    keyed = {name: FACTS.read(tables) if name == FACT else tables.read(name) for name in PRIMARY_KEYS if name in tables}
+
+    def key_uses(name: str) -> DataFrame:
+        foreign = [table for table in DIMENSION_KEYS if name == FACT and table in keyed]
+        entries = [f"'{table}', {table == name}, bigint({PRIMARY_KEYS[table]})" for table in (name, *foreign)]
+        return keyed[name].selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (table_name, is_own, key)")
+
+    bits = reduce(DataFrame.union, map(key_uses, keyed)).select("*", _keys_from("key"), _key_bit("key"))
+    ranges = bits.groupBy("table_name", "keys_from").agg(
+        F.expr("count_if(is_own) > bit_count(bit_or(if(is_own, key_bit, 0))) AS is_faulty"),
+        F.expr("bit_or(key_bit) & ~bit_or(if(is_own, key_bit, 0)) AS orphans"),
+    )
+    # Sorting makes this one parallel pass; a bare limit would try the partitions a few at a time.
+    found = ranges.where("is_faulty OR orphans <> 0").orderBy("table_name", "keys_from").limit(_EXAMPLES).collect()
+    if found:
+        raise IntegrityError("; ".join(map(_complaint, found)))
 
-def require_foreign_keys(tables: Tables) -> None:
-    """Raise IntegrityError if a fact points to a member that its dimension doesn't have."""
-    members = {key: tables.read(table) for table, key in DIMENSION_KEYS.items()}
-    _require_none(orphans(tables.read(FACT), members), "Foreign keys without a member")
+
+def _complaint(keys: Row) -> str:
+    if keys.is_faulty:
+        return f"Null or repeated primary keys in {keys.table_name}, in the 64 from {keys.keys_from} on"
+    example = keys.keys_from + (keys.orphans & -keys.orphans).bit_length() - 1
+    return f"Foreign keys without a member, such as {PRIMARY_KEYS[keys.table_name]} {example}"
 
 
 def _faulty_key_ranges(tables: KeyedTables) -> DataFrame:
@@ -82,20 +102,19 @@ def _faulty_key_ranges(tables: KeyedTables) -> DataFrame:
     Each key sets one bit of its range's word, so consecutive keys shrink 64-fold before the shuffle. A null
     key counts as a row of the range from 0 and sets no bit.
     """
-    bits = (
-        rows.select(*_key_range(name, key), F.expr(f"shiftleft(1L, int({key} & 63)) AS key_bit"))
-        for name, (rows, key) in tables.items()
-    )
+    bits = (rows.select(*_key_range(name, key), _key_bit(key)) for name, (rows, key) in tables.items())
     ranges = reduce(DataFrame.union, bits).groupBy("table_name", "keys_from")
-    judged = ranges.agg(F.expr("count(*) > zeroifnull(bit_count(bit_or(key_bit))) AS is_faulty"))
+    judged = ranges.agg(F.expr("count(*) > bit_count(bit_or(key_bit)) AS is_faulty"))
     return judged.where("is_faulty").drop("is_faulty")
 
 
 def _key_range(table: str, key: str) -> list[Column]:
-    return [F.lit(table).alias("table_name"), F.expr(f"zeroifnull({key} & -64L) AS keys_from")]
+    return [F.lit(table).alias("table_name"), _keys_from(key)]
 
 
-def _require_none(findings: DataFrame, problem: str) -> None:
-    # Sorting makes this one parallel pass; a bare limit would try the partitions a few at a time.
-    if examples := findings.orderBy(*findings.columns).limit(_EXAMPLES).collect():
-        raise IntegrityError(f"{problem}, for example: {[row.asDict() for row in examples]}")
+def _keys_from(key: str) -> Column:
+    return F.expr(f"zeroifnull({key} & -64L) AS keys_from")
+
+
+def _key_bit(key: str) -> Column:
+    return F.expr(f"zeroifnull(shiftleft(1L, int({key} & 63))) AS key_bit")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.domain import ERAS, Eras
 from voltmart.functions.measures import fleet_measures
 from voltmart.functions.registration import era_position
 from voltmart.functions.text import fold
@@ -29,17 +30,20 @@ class Analysis:
     dimensions: tuple[str, ...]
     summarise: Callable[[DataFrame], DataFrame]
     columns: dict[str, str]
-    order: Callable[[], list[Column | str]]
+    sort_keys: Callable[[Eras], list[Column | str]]
     top: int | None = None
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def order(self, eras: Eras = ERAS) -> list[Column | str]:
+        return self.sort_keys(eras)
+
     def run(self, star: Star) -> DataFrame:
         """The report's rows in their order."""
-        totals = star.totals_by(*self.dimensions, range_max=F.max("electric_range"))
-        ordered = self.summarise(totals).select(*self.columns).orderBy(*self.order())
+        totals = star.totals_by(*self.dimensions)
+        ordered = self.summarise(totals).select(*self.columns).orderBy(*self.order(star.eras))
         return ordered if self.top is None else ordered.limit(self.top)
 
 
@@ -67,7 +71,7 @@ REGISTRATIONS_BY_MAKE = Analysis(
     dimensions=(DIM_VEHICLE,),
     summarise=_by_make,
     columns={"make": "string", **_COUNT_AND_RANGE, "max_electric_range": "int"},
-    order=lambda: [F.desc("registrations"), F.upper("make")],
+    sort_keys=lambda _: [F.desc("registrations"), F.upper("make")],
 )
 BEV_PHEV_BY_YEAR = Analysis(
     name="bev_phev_by_year",
@@ -75,7 +79,7 @@ BEV_PHEV_BY_YEAR = Analysis(
     dimensions=(DIM_DATE, DIM_EV_TYPE),
     summarise=_by("model_year", "ev_era", "ev_type_code"),
     columns={"model_year": "int", "ev_era": "string", "ev_type_code": "string", **_COUNT_AND_RANGE},
-    order=lambda: ["model_year", "ev_type_code"],
+    sort_keys=lambda _: ["model_year", "ev_type_code"],
 )
 TOP_COUNTIES = Analysis(
     name="top_counties",
@@ -83,7 +87,7 @@ TOP_COUNTIES = Analysis(
     dimensions=(DIM_LOCATION,),
     summarise=_by_county,
     columns={"county": "string", "state": "string", **_SPLIT_BY_TYPE},
-    order=lambda: [F.desc("registrations"), F.upper("county"), F.upper("state")],
+    sort_keys=lambda _: [F.desc("registrations"), F.upper("county"), F.upper("state")],
     top=15,
 )
 CAFV_ELIGIBILITY_BY_TYPE = Analysis(
@@ -97,7 +101,7 @@ CAFV_ELIGIBILITY_BY_TYPE = Analysis(
         "is_eligible": "string",
         **_COUNT_AND_RANGE,
     },
-    order=lambda: ["ev_type_code", F.desc("registrations"), "cafv_short_label"],
+    sort_keys=lambda _: ["ev_type_code", F.desc("registrations"), "cafv_short_label"],
 )
 TOP_UTILITIES = Analysis(
     name="top_utilities",
@@ -105,7 +109,7 @@ TOP_UTILITIES = Analysis(
     dimensions=(DIM_UTILITY,),
     summarise=_by("utility_label"),
     columns={"utility_label": "string", **_SPLIT_BY_TYPE},
-    order=lambda: [F.desc("registrations"), F.upper("utility_label")],
+    sort_keys=lambda _: [F.desc("registrations"), F.upper("utility_label")],
     top=10,
 )
 ADOPTION_BY_ERA = Analysis(
@@ -114,7 +118,7 @@ ADOPTION_BY_ERA = Analysis(
     dimensions=(DIM_DATE,),
     summarise=_by("ev_era", "decade"),
     columns={"ev_era": "string", "decade": "string", **_SPLIT_BY_TYPE},
-    order=lambda: [era_position("ev_era"), "decade"],
+    sort_keys=lambda eras: [era_position("ev_era", eras), "decade"],
 )
 
 ANALYSES = (

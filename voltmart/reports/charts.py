@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltmart.domain import BEV, DEFAULT_SHORT_NAMES, PHEV
+from voltmart.domain import BEV, DEFAULT_SHORT_NAMES, ERAS, PHEV, Eras
 from voltmart.functions.measures import mean_of_means, sums
 from voltmart.functions.registration import era_position
 from voltmart.functions.text import fold
@@ -32,7 +32,7 @@ _CHART_NAMES = {
 }
 
 
-def chart_tables(results: Mapping[Analysis, DataFrame], short_names: DataFrame) -> dict[str, DataFrame]:
+def chart_tables(results: Mapping[Analysis, DataFrame], short_names: DataFrame, eras: Eras) -> dict[str, DataFrame]:
     """All seven chart tables by name."""
     return {
         "chart_top_makes": top_makes(results[REGISTRATIONS_BY_MAKE]),
@@ -40,8 +40,8 @@ def chart_tables(results: Mapping[Analysis, DataFrame], short_names: DataFrame)
         "chart_county_types": county_types(results[TOP_COUNTIES]),
         "chart_eligibility": eligibility_bars(results[CAFV_ELIGIBILITY_BY_TYPE]),
         "chart_utility_types": utility_types(results[TOP_UTILITIES], short_names),
-        "chart_era_summary": era_summary(results[ADOPTION_BY_ERA]),
-        "chart_era_types": era_types(results[ADOPTION_BY_ERA]),
+        "chart_era_summary": era_summary(results[ADOPTION_BY_ERA], eras),
+        "chart_era_types": era_types(results[ADOPTION_BY_ERA], eras),
     }
 
 
@@ -83,19 +83,19 @@ def utility_types(top_utilities: DataFrame, short_names: DataFrame) -> DataFrame
     return _one_row_per_type(labelled, "utility_short")
 
 
-def era_summary(by_era_and_decade: DataFrame) -> DataFrame:
+def era_summary(by_era_and_decade: DataFrame, eras: Eras = ERAS) -> DataFrame:
     """One row per era. Its range is the mean of its decades' averages, however many rows each has."""
-    eras = by_era_and_decade.groupBy("ev_era").agg(
+    merged = by_era_and_decade.groupBy("ev_era").agg(
         *sums("registrations"),
         mean_of_means("avg_electric_range").alias("avg_range"),
         *sums("bev_count", "phev_count"),
     )
-    return _with_scaled_range(eras.withColumn("chart_position", era_position("ev_era")))
+    return _with_scaled_range(merged.withColumn("chart_position", era_position("ev_era", eras)))
 
 
-def era_types(by_era_and_decade: DataFrame) -> DataFrame:
+def era_types(by_era_and_decade: DataFrame, eras: Eras = ERAS) -> DataFrame:
     """Two bars per era, with its decades merged and zeros kept."""
-    return _one_row_per_type(era_summary(by_era_and_decade), "ev_era")
+    return _one_row_per_type(era_summary(by_era_and_decade, eras), "ev_era")
 
 
 def default_short_names(spark: SparkSession) -> DataFrame:

@@ -5,14 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.plans.publish import (
-    build_charts,
-    export_analyses,
-    export_analysis,
-    read_export,
-    reporting_star,
-    result_path,
-)
+from voltmart.plans.publish import build_charts, export_analyses, export_analysis, read_export, result_path
 from voltmart.plans.refresh import Refresh
 from voltmart.reports import analyses, charts
 from voltmart.reports.analyses import Analysis
@@ -107,7 +100,7 @@ def build_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     build_charts(_export_all(spark, data_dir), store, read_table(spark, data_dir, UTILITY_SHORT_NAMES))
     tables = store.current()
     summaries = (
-        tables.read(name).agg(
+        tables.read(name).coalesce(1).agg(
             F.lit(name).alias("chart_table"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.sum("registrations")).alias("registrations"),
@@ -151,6 +144,5 @@ def _exported(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFra
 
 def _export_all(spark: SparkSession, data_dir: str) -> str:
     results_dir = scratch_folder(spark)
-    with temporary_folder(spark) as folder:
-        export_analyses(reporting_star(read_staged(spark, data_dir), TableStore(spark, folder)), results_dir)
+    export_analyses(Star.from_staging(read_staged(spark, data_dir)), results_dir)
     return results_dir

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmart.domain import FIRST_MODEL_YEAR, LAST_MODEL_YEAR
+from voltmart.domain import ERAS, Eras
 from voltmart.functions.expressions import named
 from voltmart.functions.registration import (
     cafv_key,
@@ -15,6 +15,7 @@ from voltmart.functions.registration import (
     ev_type_code,
     ev_type_key,
     ev_type_name,
+    is_in_eras,
     utility_or_unknown,
 )
 from voltmart.functions.text import is_filled, null_to_empty
@@ -22,13 +23,13 @@ from voltmart.schema import CLEAN, FACT, STAGING_COLUMNS
 from voltmart.sources.tables import read_staged
 
 
-def clean_rows(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_rows(staging: DataFrame, keep: Sequence[str] = (), eras: Eras = ERAS) -> DataFrame:
     """Reject incomplete rows, trim text, standardise the vehicle type and add the date key.
 
     Repeated rows stay, and so do zeros in range and price, which mean "not collected". Columns beyond
     those of the staging table are dropped unless `keep` names them.
     """
-    return staging.where(is_clean()).select(*keep, *_clean_columns())
+    return staging.where(is_clean(eras)).select(*keep, *_clean_columns())
 
 
 def with_lookup_values(clean: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def with_lookup_values(clean: DataFrame) -> DataFrame:
     return clean.select("*", *_lookup_values())
 
 
-def fact_rows(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fact_rows(staging: DataFrame, keep: Sequence[str] = (), eras: Eras = ERAS) -> DataFrame:
     """The rows that the fact table would hold, with names in place of surrogate keys.
 
     Analyses that don't need the keys start here: it is one scan, without a join or a shuffle.
     """
-    return with_lookup_values(clean_rows(staging.where(has_location()), keep))
+    return with_lookup_values(clean_rows(staging.where(has_location()), keep, eras))
 
 
 def read_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +50,26 @@ def read_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_rows(read_staged(spark, data_dir))
 
 
-def dropped_rows(staging: DataFrame) -> DataFrame:
+def dropped_rows(staging: DataFrame, eras: Eras = ERAS) -> DataFrame:
     """The staged rows that never reach the fact table, with all their faults and where they drop out."""
-    requirements = {**_requirements(), "postal_code": has_location()}
+    requirements = {**_requirements(eras), "postal_code": has_location()}
     faults = (F.when(~met.eqNullSafe(True), name) for name, met in requirements.items())
-    return staging.where(~(is_clean() & has_location()).eqNullSafe(True)).select(
-        F.when(is_clean(), FACT).otherwise(CLEAN).alias("dropped_at"),
+    return staging.where(~is_fact(eras).eqNullSafe(True)).select(
+        F.when(is_clean(eras), FACT).otherwise(CLEAN).alias("dropped_at"),
         F.concat_ws(",", *faults).alias("reasons"),
         *STAGING_COLUMNS,
     )
 
 
 @cache
-def is_clean() -> Column:
+def is_clean(eras: Eras = ERAS) -> Column:
     """Whether a staged row is complete enough for the clean table."""
-    return reduce(and_, _requirements().values())
+    return reduce(and_, _requirements(eras).values())
+
+
+def is_fact(eras: Eras = ERAS) -> Column:
+    """Whether a staged row makes it all the way into the fact table."""
+    return is_clean(eras) & has_location()
 
 
 def has_location() -> Column:
@@ -73,9 +79,9 @@ def has_location() -> Column:
 
 # Building a column costs a call into the JVM per node, so those that every query needs are built once.
 @cache
-def _requirements() -> dict[str, Column]:
+def _requirements(eras: Eras) -> dict[str, Column]:
     return {
-        "model_year": F.col("model_year").between(FIRST_MODEL_YEAR, LAST_MODEL_YEAR),
+        "model_year": is_in_eras("model_year", eras),
         **{name: is_filled(name) for name in ("make", "model", "county", "city")},
         "state": F.isnotnull("state"),
         "electric_vehicle_type": ev_type_key("electric_vehicle_type").isNotNull(),

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmart.concurrency import map_concurrently
-from voltmart.domain import ELIGIBILITIES, MODEL_YEARS, VEHICLE_TYPES
+from voltmart.domain import ELIGIBILITIES, ERAS, VEHICLE_TYPES, Eras
 from voltmart.functions.expressions import named
 from voltmart.functions.registration import date_key, decade, era_label, state_label
 from voltmart.functions.text import fold
 from voltmart.operators.lookup import LookupTable
-from voltmart.operators.materialize import materialize
 from voltmart.operators.numbering import RowIds
+from voltmart.operators.sizing import materialize_compactly
 from voltmart.schema import DIM_CAFV, DIM_DATE, DIM_EV_TYPE, DIM_LOCATION, DIM_UTILITY, DIM_VEHICLE, DIMENSION_KEYS
 from voltmart.sources.tables import literal_table
 
@@ -64,6 +64,11 @@ class KeyedDimension:
         keys = self.key_map(table.where(F.isnotnull(self.key)))
         return keys.groupBy(*self.identity).agg(F.min(self.key).alias(self.key))
 
+    def member_keys(self, table: DataFrame) -> DataFrame:
+        """The non-null key and the `member` of every row. Members are structs, which are equal even with nulls."""
+        keys = self.key_map(table.where(F.isnotnull(self.key)))
+        return keys.select(self.key, F.struct(*self.identity).alias("member"))
+
     def keys_by_spelling(self, spellings: DataFrame, key_map: DataFrame) -> LookupTable:
         """The key for each spelling, so that rows are looked up as they are and never folded one by one.
 
@@ -100,7 +105,7 @@ def observed_values(rows: DataFrame, tables: Collection[str] = tuple(DIMENSION_K
     if not column_sets:
         return {}
     sets = list(column_sets.values())
-    values = materialize(rows.groupingSets(sets, *chain(*sets)).count().drop("count"))
+    values = materialize_compactly(rows.groupingSets(sets, *chain(*sets)).count().drop("count"))
     # A set's first column is never null in a clean row, so it marks the rows that belong to the set.
     return {table: values.where(F.isnotnull(columns[0])).select(*columns) for table, columns in column_sets.items()}
 
@@ -119,7 +124,7 @@ def with_keys(
 
 
 def build_dimensions(
-    spark: SparkSession, observed: Mapping[str, DataFrame], tables: Collection[str] = tuple(DIMENSION_KEYS)
+    spark: SparkSession, observed: Mapping[str, DataFrame], tables: Collection[str], eras: Eras
 ) -> dict[str, DataFrame]:
     """The named dimensions for the `observed_values` of the clean rows."""
 
@@ -129,7 +134,7 @@ def build_dimensions(
         if table == DIM_CAFV:
             return cafv_dimension(spark)
         if table == DIM_DATE:
-            return date_dimension(observed[table])
+            return date_dimension(observed[table], eras)
         dimension = KEYED_DIMENSIONS[table]
         keyed = dimension.keyed(dimension.members(observed[table]))
         return keyed.withColumn(dimension.key, F.col(dimension.key).cast("int"))
@@ -137,15 +142,16 @@ def build_dimensions(
     return map_concurrently(spark, build, tables)
 
 
-def date_dimension(years: DataFrame) -> DataFrame:
+def date_dimension(years: DataFrame, eras: Eras = ERAS) -> DataFrame:
     """The members for a table of distinct `model_year` values."""
     year = F.col("model_year")
-    return years.select(*named(date_key=date_key(year), model_year=year, decade=decade(year), ev_era=era_label(year)))
+    labels = named(decade=decade(year), ev_era=era_label(year, eras))
+    return years.select(date_key(year).alias("date_key"), year, *labels)
 
 
-def calendar(spark: SparkSession) -> DataFrame:
-    """A date dimension with every accepted model year, observed or not."""
-    return date_dimension(literal_table(spark, [(year,) for year in MODEL_YEARS], "model_year int"))
+def with_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Take each row's date key from the date dimension, which has a member per accepted model year at most."""
+    return rows.drop("date_key").join(F.broadcast(dates.select("model_year", "date_key")), "model_year")
 
 
 def ev_type_dimension(spark: SparkSession) -> DataFrame:

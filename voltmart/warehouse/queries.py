@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.plans.rebuild import rebuild, write_clean, write_dimensions, write_dimensions_and_fact
-from voltmart.quality.keys import require_foreign_keys
+from voltmart.quality.keys import require_sound_keys
 from voltmart.schema import DIM_CAFV, DIM_DATE, DIM_EV_TYPE, DIM_LOCATION, DIM_UTILITY, DIM_VEHICLE, FACT
 from voltmart.sources.store import Tables, TableStore
 from voltmart.sources.tables import literal_table, read_staged
@@ -73,5 +73,5 @@ def _written_star(spark: SparkSession, data_dir: str, verify: bool) -> Tables:
     with store.update() as draft:
         write_dimensions_and_fact(draft, clean_rows(read_staged(spark, data_dir)))
         if verify:
-            require_foreign_keys(draft)
+            require_sound_keys(draft)
     return store.current()

@@ -1,19 +1,22 @@
 """The fact table and its joins to the dimensions."""
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.concurrency import map_concurrently
+from voltmart.domain import ERAS, Eras
 from voltmart.functions.expressions import named
 from voltmart.functions.measures import fleet_totals
-from voltmart.operators.lookup import LookupTable
-from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES
+from voltmart.incremental.revised import FACTS
+from voltmart.operators.sizing import materialize_compactly
+from voltmart.operators.skew_join import skew_join
+from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT_MEASURES
 from voltmart.sources.store import Tables
 from voltmart.warehouse.cleaning import clean_rows, has_location, with_lookup_values
-from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, calendar, observed_values, with_keys
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, build_dimensions, observed_values, with_date_key, with_keys
+from voltmart.warehouse.eras import warehouse_eras
 
 WIDE_COLUMNS = (
     "ev_fact_key",
@@ -44,8 +47,7 @@ def resolve_facts(
     null key, and the row stays.
     """
     if DIM_DATE in dimensions:
-        # This dimension has a member per accepted model year at most.
-        rows = rows.join(F.broadcast(dimensions[DIM_DATE].select("date_key")), "date_key")
+        rows = with_date_key(rows, dimensions[DIM_DATE])
     key_maps = {table: d.key_map(dimensions[table]) for table, d in KEYED_DIMENSIONS.items() if table in dimensions}
     keyed = with_keys(rows, observed, key_maps)
     return keyed.select(*keep, *(key for key in DIMENSION_KEYS.values() if key in keyed.columns), *FACT_MEASURES)
@@ -53,51 +55,64 @@ def resolve_facts(
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table with its dimensions by table name."""
+    """A fact table with its dimensions by table name, and any totals that have been taken in advance."""
 
     fact: DataFrame
     dimensions: Mapping[str, DataFrame]
+    eras: Eras = ERAS
+    totals: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def stored(cls, tables: Tables) -> "Star":
         """The star of a built warehouse."""
-        return cls(tables.read(FACT), {table: tables.read(table) for table in DIMENSION_KEYS})
+        return cls(FACTS.read(tables), {table: tables.read(table) for table in DIMENSION_KEYS}, warehouse_eras(tables))
 
     @classmethod
-    def from_staging(cls, staging: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS)) -> "Star":
+    def from_staging(
+        cls, staging: DataFrame, tables: Collection[str] = tuple(DIMENSION_KEYS), eras: Eras = ERAS
+    ) -> "Star":
         """A star for a one-off question: only the named dimensions, and facts without row ids."""
-        spark, rows = staging.sparkSession, with_lookup_values(clean_rows(staging))
-        # Years without facts join to nothing, so there is no need to look for the observed ones.
-        to_build = [table for table in tables if table != DIM_DATE]
-        observed = observed_values(rows, to_build)
-        dimensions = build_dimensions(spark, observed, to_build)
-        fact = resolve_facts(rows.where(has_location()), observed, dimensions)
-        if DIM_DATE in tables:
-            dimensions[DIM_DATE] = calendar(spark)
-        return cls(fact, dimensions)
-
-    def totals_by(self, *tables: str, **more_totals: Column) -> DataFrame:
-        """Fleet totals per combination of members of the named dimensions, with their attributes.
+        rows = with_lookup_values(clean_rows(staging, eras=eras))
+        observed = observed_values(rows, tables)
+        dimensions = build_dimensions(staging.sparkSession, observed, tables, eras)
+        return cls(resolve_facts(rows.where(has_location()), observed, dimensions), dimensions, eras)
+
+    def with_totals(self, groupings: Iterable[tuple[str, ...]]) -> "Star":
+        """A star whose `totals_by` for all these combinations of dimensions come from a single pass over the facts."""
+        key_sets = {tables: [DIMENSION_KEYS[table] for table in tables] for tables in groupings}
+        keys = [key for key in DIMENSION_KEYS.values() if any(key in own for own in key_sets.values())]
+        grouped_by = F.array_compact(F.array(*(F.when(F.grouping(key) == 0, key) for key in sorted(keys))))
+        sets = self.fact.groupingSets(list(key_sets.values()), *keys).agg(*_totals(), grouped_by.alias("grouped_by"))
+        taken = materialize_compactly(sets)
+        totals = {
+            tables: taken.where(F.col("grouped_by") == F.lit(sorted(own))).drop("grouped_by", *set(keys) - set(own))
+            for tables, own in key_sets.items()
+        }
+        return replace(self, totals=totals)
+
+    def totals_by(self, *tables: str) -> DataFrame:
+        """Fleet totals and `range_max` per combination of members of the named dimensions, with their attributes.
 
         Facts are aggregated on their integer keys before the join, so only one row per member is joined.
         """
         keys = [DIMENSION_KEYS[table] for table in tables]
-        totals = self.fact.groupBy(*keys).agg(*named(**fleet_totals(), **more_totals))
+        totals = self.totals[tables] if tables in self.totals else self.fact.groupBy(*keys).agg(*_totals())
         for table, key in zip(tables, keys, strict=True):
             totals = totals.join(self.dimensions[table], key)
         return totals
 
     def wide_rows(self) -> DataFrame:
-        """One readable row per fact that has a member in all six dimensions."""
-        shown = {
-            table: dimension.select(DIMENSION_KEYS[table], *(c for c in dimension.columns if c in WIDE_COLUMNS))
-            for table, dimension in self.dimensions.items()
-        }
-        measured = map_concurrently(
-            self.fact.sparkSession, lambda t: LookupTable.of(shown[t], [DIMENSION_KEYS[t]]), KEYED_DIMENSIONS
-        )
+        """One readable row per fact that has a member in all six dimensions.
+
+        Spark broadcasts a keyed dimension if the size of its files allows. The other three have a member per type,
+        status or accepted year at most.
+        """
         rows = self.fact
         for table, key in DIMENSION_KEYS.items():
-            # The other three dimensions have a member per type, status or accepted year at most.
-            rows = measured[table].join_to(rows) if table in measured else rows.join(F.broadcast(shown[table]), key)
+            members, is_keyed = self.dimensions[table], table in KEYED_DIMENSIONS
+            rows = skew_join(rows, members, [key]) if is_keyed else rows.join(F.broadcast(members), key)
         return rows.select(*WIDE_COLUMNS)
+
+
+def _totals() -> list[Column]:
+    return named(**fleet_totals(), range_max=F.max("electric_range"))
