@@ -8,7 +8,16 @@ from datetime import timedelta
 
 from tests.support import utc
 from voltmart.domain import BEV, ELIGIBILITIES, MISSING_TOKENS, PHEV
-from voltmart.schema import NUMBER_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, UNLOADED_COLUMNS
+from voltmart.schema import (
+    DIM_LOCATION,
+    DIM_UTILITY,
+    DIM_VEHICLE,
+    FACT,
+    NUMBER_COLUMNS,
+    RAW_COLUMNS,
+    STAGING_COLUMNS,
+    UNLOADED_COLUMNS,
+)
 from voltmart.sources import tables
 
 _PHRASES = [status.phrase for status in ELIGIBILITIES]
@@ -59,6 +68,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         tables.STORED_LOCATIONS: [row | {"location_key": _key(draw, 500)} for row in staged[:500]],
         tables.STORED_UTILITIES: [{"utility_key": key, "utility_name": name} for key, name in _STORED_UTILITIES],
         tables.UTILITY_SHORT_NAMES: [{"utility_name": name, "short_name": short} for name, short in _SHORT_NAMES],
+        tables.LATER_STAR[FACT]: [_stored_fact(draw, row) for row in staged[200:300]],
+        tables.LATER_STAR[DIM_VEHICLE]: [row | {"vehicle_key": _key(draw, 40)} for row in staged[:20]],
+        tables.LATER_STAR[DIM_LOCATION]: [row | {"location_key": _key(draw, 500)} for row in staged[:200]],
+        tables.LATER_STAR[DIM_UTILITY]: [{"utility_key": 4}, {"utility_key": 6, "utility_name": " Brook Power"}],
     }
 
 

@@ -2,14 +2,15 @@
 
 from datetime import date, timedelta
 
-from tests.support import change, feed, rows, staged, stopped_at_update, utc, values
-from voltmart.incremental.history import address_periods, month_end_fleet
-from voltmart.incremental.make_summary import MAKE_SUMMARY, apply_batch, start_summary, update_summary
+from tests.support import change, executed_plans, feed, rows, staged, stopped_at_update, utc, values
+from voltmart.incremental.history import address_periods, month_end_fleet, moves_between_counties
+from voltmart.incremental.make_summary import MAKE_SUMMARY, STAGED_CONTRIBUTIONS, start_summary, update_summary
+from voltmart.incremental.members import extend_dimension
 from voltmart.incremental.register import current_register, merge_changes
-from voltmart.incremental.star_load import append_facts, extend_dimension
-from voltmart.incremental.upserts import UpsertTable
-from voltmart.plans.rebuild import write_dimensions_and_fact
-from voltmart.quality.keys import require_foreign_keys, require_primary_keys
+from voltmart.incremental.star_load import append_facts
+from voltmart.incremental.upserts import UpsertTable, merge_small_folders
+from voltmart.plans.rebuild import rebuild, write_dimensions_and_fact
+from voltmart.quality.keys import require_sound_keys
 from voltmart.schema import DIM_DATE, DIM_VEHICLE, FACT, STAGING, VEHICLE_ID
 from voltmart.sources.tables import INPUT_SCHEMAS, STORED_LOCATIONS, literal_table
 from voltmart.warehouse.cleaning import clean_rows
@@ -70,11 +71,43 @@ def test_the_summary_follows_each_batch_and_its_maximum_falls(spark, store):
     assert rows(store.read(MAKE_SUMMARY)) == [("ARC", 1, 200, 200), ("BOLT", 1, 90, 90)]
     update_summary(store, everything)
     assert rows(store.read(MAKE_SUMMARY)) == SUMMARY
-    with store.update() as draft:
-        apply_batch(draft, everything)
+    update_summary(store, everything, timedelta(days=3650))
     assert rows(store.read(MAKE_SUMMARY)) == SUMMARY
 
 
+def test_a_catch_up_of_thirty_batches_scans_the_register_once(spark, store):
+    start_summary(store, staged(spark, *({VEHICLE_ID: n} for n in range(20))))
+    daily = [change(day, f"2023-01-{day:02}", dol_vehicle_id=day % 15, electric_range=day) for day in range(1, 31)]
+    with executed_plans(spark) as plans:
+        update_summary(store, feed(spark, *daily))
+    assert sum(STAGED_CONTRIBUTIONS in plan for plan in plans) == 1
+    assert rows(store.read(MAKE_SUMMARY)) == [("ARC", 20, (sum(range(16, 31)) + 5 * 200) // 20, 200)]
+
+
+def test_a_small_merge_leaves_the_staging_files_alone_until_a_rebuild(spark, store):
+    store.replace(STAGING, staged(spark, *({VEHICLE_ID: n} for n in range(100))))
+    files = store.current().folders(STAGING)
+    merge_changes(store, feed(spark, ON_TIME[1]))
+    assert store.current().folders(STAGING) == files
+    assert current_register(store.current()).count() == rebuild(store).row_counts[FACT] == 99
+
+
+def test_many_tiny_updates_never_rewrite_a_large_table_and_keep_its_folders_few(spark, store):
+    table = UpsertTable("numbers", lambda parts: parts.coalesce(1))
+    with store.update() as draft:
+        draft.replace_all({"numbers": spark.range(1000), "appended": spark.range(1)})
+        first_folders = [draft.origin(name) for name in draft.names()]
+        for number in range(70):
+            table.upsert(draft, spark.range(1000 + number, 1001 + number))
+        for number in range(1, 20):
+            draft.append("appended", spark.range(number, number + 1, numPartitions=1))
+            merge_small_folders(draft, "appended")
+    assert [draft.origin(name) for name in draft.names()] == first_folders
+    assert all(len(draft.folders(name)) <= 8 for name in draft.names())
+    assert values(table.read(draft), "id") == list(range(1070))
+    assert values(draft.read("appended"), "id") == list(range(20))
+
+
 def test_small_upserts_are_appended_until_they_outgrow_the_table(spark, store):
     table = UpsertTable("totals", lambda parts: parts.groupBy("id").sum("n").toDF("id", "n"))
     sizes = []
@@ -114,8 +147,7 @@ def test_facts_are_appended_once_with_the_members_they_need(spark, store):
     assert rows(store.read(FACT)) == stored_facts + rows(appended.drop("new_members"))
     assert rows(store.read(DIM_VEHICLE), "vehicle_key", "vehicle_label") == [(1, "ARC ONE"), (2, "Aaa ONE")]
     assert values(store.read(DIM_DATE), "model_year") == [2011, 2020]
-    require_primary_keys(store.current())
-    require_foreign_keys(store.current())
+    require_sound_keys(store.current())
 
 
 def test_an_address_lasts_until_a_move_or_a_cancellation(spark):
@@ -135,6 +167,16 @@ def test_an_address_lasts_until_a_move_or_a_cancellation(spark):
     ]
 
 
+def test_a_return_after_a_cancellation_or_a_blank_county_is_no_move(spark):
+    counties = ["Alder", "Birch", "Alder", "Birch", None, "Cedar", " ", "Alder"]
+    changes = [
+        change(day, f"2023-01-0{day}", "update" if county else "cancel", county=county)
+        for day, county in enumerate(counties, 1)
+    ]
+    found = rows(moves_between_counties(address_periods(feed(spark, *changes))))
+    assert found == [("WA", "ALDER", "WA", "BIRCH", 2, 1), ("WA", "BIRCH", "WA", "ALDER", 1, 1)]
+
+
 def test_the_fleet_is_counted_in_quiet_months_and_a_state_can_empty(spark):
     changes = feed(spark, change(1, "2023-01-31T23:59:59", dol_vehicle_id=None), change(2, "2023-03-01", state="or "))
     assert rows(month_end_fleet(staged(spark, {}, {}), changes), "month_start", "state", "registrations") == [

@@ -1,6 +1,7 @@
 """Streams end in the same tables as one pass would, however they are batched, ordered and interrupted."""
 
 import random
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -14,6 +15,8 @@ from tests.support import (
     assert_same_table,
     change,
     csv_line,
+    executed_plans,
+    feed,
     registration,
     rows,
     run_sql,
@@ -27,8 +30,9 @@ from voltmart.schema import CLEAN, QUARANTINE, STAGING
 from voltmart.sources.store import TableStore
 from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, read_stored_dimensions, stream_parquet
 from voltmart.streaming.changes import CURRENT_VEHICLES, DAILY_CHANGES, daily_counter, vehicle_tracker
-from voltmart.streaming.facts import fact_resolver, release_parked, resolved_and_parked
+from voltmart.streaming.facts import fact_resolver, release_parked, release_report, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
+from voltmart.streaming.ledger import admit_unseen
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
 from voltmart.warehouse.star import Star
 
@@ -79,13 +83,13 @@ def test_daily_changes(run_roughly, data_dir):
 
 
 def test_current_vehicles(run_roughly, data_dir):
-    written = run_roughly(REGISTRATION_CHANGES, vehicle_tracker).read(CURRENT_VEHICLES.name)
+    written = CURRENT_VEHICLES.read(run_roughly(REGISTRATION_CHANGES, vehicle_tracker))
     assert_same_table(written.toArrow(), run_sql("stream_current_vehicles", data_dir))
 
 
 def test_fact_lookup(spark, run_roughly, data_dir):
     dimensions = read_stored_dimensions(spark, data_dir)
-    tables = run_roughly(REGISTRATION_CHANGES, lambda feed: fact_resolver(feed, dimensions))
+    tables = run_roughly(REGISTRATION_CHANGES, lambda stream: fact_resolver(stream, dimensions))
     assert_same_table(resolved_and_parked(tables).toArrow(), run_sql("stream_fact_lookup", data_dir))
 
 
@@ -97,7 +101,12 @@ def test_parked_rows_are_released_once_their_members_are_known(spark, store, lan
     deliver(landing, REGISTRATION_CHANGES, arrivals)
     fact_resolver(stream_parquet(spark, landing, REGISTRATION_CHANGES), dimensions_with("ARC")).catch_up(store)
 
-    assert release_parked(store, dimensions_with("ARC", "BOLT")) == 1
+    before, grown = store.current(), dimensions_with("ARC", "BOLT")
+    with stopped_at_update(1):
+        release_parked(store, grown)
+    assert [release_parked(store, grown) for _ in range(2)] == [1, 0]
+    report = rows(release_report(before, store.current()), "change_id", "waited_for", "still_missing", "released")
+    assert report == [(1, "vehicle", "", True), (2, "vehicle", "vehicle", False)]
     found = rows(resolved_and_parked(store.current()), "change_id", "vehicle_key", "parked")
     assert found == [(0, 1, False), (1, 2, False), (2, None, True)]
 
@@ -118,6 +127,38 @@ def test_files_are_loaded_once_and_clean_ids_go_on(spark, store, landing):
     assert rows(store.read(QUARANTINE), "file_name", "line_no") == [("a.csv", 5)]
 
 
+@pytest.mark.parametrize(
+    "arrivals",
+    [{"part-0": slice(0, 3), "part-1": slice(3, 6)}, {"first_line=4/p": slice(3, 6), "first_line=1/p": slice(0, 3)}],
+)
+def test_pieces_with_a_restart_between_them_give_one_account_of_all_lines(spark, store, landing, arrivals):
+    lines = ["header", *[csv_line()] * 3, "damaged by the test", csv_line(model_year=1990)]
+    for piece, own in arrivals.items():
+        write_lines(landing / "file_name=a.csv" / piece, *lines[own])
+        file_loader(spark, landing).catch_up(TableStore(spark, store.root))
+    assert rows(store.read(FILE_ACCOUNTS)) == [("a.csv", 5, 4, 1, 3)]
+    assert store.read(STAGING).count() == 4
+    assert rows(store.read(QUARANTINE), "file_name", "line_no") == [("a.csv", 5)]
+
+
+def test_batches_of_pieces_are_bounded(spark, store, landing):
+    for number in range(1, 4):
+        write_lines(landing / "file_name=a.csv" / f"first_line={number}" / "part", csv_line())
+    file_loader(spark, landing, files_per_batch=2).catch_up(store)
+    assert store.current().note("stream:load_files") == 1
+    assert rows(store.read(FILE_ACCOUNTS)) == [("a.csv", 2, 2, 0, 2)]
+
+
+def test_an_old_redelivery_reads_only_its_own_day_of_the_ledger(spark, store):
+    old, between, new = (change(month, f"2023-0{month}-01") for month in (1, 2, 3))
+    with store.update() as draft:
+        admit_unseen(feed(spark, old, between), draft, "ledger")
+        with executed_plans(spark) as plans:
+            assert values(admit_unseen(feed(spark, old, new), draft, "ledger"), "change_id") == [3]
+    (days,) = re.findall(r"In\(change_date, \[(.*?)\]", "".join(plans))[:1]
+    assert sorted(days.split(",")) == ["2023-01-01", "2023-03-01"]
+
+
 def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_again(spark, store, landing):
     deliver(landing, STAGED_REGISTRATIONS, [registration()])
     job = county_ranker(stream_parquet(spark, landing, STAGED_REGISTRATIONS))

@@ -1,6 +1,6 @@
 """The change feed: which message about a vehicle counts, and how the feed falls into batches."""
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,14 +21,15 @@ def is_cancel() -> Column:
     return F.col("change_kind") == CANCEL
 
 
-def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
+def latest_changes(changes: DataFrame, *per: str, tie_break: Column | None = None) -> DataFrame:
     """Each vehicle's latest change, or its latest for each value of `per`. Those without an id are ignored.
 
     This is an aggregate, not a window, so a vehicle with very many changes is reduced before the shuffle.
     """
     keys = [VEHICLE_ID, *per]
     others = F.struct(*(name for name in changes.columns if name not in keys))
-    latest = changes.where(F.isnotnull(VEHICLE_ID)).groupBy(*keys).agg(F.max_by(others, version()).alias("latest"))
+    order = version() if tie_break is None else version().withField("tie_break", tie_break)
+    latest = changes.where(F.isnotnull(VEHICLE_ID)).groupBy(*keys).agg(F.max_by(others, order).alias("latest"))
     return latest.select(*keys, "latest.*")
 
 
@@ -37,16 +38,31 @@ class Batch:
     """The changes published in one window of time. The fingerprint changes if a message joins them."""
 
     window: str
+    start: int
+    size: int
     fingerprint: str
     changes: DataFrame
 
 
-def batches_by_publication(feed: DataFrame, window: timedelta) -> Iterator[Batch]:
-    """The feed's non-empty windows, oldest first. Each is a range filter that Parquet can skip files by."""
+def window_start(window: timedelta) -> Column:
+    """The first microsecond of the window in which a change was published."""
     length = window // timedelta(microseconds=1)
-    windows = feed.groupBy((period_number("published_at", length) * length).alias("start")).agg(
-        F.expr("concat_ws(':', count(*), sum(cast(xxhash64(change_id) AS decimal(38, 0))))")
-    )
-    for start, fingerprint in sorted(windows.collect()):
+    return period_number("published_at", length) * length
+
+
+def pending_batches(feed: DataFrame, window: timedelta, applied: Mapping[str, str]) -> list[Batch]:
+    """The feed's non-empty windows whose fingerprint isn't the one in `applied`, oldest first.
+
+    Each is a range filter that Parquet can skip files by.
+    """
+    length = window // timedelta(microseconds=1)
+
+    def batch(start: int, size: int, checksum: int) -> Batch:
         first, last = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + length - 1))
-        yield Batch(f"{start}+{length}", fingerprint, feed.where(F.col("published_at").between(first, last)))
+        changes = feed.where(F.col("published_at").between(first, last))
+        return Batch(f"{start}+{length}", start, size, f"{size}:{checksum}", changes)
+
+    id_hash = F.xxhash64("change_id").cast("decimal(38, 0)")
+    windows = feed.groupBy(window_start(window)).agg(F.count("*"), F.sum(id_hash))
+    batches = (batch(*row) for row in sorted(windows.collect()))
+    return [found for found in batches if applied.get(found.window) != found.fingerprint]

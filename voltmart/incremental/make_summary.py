@@ -6,76 +6,93 @@ A change subtracts what its vehicle had contributed to those counts and adds wha
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import named
 from voltmart.functions.measures import sum_if, sums, truncated_mean
-from voltmart.incremental.feed import batches_by_publication, is_cancel, latest_changes, version
+from voltmart.incremental.feed import is_cancel, latest_changes, pending_batches, version, window_start
 from voltmart.incremental.upserts import UpsertTable
 from voltmart.operators.lookup import lookup
-from voltmart.operators.materialize import materialize
+from voltmart.operators.sizing import materialize_compactly
 from voltmart.operators.tally import tally
 from voltmart.schema import VEHICLE_ID
-from voltmart.sources.store import Draft, TableStore
-from voltmart.warehouse.cleaning import has_location, is_clean
+from voltmart.sources.scratch import temporary_copy
+from voltmart.sources.store import Draft, Tables, TableStore
+from voltmart.warehouse.cleaning import is_fact
+from voltmart.warehouse.eras import warehouse_eras
 
 MAKE_SUMMARY = "make_summary"
+STAGED_CONTRIBUTIONS = "staged_contributions"
 _RANGE_COUNTS = "make_range_counts"
-_STAGED = "staged_contributions"
 # The make is null for a vehicle that is cancelled or fails cleaning, and so contributes nothing.
 _CHANGED = UpsertTable("changed_contributions", latest_changes)
 _CONTRIBUTION = ["make", "electric_range"]
+_CHANGE = [VEHICLE_ID, "changed_at", "change_id", *_CONTRIBUTION]
 
 
 def start_summary(store: TableStore, staging: DataFrame) -> None:
     """Write the summary of `staging`, and forget all changes that were applied to an earlier one."""
-    contributions = staging.where(_is_fact()).select(VEHICLE_ID, *_CONTRIBUTION)
     with store.update() as draft:
+        contributions = staging.where(is_fact(warehouse_eras(draft))).select(VEHICLE_ID, *_CONTRIBUTION)
         draft.forget(_CHANGED.name)
         draft.set_note(MAKE_SUMMARY, {})
-        _write_counts(draft, _counted(draft.replace(_STAGED, contributions), +1))
+        _write_counts(draft, draft.replace(STAGED_CONTRIBUTIONS, contributions).withColumn("registrations", F.lit(1)))
 
 
 def update_summary(store: TableStore, feed: DataFrame, window: timedelta = timedelta(days=1)) -> None:
-    """Publish a new summary after each batch of the feed that hasn't been applied yet."""
-    applied = store.current().note(MAKE_SUMMARY, {})
-    for batch in batches_by_publication(feed, window):
-        if applied.get(batch.window) != batch.fingerprint:
+    """Publish a new summary after each batch of the feed that hasn't been applied yet.
+
+    The effects of all those batches are worked out together, so the register is scanned once however many they
+    are. Only changes that are newer than what is known of their vehicle have any effect; a replay has none.
+    """
+    tables = store.current()
+    applied = tables.note(MAKE_SUMMARY, {})
+    if not (pending := pending_batches(feed, window, applied)):
+        return
+    recent = feed.where(F.col("published_at") >= F.timestamp_micros(F.lit(pending[0].start)))
+    batched = recent.withColumn("batch", window_start(window)).where(F.col("batch").isin([b.start for b in pending]))
+    with temporary_copy(_effective_changes(tables, batched), "batch") as effective:
+        differences = materialize_compactly(_count_differences(tables, effective))
+        for batch in pending:
             applied[batch.window] = batch.fingerprint
+            is_own = F.col("batch") == batch.start
             with store.update() as draft:
-                apply_batch(draft, batch.changes)
+                _CHANGED.upsert(draft, effective.where(is_own).select(*_CHANGE))
+                _write_counts(draft, draft.read(_RANGE_COUNTS).unionByName(differences.where(is_own).drop("batch")))
                 draft.set_note(MAKE_SUMMARY, applied)
 
 
-def apply_batch(draft: Draft, changes: DataFrame) -> None:
-    """Apply those changes that are newer than what is known of their vehicle; a replay has none."""
-    make = F.when(~is_cancel() & _is_fact(), F.col("make")).alias("make")
-    incoming = changes.select(VEHICLE_ID, "changed_at", "change_id", make, "electric_range")
-    known = incoming.limit(0)
-    if _CHANGED.name in draft:
-        touched = incoming.select(VEHICLE_ID).distinct()
-        known = lookup(draft.read(_CHANGED.name), touched, [VEHICLE_ID], "left_semi")
-    before = latest_changes(known).select(VEHICLE_ID, *named(version=version(), was=F.struct(*_CONTRIBUTION)))
-    is_newer = F.isnull("version") | (version() > F.col("version"))
-    newer = materialize(latest_changes(incoming).join(before, VEHICLE_ID, "left").where(is_newer))
-    first_changed = newer.where("version IS NULL").select(VEHICLE_ID)
-    counts = (
-        draft.read(_RANGE_COUNTS)
-        .unionByName(_counted(newer, +1))
-        .unionByName(_counted(newer.select("was.*"), -1))
-        .unionByName(_counted(lookup(draft.read(_STAGED), first_changed, [VEHICLE_ID], "left_semi"), -1))
+def _effective_changes(tables: Tables, changes: DataFrame) -> DataFrame:
+    """Per vehicle and batch, its latest change if that is newer than all before, with the change that it `follows`.
+
+    A vehicle's window holds one row per batch, however often it changes.
+    """
+    counts = ~is_cancel() & is_fact(warehouse_eras(tables))
+    incoming = changes.withColumn("make", F.when(counts, F.col("make")))
+    history = latest_changes(incoming.select(*_CHANGE, "batch"), "batch")
+    if _CHANGED.name in tables:
+        known = lookup(tables.read(_CHANGED.name), changes.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "left_semi")
+        history = history.unionByName(known, allowMissingColumns=True)
+    in_order = Window.partitionBy(VEHICLE_ID).orderBy(F.asc_nulls_first("batch"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    linked = history.withColumn("follows", F.max(F.struct(version().alias("version"), *_CONTRIBUTION)).over(earlier))
+    return linked.where(F.isnotnull("batch") & (F.isnull("follows") | (version() > F.col("follows.version"))))
+
+
+def _count_differences(tables: Tables, effective: DataFrame) -> DataFrame:
+    """What each batch adds to, or takes from, the registrations per make and range."""
+    first_changes = effective.where("follows IS NULL").select(VEHICLE_ID, "batch")
+    entries = (
+        _counted(effective, +1)
+        .union(_counted(effective.select("batch", "follows.*"), -1))
+        .union(_counted(lookup(tables.read(STAGED_CONTRIBUTIONS), first_changes, [VEHICLE_ID]), -1))
     )
-    _CHANGED.upsert(draft, newer.select(*incoming.columns))
-    _write_counts(draft, counts)
-
-
-def _is_fact() -> Column:
-    return is_clean() & has_location()
+    return entries.groupBy("batch", *_CONTRIBUTION).agg(*sums("registrations"))
 
 
 def _counted(contributions: DataFrame, sign: int) -> DataFrame:
-    return contributions.where("make IS NOT NULL").select(*_CONTRIBUTION, F.lit(sign).alias("registrations"))
+    return contributions.where("make IS NOT NULL").select("batch", *_CONTRIBUTION, F.lit(sign).alias("registrations"))
 
 
 def _write_counts(draft: Draft, counts: DataFrame) -> None:

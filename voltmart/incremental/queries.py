@@ -4,13 +4,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.incremental.backfill import backfill
 from voltmart.incremental.history import address_periods, month_end_fleet, moves_between_counties
 from voltmart.incremental.make_summary import MAKE_SUMMARY, start_summary, update_summary
-from voltmart.incremental.register import merge_changes
-from voltmart.incremental.star_load import append_facts, extend_dimension, load_delta
+from voltmart.incremental.members import extend_dimension
+from voltmart.incremental.register import current_register, merge_changes
+from voltmart.incremental.star_changes import update_star
+from voltmart.incremental.star_load import append_facts, load_delta
+from voltmart.incremental.star_repair import repair_star
+from voltmart.plans.rebuild import write_star
 from voltmart.schema import DIM_LOCATION, STAGING
 from voltmart.sources.store import TableStore
 from voltmart.sources.tables import (
+    LATER_STAR,
     REGISTRATION_CHANGES,
     STAGED_REGISTRATIONS,
     STORED_FACTS,
@@ -22,10 +28,20 @@ from voltmart.sources.tables import (
 )
 from voltmart.warehouse.cleaning import clean_rows, read_fact_rows
 from voltmart.warehouse.dimensions import LOCATION
+from voltmart.warehouse.eras import parse_eras
 
 ADDRESS_HISTORY = "address_history"
 # An archived feed is caught up with in long strides; a live one is merged day by day.
 CATCH_UP_WINDOW = timedelta(days=180)
+# The standard eras, widened by two model years at the start and one at the end.
+WIDER_ERAS = parse_eras(
+    [
+        "Early Adoption (1998-2010)",
+        "Growth Phase (2011-2015)",
+        "Mainstream Entry (2016-2019)",
+        "Mass Market (2020-2024)",
+    ]
+)
 
 
 def merge_registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +50,7 @@ def merge_registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.update() as draft:
         draft.adopt(STAGING, table_path(data_dir, STAGED_REGISTRATIONS))
     merge_changes(store, read_table(spark, data_dir, REGISTRATION_CHANGES), CATCH_UP_WINDOW)
-    return store.read(STAGING)
+    return current_register(store.current())
 
 
 def maintain_make_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +69,30 @@ def extend_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that an incremental load appends to a copy of the stored star schema."""
+    return append_facts(_copied_star(spark, data_dir), read_staged(spark, data_dir))
+
+
+def apply_changes_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a copy of the stored star schema after the whole change feed has been applied to it."""
+    feed = read_table(spark, data_dir, REGISTRATION_CHANGES)
+    return update_star(_copied_star(spark, data_dir), feed, CATCH_UP_WINDOW)
+
+
+def repair_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and later facts after the members that stand under several keys have been merged."""
+    store = _copied_star(spark, data_dir)
+    with store.update() as draft:
+        draft.append_all({table: read_table(spark, data_dir, name) for table, name in LATER_STAR.items()})
+    return repair_star(store)
+
+
+def backfill_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model year of a built warehouse after its eras have been widened to 1998-2024."""
     store = TableStore.temporary(spark)
     with store.update() as draft:
-        draft.replace_all({table: read_table(spark, data_dir, name) for table, name in STORED_STAR.items()})
-    return append_facts(store, read_staged(spark, data_dir))
+        draft.adopt(STAGING, table_path(data_dir, STAGED_REGISTRATIONS))
+        write_star(draft)
+    return backfill(store, WIDER_ERAS)
 
 
 def delta_since_stored_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +114,10 @@ def county_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations in force in each state at the end of every month."""
     return month_end_fleet(read_staged(spark, data_dir), read_table(spark, data_dir, REGISTRATION_CHANGES))
+
+
+def _copied_star(spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore.temporary(spark)
+    with store.update() as draft:
+        draft.replace_all({table: read_table(spark, data_dir, name) for table, name in STORED_STAR.items()})
+    return store

@@ -1,64 +1,23 @@
 """Merging the change feed into the staging table."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from voltmart.incremental.feed import batches_by_publication, is_cancel, latest_changes
-from voltmart.incremental.upserts import UpsertTable
-from voltmart.operators.lookup import lookup
-from voltmart.schema import STAGING, STAGING_COLUMNS, VEHICLE_ID
+from voltmart.incremental.revised import REGISTER
 from voltmart.sources.store import Tables, TableStore
 
-log = logging.getLogger(__name__)
-
-# Cancellations stay in here too, which is what keeps a late, older change from reviving a vehicle.
-MERGED_CHANGES = UpsertTable("merged_changes", latest_changes)
-_PROGRESS = "merge"
-
-
-def apply_changes(staging: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace all rows of each vehicle in `latest` by its one change, or by nothing if that cancels it."""
-    untouched = lookup(staging, latest.select(VEHICLE_ID), [VEHICLE_ID], "left_anti")
-    return untouched.select(*STAGING_COLUMNS).union(latest.where(~is_cancel()).select(*STAGING_COLUMNS))
-
 
 def merge_changes(store: TableStore, feed: DataFrame, window: timedelta = timedelta(days=1)) -> int:
     """Merge the feed into the store's staging table, batch by batch, and return the number of new batches.
 
-    Each batch is published on its own and is visible through `current_register` at once. The staging
-    files, which are far larger than any batch, are rewritten a single time at the end. Batches that are
-    already in are skipped, and merging them again would change nothing.
+    A vehicle's latest change replaces all its rows, or removes them if it cancels the vehicle. Each batch is
+    published on its own and is visible through `current_register` at once. The staging files, which are far
+    larger than any batch, are rewritten only when the changes have become a fair share of them.
     """
-    progress = _progress(store.current())
-    pending = [b for b in batches_by_publication(feed, window) if progress["batches"].get(b.window) != b.fingerprint]
-    for batch in pending:
-        with store.update() as draft:
-            if not progress["batches"]:
-                draft.forget(MERGED_CHANGES.name)
-            MERGED_CHANGES.upsert(draft, batch.changes)
-            progress["batches"][batch.window] = batch.fingerprint
-            progress["files_lag"] = True
-            draft.set_note(_PROGRESS, progress)
-    if progress["files_lag"]:
-        with store.update() as draft:
-            MERGED_CHANGES.compact(draft)
-            draft.replace(STAGING, current_register(draft))
-            draft.set_note(_PROGRESS, progress | {"staging": draft.origin(STAGING), "files_lag": False})
-    log.info("Merged %s batches of changes", len(pending))
-    return len(pending)
+    return REGISTER.catch_up(store, feed, window)
 
 
 def current_register(tables: Tables) -> DataFrame:
     """The staging table with every batch that has been merged so far, even in the middle of a merge."""
-    staging = tables.read(STAGING)
-    return apply_changes(staging, MERGED_CHANGES.read(tables)) if _progress(tables)["files_lag"] else staging
-
-
-def _progress(tables: Tables) -> dict:
-    """What has been merged. It starts anew when staging was loaded afresh since the last merge."""
-    progress = tables.note(_PROGRESS)
-    if progress and progress["staging"] == tables.origin(STAGING):
-        return progress
-    return {"staging": tables.origin(STAGING), "batches": {}, "files_lag": False}
+    return REGISTER.read(tables)

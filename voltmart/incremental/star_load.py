@@ -1,71 +1,39 @@
 """Incremental loads of a stored star schema, which never change a key that facts already use."""
 
 import logging
-from functools import reduce
-from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.concurrency import map_concurrently
 from voltmart.functions.expressions import first_match, named
 from voltmart.functions.measures import sums
-from voltmart.operators.lookup import lookup
-from voltmart.operators.materialize import materialize
+from voltmart.incremental.members import add_members, highest_keys, members_above
+from voltmart.incremental.revised import FACTS
 from voltmart.operators.numbering import RowIds
-from voltmart.schema import DIM_DATE, DIMENSION_KEYS, FACT, FACT_MEASURES, PRIMARY_KEYS, VEHICLE_ID
-from voltmart.sources.store import Draft, TableStore
+from voltmart.operators.skew_join import skew_join
+from voltmart.schema import DIMENSION_KEYS, FACT, FACT_MEASURES, PRIMARY_KEYS, VEHICLE_ID
+from voltmart.sources.store import Tables, TableStore
 from voltmart.warehouse.cleaning import fact_rows
-from voltmart.warehouse.dimensions import (
-    KEYED_DIMENSIONS,
-    MEMBER_ATTRIBUTES,
-    KeyedDimension,
-    date_dimension,
-    observed_values,
-    with_keys,
-)
+from voltmart.warehouse.dimensions import KEYED_DIMENSIONS, MEMBER_ATTRIBUTES
+from voltmart.warehouse.eras import warehouse_eras
 
 log = logging.getLogger(__name__)
 
 
-def extend_dimension(dimension: KeyedDimension, stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored members and the new ones of `rows`, each once and with its names in upper case.
-
-    A stored member keeps the smallest of its keys, which `stored_key` repeats. For a new one that is null.
-    """
-    key = dimension.key
-    kept = materialize(dimension.lowest_key_map(stored))
-    spellings = observed_values(rows, [dimension.table])[dimension.table]
-    added = _new_members(dimension, kept, spellings, _highest(stored, key))
-    members = kept.withColumn("stored_key", F.col(key)).unionByName(dimension.key_map(added), allowMissingColumns=True)
-    return members.select(key, "stored_key", *dimension.identity).toDF(key, "stored_key", *dimension.attributes)
-
-
 def append_facts(store: TableStore, staging: DataFrame) -> DataFrame:
     """Append facts for the staged vehicles that the store's fact table lacks, and return them.
 
     Missing members are added first; `new_members` tells how many of them each fact uses. Members and facts
-    are published together, so a second or restarted run appends nothing twice.
+    are published together, so a second or restarted run appends nothing twice. A vehicle that the change feed has
+    already decided on isn't lacking, even if it was cancelled.
     """
     with store.update() as draft:
-        highest = map_concurrently(
-            store.spark, lambda table: _highest(draft.read(table), PRIMARY_KEYS[table]), [FACT, *KEYED_DIMENSIONS]
-        )
-        ids = RowIds(PRIMARY_KEYS[FACT], first=highest[FACT] + 1)
-        with ids.stored(_unloaded_rows(staging, draft.read(FACT))) as rows:
-            observed = observed_values(rows)
-            key_maps = map_concurrently(
-                store.spark, lambda table: _add_members(draft, table, observed[table], highest[table]), KEYED_DIMENSIONS
-            )
-            if DIM_DATE in draft:
-                new_years = observed[DIM_DATE].join(draft.read(DIM_DATE), "model_year", "left_anti")
-                draft.append(DIM_DATE, date_dimension(new_years))
-            appended = draft.append(FACT, with_keys(rows, observed, key_maps))
+        highest = highest_keys(draft, [FACT, *KEYED_DIMENSIONS])
+        with RowIds(PRIMARY_KEYS[FACT], first=highest[FACT] + 1).stored(_unloaded_rows(staging, draft)) as rows:
+            appended = draft.append(FACT, add_members(draft, rows).with_keys(rows))
     log.info("The fact table now has %s rows", draft.row_count(FACT))
-    is_new = [(F.col(d.key) > highest[table]).cast("int") for table, d in KEYED_DIMENSIONS.items()]
-    return appended.select(
-        PRIMARY_KEYS[FACT], *DIMENSION_KEYS.values(), reduce(add, is_new).alias("new_members"), *FACT_MEASURES
-    )
+    new_members = members_above(highest).alias("new_members")
+    return appended.select(PRIMARY_KEYS[FACT], *DIMENSION_KEYS.values(), new_members, *FACT_MEASURES)
 
 
 def load_delta(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -98,26 +66,11 @@ def load_delta(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _unloaded_rows(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    rows = fact_rows(staging.where(F.isnotnull(VEHICLE_ID))).select(
+def _unloaded_rows(staging: DataFrame, tables: Tables) -> DataFrame:
+    rows = fact_rows(staging.where(F.isnotnull(VEHICLE_ID)), eras=warehouse_eras(tables)).select(
         *MEMBER_ATTRIBUTES, "model_year", "ev_type_key", "cafv_key", "date_key", *FACT_MEASURES
     )
-    return lookup(rows, fact.select(VEHICLE_ID).distinct(), [VEHICLE_ID], "left_anti")
-
-
-def _add_members(draft: Draft, table: str, spellings: DataFrame, highest_key: int) -> DataFrame:
-    """Append the members that the spellings need, and return the key map of old and new ones."""
-    dimension = KEYED_DIMENSIONS[table]
-    known = materialize(dimension.lowest_key_map(draft.read(table)))
-    added = draft.append(table, _new_members(dimension, known, spellings, highest_key))
-    return known.unionByName(dimension.key_map(added))
-
-
-def _new_members(dimension: KeyedDimension, key_map: DataFrame, spellings: DataFrame, highest_key: int) -> DataFrame:
-    seen = dimension.members(spellings).alias("seen")
-    same = F.expr(" AND ".join(f"seen.{name} <=> known.{name}" for name in dimension.identity))
-    return dimension.keyed(seen.join(key_map.alias("known"), same, "left_anti"), highest_key + 1)
-
-
-def _highest(table: DataFrame, key: str) -> int:
-    return table.agg(F.zeroifnull(F.max(key))).first()[0]
+    known = tables.read(FACT).select(VEHICLE_ID)
+    if FACTS.has_changes(tables):
+        known = known.union(tables.read(FACTS.changes.name).select(VEHICLE_ID))
+    return skew_join(rows, known.distinct(), [VEHICLE_ID], "left_anti")

@@ -1,4 +1,4 @@
-"""Tables with one row per key that take small updates without being rewritten each time."""
+"""Tables that take small updates without being rewritten each time."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from voltmart.sources.store import Draft, Tables
 
-MAX_UNMERGED_UPDATES = 64
+# The folders of an appended table are left as they are from this many rows on, and while the small ones are few.
+_FULL_FOLDER_ROWS = 10_000_000
+_FEW_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -15,8 +17,8 @@ class UpsertTable:
     """A table of a store, and the rule that combines rows of one key into one.
 
     `combine` must not depend on how its input is ordered or batched. An update is then just appended and
-    merged when the table is read. The files are rewritten once the updates outgrow them, so over time an
-    update costs in proportion to its own size rather than the table's.
+    merged when the table is read. A folder is rewritten only when the newer ones together have outgrown it, so
+    both the number of folders and the rewrites of a row grow with the logarithm of the table's size.
     """
 
     name: str
@@ -30,14 +32,26 @@ class UpsertTable:
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Combine `rows` into the table, which is created if it doesn't exist."""
         draft.append(self.name, self.combine(rows))
-        merged, *updates = draft.folder_row_counts(self.name)
-        if sum(updates) > merged or len(updates) >= MAX_UNMERGED_UPDATES:
-            self.compact(draft)
+        if (outgrown := _first_outgrown(draft.folder_row_counts(self.name))) is not None:
+            draft.merge_folders(self.name, outgrown, self.combine)
 
     def compact(self, draft: Draft) -> None:
-        """Leave one row per key in the files themselves."""
+        """Leave one row per key in the files themselves, for tools that read those directly."""
         if not self.is_compact(draft):
-            draft.replace(self.name, self.read(draft))
+            draft.merge_folders(self.name, 0, self.combine)
 
     def is_compact(self, tables: Tables) -> bool:
         return len(tables.folders(self.name)) == 1
+
+
+def merge_small_folders(draft: Draft, name: str) -> None:
+    """Keep a table that gains a folder with every small batch from collecting them. Its first folder stays."""
+    sizes = draft.folder_row_counts(name)
+    settled = 1 + max((index for index, size in enumerate(sizes) if size >= _FULL_FOLDER_ROWS), default=0)
+    if len(sizes) - settled > _FEW_FOLDERS and (outgrown := _first_outgrown(sizes[settled:])) is not None:
+        draft.merge_folders(name, settled + outgrown, lambda rows: rows.hint("rebalance"))
+
+
+def _first_outgrown(sizes: list[int]) -> int | None:
+    """The oldest folder that has fewer rows than all later ones together."""
+    return next((index for index, size in enumerate(sizes) if size < sum(sizes[index + 1 :])), None)

@@ -25,6 +25,7 @@ def daily_counter(feed: DataFrame) -> StreamJob:
     delay = F.unix_micros("published_at") - F.unix_micros("changed_at")
     messages = feed.select(
         "change_id",
+        "changed_at",
         "change_kind",
         *named(change_date=utc_date("changed_at"), is_late=delay > LATE_AFTER_HOURS * MICROS_PER_HOUR),
     )
@@ -41,7 +42,10 @@ def daily_counter(feed: DataFrame) -> StreamJob:
 
 
 def vehicle_tracker(feed: DataFrame) -> StreamJob:
-    """Keep one row per vehicle with its latest status and address, cancelled vehicles included."""
+    """Keep one row per vehicle with its latest status and address, cancelled vehicles included.
+
+    Read the table through `CURRENT_VEHICLES.read`, which takes in the latest batches.
+    """
     sightings = feed.where(F.isnotnull(VEHICLE_ID)).withColumn("is_active", ~is_cancel())
 
     def track(draft: Draft, batch: DataFrame) -> None:
@@ -56,7 +60,7 @@ def vehicle_tracker(feed: DataFrame) -> StreamJob:
         CURRENT_VEHICLES.upsert(draft, vehicles)
 
     stream = sightings.select("change_id", VEHICLE_ID, "changed_at", *_LATEST_VALUES)
-    return StreamJob("current_vehicles", stream, track, when_caught_up=CURRENT_VEHICLES.compact)
+    return StreamJob("current_vehicles", stream, track)
 
 
 def _combine_vehicle_rows(rows: DataFrame) -> DataFrame:

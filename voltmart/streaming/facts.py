@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.functions.expressions import named
 from voltmart.incremental.feed import is_cancel
 from voltmart.schema import VEHICLE_ID
 from voltmart.sources.store import Draft, Tables, TableStore
@@ -22,14 +23,14 @@ _FACT_COLUMNS = ("change_id", VEHICLE_ID, *_LOOKED_UP_KEYS, "ev_type_key", "date
 
 def fact_resolver(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> StreamJob:
     """Append each complete registration of the feed to the resolved facts, or park it if a member is unknown."""
-    arrivals = fact_rows(feed.where(~is_cancel()), keep=["change_id"]).select(
-        "change_id", VEHICLE_ID, "ev_type_key", "date_key", *MEMBER_ATTRIBUTES
+    arrivals = fact_rows(feed.where(~is_cancel()), keep=["change_id", "changed_at"]).select(
+        "change_id", "changed_at", VEHICLE_ID, "ev_type_key", "date_key", *MEMBER_ATTRIBUTES
     )
 
     def resolve(draft: Draft, batch: DataFrame) -> None:
         draft.append_all(_resolve(admit_unseen(batch, draft, "looked_up_changes"), dimensions))
 
-    return StreamJob("fact_lookup", arrivals, resolve)
+    return StreamJob("fact_lookup", arrivals, resolve, appends_to=(RESOLVED_FACTS, PARKED_FACTS))
 
 
 def release_parked(store: TableStore, dimensions: Mapping[str, DataFrame]) -> int:
@@ -51,6 +52,14 @@ def resolved_and_parked(tables: Tables) -> DataFrame:
     return resolved.union(parked)
 
 
+def release_report(before: Tables, after: Tables) -> DataFrame:
+    """What became of each row that was parked `before`: its keys now, and the members missing then and now."""
+    missing = F.concat_ws(",", *(F.when(F.isnull(key), key.removesuffix("_key")) for key in _LOOKED_UP_KEYS))
+    waited = before.read(PARKED_FACTS).select("change_id", missing.alias("waited_for"))
+    outcomes = named(still_missing=missing, released=~F.col("parked"))
+    return resolved_and_parked(after).join(waited, "change_id").select(*_FACT_COLUMNS, "waited_for", *outcomes)
+
+
 def _resolve(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows by the table that they belong in. Parked rows keep their names for another try."""
     key_maps = {table: dimension.lowest_key_map(dimensions[table]) for table, dimension in KEYED_DIMENSIONS.items()}

@@ -1,11 +1,12 @@
 """Running a stream into a table store, with every micro-batch applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voltmart.incremental.upserts import merge_small_folders
 from voltmart.sources.files import Location
 from voltmart.sources.store import Draft, TableStore
 from voltmart.sources.tables import literal_table
@@ -19,13 +20,14 @@ class StreamJob:
 
     A batch's id is published together with its writes. When Spark offers the batch again after a stop, it
     is recognised and left out. The stream's checkpoint lies inside the store, so the two stay together.
+    The small folders that batches add to the tables in `appends_to` are merged from time to time.
     """
 
     name: str
     stream: DataFrame
     apply_batch: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
-    when_caught_up: Callable[[Draft], None] | None = None
+    appends_to: Sequence[str] = ()
 
     def follow(self, store: TableStore, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing what arrives until the returned query is stopped."""
@@ -39,9 +41,6 @@ class StreamJob:
             with store.update() as draft:
                 self.apply_batch(draft, literal_table(store.spark, [], self.stream.schema.toDDL()))
                 draft.set_note(self._progress, _NO_BATCH)
-        if self.when_caught_up:
-            with store.update() as draft:
-                self.when_caught_up(draft)
 
     @property
     def _progress(self) -> str:
@@ -60,6 +59,8 @@ class StreamJob:
                 return
             with store.update() as draft:
                 self.apply_batch(draft, batch)
+                for table in self.appends_to:
+                    merge_small_folders(draft, table)
                 draft.set_note(self._progress, batch_id)
 
         return (

@@ -4,24 +4,36 @@ A watermark would drop what is later than it allows, and a stream's state withou
 ids that were already seen are remembered in a written table, which may grow like any other.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.functions.dates import utc_date
 from voltmart.incremental.upserts import UpsertTable
 from voltmart.operators.lookup import lookup
 from voltmart.operators.materialize import materialize_with_totals
-from voltmart.sources.store import Draft
+from voltmart.sources.store import Draft, Tables
 
 
 def admit_unseen(batch: DataFrame, draft: Draft, ledger: str) -> DataFrame:
-    """One copy of each message that the table `ledger` doesn't list yet. From now on it does."""
-    messages, ids = materialize_with_totals(batch.distinct(), lowest=F.min("change_id"), highest=F.max("change_id"))
+    """One copy of each message (change_id, changed_at, …) that the table `ledger` doesn't list yet. Now it does."""
+    day = utc_date("changed_at").alias("change_date")
+    messages, seen = materialize_with_totals(batch.distinct(), days=F.collect_set(day))
     if ledger in draft:
-        # Ids mostly rise with time, so their range lets Parquet skip most of the ledger. The rest is matched
-        # against the batch where it lies, and only the ids that really are repeats go into the anti-join.
-        nearby = draft.read(ledger).where(F.col("change_id").between(ids["lowest"], ids["highest"]))
-        repeats = lookup(nearby, messages.select("change_id"), ["change_id"], "left_semi")
-        messages = lookup(messages, repeats, ["change_id"], "left_anti")
-    # No id is entered twice, so there is nothing to combine; the upsert keeps the ledger's folders few.
-    UpsertTable(ledger, combine=lambda entries: entries).upsert(draft, messages.select("change_id"))
+        # The ledger is matched against the batch where it lies; only real repeats go into the anti-join.
+        repeats = lookup(entries_of_days(draft, ledger, seen["days"]), messages.select("change_id"), ["change_id"])
+        messages = lookup(messages, repeats.select("change_id"), ["change_id"], "left_anti")
+    UpsertTable(ledger, _clustered_by_day).upsert(draft, messages.select("change_id", day))
     return messages
+
+
+def entries_of_days(tables: Tables, ledger: str, days: Sequence[date]) -> DataFrame:
+    """Copies of a message share its day of effect, so one old redelivery adds one day to the read, not a range."""
+    return tables.read(ledger).where(F.col("change_date").isin(*days))
+
+
+def _clustered_by_day(entries: DataFrame) -> DataFrame:
+    """No id is entered twice, so there is nothing to combine. The order lets Parquet skip the other days."""
+    return entries.hint("rebalance", "change_date").sortWithinPartitions("change_date", "change_id")

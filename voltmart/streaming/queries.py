@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmart.incremental.members import add_members
 from voltmart.sources.lines import restore_files
 from voltmart.sources.scratch import temporary_folder
 from voltmart.sources.store import Tables, TableStore
@@ -9,15 +10,17 @@ from voltmart.sources.tables import (
     LOAD_FILE_LINES,
     REGISTRATION_CHANGES,
     STAGED_REGISTRATIONS,
+    read_staged,
     read_stored_dimensions,
     read_table,
     stream_table,
 )
 from voltmart.streaming.changes import CURRENT_VEHICLES, DAILY_CHANGES, daily_counter, vehicle_tracker
-from voltmart.streaming.facts import fact_resolver, resolved_and_parked
+from voltmart.streaming.facts import fact_resolver, release_parked, release_report, resolved_and_parked
 from voltmart.streaming.files import FILE_ACCOUNTS, file_loader
 from voltmart.streaming.job import StreamJob
 from voltmart.streaming.ranking import COUNTY_RANKING, county_ranker
+from voltmart.warehouse.cleaning import clean_rows, with_lookup_values
 
 
 def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,18 @@ def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_and_parked(_caught_up(spark, job))
 
 
+def release_parked_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parked registration after the dimensions have gained the staged members: released or still waiting."""
+    store, stored = TableStore.temporary(spark), read_stored_dimensions(spark, data_dir)
+    fact_resolver(stream_table(spark, data_dir, REGISTRATION_CHANGES), stored).catch_up(store)
+    with store.update() as draft:
+        draft.replace_all(stored)
+        add_members(draft, with_lookup_values(clean_rows(read_staged(spark, data_dir))))
+    before = store.current()
+    release_parked(store, {table: before.read(table) for table in stored})
+    return release_report(before, store.current())
+
+
 def stream_top_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ranking of the 15 largest counties once all registrations have streamed in."""
     job = county_ranker(stream_table(spark, data_dir, STAGED_REGISTRATIONS))
