@@ -4,12 +4,15 @@ from pyspark.sql import functions as F
 
 from tests.support import facts, rows, staged, values
 from voltmart.ingest.preprocess import preprocess
-from voltmart.quality.audits import count_misfits
+from voltmart.quality.audits import count_misfits, profile_columns
+from voltmart.quality.consistency import conflicting_vins, contradicted_eligibility, repeated_ids
+from voltmart.quality.drift import member_drift
 from voltmart.quality.keys import orphans, primary_key_violations
+from voltmart.quality.recovery import RECOVERED, UNRECOVERED, recover_rows
 from voltmart.quality.repairs import duplicate_members, likely_postal_codes, range_outliers
-from voltmart.schema import DIM_VEHICLE, STAGING_COLUMNS
-from voltmart.sources.tables import literal_table
-from voltmart.warehouse.cleaning import clean_rows
+from voltmart.schema import DIM_LOCATION, DIM_VEHICLE, STAGING_COLUMNS, VEHICLE_ID
+from voltmart.sources.tables import INPUT_SCHEMAS, STORED_LOCATIONS, literal_table
+from voltmart.warehouse.cleaning import clean_rows, fact_rows
 
 
 def test_repeated_keys_are_found_at_the_edges_of_the_key_ranges(spark):
@@ -43,11 +46,31 @@ def test_a_member_under_two_keys_is_reported_with_the_facts_to_move(spark):
     assert rows(duplicate_members(fact, {DIM_VEHICLE: vehicles})) == [(DIM_VEHICLE, 7, 3, 2)]
 
 
-def test_slipped_digits_and_negatives_are_outliers_but_zeros_and_rare_models_are_not(spark):
+def test_members_without_a_postal_code_are_compared_too(spark):
+    members = [(2, "Brook", "Alder", "WA", None), (1, "BROOK", "Alder", "WA", None), (3, "Brook", "Alder", "WA", 1)]
+    locations = literal_table(spark, members, INPUT_SCHEMAS[STORED_LOCATIONS])
+    fact = literal_table(spark, [(2,)], "location_key bigint")
+    assert rows(duplicate_members(fact, {DIM_LOCATION: locations})) == [(DIM_LOCATION, 2, 1, 1)]
+
+
+def test_slipped_digits_and_negatives_are_outliers_even_in_rare_models_but_zeros_are_not(spark):
     common = [{"electric_range": miles} for miles in (200, 210, 220, 230, 2100, 21, 0, None)]
-    rare = [{"model": "RARE", "electric_range": miles} for miles in (30, 300, -1)]
-    found = rows(range_outliers(facts(spark, *common, *rare)), "electric_range", "usual_range")
-    assert found == [(-1, None), (21, 210), (2100, 210)]
+    rare = [{"model": "RARE", "electric_range": miles} for miles in (300, 3000, -1)]
+    others = [{"model_year": 2019, "electric_range": 2200}, {"make": "LONE", "electric_range": 4000}]
+    found = range_outliers(facts(spark, *common, *rare, *others))
+    assert rows(found, "electric_range", "usual_range", "compared_with") == [
+        (-1, 230, "make"),
+        (21, 210, "model_year"),
+        (2100, 210, "model_year"),
+        (2200, 220, "model"),
+        (3000, 230, "make"),
+        (4000, 230, "type"),
+    ]
+
+
+def test_progress_between_model_years_is_no_outlier(spark):
+    generations = [{"model_year": 2012, "electric_range": 73}] * 30 + [{"electric_range": 226}] * 20
+    assert range_outliers(facts(spark, *generations)).isEmpty()
 
 
 def test_a_lost_row_is_offered_its_citys_most_common_postal_code(spark):
@@ -55,3 +78,61 @@ def test_a_lost_row_is_offered_its_citys_most_common_postal_code(spark):
     staging = staged(spark, *brook, {"city": "Dale", "postal_code": None}, {"city": "Elm"})
     found = rows(likely_postal_codes(clean_rows(staging)), "city", "lost_rows", "likely_postal_code", "code_share")
     assert found == [("BROOK", 2, 2, 0.4), ("DALE", 1, None, None)]
+
+
+def test_a_repeated_id_tells_copies_from_different_vehicles(spark):
+    others = [{VEHICLE_ID: 0}, {VEHICLE_ID: 0, "model_year": 2019}, {VEHICLE_ID: 2}, *[{VEHICLE_ID: None}] * 2]
+    found = repeated_ids(facts(spark, {}, {"make": " arc"}, {"postal_code": 1}, *others))
+    assert rows(found) == [(0, 2, 2, 1), (1, 3, 1, 2)]
+
+
+def test_a_tied_prefix_goes_to_the_first_name_and_blank_prefixes_never_conflict(spark):
+    pairs = [("a", "BOLT"), ("A ", "ARC"), ("B", "ARC"), ("B", "arc"), (" ", "ARC"), (" ", "BOLT")]
+    found = conflicting_vins(facts(spark, *({"vin": vin, "make": make} for vin, make in pairs)))
+    assert rows(found, "vin", "make", "vin_rows", "is_majority") == [("A", "ARC", 2, True), ("A", "BOLT", 2, False)]
+
+
+def test_thirty_miles_are_eligible_and_a_missing_range_is_unresearched(spark):
+    stated = [{"electric_range": miles} for miles in (30, 29, -1, 0, None)]
+    found = contradicted_eligibility(facts(spark, *stated, {"electric_range": 1, "cafv_eligibility": "Pending"}))
+    assert rows(found, "stated_key", "expected_key", "registrations") == [(1, 2, 2), (1, 3, 2)]
+
+
+def test_the_profile_tells_nulls_from_blanks_and_zeros(spark):
+    cells = [(None, None), ("", 0), ("  ", 0), ("é\t😀", -4), ("", 9)]
+    profile = profile_columns(staged(spark, *({"city": city, "base_msrp": price} for city, price in cells)))
+    assert rows(profile.where("column_name IN ('city', 'base_msrp')")) == [
+        ("base_msrp", 5, 1, 3, None, None, 2, -4, 9),
+        ("city", 5, 1, 3, 3, 3, None, None, None),
+    ]
+
+
+def test_gaps_are_filled_only_from_a_majority_that_agrees_with_the_row(spark, store):
+    donors = [{}, {"make": " arc"}, {"model": "TWO"}, {"vin": "TIED"}, {"vin": "TIED", "model": "TWO"}]
+    recoverable = [{"vin": " 5xj3e1ea0k", "model": " ", "electric_vehicle_type": None}, {"city": None, "state": ""}]
+    hopeless = [
+        {"vin": "TIED", "model": None},
+        {"model": None, "model_year": 2019},
+        {"electric_vehicle_type": "Fuel Cell"},
+        {"model": None, "postal_code": None},
+        {"city": "", "county": "Birch"},
+    ]
+    assert recover_rows(store, staged(spark, *donors, *recoverable, *hopeless)) == {RECOVERED: 2, UNRECOVERED: 5}
+    completed = rows(fact_rows(store.read(RECOVERED), ["filled_values"]), "model", "city", "state", "filled_values")
+    assert completed == [("ONE", "BROOK", "WA", 2), ("ONE", "Brook", "WA", 2)]
+    assert rows(store.read(UNRECOVERED)) == rows(staged(spark, *hopeless))
+
+
+def test_drift_counts_members_and_is_null_against_an_empty_side(spark):
+    current = facts(spark, {}, {}, {}, {"make": "BOLT", "cafv_eligibility": None})
+    newer = {"model_year": 2021}
+    new = facts(spark, newer | {"make": " arc"}, newer | {"make": "COIL", "cafv_eligibility": "?"})
+    assert rows(member_drift(current, new)) == [
+        ("cafv", 4, 2, 0, 0, 0.25),
+        ("date", 4, 2, 1, 1, 1.0),
+        ("ev_type", 4, 2, 0, 0, 0.0),
+        ("location", 4, 2, 0, 0, 0.0),
+        ("utility", 4, 2, 0, 0, 0.0),
+        ("vehicle", 4, 2, 1, 1, 0.5),
+    ]
+    assert ("vehicle", 4, 0, 0, 2, None) in rows(member_drift(current, facts(spark)))

@@ -4,6 +4,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
@@ -11,6 +14,8 @@ from tests.promises import PROMISES
 from tests.support import AS_IF_LARGE, assert_same_table, run_sql, settings, write_data_folder
 from voltmart.catalog import QUERIES
 from voltmart.plain_sql import has_plain_sql
+from voltmart.schema import PRIMARY_KEYS
+from voltmart.sources.tables import STORED_STAR
 
 ROW_IDS = {
     "clean_registrations": "clean_id",
@@ -18,6 +23,8 @@ ROW_IDS = {
     "star_join_registrations": "ev_fact_key",
     "append_new_facts": "ev_fact_key",
 }
+# These are free to choose their new keys, as long as those lie above the stored ones.
+NEW_KEYS = ("apply_changes_to_star", "release_parked_registrations")
 
 
 class Run(NamedTuple):
@@ -41,11 +48,22 @@ def run(request, spark, sample_data, tmp_path_factory) -> Run:
         return Run(data_dir, {name: pool.submit(result, name) for name in QUERIES})
 
 
+def without_new_keys(result: pa.Table, data_dir: Path) -> pa.Table:
+    for table, name in STORED_STAR.items():
+        if (key := PRIMARY_KEYS[table]) in result.column_names:
+            highest = pc.max(pq.read_table(data_dir / f"{name}.parquet")[key]).as_py() or 0
+            stored_only = pc.if_else(pc.greater(result[key], highest), None, result[key])
+            result = result.set_column(result.column_names.index(key), key, stored_only)
+    return result
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
 def test_result_equals_plain_sql(run, name):
     result = run.results[name].result()
     if name in ROW_IDS:
         result = result.drop_columns(ROW_IDS[name])
+    if name in NEW_KEYS:
+        result = without_new_keys(result, run.data_dir)
     assert_same_table(result, run_sql(name, run.data_dir))
 
 

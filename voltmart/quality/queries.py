@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.concurrency import map_concurrently
+from voltmart.functions.registration import ev_type_code, ev_type_key
+from voltmart.functions.text import fold
 from voltmart.ingest.preprocess import preprocess
 from voltmart.operators.materialize import materialize
-from voltmart.plans.publish import reporting_star
+from voltmart.plans.vet import vet_extract
 from voltmart.quality import audits, consistency, keys, repairs
 from voltmart.quality.reconcile import reconcile
+from voltmart.quality.recovery import RECOVERED, recover_rows
 from voltmart.reports.analyses import ANALYSES
-from voltmart.schema import PRIMARY_KEYS
+from voltmart.schema import PRIMARY_KEYS, TEXT_COLUMNS, VEHICLE_ID
+from voltmart.sources.csv_files import restore_extract
+from voltmart.sources.scratch import scratch_folder, temporary_folder
 from voltmart.sources.store import TableStore
 from voltmart.sources.tables import (
     RAW_REGISTRATIONS,
@@ -20,6 +25,7 @@ from voltmart.sources.tables import (
     read_table,
 )
 from voltmart.warehouse.cleaning import clean_rows, dropped_rows, read_fact_rows
+from voltmart.warehouse.star import Star
 
 DROPPED_ROWS = "dropped_rows"
 
@@ -62,9 +68,26 @@ def explain_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.temporary(spark).replace(DROPPED_ROWS, dropped_rows(read_staged(spark, data_dir)))
 
 
+def recover_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped rows that become facts once their gaps are filled from rows with the same prefix or postal code."""
+    store = TableStore.temporary(spark)
+    recover_rows(store, read_staged(spark, data_dir))
+    folded = store.read(RECOVERED).withColumns({name: fold(name) for name in TEXT_COLUMNS})
+    vehicle = ["make", "model", "model_year", ev_type_code(ev_type_key("electric_vehicle_type")).alias("ev_type_code")]
+    return folded.select(VEHICLE_ID, "vin", *vehicle, "county", "city", "state", "postal_code", "filled_values")
+
+
+def vet_new_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension, how far the facts of the raw CSV extract differ from those of the staged register."""
+    with temporary_folder(spark) as folder:
+        extract = f"{folder}/extract"
+        multiline = restore_extract(read_table(spark, data_dir, RAW_REGISTRATIONS), extract)
+        return vet_extract(extract, read_staged(spark, data_dir), scratch_folder(spark), multiline=multiline)
+
+
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each standard analysis, whether what it shows and what it leaves out add up to all facts."""
-    star = reporting_star(read_staged(spark, data_dir), TableStore.temporary(spark))
+    star = Star.from_staging(read_staged(spark, data_dir)).with_totals(analysis.dimensions for analysis in ANALYSES)
     return reconcile(star, map_concurrently(spark, lambda analysis: materialize(analysis.run(star)), ANALYSES))
 
 
@@ -84,7 +107,7 @@ def eligibility_range_mismatches(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def implausible_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registrations whose range is negative or far from their model's usual one."""
+    """The registrations whose range is negative or far from that of their nearest peers."""
     return repairs.range_outliers(read_fact_rows(spark, data_dir))
 
 
