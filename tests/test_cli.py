@@ -31,7 +31,8 @@ def test_the_steps_work_on_each_others_output(voltmart, tmp_path):
     assert (tmp_path / "results" / "registrations_by_make.csv").read_text() == "ARC,2,100,200\nBOLT,1,200,200\n"
     assert "chart_top_makes 2" in voltmart("charts", tmp_path / "results", warehouse)
     assert "|ARC |2 |200 |200 |" in voltmart("summarise", feed, warehouse)
-    assert voltmart("merge", feed, warehouse) == "new batches 1 staging 3"
+    assert voltmart("merge", feed, warehouse) == "new batches 1"
+    assert "staging 3" in voltmart("tables", warehouse)
     voltmart("stream", "facts", feed, warehouse)
     assert voltmart("release", warehouse) == "released facts 0"
     assert "parked_facts 0 quarantine 0 resolved_facts 1" in voltmart("tables", warehouse)
@@ -39,6 +40,15 @@ def test_the_steps_work_on_each_others_output(voltmart, tmp_path):
     labels = voltmart("sql", warehouse, "SELECT max(vehicle_label) FROM fact JOIN dim_vehicle USING (vehicle_key)")
     assert "BOLT ONE" in labels
 
+    voltmart("apply", feed, warehouse)
+    assert voltmart("repair", warehouse) == "repointed facts 0"
+    assert voltmart("recover", warehouse) == "recovered 0 recovery_quarantine 0"
+    years = voltmart("backfill", warehouse, "--eras", "All (2000-2024)")
+    assert "|All (2000-2024)|Mass Market (2020-2023)|4 |" in years
+    assert "|vehicle |3 |2 |" in voltmart("vet", extract, warehouse, tmp_path / "vetted")
+    voltmart("compact", warehouse)
+    assert "fact 4" in voltmart("tables", warehouse)
+
 
 @pytest.mark.parametrize(
     ("job", "table"),

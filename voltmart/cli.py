@@ -10,32 +10,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmart.catalog import QUERIES
+from voltmart.domain import Eras
+from voltmart.incremental.backfill import backfill
 from voltmart.incremental.make_summary import MAKE_SUMMARY, start_summary, update_summary
-from voltmart.incremental.register import merge_changes
+from voltmart.incremental.register import current_register, merge_changes
+from voltmart.incremental.revised import FACTS, REGISTER
+from voltmart.incremental.star_changes import update_star
 from voltmart.incremental.star_load import append_facts
+from voltmart.incremental.star_repair import repair_star
 from voltmart.plans.ingest import collect_raw_files, load_staging, preprocess_extract
 from voltmart.plans.publish import build_charts, export_analyses, result_path
 from voltmart.plans.rebuild import previews, rebuild
 from voltmart.plans.refresh import Refresh
-from voltmart.schema import STAGING
+from voltmart.plans.vet import vet_extract
+from voltmart.quality.recovery import recover_rows
 from voltmart.session import build_session
 from voltmart.sources.store import TableStore
 from voltmart.sources.tables import REGISTRATION_CHANGES, STAGED_REGISTRATIONS, stream_parquet
-from voltmart.streaming.changes import daily_counter, vehicle_tracker
+from voltmart.streaming.changes import CURRENT_VEHICLES, daily_counter, vehicle_tracker
 from voltmart.streaming.facts import fact_resolver, release_parked
 from voltmart.streaming.files import file_loader
 from voltmart.streaming.ranking import county_ranker
 from voltmart.warehouse.dimensions import KEYED_DIMENSIONS
+from voltmart.warehouse.eras import parse_eras, warehouse_eras
 from voltmart.warehouse.star import Star
 
 Command = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 50
 _MULTILINE = {"action": "store_true", "help": "allow line breaks inside quoted fields"}
+_REPLACE = {"action": "store_true", "help": "supersede the output of an earlier run"}
+_ERAS = {"nargs": "+", "metavar": "LABEL", "help": "adoption eras, each like 'Mass Market (2020-2024)'"}
 _SHORT_NAMES = {"help": "Parquet table of utility_name and short_name"}
 _DAYS = {"type": float, "default": 1, "help": "publication time that one batch covers"}
 _OUTPUT = {"help": "write the result to this new Parquet folder instead of showing it"}
 _CHOICES = {"job": ["files", "counties", "facts", "daily", "vehicles"], "name": list(QUERIES)}
+# The tables whose latest updates may lie next to their main files.
+_UPDATED_TABLES = (REGISTER, FACTS, CURRENT_VEHICLES)
 
 _PARSER = argparse.ArgumentParser(prog="voltmart", description=__doc__)
 _PARSER.add_argument("--master", help="Spark master, if spark-submit doesn't give one")
@@ -69,10 +80,11 @@ def _command(*positionals: str, **options: Mapping[str, object]) -> Callable[[Co
     return register
 
 
-@_command("extract", "output", multiline=_MULTILINE)
+@_command("extract", "output", multiline=_MULTILINE, replace=_REPLACE)
 def _preprocess(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw CSV extract into a new folder of 15-column CSV files."""
-    done = preprocess_extract(spark, args.extract, args.output, args.multiline)
+    done = preprocess_extract(spark, args.extract, args.output, args.multiline, args.replace)
+    _print_table({"written to": done.folder})
     _print_table({"rows and columns before": done.shape_before, "rows and columns after": done.shape_after})
 
 
@@ -88,10 +100,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _print_table(load_staging(args.folder, TableStore(spark, args.warehouse)))
 
 
-@_command("warehouse", staging={"help": "Parquet to use as the staging table"})
+@_command("warehouse", staging={"help": "Parquet to use as the staging table"}, eras=_ERAS)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and verify the clean table, the dimensions and the fact table."""
-    report = rebuild(TableStore(spark, args.warehouse), _optional_table(spark, args.staging))
+    report = rebuild(TableStore(spark, args.warehouse), _optional_table(spark, args.staging), _eras(args))
     _print_previews(report.previews)
     _print_table(report.row_counts)
 
@@ -103,18 +115,18 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _print_table({analysis.name: result_path(args.results, analysis) for analysis in results})
 
 
-@_command("results", "output", short_names=_SHORT_NAMES)
+@_command("results", "output", short_names=_SHORT_NAMES, eras=_ERAS)
 def _charts(spark: SparkSession, args: Namespace) -> None:
     """Write the seven chart tables from the six result files."""
     short_names = _optional_table(spark, args.short_names)
-    _print_table(build_charts(args.results, TableStore(spark, args.output), short_names))
+    _print_table(build_charts(args.results, TableStore(spark, args.output), short_names, _eras(args)))
 
 
-@_command("extract", "output", short_names=_SHORT_NAMES, multiline=_MULTILINE)
+@_command("extract", "output", short_names=_SHORT_NAMES, multiline=_MULTILINE, eras=_ERAS)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run everything from a raw extract to the chart tables; run it again to resume after a stop."""
     short_names = _optional_table(spark, args.short_names)
-    _print_table(Refresh(spark, args.extract, args.output, short_names, args.multiline).run())
+    _print_table(Refresh(spark, args.extract, args.output, short_names, args.multiline, _eras(args)).run())
 
 
 @_command("feed", "warehouse", days=_DAYS)
@@ -122,7 +134,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet change feed into the staging table."""
     store = TableStore(spark, args.warehouse)
     batches = merge_changes(store, spark.read.parquet(args.feed), timedelta(days=args.days))
-    _print_table({"new batches": batches, STAGING: store.current().row_count(STAGING)})
+    _print_table({"new batches": batches})
 
 
 @_command("feed", "warehouse", days=_DAYS, restart={"action": "store_true", "help": "start anew from staging"})
@@ -130,7 +142,7 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Update the by-make summary with a Parquet change feed."""
     store = TableStore(spark, args.warehouse)
     if args.restart or MAKE_SUMMARY not in store.current():
-        start_summary(store, store.read(STAGING))
+        start_summary(store, current_register(store.current()))
     update_summary(store, spark.read.parquet(args.feed), timedelta(days=args.days))
     _deliver(store.read(MAKE_SUMMARY).orderBy("registrations", ascending=False), None)
 
@@ -142,6 +154,50 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     _print_table({"appended facts": appended.count()})
 
 
+@_command("feed", "warehouse", days=_DAYS)
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """Apply a Parquet change feed to the fact table, adding the members that it needs."""
+    update_star(TableStore(spark, args.warehouse), spark.read.parquet(args.feed), timedelta(days=args.days))
+
+
+@_command("warehouse", eras=_ERAS | {"required": True})
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Give a built warehouse other eras, and load the model years that they newly admit."""
+    _deliver(backfill(TableStore(spark, args.warehouse), parse_eras(args.eras)).orderBy("date_key"), None)
+
+
+@_command("warehouse")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Merge the members that stand under several keys, and point their facts to the surviving key."""
+    facts = repair_star(TableStore(spark, args.warehouse))
+    _print_table({"repointed facts": facts.where("repointed_keys > 0").count()})
+
+
+@_command("warehouse")
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Fill the gaps of dropped staging rows from rows with the same vehicle-number prefix or postal code."""
+    store = TableStore(spark, args.warehouse)
+    _print_table(recover_rows(store, current_register(store.current()), warehouse_eras(store.current())))
+
+
+@_command("extract", "register", "output", multiline=_MULTILINE, replace=_REPLACE)
+def _vet(spark: SparkSession, args: Namespace) -> None:
+    """Compare a raw extract with the current register: a warehouse, or a Parquet staging table."""
+    tables = TableStore(spark, args.register).current()
+    register = current_register(tables) if tables.names() else spark.read.parquet(args.register)
+    options = {"multiline": args.multiline, "replace": args.replace, "eras": warehouse_eras(tables)}
+    _deliver(vet_extract(args.extract, register, args.output, **options), None)
+
+
+@_command("warehouse")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write all pending updates into their tables' own files, for tools that read those directly."""
+    with TableStore(spark, args.warehouse).update() as draft:
+        for table in _UPDATED_TABLES:
+            if table.name in draft:
+                table.compact(draft)
+
+
 @_command("job", "folder", "warehouse", every={"help": "keep running, with a batch every '1 minute' or so"})
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder: CSV for 'files', staged Parquet for 'counties', else the feed."""
@@ -187,7 +243,11 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 @_command("warehouse", "statement", output=_OUTPUT)
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL on a warehouse's tables."""
-    TableStore(spark, args.warehouse).current().register_views()
+    tables = TableStore(spark, args.warehouse).current()
+    tables.register_views()
+    for table in _UPDATED_TABLES:
+        if table.name in tables:
+            table.read(tables).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -201,6 +261,10 @@ def _keyed_dimensions(store: TableStore) -> dict[str, DataFrame]:
     return {table: store.read(table) for table in KEYED_DIMENSIONS}
 
 
+def _eras(args: Namespace) -> Eras | None:
+    return parse_eras(args.eras) if args.eras else None
+
+
 def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
