@@ -79,6 +79,11 @@ def test_odd_documents_and_items(spark):
     ]
 
 
+def test_a_repetitive_item_against_a_long_repetitive_document(spark):
+    found = find_contamination(documents(spark, [(1, "la " * 200_000)]), table(spark, [(1, "la " * 5000)], ITEMS))
+    assert rows(found.selectExpr("size(hit_words)", "item_ids")) == [(200_000, ["1"])]
+
+
 def test_empty_tables(spark):
     assert rows(find_contamination(documents(spark, [(1, "a")]), table(spark, [], ITEMS)), "contaminated") == [(False,)]
     assert find_contamination(documents(spark, []), table(spark, [(1, "a")], ITEMS)).isEmpty()

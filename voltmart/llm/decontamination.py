@@ -32,7 +32,7 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window: int = 10,
-    block_bytes: int = 16 * 1024 * 1024,
+    block_bytes: int = 8 * 1024 * 1024,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Search the whole `text` of every document for the windows of the benchmark's items (item_id, text).
@@ -106,8 +106,12 @@ class _WindowIndex:
         ids = items["item_id"].combine_chunks().dictionary_encode()
         stream = split_words(items["text"].combine_chunks(), _FOLDING)
         item, first, count = stream.windows(window)
-        self._ids, self._id_numbers, self._word_counts = ids.dictionary, ids.indices.to_numpy()[item], count
-        self._patterns = PatternSet(stream.data, stream.gaps[first], stream.gaps[first + count] + 1)
+        id_numbers, starts, ends = ids.indices.to_numpy()[item], stream.gaps[first], stream.gaps[first + count] + 1
+        # A window that an item repeats is searched for once, or a repetitive text would meet it many times over.
+        keys = ((owner, stream.data[start:end]) for owner, start, end in zip(id_numbers, starts, ends, strict=True))
+        distinct = np.fromiter({key: number for number, key in enumerate(keys)}.values(), np.int64)
+        self._ids, self._id_numbers, self._word_counts = ids.dictionary, id_numbers[distinct], count[distinct]
+        self._patterns = PatternSet(stream.data, starts[distinct], ends[distinct])
 
     def hits(self, texts: pa.Array) -> pa.StructArray:
         stream = split_words(texts, _FOLDING)

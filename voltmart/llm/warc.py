@@ -96,9 +96,10 @@ def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _sample(resolved: DataFrame, record: Column, size: int, pages: int) -> list[bytes]:
     """Up to `size` records, drawn by hash from the whole table."""
-    draw = F.xxhash64("page_id", "url")
-    drawn = resolved.where(F.pmod(draw, max(pages // size, 1)) == 0).orderBy(draw).limit(size)
-    return [bytes(row[0]) for row in drawn.select(F.substring(record, 1, _SAMPLE_RECORD_BYTES)).collect()]
+    draw = F.xxhash64("page_id", "url", F.octet_length("payload"))
+    drawn = resolved.where(F.pmod(draw, max(pages // size, 1)) == 0)
+    bounded = drawn.select(*named(draw=draw, record=F.substring(record, 1, _SAMPLE_RECORD_BYTES)))
+    return [bytes(row.record) for row in bounded.orderBy("draw").limit(size).collect()]
 
 
 def _manifest(spark: SparkSession, uri: str) -> DataFrame:
