@@ -6,6 +6,7 @@ Like a checkpoint, such a table survives the loss of executors. Unlike one, it c
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,23 @@ from voltmart.sources.scratch import scratch_folder, temporary_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RESULTS_FOLDER: ContextVar[str | None] = ContextVar("results_folder", default=None)
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to a table that lasts until the application ends, and return them as written."""
-    return _written(rows, scratch_folder(rows.sparkSession))
+    """Write rows that an operator's result is read from. By default they last until the application ends."""
+    return _written(rows, _RESULTS_FOLDER.get() or scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Free the space behind the results of the operators called in the block, which must be written within it."""
+    with temporary_folder(spark) as folder:
+        earlier = _RESULTS_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _RESULTS_FOLDER.reset(earlier)
 
 
 @contextmanager
