@@ -13,7 +13,7 @@ from voltmart.llm.near_duplicates import drop_near_duplicates
 from voltmart.llm.quality import judge_quality
 from voltmart.llm.sharding import assign_shards, with_texts
 from voltmart.llm.tables import BENCHMARK, DOCUMENT_COLUMNS, DOCUMENTS, read_corpus_table
-from voltmart.llm.workspace import stored, workspace
+from voltmart.llm.workspace import short_lived_results, stored, workspace
 
 # Copies have just been removed, so the mix is flattened by thinning large sources and never by repeating small ones.
 MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.8)
@@ -62,5 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, last = (stage for _, stage in STAGES)
     with workspace(spark) as store:
         for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
+            with short_lived_results(spark):
+                docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
