@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import named
 from voltmart.operators.lookup import LookupTable
+from voltmart.operators.quantiles import Histogram
 
 _MAX_STEPS = 30
 _SETTLED_LOG_DETERMINANT = 1e-3
@@ -63,14 +64,23 @@ def _consistency_factor(support: float, dimensions: int) -> float:
 
 def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     """Two first models per scope: the classical estimate, and a ball around the coordinates' medians."""
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5, 1000) for i in range(dimensions)))
-    sums = points.groupBy("scope").agg(*_moment_sums(dimensions), medians.alias("medians"))
+    sums = points.groupBy("scope").agg(*_moment_sums(dimensions)).join(_medians(points), "scope")
     identity = F.lit([float(i == j) for i, j in product(range(dimensions), repeat=2)])
     both = F.array(F.struct("center", "precision"), F.struct(*named(center=F.col("medians"), precision=identity)))
     starts = _estimate(sums, dimensions, 1.0).select("scope", F.posexplode(both).alias("start", "model"))
     return starts.select("scope", "start", "model.*", F.lit(math.inf).alias("log_determinant"))
 
 
+def _medians(points: DataFrame) -> DataFrame:
+    """To the nearest whole number, which is all that a ball of unit variance can tell apart."""
+    coordinates = points.select("scope", F.posexplode("point"))
+    counts = coordinates.groupBy("scope", "pos", F.rint("col").alias("value")).count()
+    histogram = Histogram(counts, "value", "count")
+    medians = histogram.grouped(["scope", "pos"]).agg(histogram.observed(0.5).alias("median"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "median")))
+    return medians.groupBy("scope").agg(in_order["median"].alias("medians"))
+
+
 def _concentrate(scored: DataFrame, dimensions: int, support: float) -> DataFrame:
     """Estimate each model anew from the points nearest to it. The shell on the border counts in part."""
     model = ["scope", "start", "previous"]
