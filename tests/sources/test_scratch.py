@@ -1,3 +1,6 @@
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,3 +34,24 @@ def test_a_temporary_folder_goes_away_even_after_an_error(spark):
 def test_an_existing_folder_cannot_become_scratch_space(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Location(spark, tmp_path).make_scratch_folder()
+
+
+def test_checkpoints_and_scratch_folders_are_gone_when_the_application_ends(tmp_path):
+    application = f"""
+from voltmart.operators.materialize import materialize
+from voltmart.session import build_session
+from voltmart.sources.scratch import scratch_folder
+
+spark = build_session(master="local[1]", settings={{"{CHECKPOINT_SETTING}": "{tmp_path}"}})
+kept = materialize(spark.range(3))
+scratch_folder(spark)
+spark.stop()
+gateway = spark.sparkContext._gateway
+gateway.shutdown()
+gateway.proc.stdin.close()
+gateway.proc.wait()
+"""
+    (tmp_path / "not ours").mkdir()
+    subprocess.run([sys.executable, "-c", application], check=True, cwd=Path(__file__).parents[2], timeout=300)
+    assert not [*tmp_path.glob("*/rdd-*"), *tmp_path.glob("voltmart-*")]
+    assert (tmp_path / "not ours").exists()

@@ -67,6 +67,14 @@ def test_other_peoples_files_are_never_called_stale(spark, store):
     assert store.stale_folders() == []
 
 
+def test_a_store_opens_at_its_newest_manifest_even_without_the_earlier_ones(spark, store, tmp_path):
+    for number in range(12):
+        with store.update() as draft:
+            draft.set_note("number", number)
+    copy = shutil.copytree(store.root, tmp_path / "a [copy] {1,2}", ignore=shutil.ignore_patterns("*0?.json"))
+    assert TableStore(spark, copy).current().note("number") == 11
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(LookupError, match="no table 'fact'"):
         store.read("fact")

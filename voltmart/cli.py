@@ -202,11 +202,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a folder: CSV for 'files', staged Parquet for 'counties', else the feed."""
     store = TableStore(spark, args.warehouse)
+    eras = warehouse_eras(store.current())
     feed = partial(stream_parquet, spark, args.folder, REGISTRATION_CHANGES)
     job = {
         "files": lambda: file_loader(spark, args.folder),
-        "counties": lambda: county_ranker(stream_parquet(spark, args.folder, STAGED_REGISTRATIONS)),
-        "facts": lambda: fact_resolver(feed(), _keyed_dimensions(store)),
+        "counties": lambda: county_ranker(stream_parquet(spark, args.folder, STAGED_REGISTRATIONS), eras=eras),
+        "facts": lambda: fact_resolver(feed(), _keyed_dimensions(store), eras),
         "daily": lambda: daily_counter(feed()),
         "vehicles": lambda: vehicle_tracker(feed()),
     }[args.job]()

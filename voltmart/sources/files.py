@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import is_instance_of
@@ -45,6 +46,12 @@ class Location:
         entries = self._system.listStatus(self._path, self._hadoop.fs.GlobFilter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, sorted inside the JVM, so that a long listing costs no call per entry."""
+        literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        in_order = self._system.globStatus(self._hadoop.fs.Path(f"{literal}/{pattern}"))
+        return in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
     def holds(self, other: "Location") -> bool:
         """Whether `other` is this folder or lies anywhere inside it."""
         return f"{other.uri()}/".startswith(f"{self.uri().rstrip('/')}/")

@@ -183,8 +183,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        names = Location(spark, f"{self.root}/{_MANIFESTS}").names()
-        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        newest = Location(spark, f"{self.root}/{_MANIFESTS}").last_name("*.json")
+        self._version = int(newest.removesuffix(".json")) if newest else 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmart.domain import ERAS, Eras
 from voltmart.functions.expressions import named
 from voltmart.incremental.feed import is_cancel
 from voltmart.schema import VEHICLE_ID
@@ -21,9 +22,9 @@ _LOOKED_UP_KEYS = ("vehicle_key", "location_key", "utility_key")
 _FACT_COLUMNS = ("change_id", VEHICLE_ID, *_LOOKED_UP_KEYS, "ev_type_key", "date_key")
 
 
-def fact_resolver(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> StreamJob:
+def fact_resolver(feed: DataFrame, dimensions: Mapping[str, DataFrame], eras: Eras = ERAS) -> StreamJob:
     """Append each complete registration of the feed to the resolved facts, or park it if a member is unknown."""
-    arrivals = fact_rows(feed.where(~is_cancel()), keep=["change_id", "changed_at"]).select(
+    arrivals = fact_rows(feed.where(~is_cancel()), ["change_id", "changed_at"], eras).select(
         "change_id", "changed_at", VEHICLE_ID, "ev_type_key", "date_key", *MEMBER_ATTRIBUTES
     )
 

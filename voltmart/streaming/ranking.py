@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmart.domain import ERAS, Eras
 from voltmart.functions.expressions import named
 from voltmart.functions.measures import fleet_totals
 from voltmart.functions.text import fold
@@ -14,12 +15,12 @@ from voltmart.warehouse.cleaning import fact_rows
 COUNTY_RANKING = "county_ranking"
 
 
-def county_ranker(staged_stream: DataFrame, top: int = TOP_COUNTIES.top) -> StreamJob:
+def county_ranker(staged_stream: DataFrame, top: int = TOP_COUNTIES.top, eras: Eras = ERAS) -> StreamJob:
     """Publish the largest counties after every batch.
 
     The stream's state is one row of totals per spelling of a county, however many registrations arrive.
     """
-    totals = fact_rows(staged_stream).groupBy("county", "state").agg(*named(**fleet_totals()))
+    totals = fact_rows(staged_stream, eras=eras).groupBy("county", "state").agg(*named(**fleet_totals()))
 
     def publish(draft: Draft, spellings: DataFrame) -> None:
         order = TOP_COUNTIES.order()
