@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import facts, rows
 from voltmart.domain import MODEL_YEARS, PHEV
+from voltmart.models.effects import range_effects
 from voltmart.models.growth import next_year_forecast, saturation_curves
 from voltmart.models.predictions import battery_propensity, eligibility_model, range_model
 from voltmart.warehouse.cleaning import read_fact_rows
@@ -31,6 +32,12 @@ def test_propensity_learns_places_and_stays_steady_for_a_single_row(spark):
     assert fit.held_out.rmse < 0.7 * fit.held_out.overall_mean_rmse
 
 
+def test_range_effects_are_the_same_when_solved_on_the_cluster(spark):
+    fleet = facts(spark, {}, {"make": "BOLT", "electric_range": 100}, {"make": "BOLT", "state": "OR"})
+    in_memory, on_cluster = rows(range_effects(fleet)), rows(range_effects(fleet, max_entries_in_memory=0))
+    assert on_cluster == [(*row[:3], pytest.approx(row[3], abs=2e-3)) for row in in_memory]
+
+
 def test_a_flat_and_a_doubling_county_are_projected_exactly(spark):
     flat = [{"county": "Flat", "model_year": year} for year in range(2016, 2024)] * 3
     doubling = [{"county": "Doubling", "model_year": 2016 + n} for n in range(8) for _ in range(2**n - 1)]

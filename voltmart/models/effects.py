@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.operators.ridge import ridge_effects
+from voltmart.operators.ridge import MAX_ENTRIES_IN_MEMORY, ridge_effects
 from voltmart.operators.tally import tally
 
 
-def range_effects(facts: DataFrame, penalty: float = 0.001) -> DataFrame:
+def range_effects(
+    facts: DataFrame, penalty: float = 0.001, max_entries_in_memory: int = MAX_ENTRIES_IN_MEMORY
+) -> DataFrame:
     """The miles that each make, type, year, state and provider adds to the mean known range.
 
     The penalty pulls the effects of rare values toward 0 and makes the solution unique.
@@ -15,6 +17,6 @@ def range_effects(facts: DataFrame, penalty: float = 0.001) -> DataFrame:
     attributes = ["make", "ev_type", "model_year", "state", "utility"]
     known = facts.where("electric_range > 0").selectExpr("*", "ev_type_code AS ev_type", "utility_name AS utility")
     cells = tally(known, attributes, total=F.sum("electric_range")).withColumnRenamed("registrations", "weight")
-    return ridge_effects(cells, attributes, penalty).selectExpr(
+    return ridge_effects(cells, attributes, penalty, max_entries_in_memory=max_entries_in_memory).selectExpr(
         "attribute", "value AS attribute_value", "weight AS known_rows", "effect AS effect_miles"
     )
