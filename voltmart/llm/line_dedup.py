@@ -77,7 +77,7 @@ def _distinct_sets(texts: DataFrame, ratio: Fraction, rarity_bits: int) -> DataF
 
 
 def _parities(half: int) -> Column:
-    """Half of a 128-bit map in which each token flips one bit. Sets differ in no fewer tokens than their maps in bits."""
+    """Half of a 128-bit map in which each token flips one bit. Maps differ in no more bits than sets in tokens."""
 
     def flipped(bits: Column, token: Column) -> Column:
         is_own = (token if half else F.bitwise_not(token)).bitwiseAND(1)
@@ -95,23 +95,24 @@ def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """
     # The largest partner that can still overlap enough if this token is the first that the two have in common.
     reach = F.expr(f"(size - pos) * {ratio.numerator + ratio.denominator}L div {ratio.numerator} - size")
-    postings = sets.select("*", F.posexplode("prefix").alias("pos", "token")).withColumn("reach", reach)
-    postings = postings.select("token", *_POSTING)
+    postings = sets.select("*", F.posexplode("prefix").alias("pos", "token"))
+    # Computed once and up front, both sides of the join are the same plan and share one shuffle.
+    postings = postings.select("size", "low_bits", "high_bits", "set_id", "token", evaluated_once(reach).alias("reach"))
     is_rare = is_rarer_than(F.col("token"), _CROWDED_WORD)
     rare = postings.where(is_rare)
-    others = rare.toDF(*(f"other_{name}" for name in rare.columns))
-    partnered = rare.join(others, F.expr("token = other_token") & _may_be_similar(ratio), "left_semi")
+    is_partner = F.expr("own.token = other.token") & _may_be_similar(ratio)
+    partnered = rare.alias("own").join(rare.alias("other"), is_partner, "left_semi")
     leads = partnered.unionByName(postings.where(~is_rare)).groupBy("set_id")
     return sets.drop("prefix").join(leads.agg(F.collect_list(F.struct("token", "reach")).alias("leads")), "set_id")
 
 
 def _may_be_similar(ratio: Fraction) -> Column:
     """The positional filter, which at the first position is the length filter, and the bitmap filter."""
-    differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+    differing = "bit_count(own.low_bits ^ other.low_bits) + bit_count(own.high_bits ^ other.high_bits)"
     more, less = ratio.denominator + ratio.numerator, ratio.denominator - ratio.numerator
     return F.expr(
-        "other_size <= reach AND size <= other_reach AND set_id <> other_set_id"
-        f" AND {more}L * ({differing}) <= {less}L * (size + other_size)"
+        "other.size <= own.reach AND own.size <= other.reach AND own.set_id <> other.set_id"
+        f" AND {more}L * ({differing}) <= {less}L * (own.size + other.size)"
     )
 
 
@@ -139,9 +140,9 @@ def _matched_sets(suspects: DataFrame, ratio: Fraction, store: Store) -> DataFra
 
 def _verified(probes: DataFrame, witnesses: DataFrame, suspects: DataFrame, ratio: Fraction) -> DataFrame:
     """The ids of the probing sets whose Jaccard similarity with an earlier witness reaches the threshold."""
-    others = witnesses.withColumnsRenamed({name: f"other_{name}" for name in ("place", *_POSTING)})
-    met = skew_join(probes, others, ["token"]).where(_may_be_similar(ratio) & F.expr("other_place < place"))
-    pairs = met.select("set_id", "other_set_id").distinct()
+    met = skew_join(probes.alias("own"), witnesses.alias("other"), ["token"])
+    passed = met.where(_may_be_similar(ratio) & F.expr("other.place < own.place"))
+    pairs = passed.selectExpr("own.set_id", "other.set_id AS other_set_id").distinct()
     worded = suspects.select("set_id", "words")
     compared = skew_join(skew_join(pairs, worded, ["set_id"]), worded.toDF("other_set_id", "other"), ["other_set_id"])
     is_similar = (
