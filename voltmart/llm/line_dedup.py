@@ -155,10 +155,10 @@ def _verified(probes: DataFrame, witnesses: DataFrame, suspects: DataFrame, rati
 def _rewritten(texts: DataFrame) -> DataFrame:
     """Remove the lines with words whose numbers aren't in `kept`."""
     lines = F.col("lines")
-    split = texts.select(CARRIED, "kept", evaluated_once(F.split("text", "\n")).alias("lines"))
+    split = texts.select(CARRIED, "kept", F.split("text", "\n").alias("lines"))
     worded = F.array_compact(F.transform(lines, lambda line, number: F.when(has_word(line), number)))
     removed = F.coalesce(F.array_except(worded, F.coalesce("kept", F.array())), F.array())
-    judged = split.withColumn("removed_lines", evaluated_once(removed))
+    judged = split.withColumn("removed_lines", removed)
     staying = F.array_except(F.transform(lines, lambda _, number: number), "removed_lines")
     text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
     n_lines = F.zeroifnull(F.array_size(lines)).cast("long")
