@@ -4,9 +4,10 @@ Equal texts are merged first. Distinct texts that agree in a band of their BagMi
 and two such texts are linked if the overlap of their shingle multisets reaches the threshold. Classes are the
 connected components of the links.
 
-A bucket is never expanded into its pairs. In each pass a few pivots per bucket are compared with the members
-outside their class and then leave it, and a bucket is closed once the rest lie in one class. Thousands of near
-copies thus cost about one comparison each. No bucket is capped: the pivots multiply until all are closed.
+A bucket is never expanded into its pairs. Its members are first compared with its most typical one, so thousands
+of near copies cost about one comparison each. Where several classes remain, members outside the largest become
+pivots, are verified against those others that an exact bound on the overlap can't rule out, and leave the bucket.
+No bucket is capped: the pivots multiply from pass to pass until every bucket holds a single class.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,8 @@ from voltmart.llm.workspace import Store, stored, workspace
 from voltmart.operators.components import component_roots
 from voltmart.operators.skew_join import skew_join
 
-_PIVOT_GROWTH = 32
+_PIVOT_GROWTH = 512
+_PARITY_WORDS = [f"parities_{number}" for number in range(8)]
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
 
@@ -91,7 +93,7 @@ def _text_classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     members = texts.select(F.explode("bands").alias("bucket"), "node")
-    return skew_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi")
+    return skew_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
 
 
 def _bags(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
@@ -103,55 +105,69 @@ def _bags(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataF
 
 def _connect(members: DataFrame, bags: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The components that all similar pairs within the buckets would give, as links from node to parent."""
-    roots = members.select("node", F.col("node").alias("parent")).where(F.lit(False))
-    members = members.withColumns({"class": F.col("node"), "in_majority": F.lit(False)})
-    pivots_per_bucket = 1
-    while not members.isEmpty():
-        pivots = store(_pivots(members, pivots_per_bucket))
-        roots = component_roots(roots.unionByName(store(_links(members, pivots, bags, threshold))))
-        remaining = members.join(pivots, ["bucket", "node"], "left_anti")
-        members = store(_open_buckets(_with_class(remaining.select("bucket", "node"), roots)))
-        if not members.isEmpty():
-            members = store(_open_buckets(store(_without_loners(members, bags, threshold))))
+    roots = component_roots(store(_verified(_pairs_with_centers(members), bags, threshold)))
+    pivots_per_bucket = _PIVOT_GROWTH
+    while not (members := store(_open_buckets(_with_class(members.select("bucket", "node"), roots)))).isEmpty():
+        profiled = store(skew_join(members, _profiles(members, bags, threshold), ["node"]))
+        is_pivot = F.col("is_minority") & (F.pmod(F.xxhash64("node"), "minority") < pivots_per_bucket)
+        links = store(_verified(_possible_pairs(profiled.where(is_pivot), profiled, threshold), bags, threshold))
+        roots, members = component_roots(roots.unionByName(links)), profiled.where(~is_pivot)
+        if members.where("is_minority").isEmpty():
+            break
         pivots_per_bucket *= _PIVOT_GROWTH
     return roots
 
 
-def _pivots(members: DataFrame, per_bucket: int) -> DataFrame:
-    """Up to so many members of each bucket. Those of its largest class need never be pivots."""
-    lot = F.pmod(F.xxhash64("node"), per_bucket).alias("lot")
-    chosen = members.where("NOT in_majority").groupBy("bucket", lot).agg(F.min(F.struct("node", "class")).alias("pivot"))
-    return chosen.select("bucket", "pivot.*")
+def _pairs_with_centers(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's center: the text whose buckets are fullest, as those of an original are."""
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
+    center = F.max(F.struct("company", "node"))["node"].alias("other_node")
+    return skew_join(members, skew_join(members, company, ["node"]).groupBy("bucket").agg(center), ["bucket"])
 
 
-def _links(members: DataFrame, pivots: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a pivot and a member of another class whose multisets overlap enough."""
-    met = skew_join(members, pivots.toDF("bucket", "pivot", "pivot_class"), ["bucket"]).where("class <> pivot_class")
-    pairs = met.selectExpr("greatest(node, `pivot`) AS node", "least(node, `pivot`) AS parent").distinct()
-    compared = skew_join(skew_join(pairs, bags, ["node"]), bags.toDF("parent", "other"), ["parent"])
+def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of node and other_node whose multisets overlap enough, as links."""
+    ordered = pairs.selectExpr("greatest(node, other_node) AS node", "least(node, other_node) AS parent")
+    distinct = ordered.where("node <> parent").distinct()
+    compared = skew_join(skew_join(distinct, bags, ["node"]), bags.toDF("parent", "other"), ["parent"])
     needed = threshold / (1 + threshold) * (F.size("bag") + F.size("other")) - _ROUNDING
     return compared.where(F.size(F.array_intersect("bag", "other")) >= needed).select("node", "parent")
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several classes, with those of the largest class marked."""
+    """The members of the buckets with several classes, and how many of each are outside its largest class."""
     shares = members.groupBy("bucket", "class").count()
-    per_bucket = named(classes=F.count("*"), majority=F.max(F.struct("count", "class"))["class"])
-    mixed = skew_join(members, shares.groupBy("bucket").agg(*per_bucket).where("classes > 1"), ["bucket"])
-    return mixed.selectExpr("bucket", "node", "class", "class = majority AS in_majority")
+    per_bucket = named(minority=F.sum("count") - F.max("count"), majority=F.max(F.struct("count", "class"))["class"])
+    mixed = skew_join(members, shares.groupBy("bucket").agg(*per_bucket).where("minority > 0"), ["bucket"])
+    return mixed.selectExpr("bucket", "node", "class", "minority", "class <> majority AS is_minority")
 
 
-def _without_loners(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Drop the texts that share too little with all other classes together to be similar to any one text.
+def _profiles(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Per text: its size, the `private` shingles that no other class has, and a parity bitmap of the rest.
 
-    This is exact and takes linear time. It empties the buckets that unrelated texts fill through a common passage.
+    A text with too many private shingles is similar to no other class and gets no profile. That empties, in linear
+    time, the buckets that unrelated texts fill through a common passage.
     """
     texts = bags.join(members.select("node", "class").distinct(), "node")
     shingles = texts.select("node", "class", F.size("bag").alias("size"), F.explode("bag").alias("shingle"))
     shared = shingles.select("shingle", "class").distinct().groupBy("shingle").count().where("count > 1")
-    overlaps = skew_join(shingles.drop("class"), shared, ["shingle"], "left_semi").groupBy("node", "size").count()
-    sociable = overlaps.where(F.col("count") >= threshold * F.col("size") - _ROUNDING)
-    return skew_join(members, sociable, ["node"], "left_semi")
+    bit = F.pmod(F.hash("shingle"), 64 * len(_PARITY_WORDS))
+    flips = skew_join(shingles.drop("class"), shared, ["shingle"], "left_semi").withColumn("bit", bit)
+    parities = (
+        F.expr(f"bit_xor(if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0)) AS {name}")
+        for number, name in enumerate(_PARITY_WORDS)
+    )
+    profiles = flips.groupBy("node", "size").agg((F.col("size") - F.count("*")).alias("private"), *parities)
+    return profiles.where(F.col("private") <= (1 - threshold) * F.col("size") + _ROUNDING)
+
+
+def _possible_pairs(pivots: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Texts of different classes differ in all their private shingles, and in one more per differing bit."""
+    others = pivots.withColumnsRenamed({name: f"other_{name}" for name in pivots.columns if name != "bucket"})
+    bits = (f"bit_count({name} ^ other_{name})" for name in _PARITY_WORDS)
+    least_difference = F.expr(f"greatest(abs(size - other_size), private + other_private + {' + '.join(bits)})")
+    allowed = (1 - threshold) / (1 + threshold) * F.expr("size + other_size") + _ROUNDING
+    return skew_join(members, others, ["bucket"]).where(F.expr("class <> other_class") & (least_difference <= allowed))
 
 
 def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
