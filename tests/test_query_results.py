@@ -52,8 +52,8 @@ def without_new_keys(result: pa.Table, data_dir: Path) -> pa.Table:
     for table, name in STORED_STAR.items():
         if (key := PRIMARY_KEYS[table]) in result.column_names:
             highest = pc.max(pq.read_table(data_dir / f"{name}.parquet")[key]).as_py() or 0
-            stored_only = pc.if_else(pc.greater(result[key], highest), None, result[key])
-            result = result.set_column(result.column_names.index(key), key, stored_only)
+            is_new = pc.and_kleene(pc.is_valid(result["change_id"]), pc.greater(result[key], highest))
+            result = result.set_column(result.column_names.index(key), key, pc.if_else(is_new, None, result[key]))
     return result
 
 
