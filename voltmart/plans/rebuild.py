@@ -74,7 +74,9 @@ def write_dimensions(
 ) -> dict[str, DataFrame]:
     """Write the named dimensions of the clean rows, and return the spellings that they were built from."""
     observed = observed_values(with_lookup_values(clean), tables)
-    draft.replace_all(build_dimensions(draft.spark, observed, tables, warehouse_eras(draft)))
+    built = build_dimensions(draft.spark, observed, tables, warehouse_eras(draft))
+    # Types, statuses and years are a handful each, and get one file.
+    draft.replace_all({table: rows if table in KEYED_DIMENSIONS else rows.coalesce(1) for table, rows in built.items()})
     return observed
 
 

@@ -41,10 +41,9 @@ class Analysis:
         return self.sort_keys(eras)
 
     def run(self, star: Star) -> DataFrame:
-        """The report's rows in their order."""
-        totals = star.totals_by(*self.dimensions)
-        ordered = self.summarise(totals).select(*self.columns).orderBy(*self.order(star.eras))
-        return ordered if self.top is None else ordered.limit(self.top)
+        """The report's rows in their order, in one partition. That holds a report's few groups, never facts."""
+        groups, order = self.summarise(star.totals_by(*self.dimensions)).select(*self.columns), self.order(star.eras)
+        return groups.coalesce(1).orderBy(*order) if self.top is None else groups.orderBy(*order).limit(self.top)
 
 
 def _by_make(totals: DataFrame) -> DataFrame:
