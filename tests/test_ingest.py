@@ -68,9 +68,9 @@ def test_on_request_a_second_run_replaces_the_output_but_never_the_input(spark,
         extract = write_lines(tmp_path / "in" / "extract.csv", RAW_HEADER, raw_line(make=make))
         drift = vet_extract(extract, staged(spark, {}), str(tmp_path / "out"), replace=run > 0)
         assert values(drift.where("dimension_name = 'vehicle'"), "share_distance") == [min(run, 1)]
-    write_lines(tmp_path / "out" / "preprocessed" / "version-000003" / "unfinished.csv", HEADER, csv_line())
-    load_staging(str(tmp_path / "out" / "preprocessed"), store)
-    assert values(store.read(STAGING), "make") == ["COIL"]
+        write_lines(tmp_path / "out" / "preprocessed" / f"version-0000{run}9" / "unfinished.csv", HEADER, csv_line())
+        load_staging(str(tmp_path / "out" / "preprocessed"), store)
+        assert values(store.read(STAGING), "make") == [make]
     for output in (tmp_path / "in", tmp_path, extract):
         with pytest.raises(ValueError, match="holds the extract"):
             preprocess_extract(spark, extract, str(output), replace=True)

@@ -1,5 +1,5 @@
 -- uses: spellings
--- The pairs of spellings that are one edit apart, both ways round.
+-- The pairs of spellings that are one edit apart, in both directions.
 WITH edits AS (
     SELECT scope, x.name AS a, y.name AS b
     FROM spellings x JOIN spellings y USING (scope)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,18 +49,17 @@ def preprocess_extract(
     of the earlier content. A folder that holds the extract is refused.
     """
     output = Location(spark, output_path)
-    if replace:
-        if output.holds(Location(spark, input_path)):
-            raise ValueError(f"{output_path} holds the extract and can't be replaced")
-        output = next_version(output)
+    if replace and output.holds(Location(spark, input_path)):
+        raise ValueError(f"{output_path} holds the extract and can't be replaced")
     before, after, commas = Observation(), Observation(), Observation()
     rows = F.count("*").alias("rows")
     extract = read_extract(spark, input_path, multiline)
     records = preprocess(extract.observe(before, rows))
-    write_extract(observe_commas(records.observe(after, rows), commas), output.path)
+    with next_version(output) if replace else nullcontext(output) as target:
+        write_extract(observe_commas(records.observe(after, rows), commas), target.path)
     done = Preprocessed(
         records=preprocess(extract),
-        folder=output.path,
+        folder=target.path,
         shape_before=(before.get["rows"], len(extract.columns)),
         shape_after=(after.get["rows"], len(records.columns)),
         comma_rows=commas.get,

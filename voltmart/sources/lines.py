@@ -23,12 +23,14 @@ HEADER_LINE = 1
 
 def scan_text(spark: SparkSession, folder: str) -> DataFrame:
     """The line_text, path and split_start of all lines in `folder`."""
-    return _scan(spark.read, current_version(Location(spark, folder)))
+    content = current_version(Location(spark, folder))
+    is_in_pieces = content.last_name("file_name=*") is not None
+    return _scan(spark.read.option("recursiveFileLookup", is_in_pieces), content.path)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like `scan_text`, as a stream that takes up a bounded number of files or pieces at a time."""
-    return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), Location(spark, folder))
+    return _scan(spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True), str(folder))
 
 
 def with_tags(text: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = 500_000)
     in_order.select("file_name", "first_line", "line_text").write.partitionBy("file_name", "first_line").text(folder)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    lines = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    lines = reader.text(folder, lineSep="\n")
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF(
         "line_text", "path", "split_start"
     )

@@ -5,22 +5,28 @@ halfway thus leaves the earlier content whole. Superseded versions are left to a
 """
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from voltmart.sources.files import Location
 
 _VERSION = re.compile(r"version-(\d{6})")
+_FINISHED = "_FINISHED"
 
 
-def next_version(folder: Location) -> Location:
-    """The new subfolder that supersedes the folder's content once Spark has finished writing it."""
+@contextmanager
+def next_version(folder: Location) -> Iterator[Location]:
+    """A new subfolder to write. It supersedes the folder's content when the block ends without an error."""
     last = max((int(name[1]) for name in _versions(folder)), default=0)
-    return folder / f"version-{last + 1:06d}"
+    version = folder / f"version-{last + 1:06d}"
+    yield version
+    (version / _FINISHED).create_text("")
 
 
 def current_version(folder: Location) -> Location:
     """The newest finished version, or the folder itself if it has never been replaced."""
     newest_first = (folder / name[0] for name in reversed(_versions(folder)))
-    return next((version for version in newest_first if (version / "_SUCCESS").exists()), folder)
+    return next((version for version in newest_first if (version / _FINISHED).exists()), folder)
 
 
 def _versions(folder: Location) -> list[re.Match]:
