@@ -1,12 +1,15 @@
 import random
+import re
 from fractions import Fraction
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import documents, numbered_words, with_clashing_columns
+from tests.llm.support import documents, numbered_words, table, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows, settings
 from voltmart.llm.line_dedup import remove_similar_lines
+from voltmart.llm.word_rarity import with_rarity_tokens
 
 
 def removed_by_all_pairs(texts, threshold):
@@ -57,6 +60,23 @@ def test_the_threshold_itself_matches_and_a_removed_line_still_removes_later_one
     assert found == [(0, texts[0], 3, []), (1, " \nx y z q", 3, [1]), (2, "A B C D", 3, [0, 2])]
 
 
+def test_tokens_sort_rarest_first_and_the_table_of_levels_is_never_a_column(spark, capsys):
+    lines = table(spark, [([1, 2, 3],), *[([1, 2],)] * 3, *[([1],)] * 20], "hashes array<int>")
+    tokens = with_rarity_tokens(lines, 4)
+    ((common, middling, rare),) = rows(tokens.where("size(tokens) = 3"))[0]
+    assert rare < middling < common
+    tokens.explain()
+    assert re.search(r"lambdafunction\(coalesce\(\(Subquery", capsys.readouterr().out)
+
+
+def test_words_with_the_same_hash_are_still_different_words(spark):
+    candidates = spark.range(300_000).selectExpr("md5(string(id)) AS word").groupBy(F.hash("word"))
+    first, second = candidates.agg(F.collect_list("word").alias("twins")).where("size(twins) = 2").first().twins
+    texts = [first, second, f"{first} {second} a b", f"{first} {second} a b c"]
+    cleaned = remove_similar_lines(documents(spark, enumerate(texts)), rarity_bits=8)
+    assert rows(cleaned.where("text = ''"), "doc_id") == [(3,)]
+
+
 def test_thousands_of_near_copies_leave_one_line(spark):
     template = " ".join(numbered_words("w", 20))
     cleaned = remove_similar_lines(documents(spark, [(number, f"{template} {number}") for number in range(5000)]))

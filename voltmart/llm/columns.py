@@ -15,11 +15,15 @@ CARRIED = "carried"
 
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    text = null_to_empty(text)
-    has_rare_space = reduce(or_, map(text.contains, "\t\v\f\r"))
     # Splitting at one literal character bypasses the regular-expression engine and takes half the time.
-    at_spaces = F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
-    return F.array_remove(F.when(has_rare_space, F.split(text, r"\s")).otherwise(at_spaces), "")
+    return F.array_remove(F.split(F.replace(with_plain_spaces(text), F.lit("\n"), F.lit(" ")), " "), "")
+
+
+def with_plain_spaces(text: ColumnOrName) -> Column:
+    """The text with a space for all ASCII white space but line feeds; empty for null."""
+    text, rare_spaces = null_to_empty(text), "\t\v\f\r"
+    has_any = reduce(or_, map(text.contains, rare_spaces))
+    return F.when(has_any, F.regexp_replace(text, f"[{rare_spaces}]", " ")).otherwise(text)
 
 
 def has_word(text: Column) -> Column:

@@ -5,23 +5,24 @@ similarity with it at or above the threshold. The join follows Xiao et al. (2008
 rarest first, similar lines share a word in their short prefixes, and their sizes and that word's positions bound
 their overlap. The parity bitmaps of Sandes et al. (2017) bound it further. No filter loses a match.
 
-Lines with equal sets are merged before the join, and a line stops looking once it has a match, so large groups of
+Equal lines are merged before the join, and a line stops looking once it has a match, so large groups of
 copies and near copies aren't expanded into pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import evaluated_once, named
-from voltmart.llm.columns import CARRIED, carry, has_word, release, words
-from voltmart.llm.word_rarity import count_rarity, is_rarer_than
+from voltmart.functions.text import is_filled
+from voltmart.llm.columns import CARRIED, carry, has_word, let, release, with_plain_spaces, words
+from voltmart.llm.word_rarity import is_rarer_than, with_rarity_tokens
 from voltmart.llm.workspace import Store, stored, workspace
 from voltmart.operators.skew_join import skew_join
 
-# A word that occurs less often than this has few enough lines for one task to hold.
+# Fewer lines than this, which share a word, are few enough for one task to hold.
 _CROWDED_WORD = 2**20
 # So many early lines of each prefix word are tried before a line is held against all the others.
 _FIRST_WITNESSES = 8
@@ -35,7 +36,7 @@ def remove_similar_lines(
 
     Returns the columns in `keep` with the remaining text, n_lines (before removal) and removed_lines (their
     numbers, from 0). Lines end at line feeds and come in the order of doc_id and number. Words lie between ASCII
-    white space and are compared as they are. `rarity_bits` steers the cost only; see `count_rarity`.
+    white space and are compared as they are. `rarity_bits` steers the cost only; see `word_rarity`.
 
     Lines without words always stay, and a null text stays null and has no lines. Documents without an id come
     last, and a hash orders different texts under one id. Rows with the same id and text are one document and get
@@ -48,7 +49,8 @@ def remove_similar_lines(
     texts = documents.select(carry(documents, keep), document.alias("document"), "text")
 
     with workspace(documents.sparkSession) as store:
-        sets = store(_distinct_sets(texts, ratio, rarity_bits))
+        with workspace(documents.sparkSession) as store_briefly:
+            sets = store(_signatures(store_briefly(_distinct_lines(texts)), ratio, rarity_bits))
         suspects = store(_with_words(store(_suspects(sets, ratio)), texts))
         matched = _matched_sets(suspects, ratio, store)
         firsts = sets.join(matched, "set_id", "left_anti").groupBy("place.document")
@@ -56,35 +58,41 @@ def remove_similar_lines(
     return _rewritten(texts.join(kept, "document", "left"))
 
 
-def _distinct_sets(texts: DataFrame, ratio: Fraction, rarity_bits: int) -> DataFrame:
-    """Each distinct set of words once: its first place, size, prefix and bitmap."""
-    rank = count_rarity(texts, rarity_bits)
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = lines.withColumn("hashes", evaluated_once(F.transform(words("line"), lambda word: F.xxhash64(word))))
-    distinct = hashed.where("size(hashes) > 0").withColumn("hashes", evaluated_once(F.array_distinct("hashes")))
-    # In a step of its own the sort is compiled; around a lambda it would be interpreted with it.
-    unsorted = distinct.select("document", "line_no", evaluated_once(F.transform("hashes", rank)).alias("tokens"))
-    ranked = unsorted.withColumn("tokens", evaluated_once(F.sort_array("tokens")))
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line with words once: a set_id, its first place and a hash of each of its distinct words.
 
-    size = F.size("tokens")
+    Words that get the same hash, or later the same token, stay separate elements. That only ever adds candidates.
+    """
+    lines = texts.select("document", F.posexplode(F.split(with_plain_spaces("text"), "\n")).alias("line_no", "line"))
+    placed = lines.select(F.xxhash64("line").alias("sort_key"), "line", F.struct("document", "line_no").alias("place"))
+    firsts = placed.groupBy("sort_key", "line").agg(F.min("place").alias("place")).where(is_filled("line"))
+    hashes = F.transform(F.array_except(F.split("line", " "), F.lit([""])), lambda word: F.hash(word))
+    return firsts.select("place", *named(set_id=F.monotonically_increasing_id(), hashes=hashes))
+
+
+def _signatures(lines: DataFrame, ratio: Fraction, rarity_bits: int) -> DataFrame:
+    """What the filters need of each set: its size, its bitmap and its prefix of rarest tokens."""
+    mapped = with_rarity_tokens(lines, rarity_bits).select("*", F.inline(F.array(_bitmap(F.col("tokens")))))
     least_overlap = F.expr(f"({ratio.numerator}L * size(tokens) + {ratio.denominator - 1}) div {ratio.denominator}")
-    identity = named(fingerprint=F.xxhash64("tokens"), size=size, low_bits=_parities(0), high_bits=_parities(1))
-    prefix = F.slice("tokens", 1, (size - least_overlap + 1).cast("int")).alias("prefix")
-    described = ranked.select(*identity, prefix, F.struct("document", "line_no").alias("place"))
-    merged = described.groupBy("fingerprint", "size", "low_bits", "high_bits")
-    firsts = merged.agg(*named(place=F.min("place"), prefix=F.first("prefix"))).drop("fingerprint")
-    return firsts.withColumn("set_id", F.monotonically_increasing_id())
+    prefix = F.slice(F.sort_array("tokens"), 1, (F.size("tokens") - least_overlap + 1).cast("int"))
+    return mapped.withColumns({"size": F.size("tokens"), "prefix": prefix}).drop("tokens")
 
 
-def _parities(half: int) -> Column:
-    """Half of a 128-bit map in which each token flips one bit. Maps differ in no more bits than sets in tokens."""
+def _bitmap(tokens: Column) -> Column:
+    """A map of 128 bits in which each token flips one. Maps differ in no more bits than their sets in tokens.
+
+    A shift takes its distance from the six lowest bits of the token, and the seventh picks the half.
+    """
+
+    def parities(counts: Callable[[Column], Column]) -> Column:
+        def flipped(bits: Column, token: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", counts(token).cast("long"), token))
 
-    def flipped(bits: Column, token: Column) -> Column:
-        is_own = (token if half else F.bitwise_not(token)).bitwiseAND(1)
-        place = F.shiftright(token, 1).bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_own, place))
+        return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
 
-    return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
+    both = parities(lambda _: F.lit(1))
+    upper = parities(lambda token: F.getbit(token, F.lit(6)))
+    return let(upper, lambda high: F.struct(*named(low_bits=both.bitwiseXOR(high), high_bits=high)))
 
 
 def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -97,7 +105,7 @@ def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
     reach = F.expr(f"(size - pos) * {ratio.numerator + ratio.denominator}L div {ratio.numerator} - size")
     postings = sets.select("*", F.posexplode("prefix").alias("pos", "token"))
     # Computed once and up front, both sides of the join are the same plan and share one shuffle.
-    postings = postings.select("size", "low_bits", "high_bits", "set_id", "token", evaluated_once(reach).alias("reach"))
+    postings = postings.select("set_id", "low_bits", "high_bits", "size", "token", evaluated_once(reach).alias("reach"))
     is_rare = is_rarer_than(F.col("token"), _CROWDED_WORD)
     rare = postings.where(is_rare)
     is_partner = F.expr("own.token = other.token") & _may_be_similar(ratio)
@@ -107,24 +115,25 @@ def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _may_be_similar(ratio: Fraction) -> Column:
-    """The positional filter, which at the first position is the length filter, and the bitmap filter."""
+    """The bitmap filter, which rules out most, and the positional one, which at position 0 is the length filter."""
     differing = "bit_count(own.low_bits ^ other.low_bits) + bit_count(own.high_bits ^ other.high_bits)"
     more, less = ratio.denominator + ratio.numerator, ratio.denominator - ratio.numerator
     return F.expr(
-        "other.size <= own.reach AND own.size <= other.reach AND own.set_id <> other.set_id"
-        f" AND {more}L * ({differing}) <= {less}L * (own.size + other.size)"
+        f"{more}L * ({differing}) <= {less}L * (own.size + other.size)"
+        " AND other.size <= own.reach AND own.size <= other.reach AND own.set_id <> other.set_id"
     )
 
 
 def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the words of the suspects' lines, so that matches are verified on the words and not on hashes."""
+    """Fetch all distinct words of the suspects' lines, as 64-bit hashes."""
     wanted = suspects.groupBy("place.document").agg(F.collect_list(F.struct(*suspects.columns)).alias("suspects"))
     found = texts.select("document", "text").join(wanted, "document").dropDuplicates(["document"])
     split = found.withColumn("lines", evaluated_once(F.split("text", "\n")))
 
     def worded(suspect: Column) -> Column:
         line = F.col("lines")[suspect["place"]["line_no"]]
-        return suspect.withField("words", F.array_distinct(words(line)))
+        hashes = F.transform(words(line), lambda word: F.xxhash64(word))
+        return suspect.withField("words", F.array_distinct(hashes))
 
     return split.select(F.inline(F.transform("suspects", worded)))
 

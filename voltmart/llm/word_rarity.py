@@ -1,48 +1,54 @@
-"""One order of all words of a corpus, rarest first, that needs no join with a vocabulary."""
+"""One order of all words of a corpus, rarest first, that needs no join with a vocabulary.
 
-from collections.abc import Callable
+A word's token is the level of its count followed by bits of its hash, so tokens sort rarest first. Words share a
+fixed number of counters. A rare word that shares its counter with a common one merely sorts later than it could.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmart.llm.columns import words
-
 _LEVELS_PER_DOUBLING = 2
-_LEVEL_BITS = 8
+_HASH_BITS = 24
 _PAGE_BITS = 10
 
 
-def count_rarity(texts: DataFrame, bits: int) -> Callable[[Column], Column]:
-    """Count all words of all `text`, and return the function from a word's `xxhash64` to its token.
+def with_rarity_tokens(rows: DataFrame, bits: int) -> DataFrame:
+    """Replace each row's 32-bit word `hashes` by `tokens`, from the counts over all rows.
 
-    A token is the level of the word's count followed by its hash, so tokens sort rarest first. Words share
-    2 ** bits counters, which makes the table of levels exactly that many bytes for any corpus. A rare word that
-    shares its counter with a common one merely sorts later than it could.
+    The table of levels has 2 ** bits integers, whatever the size of the corpus. It reaches the tasks as the value
+    of a subquery, and since it is used in one place only, Spark looks it up there and never copies it into a row.
     """
 
-    def counter(word_hash: Column) -> Column:
-        return F.shiftrightunsigned(word_hash, 64 - bits).cast("int")
-
-    occurrences = texts.select(F.explode(words("text")).alias("word"))
-    counts = occurrences.groupBy(counter(F.xxhash64("word")).alias("counter")).count()
-    entry = F.shiftleft(F.col("counter").cast("long"), _LEVEL_BITS) + _level(F.col("count"))
-    levels = bytearray(1 << bits)
-    for _, page in counts.groupBy(F.shiftright("counter", _PAGE_BITS)).agg(F.collect_list(entry)).collect():
-        for packed in page:
-            position, level = divmod(packed, 1 << _LEVEL_BITS)
-            levels[position] = level
-    table = F.lit(bytes(levels))
-
     def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(table, counter(word_hash) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 64 - _LEVEL_BITS).bitwiseOR(word_hash.bitwiseAND((1 << 64 - _LEVEL_BITS) - 1))
+        level = F.col("levels")[_counter(word_hash, bits)]
+        # An array that is known to hold no nulls is later sorted as plain integers.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, 32 - _HASH_BITS)), F.lit(0))
 
-    return token
+    levelled = rows.withColumn("levels", _level_table(rows, bits).scalar())
+    return levelled.select(*rows.drop("hashes").columns, F.transform("hashes", token).alias("tokens"))
 
 
 def is_rarer_than(token: Column, count: int) -> Column:
-    """Whether the token's word is known to occur fewer than `count` times."""
-    return F.shiftright(token, 64 - _LEVEL_BITS) < _level(F.lit(count))
+    """Whether the token's words are known to occur fewer than `count` times."""
+    return F.shiftright(token, _HASH_BITS) < _level(F.lit(count))
+
+
+def _level_table(rows: DataFrame, bits: int) -> DataFrame:
+    """One row with an array of every counter's level, in its place within a token."""
+    counts = rows.select(F.explode("hashes")).groupBy(_counter(F.col("col"), bits).alias("counter")).count()
+    counters = rows.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("counter"))
+    level = F.shiftleft(F.zeroifnull(_level(F.col("count"))), _HASH_BITS)
+    in_order = F.sort_array(F.collect_list(F.shiftleft(F.col("counter").cast("long"), 32) + level))
+    pages = (
+        counters.join(counts, "counter", "left")
+        .groupBy(F.shiftright("counter", _PAGE_BITS).alias("page"))
+        .agg(F.transform(in_order, lambda entry: (entry % 2**32).cast("int")).alias("levels"))
+    )
+    return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]))
+
+
+def _counter(word_hash: Column, bits: int) -> Column:
+    return word_hash.bitwiseAND((1 << bits) - 1)
 
 
 def _level(count: Column) -> Column:
