@@ -48,13 +48,12 @@ def remove_similar_lines(
     document = F.struct(*named(unnamed=F.isnull("doc_id"), id=F.col("doc_id"), version=F.xxhash64("text")))
     texts = documents.select(carry(documents, keep), document.alias("document"), "text")
 
-    with workspace(documents.sparkSession) as store:
-        with workspace(documents.sparkSession) as store_briefly:
+    with workspace(documents.sparkSession, dictionaries=False) as store:
+        with workspace(documents.sparkSession, dictionaries=False) as store_briefly:
             sets = store(_signatures(store_briefly(_distinct_lines(texts)), ratio, rarity_bits))
         suspects = store(_with_words(store(_suspects(sets, ratio)), texts))
-        matched = _matched_sets(suspects, ratio, store)
-        firsts = sets.join(matched, "set_id", "left_anti").groupBy("place.document")
-        kept = stored(firsts.agg(F.collect_list("place.line_no").alias("kept")))
+        matched = suspects.join(_matched_sets(suspects, ratio, store), "set_id", "left_semi")
+        kept = stored(_kept_lines(sets, matched))
     return _rewritten(texts.join(kept, "document", "left"))
 
 
@@ -161,14 +160,23 @@ def _verified(probes: DataFrame, witnesses: DataFrame, suspects: DataFrame, rati
     return compared.where(is_similar).select("set_id").distinct()
 
 
+def _kept_lines(sets: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each document, the numbers of the lines that occur there first and have no match."""
+    places = sets.selectExpr("place.*", "false AS matched").union(matched.selectExpr("place.*", "true AS matched"))
+    # A document's lines lie in different tasks, so nothing would be merged before the shuffle.
+    by_document = places.repartition("document").groupBy(F.col("document.version").alias("sort_key"), "document")
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list(F.when(F.col("matched"), F.col("line_no"))))
+    return by_document.agg(kept.alias("kept")).drop("sort_key")
+
+
 def _rewritten(texts: DataFrame) -> DataFrame:
     """Remove the lines with words whose numbers aren't in `kept`."""
     lines = F.col("lines")
-    split = texts.select(CARRIED, "kept", F.split("text", "\n").alias("lines"))
-    worded = F.array_compact(F.transform(lines, lambda line, number: F.when(has_word(line), number)))
-    removed = F.coalesce(F.array_except(worded, F.coalesce("kept", F.array())), F.array())
-    judged = split.withColumn("removed_lines", removed)
-    staying = F.array_except(F.transform(lines, lambda _, number: number), "removed_lines")
-    text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    numbers = F.transform(lines, lambda _, number: number)
+    split = texts.select(CARRIED, "kept", "text", F.split("text", "\n").alias("lines"))
+    removed = F.filter(F.array_except(numbers, F.coalesce("kept", F.array())), lambda number: has_word(lines[number]))
+    judged = split.withColumn("removed_lines", F.coalesce(removed, F.array()))
+    staying = F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number])
+    text = F.when(F.size("removed_lines") == 0, F.col("text")).otherwise(F.array_join(staying, "\n"))
     n_lines = F.zeroifnull(F.array_size(lines)).cast("long")
     return release(judged, text=text, n_lines=n_lines, removed_lines="removed_lines")

@@ -34,16 +34,16 @@ def is_rarer_than(token: Column, count: int) -> Column:
 
 
 def _level_table(rows: DataFrame, bits: int) -> DataFrame:
-    """One row with an array of every counter's level, in its place within a token."""
-    counts = rows.select(F.explode("hashes")).groupBy(_counter(F.col("col"), bits).alias("counter")).count()
-    counters = rows.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("counter"))
-    level = F.shiftleft(F.zeroifnull(_level(F.col("count"))), _HASH_BITS)
+    """One row with an array of every counter's level, in its place within a token. Counters start at one."""
+    spark = rows.sparkSession
+    # A task hands on up to one count per counter however many rows it reads, so each core gets a single task.
+    hashes = rows.coalesce(spark.sparkContext.defaultParallelism).select(F.explode("hashes"))
+    every_counter = spark.range(1 << bits).select(F.col("id").cast("int"))
+    counts = hashes.union(every_counter).groupBy(_counter(F.col("col"), bits).alias("counter")).count()
+    level = F.shiftleft(_level(F.col("count")), _HASH_BITS)
     in_order = F.sort_array(F.collect_list(F.shiftleft(F.col("counter").cast("long"), 32) + level))
-    pages = (
-        counters.join(counts, "counter", "left")
-        .groupBy(F.shiftright("counter", _PAGE_BITS).alias("page"))
-        .agg(F.transform(in_order, lambda entry: (entry % 2**32).cast("int")).alias("levels"))
-    )
+    levels = F.transform(in_order, lambda entry: (entry % 2**32).cast("int"))
+    pages = counts.groupBy(F.shiftright("counter", _PAGE_BITS).alias("page")).agg(levels.alias("levels"))
     return pages.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"]))
 
 

@@ -35,16 +35,19 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """A function like `stored` whose tables last until the end of the block."""
+def workspace(spark: SparkSession, dictionaries: bool = True) -> Iterator[Store]:
+    """A function like `stored` whose tables last until the end of the block.
+
+    Tables of hashes are written faster without `dictionaries`, which Parquet would fill only to give them up.
+    """
     with temporary_folder(spark) as folder:
-        yield lambda rows: _written(rows, folder)
+        yield lambda rows: _written(rows, folder, dictionaries)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str, dictionaries: bool = True) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     with _releasing_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
