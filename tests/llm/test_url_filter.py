@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import records, table, with_clashing_columns
-from tests.support import rows
-from voltmart.llm.character_model import ALPHABET_SIZE, fit_character_models, full_grams
+from tests.support import AS_IF_LARGE, rows, settings
+from voltmart.llm.character_model import ALPHABET_SIZE, fit_character_models
 from voltmart.llm.queries import URL_RULES
 from voltmart.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 
@@ -56,23 +56,75 @@ def test_probabilities_are_calibrated_on_unseen_urls(spark):
     assert sum((row["block_probability"] - row["page_id"] % 2) ** 2 for row in found) / len(found) < 0.07
 
 
+def plain_grams(text, order):
+    framed = "\x02" * order + text + "\x03"
+    return [framed[start : start + order + 1] for start in range(len(text) + 1)]
+
+
+def plain_shares(texts, order):
+    counts = Counter(gram[start:] for text in texts for gram in plain_grams(text, order) for start in range(order + 1))
+    masses = Counter()
+    for gram, count in counts.items():
+        masses[gram[:-1]] += count + 1
+    return {gram: count / masses[gram[:-1]] for gram, count in counts.items() if count > 1}
+
+
+def plain_log_likelihoods(shares, texts, order):
+    taken = Counter()
+    for gram, share in shares.items():
+        taken[gram[:-1]] += share
+
+    def probability(gram):
+        return shares.get(gram, 0) + (1 - taken[gram[:-1]]) * probability(gram[1:]) if gram else 1 / ALPHABET_SIZE
+
+    return [sum(math.log(probability(gram)) for gram in plain_grams(text, order)) / (len(text) + 1) for text in texts]
+
+
 def test_shares_equal_plain_counts_and_pruned_models_still_sum_to_one(spark):
     chance = random.Random(1)
     texts = ["", "é😀\n" * 300, *("".join(chance.choices("abc/", k=length)) for length in (1, 255, 256, 257, 700))]
     examples = table(spark, [("only", text) for text in texts], "label string, text string")
-    counts = Counter(gram[start:] for text in texts for gram in full_grams(text, 2) for start in range(3))
-    masses = Counter()
-    for gram, count in counts.items():
-        masses[gram[:-1]] += count + 1
-    expected = {gram: count / masses[gram[:-1]] for gram, count in counts.items() if count > 1}
-    assert fit_character_models(examples, 2, 1000)["only"].shares == pytest.approx(expected)
-
-    pruned = fit_character_models(examples, 2, 30)["only"]
-    seen = {gram for gram in counts if len(gram) == 1}
-    assert 0 < len(pruned.shares) <= 30
-    for context in ("ab", "é😀", "zz"):
-        unseen = (ALPHABET_SIZE - len(seen)) * math.exp(pruned.log_probability(context + "z"))
-        assert unseen + sum(math.exp(pruned.log_probability(context + char)) for char in seen) == pytest.approx(1)
+    models = fit_character_models(examples, 2)
+    shares = dict(rows(models.shares.table, "gram", "share"))
+    assert shares == pytest.approx(plain_shares(texts, 2))
+    assert "😀\né" in shares and "😀\n\x03" not in shares
+
+    seen = {*"".join(texts), "\x03"}
+    for context in ("ab", "é😀", "😀\n", "zz"):
+        asked = table(spark, [("only", context + char) for char in [*seen, "z"]], "label string, full_gram string")
+        found = dict(rows(models.log_probabilities(asked), "full_gram", "log_probability"))
+        unseen = (ALPHABET_SIZE - len(seen)) * math.exp(found[context + "z"])
+        assert unseen + sum(math.exp(found[context + char]) for char in seen) == pytest.approx(1)
+
+
+def test_scores_use_every_repeated_gram_of_a_large_model(spark):
+    # Random paths, made up for the test. Each stands in two URLs, so most of its n-grams are seen just twice.
+    chance = random.Random(2)
+    paths = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=400)) for _ in range(400)]
+    labelled = [
+        (f"http://{host}.example/{path}", (ALLOW, BLOCK)[number % 2])
+        for number, path in enumerate(paths)
+        for host in "ab"
+    ]
+    examples = table(spark, labelled, "url string, verdict string")
+    training = rows(examples.where("pmod(xxhash64(url), 5) != 0"))
+    shares = [plain_shares([url for url, verdict in training if verdict == label], 4) for label in (ALLOW, BLOCK)]
+    assert sum(map(len, shares)) > 250_000
+
+    urls = ["", "http://é😀.example/", *(f"http://c.example/{path}" for path in paths[:40])]
+    allowed, blocked = (plain_log_likelihoods(own, urls, 4) for own in shares)
+    found = dict(rows(judge_urls(pages(spark, urls), [], model=fit_url_model(examples)), "url", "score"))
+    assert found == pytest.approx({url: high - low for url, low, high in zip(urls, allowed, blocked)}, abs=1e-9)
+
+
+def test_every_page_gets_the_same_score_when_nothing_can_be_broadcast(spark):
+    urls = [None, "", *["http://a.net/" + "é" * 500_000] * 2, *made_up_urls(3, ["org", "com", "net", "net"] * 50)]
+    rules = [UrlRule(ALLOW, "org"), UrlRule(BLOCK, "com")]
+    found = rows(judge_urls(with_clashing_columns(pages(spark, urls)), rules), "page_id", "score", "verdict")
+    assert [page_id for page_id, *_ in found] == list(range(len(urls)))
+    assert found[0][1] == found[1][1] != found[2][1] == found[3][1]
+    with settings(spark, AS_IF_LARGE):
+        assert rows(judge_urls(pages(spark, urls).repartition(5), rules), "page_id", "score", "verdict") == found
 
 
 def test_odd_urls_have_no_rule_and_are_allowed_when_nothing_can_be_learnt(spark):

@@ -1,18 +1,16 @@
-"""Variable-order character Markov models, counted by Spark and small enough to travel with a task.
+"""Variable-order character Markov models, kept as Spark tables that grow with the texts they are counted from.
 
-The probabilities of all orders are interpolated by the rule of Witten and Bell. Rare n-grams are pruned and give
-their mass to the next shorter context, so the order that is used varies with the evidence.
+The probabilities of all orders are interpolated by the rule of Witten and Bell. An n-gram seen only once gives its
+mass to the next shorter context, so the order that is used varies with the evidence. All others are kept.
 """
 
-import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmart.llm.workspace import workspace
+from voltmart.operators.lookup import LookupTable
 
 # Control characters that stand before and after a text, and the number of characters that an unseen one is among.
 _START, _END = "\x02", "\x03"
@@ -21,62 +19,63 @@ ALPHABET_SIZE = 0x110000
 _PIECE_CHARS = 256
 
 
-@dataclass
-class CharacterModel:
-    """`shares` has what each n-gram takes of its context's probability, `escapes` what each context passes on."""
+@dataclass(frozen=True)
+class CharacterModels:
+    """Per label, `shares` has what each n-gram takes of its context's probability, `escapes` what is passed on."""
 
     order: int
-    shares: dict[str, float] = field(default_factory=dict)
-    escapes: dict[str, float] = field(default_factory=dict)
+    shares: LookupTable
+    escapes: LookupTable
+
+    def knows(self, *labels: str) -> bool:
+        """Whether something was learnt about every one of the labels."""
+        known = self.shares.table.select("label").where(F.col("label").isin(*labels))
+        return known.distinct().count() == len(labels)
+
+    def log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each pair of `label` and `full_gram`, the log_probability of the last character after the others."""
+        suffixes = grams.select("label", "full_gram", _suffixes(self.order)).withColumn("context", _context())
+        weighted = self.escapes.join_to(self.shares.join_to(suffixes, "left"), "left")
+        probability = F.lit(1 / ALPHABET_SIZE)
+        for length in range(1, self.order + 2):
+            share, escape = (F.max(F.when(F.length("gram") == length, F.col(name))) for name in ("share", "escape"))
+            probability = F.coalesce(share, F.lit(0.0)) + F.coalesce(escape, F.lit(1.0)) * probability
+        return weighted.groupBy("label", "full_gram").agg(F.log(probability).alias("log_probability"))
+
+
+def full_grams(texts: DataFrame, order: int, *keep: str) -> DataFrame:
+    """The columns in `keep` with a full_gram for each character of `text`, and its end, after `order` of context."""
+    framed = F.concat(F.lit(_START * order), "text", F.lit(_END))
+    piece = F.lit(f"(?s)(?=(.{{{order + 1},{order + _PIECE_CHARS}}})).{{1,{_PIECE_CHARS}}}")
+    pieces = texts.select(*keep, F.explode(F.regexp_extract_all(framed, piece, 1)).alias("piece"))
+    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("piece") - order)))
+    return starts.select(*keep, F.substring("piece", F.col("start"), order + 1).alias("full_gram"))
 
-    def add(self, gram: str, share: float) -> None:
-        self.shares[gram] = share
-        self.escapes[gram[:-1]] = self.escapes.get(gram[:-1], 1.0) - share
 
-    def log_probability(self, gram: str) -> float:
-        """Of the last character after the others."""
-        probability = 1 / ALPHABET_SIZE
-        for start in reversed(range(len(gram))):
-            probability = self.shares.get(gram[start:], 0.0) + self.escapes.get(gram[start:-1], 1.0) * probability
-        return math.log(probability)
+def fit_character_models(examples: DataFrame, order: int) -> CharacterModels:
+    """A model for each `label`, from the counts over every whole `text`."""
+    with workspace(examples.sparkSession) as store:
+        kept = store(_gram_counts(examples, order).where(F.col("count") > 1))
+        shares = kept.select("label", "gram", (F.col("count") / F.col("mass")).alias("share"))
+        escape = (F.max("mass") - F.sum("count")) / F.max("mass")
+        escapes = kept.groupBy("label", _context().alias("context")).agg(escape.alias("escape"))
+        return CharacterModels(
+            order, LookupTable.of(shares, ["label", "gram"]), LookupTable.of(escapes, ["label", "context"])
+        )
 
 
-def full_grams(text: str, order: int) -> Iterator[str]:
-    """Each character of the text, and its end, after `order` characters of context."""
-    framed = _START * order + text + _END
-    return (framed[start : start + order + 1] for start in range(len(text) + 1))
+def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
+    """Every n-gram with its count and the mass of its context. A window holds one row per following character."""
+    longest = full_grams(examples, order, "label").groupBy("label", "full_gram").count()
+    suffixes = longest.select("label", "count", _suffixes(order))
+    counts = suffixes.groupBy("label", "gram").agg(F.sum("count").alias("count"))
+    return counts.withColumn("mass", F.sum(F.col("count") + 1).over(Window.partitionBy("label", _context())))
 
 
-def fit_character_models(examples: DataFrame, order: int, max_grams: int) -> Mapping[Any, CharacterModel]:
-    """A model for each `label`, from the counts over every whole `text`. Together they keep at most `max_grams`."""
-    models: dict[Any, CharacterModel] = {}
-    with workspace(examples.sparkSession) as store:
-        grams = store(_gram_shares(examples, order))
-        kept = grams.where(F.col("level") >= _lowest_level(grams, max_grams)).select("label", "gram", "share")
-        for label, gram, share in sorted(kept.collect()):
-            models.setdefault(label, CharacterModel(order)).add(gram, share)
-    return models
+def _suffixes(order: int) -> Column:
+    endings = (F.substring("full_gram", -length, length) for length in range(1, order + 2))
+    return F.explode(F.array(*endings)).alias("gram")
 
 
-def _gram_shares(examples: DataFrame, order: int) -> DataFrame:
-    """Every n-gram with its share and the level of its count. A window holds one row per following character."""
-    framed = F.concat(F.lit(_START * order), "text", F.lit(_END))
-    piece = F.lit(f"(?s)(?=(.{{{order + 1},{order + _PIECE_CHARS}}})).{{1,{_PIECE_CHARS}}}")
-    pieces = examples.select("label", F.explode(F.regexp_extract_all(framed, piece, 1)).alias("piece"))
-    starts = pieces.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("piece") - order)))
-    longest = starts.groupBy("label", F.substring("piece", F.col("start"), order + 1).alias("longest")).count()
-    suffixes = F.array(*(F.substring("longest", -length, length) for length in range(1, order + 2)))
-    counts = longest.withColumn("gram", F.explode(suffixes)).groupBy("label", "gram").agg(F.sum("count").alias("count"))
-    context = Window.partitionBy("label", F.left("gram", F.length("gram") - 1))
-    share = F.col("count") / F.sum(F.col("count") + 1).over(context)
-    return counts.select("label", "gram", share.alias("share"), F.floor(4 * F.log2("count")).alias("level"))
-
-
-def _lowest_level(grams: DataFrame, max_grams: int) -> int:
-    """The lowest level of counts that leaves no more than `max_grams`. Level 0, seen once, is always pruned."""
-    kept = 0
-    for level, count in sorted(grams.groupBy("level").count().collect(), reverse=True):
-        kept += count
-        if kept > max_grams:
-            return level + 1
-    return 1
+def _context() -> Column:
+    return F.left("gram", F.length("gram") - 1)

@@ -5,19 +5,19 @@ log-likelihoods under the two, per character. A logistic curve fitted on held-ou
 score into the probability that the rules' authors would block it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import first_match
 from voltmart.functions.text import null_to_empty
-from voltmart.llm.character_model import CharacterModel, fit_character_models, full_grams
-from voltmart.llm.columns import carry, release
+from voltmart.llm.character_model import CharacterModels, fit_character_models, full_grams
+from voltmart.llm.columns import carry, release, text_digest
+from voltmart.llm.workspace import workspace
+from voltmart.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -27,6 +27,8 @@ _FOLDS = 5
 # Held-out scores are counted in steps of a thousandth up to this size, which bounds the rows of the calibration.
 _LARGEST_SCORE = 20.0
 _NEWTON_STEPS = 50
+# Log-ratios are added as decimals, so that a score doesn't depend on the order in which its terms arrive.
+_LOG_RATIO_TYPE = "decimal(18, 13)"
 
 
 @dataclass(frozen=True)
@@ -48,25 +50,24 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that takes their score to the log-odds of blocking."""
+    """The two character models, if any were learnt, and the line that takes their score to the log-odds of blocking."""
 
-    allowed: CharacterModel
-    blocked: CharacterModel
+    characters: CharacterModels | None
     slope: float = 1.0
     intercept: float = 0.0
 
-    def score(self, url: Column) -> Column:
-        """The log-likelihood of the whole URL if blocked, less that if allowed, per character."""
-        allowed, blocked, order = self.allowed, self.blocked, self.allowed.order
+    def with_scores(self, rows: DataFrame, url: str) -> DataFrame:
+        """Add the score: the log-likelihood of the whole URL if blocked, less that if allowed, per character."""
+        if self.characters is None:
+            return rows.withColumn("score", F.lit(0.0))
 
-        @F.arrow_udf("double")
-        def likelihood_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ratio = lru_cache(2**18)(lambda gram: blocked.log_probability(gram) - allowed.log_probability(gram))
-            for batch in batches:
-                scores = (sum(map(ratio, full_grams(text, order))) / (len(text) + 1) for text in batch.to_pylist())
-                yield pa.array(scores, pa.float64())
-
-        return likelihood_ratio(null_to_empty(url))
+        text = null_to_empty(url)
+        with workspace(rows.sparkSession) as store:
+            texts = store(rows.select(text.alias("text")).distinct().withColumn("digest", text_digest("text")))
+            grams = full_grams(texts, self.characters.order, "digest")
+            rated = lookup(grams, _log_ratios(self.characters, grams), ["full_gram"])
+            scores = rated.groupBy("digest").agg((F.sum("log_ratio").cast("double") / F.count("*")).alias("score"))
+            return lookup(rows.withColumn("digest", text_digest(text)), scores, ["digest"]).drop("digest")
 
     def block_probability(self, score: Column) -> Column:
         return (1 + F.tanh((self.slope * score + self.intercept) / 2)) / 2
@@ -98,7 +99,7 @@ def judge_urls(
     model = model or fit_url_model(ruled.select("url", "ruling.verdict"))
     probability = model.block_probability(F.col("score"))
     return release(
-        ruled.withColumn("score", model.score(F.col("url"))),
+        model.with_scores(ruled, "url"),
         "host",
         "path",
         rule="ruling.rule",
@@ -108,7 +109,7 @@ def judge_urls(
     )
 
 
-def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 200_000) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Fit on all distinct pairs of `url` and non-null `verdict`: four fifths train and one fifth calibrates.
 
     Without training examples of both verdicts there is nothing to tell apart, and every URL gets the score 0 and
@@ -117,18 +118,26 @@ def fit_url_model(examples: DataFrame, order: int = 4, max_grams: int = 200_000)
     labelled = examples.where("verdict IS NOT NULL").select(F.col("verdict").alias("label"), null_to_empty("url"))
     distinct = labelled.toDF("label", "text").distinct()
     is_held_out = F.pmod(F.xxhash64("text"), _FOLDS) == 0
-    models = fit_character_models(distinct.where(~is_held_out), order, max_grams)
-    if not {ALLOW, BLOCK} <= models.keys():
-        return UrlModel(CharacterModel(order), CharacterModel(order))
+    models = fit_character_models(distinct.where(~is_held_out), order)
+    if not models.knows(ALLOW, BLOCK):
+        return UrlModel(None)
 
-    raw = UrlModel(models[ALLOW], models[BLOCK])
-    scored = distinct.where(is_held_out).withColumn("score", raw.score(F.col("text")))
+    raw = UrlModel(models)
+    scored = raw.with_scores(distinct.where(is_held_out), "text")
     step = F.round(F.greatest(F.least("score", F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE)), 3)
     counts = scored.groupBy(step).agg(*(F.count_if(F.col("label") == verdict) for verdict in (ALLOW, BLOCK)))
     scores, allowed, blocked = np.array(counts.collect(), float).reshape(-1, 3).T
     if not (allowed.any() and blocked.any()):
         return raw
-    return UrlModel(raw.allowed, raw.blocked, *_platt_line(scores, allowed, blocked))
+    return UrlModel(models, *_platt_line(scores, allowed, blocked))
+
+
+def _log_ratios(models: CharacterModels, grams: DataFrame) -> DataFrame:
+    """For every distinct `full_gram`, seen in training or not, its log-probability if blocked less that if allowed."""
+    asked = grams.select("full_gram").distinct().withColumn("label", F.explode(F.lit([ALLOW, BLOCK])))
+    signed = F.when(F.col("label") == BLOCK, 1).otherwise(-1) * F.col("log_probability")
+    log_ratio = F.sum(signed).cast(_LOG_RATIO_TYPE)
+    return models.log_probabilities(asked).groupBy("full_gram").agg(log_ratio.alias("log_ratio"))
 
 
 def _ruling(rules: Sequence[UrlRule]) -> Column:
