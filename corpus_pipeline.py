@@ -16,7 +16,8 @@ from voltmart.llm.tables import BENCHMARK, DOCUMENT_COLUMNS, DOCUMENTS, read_cor
 from voltmart.llm.workspace import short_lived_results, stored, workspace
 
 # Copies have just been removed, so the mix is flattened by thinning large sources and never by repeating small ones.
-MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.8)
+# The budget is a minimum: without one, a few tiny sources would have all the others thinned towards their size.
+MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.8, exhaust=True)
 SHARDS = 16
 
 
@@ -37,7 +38,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, as evenly from the sources as they allow. A null source is one of them."""
+    """Thin the larger sources as far as the target entropy needs, by at most a fifth of all tokens.
+
+    Sources that are even enough keep every document. A null source is a source of its own.
+    """
     return mix_sources(docs, MIX, keep=DOCUMENT_COLUMNS).select(*DOCUMENT_COLUMNS)
 
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,23 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert {row["shard"] for row in result} == set(range(16))
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [
+        ({"a": 100, "b": 110, "c": 120}, {"a": 100, "b": 110, "c": 120}),
+        ({"a": 100}, {"a": 100}),
+        # Two sources have 98% of the largest entropy at 100 to 139.8.
+        ({"a": 100, "b": 160}, {"a": 100, "b": 140}),
+        # A stray source can't be evened out, and costs the other no more than a fifth of the corpus.
+        ({"a": 1, "b": 199}, {"a": 1, "b": 159}),
+    ],
+)
+def test_mixing_drops_only_what_the_weights_call_for(spark, data_dir, sizes, kept):
+    rows = [(number, "w " * 9, "en", source) for number, source in enumerate(Counter(sizes).elements())]
+    mixed = corpus_pipeline.mix(spark, corpus(spark, rows), data_dir)
+    assert Counter(values(mixed, "source")) == kept
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

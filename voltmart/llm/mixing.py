@@ -32,11 +32,13 @@ class MixTarget:
     entropy: of the weights, as a fraction of the entropy of equal weights.
     max_epochs: how many times over the tokens of any source may be drawn.
     budget: the tokens to draw, as a multiple of those in the corpus.
+    exhaust: take the budget as a minimum, and draw as much as the weights allow within max_epochs.
     """
 
     entropy: float = 0.98
     max_epochs: float = 4.0
     budget: float = 1.0
+    exhaust: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1:
@@ -83,7 +85,12 @@ def source_budgets(sources: DataFrame, target: MixTarget) -> DataFrame:
     """Add exponent, weight and budget (in tokens) to one row per source with its `supply` of tokens."""
     mix = _bisect_exponent(sources, target)
     weight = F.pow("supply", mix.exponent) / mix.normaliser
-    budget = F.least(weight * target.budget * mix.tokens, F.col("supply") * target.max_epochs)
+    limit = F.col("supply") * target.max_epochs
+    if target.exhaust:
+        # The smallest source reaches its limit first, and the others are drawn in proportion to it.
+        budget = limit * F.pow(mix.smallest / F.col("supply"), 1 - mix.exponent)
+    else:
+        budget = F.least(weight * target.budget * mix.tokens, limit)
     whole_tokens = F.greatest(F.round(budget), F.lit(1)).cast("long")
     return sources.withColumns({"exponent": F.lit(mix.exponent), "weight": weight, "budget": whole_tokens})
 
@@ -97,7 +104,7 @@ def _bisect_exponent(sources: DataFrame, target: MixTarget) -> Row:
         return epochs <= target.max_epochs and entropy <= target.entropy * math.log(mix.sources) + 1e-12
 
     low, high, steps = 0.0, 1.0, 2**_HALVINGS_PER_PASS
-    chosen = Row(exponent=1.0, normaliser=1.0, tokens=0)
+    chosen = Row(exponent=1.0, normaliser=1.0, tokens=0, smallest=0)
     for _ in range(_PASSES):
         mixes = _evaluate(sources, sorted({low + (high - low) * step / steps for step in range(steps + 1)}))
         if len(mixes) < 2:
