@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import records
+from tests.llm.support import records, table
 from tests.llm.test_secret_scan import searched
 from tests.support import assert_same_table
 from voltmart.llm import queries
@@ -48,6 +48,20 @@ def test_secret_findings_list_and_digest_the_spans(spark, data_dir):
         assert found[doc_id]["n_hex"] == sum(kind == "hex" for kind, *_ in spans)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name_and_only_its_value_must_be_long(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["😀 my_Token = 'abcdefgh'", "password = 'abcdefg'", f"secret:{'0f' * 16} apikey=AKIA{'X' * 12}", None]
+    table(spark, list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(records(queries.secret_findings(spark, str(tmp_path))))
+    for doc_id, listed in enumerate(["assign:5:22", "", "assign:0:39,hex:7:39,assign:40:63,access:47:63", ""]):
+        assert found[doc_id] == {
+            "doc_id": doc_id,
+            **{f"n_{kind}": listed.count(kind) for kind in ("assign", "access", "hex")},
+            "base_sha256": hashlib.sha256(listed.encode()).hexdigest(),
+            "spans": listed,
+        }
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     found = by_id(records(queries.quality_verdicts(spark, data_dir)))
     outcomes = Counter(

@@ -17,7 +17,7 @@ def spans(row):
 
 def searched(text, rules=DEFAULT_RULES):
     found = [
-        (match.start(rule.group), rank, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), rank, rule.kind, match.end(rule.group))
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -29,7 +29,7 @@ def test_spans_are_code_points_and_a_failing_match_consumes_its_text(spark, stor
     texts = [f'😀é Token = "{HEX}"', "token=secret:abcdefghij", "AKIA" + "X" * 11, "AKIA" + "X" * 12, "db://u:made-up@h"]
     found = sorted(records(scan_secrets(documents(spark, enumerate(texts)), store)), key=lambda row: row["doc_id"])
     assert list(map(spans, found)) == [
-        [("assign", 12, 44), ("hex", 12, 44)],
+        [("assign", 3, 44), ("hex", 12, 44)],
         [],
         [],
         [("access", 0, 16)],
