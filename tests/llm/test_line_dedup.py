@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, numbered_words, table, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows, settings
-from voltmart.llm.line_dedup import remove_similar_lines
-from voltmart.llm.word_rarity import with_rarity_tokens
+from voltmart.llm.line_dedup import _worth_shuffling, remove_similar_lines
+from voltmart.llm.word_rarity import room_for_counters, with_rarity_tokens
 
 
 def removed_by_all_pairs(texts, threshold):
@@ -69,6 +69,28 @@ def test_tokens_sort_rarest_first_and_the_table_of_levels_is_never_a_column(spar
     assert re.search(r"lambdafunction\(coalesce\(\(Subquery", capsys.readouterr().out)
 
 
+def test_words_are_counted_in_the_loop_that_explodes_them(spark, capsys):
+    with_rarity_tokens(table(spark, [([1, 2, 3],)], "hashes array<int>"), 4).explain()
+    between = re.search(r"partial_count(.*?)Generate explode", capsys.readouterr().out, re.DOTALL)[1]
+    assert re.findall(r"[+:]- (\w+)", between) == ["Project"]
+
+
+def test_only_texts_with_suspects_are_shuffled_while_a_broadcast_can_pick_them(spark):
+    texts = spark.range(5).selectExpr("struct(id AS version) AS document", "string(id) AS text")
+    suspects = spark.range(4).selectExpr("struct(struct(id % 2 AS version) AS document) AS place")
+    assert rows(_worth_shuffling(texts, suspects), "text") == [("0",), ("1",)]
+    with settings(spark, AS_IF_LARGE):
+        assert rows(_worth_shuffling(texts, suspects), "text") == rows(texts, "text")
+
+
+def test_the_room_for_counters_is_bounded_and_given_back(spark):
+    name = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+    before = spark.conf.get(name)
+    with room_for_counters(spark, 26):
+        assert spark.conf.get(name) == "20"
+    assert spark.conf.get(name) == before
+
+
 def test_words_with_the_same_hash_are_still_different_words(spark):
     candidates = spark.range(300_000).selectExpr("md5(string(id)) AS word").groupBy(F.hash("word"))
     first, second = candidates.agg(F.collect_list("word").alias("twins")).where("size(twins) = 2").first().twins

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from voltmart.functions.expressions import evaluated_once, named
 from voltmart.functions.text import is_filled
-from voltmart.llm.columns import CARRIED, carry, has_word, let, release, with_plain_spaces, words
-from voltmart.llm.word_rarity import is_rarer_than, with_rarity_tokens
+from voltmart.llm.columns import CARRIED, carry, has_word, release, with_plain_spaces, words
+from voltmart.llm.word_rarity import is_rarer_than, room_for_counters, with_rarity_tokens
 from voltmart.llm.workspace import Store, stored, workspace
+from voltmart.operators.lookup import LookupTable
 from voltmart.operators.skew_join import skew_join
 
 # Fewer lines than this, which share a word, are few enough for one task to hold.
@@ -48,9 +49,12 @@ def remove_similar_lines(
     document = F.struct(*named(unnamed=F.isnull("doc_id"), id=F.col("doc_id"), version=F.xxhash64("text")))
     texts = documents.select(carry(documents, keep), document.alias("document"), "text")
 
-    with workspace(documents.sparkSession, dictionaries=False) as store:
-        with workspace(documents.sparkSession, dictionaries=False) as store_briefly:
-            sets = store(_signatures(store_briefly(_distinct_lines(texts)), ratio, rarity_bits))
+    spark = documents.sparkSession
+    with workspace(spark, dictionaries=False) as store:
+        with workspace(spark, dictionaries=False) as store_briefly:
+            lines = store_briefly(_distinct_lines(texts))
+            with room_for_counters(spark, rarity_bits):
+                sets = store(_signatures(lines, ratio, rarity_bits))
         suspects = store(_with_words(store(_suspects(sets, ratio)), texts))
         matched = suspects.join(_matched_sets(suspects, ratio, store), "set_id", "left_semi")
         kept = stored(_kept_lines(sets, matched))
@@ -71,14 +75,14 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame, ratio: Fraction, rarity_bits: int) -> DataFrame:
     """What the filters need of each set: its size, its bitmap and its prefix of rarest tokens."""
-    mapped = with_rarity_tokens(lines, rarity_bits).select("*", F.inline(F.array(_bitmap(F.col("tokens")))))
+    mapped = _with_bitmap(with_rarity_tokens(lines, rarity_bits))
     least_overlap = F.expr(f"({ratio.numerator}L * size(tokens) + {ratio.denominator - 1}) div {ratio.denominator}")
     prefix = F.slice(F.sort_array("tokens"), 1, (F.size("tokens") - least_overlap + 1).cast("int"))
     return mapped.withColumns({"size": F.size("tokens"), "prefix": prefix}).drop("tokens")
 
 
-def _bitmap(tokens: Column) -> Column:
-    """A map of 128 bits in which each token flips one. Maps differ in no more bits than their sets in tokens.
+def _with_bitmap(sets: DataFrame) -> DataFrame:
+    """Add a map of 128 bits in which each token flips one. Maps differ in no more bits than their sets in tokens.
 
     A shift takes its distance from the six lowest bits of the token, and the seventh picks the half.
     """
@@ -87,11 +91,12 @@ def _bitmap(tokens: Column) -> Column:
         def flipped(bits: Column, token: Column) -> Column:
             return bits.bitwiseXOR(F.call_function("shiftleft", counts(token).cast("long"), token))
 
-        return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
+        return F.aggregate("tokens", F.lit(0).cast("long"), flipped)
 
     both = parities(lambda _: F.lit(1))
     upper = parities(lambda token: F.getbit(token, F.lit(6)))
-    return let(upper, lambda high: F.struct(*named(low_bits=both.bitwiseXOR(high), high_bits=high)))
+    mapped = sets.withColumns({"low_bits": both, "high_bits": upper})
+    return mapped.withColumn("low_bits", F.col("low_bits").bitwiseXOR(F.col("high_bits")))
 
 
 def _suspects(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -126,7 +131,7 @@ def _may_be_similar(ratio: Fraction) -> Column:
 def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch all distinct words of the suspects' lines, as 64-bit hashes."""
     wanted = suspects.groupBy("place.document").agg(F.collect_list(F.struct(*suspects.columns)).alias("suspects"))
-    found = texts.select("document", "text").join(wanted, "document").dropDuplicates(["document"])
+    found = _worth_shuffling(texts, suspects).join(wanted, "document").dropDuplicates(["document"])
     split = found.withColumn("lines", evaluated_once(F.split("text", "\n")))
 
     def worded(suspect: Column) -> Column:
@@ -137,6 +142,13 @@ def _with_words(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     return split.select(F.inline(F.transform("suspects", worded)))
 
 
+def _worth_shuffling(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The texts, less those without suspects if a broadcast can tell them apart. The join drops them otherwise."""
+    versions = LookupTable.of(suspects.select("place.document.version").distinct(), ["version"])
+    texts = texts.select("document", "document.version", "text")
+    return (versions.join_to(texts, "left_semi") if versions.fits_broadcast else texts).drop("version")
+
+
 def _matched_sets(suspects: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The ids of the sets that are similar to an earlier one."""
     postings = suspects.select("*", F.inline("leads")).select("token", "place", *_POSTING)
